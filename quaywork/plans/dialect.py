@@ -1,0 +1,224 @@
+"""Let SQL files written for a cloud warehouse run on Spark unchanged.
+
+Most of that dialect is Spark SQL already. This module respells the rest and leaves parsing and
+planning to Spark. It covers:
+
+- the type names `INT64`, `FLOAT64`, `NUMERIC`, `BOOL`, `BYTES` and `DATETIME`;
+- `#` comments, triple-quoted and bytes literals, `1.5` as a double, and `` `dataset.table` ``;
+- array literals, `[OFFSET(i)]` and its kin, `UNNEST` in `FROM` and `IN`, and `QUALIFY`;
+- the functions in `plans.dialect_functions`, which differ by name or by result;
+- DDL for text tables (`TYPE text`, `OPTIONS (format = ...)`), plain tables and SQL functions.
+
+Anything else reaches Spark as written, and fails there if Spark does not know it.
+"""
+
+import codecs
+import json
+import re
+
+from quaywork.catalog import literal
+from quaywork.plans.dialect_functions import spark_call
+from quaywork.schemas import spark_types
+
+# Finished text is set aside behind one private-use character each. What is left at any level of
+# brackets is flat, so plain patterns cannot stray into a literal or a subquery.
+_FIRST_MARK = 0xF0000
+_MARKS = "\U000f0000-\U0010ffff"
+_MARK = f"[{_MARKS}]"
+_OPERAND = rf"[\w.{_MARKS}]+"
+_FLAGS = re.IGNORECASE | re.DOTALL
+
+_LEXEME = re.compile(
+    r"(?P<comment>(?:--|#)[^\n]*|/\*.*?\*/)|`(?P<name>[^`]*)`|(?P<prefix>(?<!\w)[rb]{1,2})?"
+    r"(?P<quote>'''|\"\"\"|'|\")(?P<text>(?:\\.|[^\\])*?)(?P=quote)",
+    _FLAGS,
+)
+_FLOAT = re.compile(rf"(?<![\w.{_MARKS}])(?:(?:\d+\.\d*|\.\d+)(?:e[+-]?\d+)?|\d+e[+-]?\d+)", _FLAGS)
+_CLAUSE = r"(?:WHERE|GROUP|HAVING|QUALIFY|WINDOW|ORDER|LIMIT|UNION|INTERSECT|EXCEPT)"
+_ALIAS = rf"(?:AS\s+)?(?!(?:{_CLAUSE}|LEFT|INNER|CROSS|JOIN|ON|WITH)\b)"
+_UNNEST = re.compile(
+    rf"(?P<lead>,|\bFROM|\b(?:CROSS\s+|INNER\s+|LEFT\s+(?:OUTER\s+)?)?JOIN)\s*UNNEST\s*"
+    rf"(?P<list>{_MARK})(?:\s*{_ALIAS}(?P<item>\w+))?"
+    rf"(?P<counted>\s+WITH\s+OFFSET(?:\s+{_ALIAS}(?P<offset>\w+))?)?(?P<on>\s+ON\b)?",
+    _FLAGS,
+)
+_IN_UNNEST = re.compile(
+    rf"((?:\A|,|\b(?:SELECT|WHERE|HAVING|ON|WHEN|AND|OR|NOT)\b)\s*)"
+    rf"({_OPERAND})\s+(NOT\s+)?IN\s+UNNEST\s*({_MARK})",
+    _FLAGS,
+)
+_QUALIFY = re.compile(
+    r"\bSELECT\b(\s+DISTINCT\b)?((?:(?!\bSELECT\b).)*?)(?<!DISTINCT )\bFROM\b"
+    r"((?:(?!\bSELECT\b).)*?)\bQUALIFY\b(.*?)(\bWINDOW\b.*?)?"
+    r"(?=\b(?:ORDER\s+BY|LIMIT|UNION|INTERSECT|EXCEPT)\b|\Z)",
+    _FLAGS,
+)
+_DECLARATION = rf"\s*CREATE\s[\w\s]*?\b(TABLE|FUNCTION)\s+(IF\s+NOT\s+EXISTS\s+)?({_OPERAND})\s*"
+
+# Subscripts that count from 0 and from 1; the safe ones give null outside the array.
+_SUBSCRIPTS = {
+    "OFFSET": "{0}[CAST({1} AS INT)]",
+    "ORDINAL": "{0}[CAST({1} - 1 AS INT)]",
+    "SAFE_OFFSET": "get({0}, try_cast({1} AS INT))",
+    "SAFE_ORDINAL": "get({0}, try_cast({1} - 1 AS INT))",
+}
+
+# Options that make Spark read and write CSV as a text table of the warehouse does.
+_TEXT_TABLE = (
+    "escape '\"', mode 'FAILFAST', emptyValue '', "
+    "ignoreLeadingWhiteSpace false, ignoreTrailingWhiteSpace false"
+)
+_TEXT_FORMATS = {"csv": f"csv OPTIONS ({_TEXT_TABLE})", "json": "json", "lines": "text"}
+_FILE_FORMATS = {"CSV": "csv", "JSON": "json", "NEWLINE_DELIMITED_JSON": "json", "PARQUET": "parquet"}
+_FILE_OPTIONS = {"allow_quoted_newlines": "multiLine", "field_delimiter": "sep", "quote": "quote"}
+
+
+def to_spark(text: str) -> str:
+    """Respell a script in the warehouse dialect as Spark SQL."""
+    return _Respelling().script(text)
+
+
+class _Respelling:
+    def __init__(self) -> None:
+        self._finished: list[str] = []
+
+    def script(self, text: str) -> str:
+        masked = _FLOAT.sub(lambda at: self._mark(f"{at[0]}D"), _LEXEME.sub(self._lexeme, text))
+        return ";".join(self._text(self._statement(part)) for part in masked.split(";"))
+
+    def _mark(self, text: str) -> str:
+        self._finished.append(self._text(text))
+        return chr(_FIRST_MARK + len(self._finished) - 1)
+
+    def _text(self, marked: str) -> str:
+        return re.sub(_MARK, lambda at: self._finished[ord(at[0]) - _FIRST_MARK], marked)
+
+    def _lexeme(self, at: re.Match) -> str:
+        if at["comment"]:
+            return " "
+        if at["name"] is not None:
+            return self._mark(".".join(f"`{part}`" for part in at["name"].split(".")))
+        prefix, text = (at["prefix"] or "").lower(), at["text"]
+        if "b" in prefix:
+            data = text.encode() if "r" in prefix else codecs.escape_decode(text.encode())[0]
+            return self._mark(f"X'{data.hex()}'")
+        if "r" not in prefix:
+            text = text.encode("latin-1", "backslashreplace").decode("unicode_escape")
+        return self._mark(literal(text))
+
+    def _statement(self, text: str) -> str:
+        """Rewrite from the innermost brackets outwards."""
+        levels = [""]
+        for part in re.split(r"([][()])", text):
+            if part in ("(", "["):
+                levels.append("")
+            elif part in (")", "]") and len(levels) > 1:
+                close = self._parentheses if part == ")" else self._brackets
+                inside = levels.pop()
+                levels[-1] = close(levels[-1], inside)
+            else:
+                levels[-1] += part
+        if len(levels) > 1:
+            raise ValueError("a bracket is not closed")
+        return self._definition(self._clauses(levels[0]))
+
+    def _parentheses(self, before: str, inside: str) -> str:
+        if re.fullmatch(_DECLARATION, before, _FLAGS):
+            columns = re.sub(rf"\bOPTIONS\s*{_MARK}", "", inside, flags=_FLAGS)
+            return f"{before} {self._mark(f'({spark_types(self._text(columns))})')}"
+        inside = self._clauses(inside)
+        name = re.search(r"(?<![\w.])[\w.]+(?=\s*\Z)", before)
+        call = name and spark_call(name[0], inside, self._text)
+        if call:
+            return before[: name.start()] + self._mark(call)
+        return before + self._mark(f"({inside})")
+
+    def _brackets(self, before: str, inside: str) -> str:
+        subscript = re.fullmatch(rf"\s*({'|'.join(_SUBSCRIPTS)})\s*({_MARK})\s*", inside, _FLAGS)
+        typed = re.search(r"\bARRAY\s*(<[\w\s<>,]*>)?\s*\Z", before, _FLAGS)
+        subject = re.search(rf"({_OPERAND})\s*\Z" if subscript else rf"({_OPERAND})\Z", before)
+        if subject and not typed:
+            kind, index = subscript.groups() if subscript else ("OFFSET", inside)
+            element = _SUBSCRIPTS[kind.upper()].format(subject[1], index)
+            return before[: subject.start()] + self._mark(element)
+        array = f"array({self._clauses(inside)})"
+        if typed and typed[1]:
+            array = f"CAST({array} AS ARRAY{spark_types(typed[1])})"
+        return before[: typed.start() if typed else None] + self._mark(array)
+
+    def _clauses(self, text: str) -> str:
+        def typed_literal(at: re.Match) -> str:
+            is_string = self._text(at[2]).startswith("'")
+            return self._mark(spark_types(f"CAST({at[2]} AS {at[1]}") + ")") if is_string else at[0]
+
+        def membership(at: re.Match) -> str:
+            lead, value, negated, array = at.groups("")
+            test = f"(coalesce(size{array}, 0) > 0 AND array_contains({array}, {value}))"
+            return f"{lead} {self._mark(f'({negated}{test})')}"
+
+        text = re.sub(rf"\b(DATETIME|NUMERIC)\s*({_MARK})", typed_literal, text, flags=_FLAGS)
+        # Integers have 64 bits there, so a product of literals must not overflow at 32.
+        text = re.sub(r"(?<![\w.])(\d+)(?=\s*\*)", r"\1L", text)
+        text = _UNNEST.sub(self._unnest, _IN_UNNEST.sub(membership, text))
+        filtered = r"SELECT\1 * EXCEPT (_kept) FROM (SELECT\2, (\4) AS _kept FROM\3 \5) WHERE _kept "
+        return _QUALIFY.sub(filtered, re.sub(r",(\s*FROM\b)", r" \1", text, flags=_FLAGS))
+
+    def _unnest(self, at: re.Match) -> str:
+        lead, item = at["lead"].upper(), at["item"] or "_item"
+        outer = "_outer" if lead.startswith("LEFT") and not at["on"] else ""
+        if at["counted"]:
+            rows = f"posexplode{outer}{at['list']} AS {item}_rows(`{at['offset'] or 'offset'}`, {item})"
+        elif at["item"]:
+            rows = f"explode{outer}{at['list']} AS {item}_rows({item})"
+        else:
+            rows = f"inline{outer}{at['list']}"
+        if lead == "FROM":
+            return f"FROM {self._mark(rows)}"
+        return f" {lead if at['on'] else 'JOIN'} LATERAL {self._mark(rows)}{at['on'] or ''}"
+
+    def _definition(self, statement: str) -> str:
+        declared = re.fullmatch(rf"{_DECLARATION}(?:\s({_MARK}))?(\s.*)?", statement, _FLAGS)
+        if declared is None:
+            return statement
+        kind, unless_present, name, columns, rest = declared.groups("")
+        if kind.upper() == "FUNCTION":
+            head = statement[: declared.end(4)]
+            head = re.sub(r"CREATE\s+TEMP(?:ORARY)?", "CREATE OR REPLACE TEMP", head, flags=_FLAGS)
+            returns, _, body = re.split(r"\b(AS)\b", rest, maxsplit=1, flags=_FLAGS)
+            return f"{head} {spark_types(returns)} RETURN {body}"
+        if re.match(r"\s*CREATE\s+(?!EXTERNAL|TABLE)\w", statement, _FLAGS):
+            return statement
+        head = f"CREATE TABLE {unless_present}{name} {columns}"
+        text_table = re.fullmatch(rf"\s*TYPE\s+({_OPERAND})(.*)", rest, _FLAGS)
+        if text_table and self._text(text_table[1]).strip("'").lower() == "text":
+            return f"{head} {self._text_clauses(text_table[2])}"
+        if re.match(r"\s*CREATE\s+EXTERNAL\b", statement, _FLAGS):
+            return f"{head} {_file_clauses(self._text(rest))}"
+        # Partitioning, clustering and options do not change results and have no direct match.
+        query = re.search(r"\bAS\b.*", rest, _FLAGS)
+        return f"{head} USING parquet {query[0] if query else ''}"
+
+    def _text_clauses(self, clauses: str) -> str:
+        """Spark's clauses for a text table: CSV, or whole lines if its properties say so."""
+        found = re.search(rf"\bTBLPROPERTIES\s*({_MARK})", clauses, _FLAGS)
+        properties = json.loads(self._text(found[1])[1:-1]) if found else {}
+        source = _TEXT_FORMATS.get(properties.pop("format", "csv"))
+        if source is None or properties:
+            raise ValueError(f"unsupported text table: {self._text(clauses).strip()}")
+        return f"USING {source}{clauses.replace(found[0], '') if found else clauses}"
+
+
+def _file_clauses(text: str) -> str:
+    """Spark's `USING ... LOCATION ...` for the `OPTIONS (...)` of an external table."""
+    string = r"'(?:[^'\\]|\\.)*'"
+    pairs = re.findall(rf"(\w+)\s*=\s*(?:array\(\s*({string})\s*\)|({string}|\w+))", text)
+    given = {key.lower(): only or value for key, only, value in pairs}
+    source = _FILE_FORMATS.get(given.pop("format", "").strip("'").upper())
+    location, skipped = given.pop("uris", ""), given.pop("skip_leading_rows", "0")
+    given.pop("description", None)
+    known = given.keys() <= _FILE_OPTIONS.keys() and skipped in ("0", "1")
+    if not (source and location.startswith("'") and known):
+        raise ValueError(f"unsupported external table: {text.strip()}")
+    options = [f"{_FILE_OPTIONS[key]} {value}" for key, value in given.items()]
+    options += [f"header {skipped == '1'}", _TEXT_TABLE]
+    return f"USING {source} OPTIONS ({', '.join(options)}) LOCATION {location}"

@@ -1,0 +1,80 @@
+-- For each job, the exact total at three places in ascending order: 'tail' at 1% of its results,
+-- 'lower_middle' and 'upper_middle'. With each comes the sum of all totals up to that place.
+--
+-- A small job is simply sorted. A large one would make that sort one huge task, so it enters as
+-- counts per band of values, and only the band that holds a wanted place is looked at again.
+CREATE OR REPLACE VIEW job_order_statistics AS
+WITH large_jobs AS (
+    -- Each holds over 1/100,000 of all rows, which bounds this list and makes it safe to broadcast.
+    SELECT jobid
+    FROM scenario_pnl
+    GROUP BY jobid
+    HAVING count(*) > greatest(2048, (SELECT count(*) FROM scenario_pnl) / 100000)
+),
+
+large_values AS (
+    SELECT /*+ BROADCAST(large_jobs) */
+        jobid, value_band(total_pl) AS band, total_pl, count(*) AS copies
+    FROM usable_results LEFT SEMI JOIN large_jobs USING (jobid)
+    GROUP BY jobid, band, total_pl
+),
+
+units AS (
+    SELECT /*+ BROADCAST(large_jobs) */
+        jobid, NULL AS band, total_pl AS lowest_pl, 1L AS unit_count, total_pl AS unit_sum
+    FROM usable_results LEFT ANTI JOIN large_jobs USING (jobid)
+    UNION ALL
+    SELECT jobid, band, min(total_pl), sum(copies), sum(total_pl * copies)
+    FROM large_values
+    GROUP BY jobid, band
+),
+
+running AS (
+    SELECT
+        jobid, band, lowest_pl, unit_count,
+        sum(unit_count) OVER whole AS result_count,
+        min(lowest_pl) OVER whole AS worst_pl,
+        coalesce(sum(unit_count) OVER earlier, 0) AS count_below,
+        coalesce(sum(unit_sum) OVER earlier, 0) AS sum_below
+    FROM units
+    WINDOW
+        whole AS (
+            PARTITION BY jobid ORDER BY lowest_pl
+            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+        ),
+        earlier AS (
+            PARTITION BY jobid ORDER BY lowest_pl ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        )
+),
+
+wanted AS (
+    SELECT *
+    FROM running
+    LATERAL VIEW stack(
+        3,
+        'tail', (result_count + 99) div 100,
+        'lower_middle', (result_count + 1) div 2,
+        'upper_middle', result_count div 2 + 1
+    ) AS statistic, place
+    WHERE place BETWEEN count_below + 1 AND count_below + unit_count
+),
+
+within_band AS (
+    SELECT
+        jobid, statistic, place, result_count, worst_pl,
+        coalesce(total_pl, lowest_pl) AS place_pl,
+        coalesce(copies, 1) AS value_count,
+        count_below + coalesce(sum(copies) OVER earlier, 0) AS count_before,
+        sum_below + coalesce(sum(total_pl * copies) OVER earlier, 0) AS sum_before
+    FROM wanted LEFT JOIN large_values USING (jobid, band)
+    WINDOW earlier AS (
+        PARTITION BY jobid, band, statistic ORDER BY total_pl
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+)
+
+SELECT
+    jobid, statistic, result_count, worst_pl, place, place_pl,
+    sum_before + (place - count_before) * place_pl AS sum_to_place
+FROM within_band
+WHERE place BETWEEN count_before + 1 AND count_before + value_count
