@@ -35,8 +35,9 @@ def column(name: str) -> Column:
 
 
 def table_name(name: str) -> str:
-    """`table`, `dataset.table` or `catalog:dataset.table`, quoted for SQL text."""
-    return ".".join(identifier(part) for part in name.replace(":", ".").split("."))
+    """`table` or `dataset.table` of the session catalog, quoted for SQL text."""
+    parts = name.replace(":", ".").removeprefix("spark_catalog.").split(".")
+    return ".".join(map(identifier, parts))
 
 
 def create_dataset(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -70,6 +71,7 @@ class Layout:
     """Where and how a table is stored. A view has no location."""
 
     location: str | None
+    provider: str
     partition_columns: tuple[str, ...]
     is_external: bool
 
@@ -84,6 +86,7 @@ def layout(spark: SparkSession, table: str) -> Layout:
     details = _details(spark, table)
     return Layout(
         location=details.get("location"),
+        provider=details.get("provider", "view").lower(),
         partition_columns=tuple(details.get("partition_columns", ())),
         is_external=details["type"] == "EXTERNAL",
     )
@@ -91,7 +94,8 @@ def layout(spark: SparkSession, table: str) -> Layout:
 
 def partition_clause(columns: Sequence[str], partition: Partition) -> str:
     """The `PARTITION (...)` clause that names one partition."""
-    pairs = (f"{identifier(name)} = {literal(value)}" for name, value in zip(columns, partition))
+    values = (literal(value or NULL_PARTITION) for value in partition)
+    pairs = (f"{identifier(name)} = {value}" for name, value in zip(columns, values))
     return f"PARTITION ({', '.join(pairs)})"
 
 

@@ -120,7 +120,10 @@ def total_by_desk(
             # Last, because these messages stop being new once they are stored.
             batch.append(new, counted)
 
-    outputs = [Output(counted, results.schema, ["publish_date"]), Output(totals, DESK_TOTALS_SCHEMA)]
+    outputs = [
+        Output(counted, results.schema, ["publish_date"]),
+        Output(totals, DESK_TOTALS_SCHEMA),
+    ]
     return Consumer(results, handle, checkpoint, outputs)
 
 

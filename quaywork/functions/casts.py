@@ -13,7 +13,9 @@ from pyspark.sql.types import (
     DoubleType,
     FloatType,
     FractionalType,
+    IntegerType,
     IntegralType,
+    LongType,
     StringType,
     TimestampNTZType,
     TimestampType,
@@ -35,6 +37,18 @@ _SPELLINGS = (
     (TimestampType, rf"{_LOCAL_TIME_SPELLING}(?:Z| UTC|[+-][0-9]{{2}}:[0-9]{{2}})?"),
 )
 
+# The everyday way to write a number, short enough to be in range without trying the cast.
+_SAFE_SPELLINGS = {
+    LongType(): r"-?[0-9]{1,18}+",
+    IntegerType(): r"-?[0-9]{1,9}+",
+    DoubleType(): r"-?[0-9]{1,300}+(?:\.[0-9]*+)?+",
+}
+
+
+def safe_spelling(data_type: DataType) -> str | None:
+    """A regular expression that only sound values of a type match, if the type has one."""
+    return _SAFE_SPELLINGS.get(data_type)
+
 
 def is_spelled(text: Column, spelling: str) -> Column:
     """Whether the whole text matches a regular expression."""
@@ -83,7 +97,7 @@ def utf8_text(data: Column) -> Column:
 
 
 def json_object(text: Column, members: str) -> Column:
-    """The declared top-level `members` of a text that is exactly one JSON object, else null.
+    """A struct with the top-level `members` of a text that is exactly one JSON object, else null.
 
     `from_json` stops at the closing brace and ignores what follows. So the text is parsed as the
     first element of a list, whose second is only reached if nothing does. That one holds the
@@ -93,4 +107,5 @@ def json_object(text: Column, members: str) -> Column:
     listed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), digest, F.lit('"}]'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(listed, f"ARRAY<STRUCT<{members}, _end STRING>>", strict)
-    return F.when(F.get(parsed, 1)["_end"] == digest, F.get(parsed, 0).dropFields("_end"))
+    whole = F.filter(F.array(parsed), lambda pair: F.get(pair, 1)["_end"] == digest)
+    return F.get(F.get(whole, 0), 0)

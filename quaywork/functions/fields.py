@@ -7,6 +7,8 @@ record from one with empty fields, so the loaders that must know use these expre
 """
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +41,14 @@ def csv_value(field: Column) -> Column:
     )
 
 
+def csv_field(text: Column) -> Column:
+    """Text as a CSV field, quoted only where it has to be."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    # Unquoted, a byte order mark would be dropped if it came first in a file.
+    special = reduce(or_, (text.contains(mark) for mark in ',"\r\n\ufeff'))
+    return F.when(special, quoted).otherwise(text)
+
+
 def has_broken_quoting(record: Column, delimiter: str = ",") -> Column:
     """Whether a closing quote is missing or is followed by more of the same field."""
     mark = _one_character(delimiter)

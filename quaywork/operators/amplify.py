@@ -6,6 +6,7 @@ table however the source is ordered or partitioned and whichever tasks are retri
 """
 
 import logging
+import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -18,7 +19,7 @@ from quaywork.functions.draws import rand_date, rand_range
 from quaywork.functions.fingerprints import row_fingerprint
 from quaywork.schemas import SchemaMismatch
 from quaywork.sinks import tables
-from quaywork.workspace import materialize
+from quaywork.workspace import materialize, tasks_for
 
 log = logging.getLogger(__name__)
 
@@ -43,13 +44,11 @@ class Stamps:
         return [day.alias(self.date_column), number.cast("string").alias(self.id_column)]
 
 
-def amplified(
-    source: DataFrame, copies: int = DEFAULT_COPIES, seed: int = 0, stamps: Stamps = Stamps()
-) -> DataFrame:
+def amplified(source: DataFrame, copies: int, seed: int, stamps: Stamps = Stamps()) -> DataFrame:
     """`copies` stamped copies of every row, from one scan. The copies are never shuffled."""
     _check(source, copies, stamps.date_column, stamps.id_column)
     numbers = F.explode(F.sequence(F.lit(1), F.lit(copies)))
-    rows = _identified(source).withColumn("copy_no", numbers)
+    rows = _identified(source, copies).withColumn("copy_no", numbers)
     return rows.select(*stamps.drawn(seed, F.col("identity"), F.col("copy_no")), "row.*")
 
 
@@ -58,17 +57,17 @@ def amplify_table(
     source: str,
     destination: str,
     copies: int = DEFAULT_COPIES,
-    seed: int = 0,
+    seed: int | None = None,
     *,
     stamps: Stamps = Stamps(),
     by_date: bool = False,
 ) -> int:
     """Append all copies in one write, which adds nothing if it fails; return the rows added.
 
-    Use another seed for each call on one destination. With `by_date`, a new destination is
-    stored in one folder per drawn date.
+    Without a `seed`, every call draws anew. With `by_date`, a new destination is stored in one
+    folder per drawn date.
     """
-    rows = amplified(tables.read(spark, source), copies, seed, stamps)
+    rows = amplified(tables.read(spark, source), copies, _chosen(seed), stamps)
     partition_by = [stamps.date_column] if by_date else []
     return tables.append(rows, destination, partition_by=partition_by, rebalance=False)
 
@@ -79,7 +78,7 @@ def amplify_resumably(
     destination: str,
     state_folder: str,
     copies: int = DEFAULT_COPIES,
-    seed: int = 0,
+    seed: int | None = None,
     *,
     stamps: Stamps = Stamps(),
     audit_columns: Mapping[str, Column] | None = None,
@@ -100,8 +99,8 @@ def amplify_resumably(
     ]
     if not unwritten:
         return
-    identified = materialize(_identified(rows))
-    drawn = stamps.drawn(seed, F.col("identity"), F.col("round_no"))
+    identified = materialize(_identified(rows, 1))
+    drawn = stamps.drawn(_chosen(seed), F.col("identity"), F.col("round_no"))
     for number in unwritten:
         copy = identified.withColumn("round_no", F.lit(number)).select(*drawn, "row.*", "round_no")
         copy = copy.withColumns(audit_columns)
@@ -109,6 +108,12 @@ def amplify_resumably(
         log.info("appended copy %d of %d to %s: %d rows", number, copies, destination, added)
 
 
+def _chosen(seed: int | None) -> int:
+    seed = secrets.randbits(63) if seed is None else seed
+    log.info("drawing with seed %d", seed)
+    return seed
+
+
 def _check(source: DataFrame, copies: int, *added: str) -> None:
     if copies < 1:
         raise ValueError("copies must be at least 1")
@@ -117,7 +122,7 @@ def _check(source: DataFrame, copies: int, *added: str) -> None:
         raise SchemaMismatch(f"the source already has {', '.join(clashes)}")
 
 
-def _identified(source: DataFrame) -> DataFrame:
+def _identified(source: DataFrame, growth: int) -> DataFrame:
     """Each source row as the struct `row`, with an `identity` that no other row has.
 
     Identical rows are counted rather than numbered by a window, and dealt out again in runs of
@@ -132,7 +137,7 @@ def _identified(source: DataFrame) -> DataFrame:
         .groupBy("content")
         .agg(F.first("row").alias("row"), F.count(F.lit(1)).alias("count"))
         .withColumn("first", F.explode(F.sequence(F.lit(1).cast("long"), count, run)))
-        .repartition("content", "first")
+        .repartition(tasks_for(source, growth), "content", "first")
         .withColumn("occurrence", F.explode(occurrences))
         .select(F.struct("content", "occurrence").alias("identity"), "row")
     )

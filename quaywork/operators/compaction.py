@@ -19,9 +19,10 @@ def data_files(spark: SparkSession, table: str) -> DataFrame:
     """Each `partition`, as a list of texts, with the number and size of its non-empty files."""
     stored_by = catalog.layout(spark, table).partition_columns
     partition = F.array(*tables.partition_text(stored_by)).cast("array<string>").alias("partition")
-    files = tables.read(spark, table).select(partition, "_metadata.file_path", "_metadata.file_size")
     return (
-        files.distinct()
+        tables.read(spark, table)
+        .select(partition, "_metadata.file_path", "_metadata.file_size")
+        .distinct()
         .groupBy("partition")
         .agg(F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"))
     )

@@ -50,13 +50,14 @@ def judge_files(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     figures are its own: `line_count`, `record_count`, `bad_lines`, and the `problem`,
     `bad_column` and `bad_line` of one faulty line.
     """
-    problem = F.col("problem")
-    fault = F.struct(problem, "bad_column", F.col("line_text").alias("bad_line"))
-    judged = line_format.parse(lines).select(
+    line, problem = F.col("line_text"), F.col("problem")
+    doubtful = lines.select(
         "source_file",
-        line_format.is_record(F.col("line_text")).alias("is_record"),
-        F.when(problem.isNotNull(), fault).alias("fault"),
+        line_format.is_record(line).alias("is_record"),
+        F.when(~line_format.is_plainly_sound(line), line).alias("line_text"),
     )
+    fault = F.when(problem.isNotNull(), F.struct(problem, "bad_column", line.alias("bad_line")))
+    judged = line_format.parse(doubtful).withColumn("fault", fault)
     # Counting first folds all sound lines of a file into one row inside the scanning task.
     # Picking a sample straight from the lines would make that task sort them.
     counted = judged.groupBy("source_file", "is_record", "fault").count()

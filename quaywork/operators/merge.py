@@ -36,12 +36,12 @@ def upsert(changes: DataFrame, table: str, keys: Sequence[str], order: Sequence[
     """
     stored = tables.read(changes.sparkSession, table)
     unstored = [name for name in order if name not in stored.columns]
-    winners = latest_per_key(changes, keys, order).drop(*unstored)
-    known = stored.select(*keys).distinct().withColumn("_known", F.lit(True))
-    winners = materialize(join_on_equal(winners, known, keys, "left"))
-    replace_keys(winners.drop("_known"), table, keys)
-    action = F.when(F.col("_known"), "updated").otherwise("inserted")
-    return winners.select(*keys, action.alias("action"))
+    winners = materialize(latest_per_key(changes, keys, order).drop(*unstored))
+    changed = winners.select(*keys)
+    known = materialize(join_on_equal(stored.select(*keys), changed, keys, "left_semi").distinct())
+    replace_keys(winners, table, keys)
+    actions = join_on_equal(changed, known.withColumn("action", F.lit("updated")), keys, "left")
+    return actions.fillna({"action": "inserted"})
 
 
 def keep_latest(rows: DataFrame, table: str, keys: Sequence[str], order: Sequence[str]) -> None:

@@ -37,6 +37,6 @@ def earlier_copies(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
 
     this_file = F.struct(*file_key)
     copies = skew.with_group_totals(
-        contents, ["content"], spread_by=file_key, copy_of=(F.min, this_file)
+        materialize(contents), ["content"], spread_by=file_key, copy_of=(F.min, this_file)
     ).where(F.col("copy_of") != this_file)
     return files.drop("bag").join(copies.drop("content"), list(file_key), "left")

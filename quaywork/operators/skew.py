@@ -50,7 +50,7 @@ def with_group_totals(
     complete = partial.withColumns(
         {name: combine(F.col(name)).over(group) for name, (combine, _) in totals.items()}
     )
-    return join_on_equal(salted, complete, [*keys, "_slice"], "inner").drop("_slice")
+    return join_on_equal(salted, complete, [*keys, "_slice"], "left").drop("_slice")
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
@@ -74,7 +74,7 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: str, name: str) -
             *keys, *block, F.col("_before").alias("_start")
         )
         return (
-            join_on_equal(inside, starts, [*keys, *block], "inner")
+            join_on_equal(inside, starts, [*keys, *block], "left")
             .withColumn("_before", F.col("_before") + F.col("_start"))
             .drop("_start", *block)
         )

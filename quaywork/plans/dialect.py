@@ -53,6 +53,7 @@ _QUALIFY = re.compile(
     r"(?=\b(?:ORDER\s+BY|LIMIT|UNION|INTERSECT|EXCEPT)\b|\Z)",
     _FLAGS,
 )
+_QUALIFIED = r"SELECT\1 * EXCEPT (_kept) FROM (SELECT\2, (\4) AS _kept FROM\3 \5) WHERE _kept "
 _DECLARATION = rf"\s*CREATE\s[\w\s]*?\b(TABLE|FUNCTION)\s+(IF\s+NOT\s+EXISTS\s+)?({_OPERAND})\s*"
 
 # Subscripts that count from 0 and from 1; the safe ones give null outside the array.
@@ -69,7 +70,13 @@ _TEXT_TABLE = (
     "ignoreLeadingWhiteSpace false, ignoreTrailingWhiteSpace false"
 )
 _TEXT_FORMATS = {"csv": f"csv OPTIONS ({_TEXT_TABLE})", "json": "json", "lines": "text"}
-_FILE_FORMATS = {"CSV": "csv", "JSON": "json", "NEWLINE_DELIMITED_JSON": "json", "PARQUET": "parquet"}
+_FILE_FORMATS = {
+    "CSV": "csv",
+    "JSON": "json",
+    "NEWLINE_DELIMITED_JSON": "json",
+    "ORC": "orc",
+    "PARQUET": "parquet",
+}
 _FILE_OPTIONS = {"allow_quoted_newlines": "multiLine", "field_delimiter": "sep", "quote": "quote"}
 
 
@@ -160,14 +167,14 @@ class _Respelling:
         # Integers have 64 bits there, so a product of literals must not overflow at 32.
         text = re.sub(r"(?<![\w.])(\d+)(?=\s*\*)", r"\1L", text)
         text = _UNNEST.sub(self._unnest, _IN_UNNEST.sub(membership, text))
-        filtered = r"SELECT\1 * EXCEPT (_kept) FROM (SELECT\2, (\4) AS _kept FROM\3 \5) WHERE _kept "
-        return _QUALIFY.sub(filtered, re.sub(r",(\s*FROM\b)", r" \1", text, flags=_FLAGS))
+        return _QUALIFY.sub(_QUALIFIED, re.sub(r",(\s*FROM\b)", r" \1", text, flags=_FLAGS))
 
     def _unnest(self, at: re.Match) -> str:
         lead, item = at["lead"].upper(), at["item"] or "_item"
         outer = "_outer" if lead.startswith("LEFT") and not at["on"] else ""
         if at["counted"]:
-            rows = f"posexplode{outer}{at['list']} AS {item}_rows(`{at['offset'] or 'offset'}`, {item})"
+            offset = at["offset"] or "offset"
+            rows = f"posexplode{outer}{at['list']} AS {item}_rows(`{offset}`, {item})"
         elif at["item"]:
             rows = f"explode{outer}{at['list']} AS {item}_rows({item})"
         else:

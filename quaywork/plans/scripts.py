@@ -15,12 +15,16 @@ from quaywork.sinks import tables
 _STRING = r"""(?<!\w)[rR](?:'[^']*'|"[^"]*")|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+\""""
 _COMMENT = r"--[^\n]*|/\*(?!\+).*?\*/"
 _NAME = r"(?:\w+|`(?:[^`]|``)+`)"
-_TOKEN = re.compile(
-    rf"{_STRING}|(?P<comment>{_COMMENT})|(?P<path>{_NAME}(?:\.{_NAME})*)|.", re.DOTALL
-)
+_PATH = rf"{_NAME}(?:\.{_NAME})*"
+_TOKEN = re.compile(rf"{_STRING}|(?P<comment>{_COMMENT})|(?P<path>{_PATH})|.", re.DOTALL)
 _CREATE_TABLE = re.compile(
-    rf"CREATE\s+(?:EXTERNAL\s+)?TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?({_NAME}(?:\.{_NAME})*)", re.I
+    rf"CREATE\s+(?:EXTERNAL\s+)?TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?({_PATH})", re.I
+)
+_REPLACE_TABLE = re.compile(
+    rf"CREATE\s+OR\s+REPLACE\s+TABLE\s+({_PATH})\s+AS\b(.*)", re.I | re.DOTALL
 )
+_ITEM = rf"{_PATH}(?:\s+(?:AS\s+)?{_NAME})?"
+_TABLE_LIST = re.compile(rf"\b(?:FROM|JOIN)\s+(?=({_ITEM}(?:\s*,\s*{_ITEM})*))", re.I)
 _OPEN_LOCATION = re.compile(r"\bLOCATION\Z", re.I)
 
 
@@ -63,8 +67,14 @@ class SqlRunner:
         return statements
 
     def query(self, path: str) -> DataFrame:
-        """Run a file's statements in order and return the rows of the last, uncollected."""
-        return [self._run(statement) for statement in self.statements(path)][-1]
+        """Run a file's statements in order and return the rows of the last, uncollected.
+
+        They see their tables as these are now, never a cached result or list of files.
+        """
+        for statement in self.statements(path):
+            self._refresh_inputs(statement)
+            rows = self._run(statement)
+        return rows
 
     def append(self, path: str, table: str, *, receipt: str | None = None) -> int:
         """Append the rows of a query file to a table by column name; return their number."""
@@ -111,7 +121,20 @@ class SqlRunner:
         name = table.replace("`", "")
         return name if "." in name or not self.default_dataset else f"{self.default_dataset}.{name}"
 
+    def _refresh_inputs(self, statement: str) -> None:
+        lists = _TABLE_LIST.findall(re.sub(_STRING, "''", statement, flags=re.DOTALL))
+        names = {name for items in lists for name in re.findall(rf"(?:^|,)\s*({_PATH})", items)}
+        for table in map(self._qualified, names):
+            if table.count(".") <= 1 and tables.exists(self.spark, table):
+                self.spark.catalog.uncacheTable(catalog.table_name(table))
+                self.spark.catalog.refreshTable(catalog.table_name(table))
+
     def _run(self, statement: str) -> DataFrame:
+        # Spark has no CREATE OR REPLACE for tables of plain files.
+        if replacement := _REPLACE_TABLE.match(statement):
+            table = self._qualified(replacement[1])
+            tables.replace(self._run(replacement[2]), table)
+            return tables.read(self.spark, table)
         with catalog.default_dataset(self.spark, self.default_dataset):
             return self.spark.sql(statement)
 

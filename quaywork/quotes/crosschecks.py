@@ -19,7 +19,9 @@ SELECT quote_id, quoted_at, cover_start, premium, remarks, vehicle_worth, driver
 FROM ({COPIED_QUOTES})
 """
 
-_DIFFERING = ", ".join(f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in _COMPARED)
+_DIFFERING = ", ".join(
+    f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in _COMPARED
+)
 
 MIRROR_DIFFERENCES = f"""
 SELECT quote_id, status, source_rows, mirror_rows,

@@ -34,7 +34,8 @@ def amplify_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     days = F.sequence(F.lit(STAMPS.first_date), F.lit(STAMPS.last_date))
     row_count = F.coalesce(F.try_element_at("by_day", day), F.lit(0)).alias("row_count")
-    return products.withColumn(day, F.explode(days)).select(day, "product", row_count, "product_rows")
+    every_day = products.withColumn(day, F.explode(days))
+    return every_day.select(day, "product", row_count, "product_rows")
 
 
 def items_of(quote: Record) -> Iterator[Record]:

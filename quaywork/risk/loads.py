@@ -96,10 +96,12 @@ def loader_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines that the plain split and the CSV load would read differently."""
     outcome = F.when(F.col("problem").isNull(), "row").otherwise("bad")
     jobid = F.when(F.col("problem").isNull(), F.col("record.jobid"))
-    plain = PLAIN_LINE.parse(read_table(spark, data_dir, "pnl_lines")).select(
+    line = F.col("line_text")
+    everyday = CSV_LINE.is_plainly_sound(line) & ~line.startswith(",")
+    plain = PLAIN_LINE.parse(read_table(spark, data_dir, "pnl_lines").where(~everyday)).select(
         *LINE_KEY, "line_text", outcome.alias("split_outcome"), jobid.alias("split_jobid")
     )
-    csv_outcome = F.when(CSV_LINE.is_record(F.col("line_text")), outcome).otherwise("skipped")
+    csv_outcome = F.when(CSV_LINE.is_record(line), outcome).otherwise("skipped")
     both = CSV_LINE.parse(plain).withColumns({"csv_outcome": csv_outcome, "csv_jobid": jobid})
     same_jobid = F.col("split_jobid").eqNullSafe(F.col("csv_jobid"))
     return both.where((F.col("split_outcome") != F.col("csv_outcome")) | ~same_jobid).select(

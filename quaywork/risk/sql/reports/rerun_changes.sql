@@ -5,8 +5,8 @@ WITH reruns AS (
 ),
 
 job_values AS (
-    SELECT jobid, scenarioid, min(total_pl) AS value_pl
-    FROM usable_results
+    SELECT jobid, scenarioid, min(migration_pl + default_pl) AS value_pl
+    FROM finite_results
     GROUP BY jobid, scenarioid
 ),
 

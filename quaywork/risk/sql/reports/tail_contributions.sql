@@ -1,22 +1,25 @@
 -- Splits each day's expected shortfall over all first runs into the contributions of the desks.
---
--- A day has far too many scenarios to rank in one task. They are counted per band of values, which
--- leaves the 1% in the lowest bands. Those are counted per value and block of scenario numbers, so
--- that even a day of ties is spread out, and only then numbered inside their block.
-WITH desks AS (
+
+-- Stored, because the ranking below reads it three times and must see the same sums each time.
+CREATE OR REPLACE TABLE day_scenarios AS
+SELECT
+    run_date,
+    scenarioid,
+    round(sum(desk_pl), 2) AS day_pl,
+    collect_list(struct(desk, desk_pl)) AS desks
+FROM (
     SELECT run_date, scenarioid, desk, sum(total_pl) AS desk_pl
     FROM usable_results JOIN job_books USING (jobid)
     WHERE run_date IS NOT NULL AND rerun_of IS NULL
     GROUP BY run_date, scenarioid, desk
-),
+)
+GROUP BY run_date, scenarioid;
 
-scenarios AS (
-    SELECT run_date, scenarioid, day_pl, value_band(day_pl) AS band, scenarioid >> 16 AS block
-    FROM (
-        SELECT run_date, scenarioid, round(sum(desk_pl), 2) AS day_pl
-        FROM desks
-        GROUP BY run_date, scenarioid
-    )
+-- A day has far too many scenarios to rank in one task. They are counted per band of values, which
+-- leaves the 1% in the lowest bands. Those are counted per value and block of scenario numbers, so
+-- that even a day of ties is spread out, and only then numbered inside their block.
+WITH scenarios AS (
+    SELECT *, value_band(day_pl) AS band, scenarioid >> 12 AS block FROM day_scenarios
 ),
 
 bands AS (
@@ -46,13 +49,13 @@ blocks AS (
 
 placed AS (
     SELECT
-        run_date, scenarioid, tail_count,
+        run_date, tail_count, desks,
         below_band + below_block
             + row_number() OVER (PARTITION BY run_date, day_pl, block ORDER BY scenarioid) AS place
     FROM candidates JOIN blocks USING (run_date, day_pl, block)
 )
 
 SELECT run_date, desk, tail_count, sum(desk_pl) / tail_count AS contribution_pl
-FROM desks JOIN placed USING (run_date, scenarioid)
+FROM placed LATERAL VIEW inline(desks) AS desk, desk_pl
 WHERE place <= tail_count
 GROUP BY run_date, desk, tail_count

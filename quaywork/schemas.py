@@ -3,7 +3,6 @@
 import re
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -15,7 +14,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from quaywork.catalog import column
+from quaywork.catalog import identifier
 
 # Type names of the warehouse dialect that Spark spells differently.
 WAREHOUSE_TYPES = {
@@ -25,6 +24,7 @@ WAREHOUSE_TYPES = {
     "FLOAT64": "DOUBLE",
     "INT64": "BIGINT",
     "NUMERIC": "DECIMAL(38, 9)",
+    "VARCHAR": "STRING",
 }
 
 # A word in a type's place: after a field name or an opening `<`, and before the field's end.
@@ -81,16 +81,16 @@ def conform(rows: DataFrame, schema: StructType, *, exact: bool = False) -> Data
         problems.append("a column name is repeated")
     selected = []
     for field in schema:
-        match = given.get(field.name.lower())
+        match, name = given.get(field.name.lower()), identifier(field.name)
         if match is None:
             if exact or not field.nullable:
                 problems.append(f"{field.name} is missing")
-            selected.append(F.lit(None).cast(field.dataType).alias(field.name))
+            selected.append(f"NULL AS {name}")
         elif fits(match.dataType, field.dataType):
-            selected.append(column(match.name).alias(field.name))
+            selected.append(f"{identifier(match.name)} AS {name}")
         else:
             found, wanted = match.dataType.simpleString(), field.dataType.simpleString()
             problems.append(f"{field.name} is {found}, not {wanted}")
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return rows.select(selected)
+    return rows if rows.columns == schema.names else rows.selectExpr(*selected)

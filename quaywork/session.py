@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Tables have to outlive the command that wrote them.
+    "spark.sql.catalogImplementation": "hive",
+    # Recording the Python call site of every column expression costs more than small jobs take.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join key even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep streaming state off the executors' heap.

@@ -1,8 +1,18 @@
 """Text exports, each with the reader that gets its rows back. None overwrites an existing path."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    AtomicType,
+    BinaryType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
+from quaywork.catalog import column
+from quaywork.functions.fields import csv_field
 from quaywork.schemas import parse_schema
 
 # A CSV file with quoted line breaks is read by one task, so no file may grow without bound.
@@ -26,13 +36,19 @@ _EXACT_CSV = {
 
 def write_lines(rows: DataFrame, path: str) -> None:
     """Write a single string column as lines of text."""
-    rows.write.text(path)
+    rows.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).text(path)
 
 
 def write_csv(rows: DataFrame, path: str, *, header: bool = False) -> None:
     """Write one CSV record per row. Null and the empty string are both an empty field."""
-    writer = rows.write.options(**_EXACT_CSV, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    writer.csv(path, header=header, emptyValue="")
+    if header:
+        writer = rows.write.options(**_EXACT_CSV, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+        writer.csv(path, header=True, emptyValue="")
+        return
+    # A lone empty field needs its quotes, or it would be an empty line.
+    empty = F.lit("" if len(rows.columns) > 1 else '""')
+    fields = (F.nvl(_as_field(field), empty) for field in rows.schema)
+    write_lines(rows.select(F.concat_ws(",", *fields)), path)
 
 
 def read_csv(
@@ -52,3 +68,13 @@ def read_json(spark: SparkSession, path: str, schema: str | StructType) -> DataF
     """Load JSON lines under a declared schema, failing on a line that does not fit."""
     reader = spark.read.schema(parse_schema(schema)).options(**_EXACT_TIMES)
     return reader.json(path, mode="FAILFAST")
+
+
+def _as_field(field: StructField) -> Column:
+    if not isinstance(field.dataType, AtomicType) or isinstance(field.dataType, BinaryType):
+        raise ValueError(f"CSV cannot hold {field.simpleString()}; export it as JSON")
+    if isinstance(field.dataType, TimestampType):
+        return F.date_format(column(field.name), _EXACT_TIMES["timestampFormat"])
+    if isinstance(field.dataType, StringType):
+        return csv_field(F.nullif(column(field.name), F.lit("")))
+    return column(field.name).cast("string")

@@ -24,6 +24,9 @@ from quaywork import catalog, filesystem
 from quaywork.catalog import Partition, column, identifier, literal, table_name
 from quaywork.schemas import conform, parse_schema
 
+# Formats with a transaction log of their own must not have files moved in or be repointed.
+_PLAIN_FILE_PROVIDERS = ("avro", "csv", "hive", "json", "orc", "parquet", "text")
+
 _VERSION_SUFFIX = re.compile(r"\.v-[0-9a-f]+$")
 
 
@@ -165,8 +168,8 @@ def live_folders(spark: SparkSession, table: str) -> set[str]:
 
 def _stored_layout(spark: SparkSession, table: str) -> catalog.Layout:
     layout = catalog.layout(spark, table)
-    if layout.location is None:
-        raise ValueError(f"{table} is a view and cannot be written")
+    if layout.provider not in _PLAIN_FILE_PROVIDERS:
+        raise ValueError(f"{table} ({layout.provider}) is not a table of plain files")
     return layout
 
 
@@ -218,14 +221,16 @@ def _stage(
 
 
 def _move_in(spark: SparkSession, table: str, layout: catalog.Layout, staged: _Staged) -> None:
-    clauses = {folder: _clause(layout, folder) for folder in staged.partition_folders}
-    if clauses:
-        spark.sql(f"ALTER TABLE {table_name(table)} ADD IF NOT EXISTS {' '.join(clauses.values())}")
-    for folder, clause in clauses.items():
-        destination = catalog.partition_location(spark, table, clause)
-        filesystem.move_data_files(spark, f"{staged.folder}/{folder}", destination)
     if not layout.partition_columns:
         filesystem.move_data_files(spark, staged.folder, layout.location)
+    else:
+        stored = set(catalog.partition_folders(spark, table))
+        for name in staged.partition_folders:
+            destination = f"{layout.location}/{name}"
+            if name in stored:
+                destination = catalog.partition_location(spark, table, _clause(layout, name))
+            filesystem.move_data_files(spark, f"{staged.folder}/{name}", destination)
+        _add_partitions(spark, table, layout, {*staged.partition_folders} - stored, layout.location)
     spark.catalog.refreshTable(table_name(table))
 
 
@@ -236,18 +241,20 @@ def _repoint_partitions(
     staged: _Staged,
     partitions: Iterable[Partition] | None,
 ) -> None:
-    stored = {catalog.partition_of(name): name for name in catalog.partition_folders(spark, table)}
-    written = {catalog.partition_of(name): name for name in staged.partition_folders}
-    replaced = stored.keys() if partitions is None else stored.keys() & {*partitions, *written}
-    for partition in replaced:
-        # A partition left without rows gets an empty folder; dropping it could delete its files.
-        folder = filesystem.make_folder(spark, f"{staged.folder}/{stored[partition]}")
-        clause = _clause(layout, stored[partition])
-        spark.sql(f"ALTER TABLE {table_name(table)} {clause} SET LOCATION {literal(folder)}")
-    added = [
-        f"{_clause(layout, name)} LOCATION {literal(f'{staged.folder}/{name}')}"
-        for partition, name in written.items()
-        if partition not in stored
-    ]
+    stored, written = set(catalog.partition_folders(spark, table)), set(staged.partition_folders)
+    named = None if partitions is None else set(partitions)
+    for name in sorted(stored):
+        if named is None or name in written or catalog.partition_of(name) in named:
+            # A partition left without rows gets an empty folder: dropping it could delete files.
+            folder = filesystem.make_folder(spark, f"{staged.folder}/{name}")
+            clause = _clause(layout, name)
+            spark.sql(f"ALTER TABLE {table_name(table)} {clause} SET LOCATION {literal(folder)}")
+    _add_partitions(spark, table, layout, written - stored, staged.folder)
+
+
+def _add_partitions(
+    spark: SparkSession, table: str, layout: catalog.Layout, names: set[str], parent: str
+) -> None:
+    added = [f"{_clause(layout, name)} LOCATION {literal(f'{parent}/{name}')}" for name in names]
     if added:
         spark.sql(f"ALTER TABLE {table_name(table)} ADD {' '.join(added)}")

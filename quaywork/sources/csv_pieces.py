@@ -21,7 +21,7 @@ from quaywork.sources.task_files import TaskFiles
 PIECE_BYTES = 8 * 1024 * 1024
 TASK_BYTES = 128 * 1024 * 1024
 _PROBE_BYTES = 64 * 1024
-_BYTE_ORDER_MARK = "﻿".encode()
+_BYTE_ORDER_MARK = "\ufeff".encode()
 
 # A quote is ordinary unless it starts a field.
 _QUOTES = rf'(?<=[^,\n])"|{QUOTED}'

@@ -28,8 +28,8 @@ MAX_COLUMNS = 10_000
 _MAX_NAME_BYTES = 255
 _MAX_PATH_BYTES = 4095
 
-_FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# A record runs to the next line ending outside quotes. Only a quote at a field's start opens any.
+_RECORD = rf'((?:[^"\r\n]++|\r(?!\n)|(?<![^,\n]){QUOTED}|")++)'
 
 
 def read_folder(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -59,12 +59,11 @@ def relative_path(spark: SparkSession, root: str) -> Column:
 def split_records(texts: DataFrame) -> DataFrame:
     """Replace `csv_text` by `header`, a list of names or null, and `records`, a list of texts."""
     text = F.col("csv_text")
-    text = F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    text = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
     lines = F.col("_lines")
     names = F.transform(csv_fields(F.get(lines, 0)), lambda name: F.nvl(csv_value(name), F.lit("")))
-    found = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
     return (
-        texts.withColumn("_lines", once(found))
+        texts.withColumn("_lines", once(F.regexp_extract_all(text, F.lit(_RECORD))))
         .withColumns({"header": names, "records": F.slice(lines, 2, F.size(lines))})
         .drop("csv_text", "_lines")
     )
@@ -90,7 +89,8 @@ def parse(texts: DataFrame, columns: Sequence[str], *, keep_empty: bool = False)
         .withColumn("_places", once(F.array(*places)))
         .select(*others, "_places", explode("records").alias("_index", "_record"))
         .withColumn("_fields", once(csv_fields(F.col("_record"))))
-        .select(*others, (F.col("_index") + 1).alias("record_no"), *values)
+        .withColumn("_values", once(F.struct(*values)))
+        .select(*others, (F.col("_index") + 1).alias("record_no"), "_values.*")
     )
 
 

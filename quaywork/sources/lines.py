@@ -1,11 +1,12 @@
 """Headerless text files as lines, and lines as typed records."""
 
+import re
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from quaywork.functions import casts, fields
 from quaywork.schemas import parse_schema
@@ -14,6 +15,8 @@ BROKEN_QUOTING = "broken_quoting"
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
 
+_COMMON_DELIMITERS = (",", ";", "|", "\t")
+
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line of a file, a pattern or a folder tree: `source_file` and `line_text`.
@@ -57,17 +60,31 @@ class LineFormat:
         """Whether a line stands for a record, sound or not."""
         return line != "" if self.quoted else F.lit(True)
 
+    def is_plainly_sound(self, line: Column) -> Column:
+        """A single match that vouches for everyday lines. The others may still be sound."""
+        mark = re.escape(self.delimiter)
+        spellings = [
+            f'[^"{mark}]*+' if kind == StringType() else casts.safe_spelling(kind)
+            for kind in (field.dataType for field in self.struct)
+        ]
+        if None in spellings or self.delimiter not in _COMMON_DELIMITERS:
+            return F.lit(False)
+        return casts.is_spelled(line, mark.join(f"(?:{spelling})?+" for spelling in spellings))
+
     def split(self, lines: DataFrame) -> DataFrame:
         """Add the fields of each `line_text`: the struct `texts`, by name, and `field_count`."""
-        cut = fields.csv_fields if self.quoted else fields.split_fields
-        pieces = F.col("_fields")
-        texts = {name: F.get(pieces, place) for place, name in enumerate(self.struct.names)}
+        line, pieces = F.col("line_text"), F.col("_fields")
+        places = list(enumerate(self.struct.names))
         if self.quoted:
-            texts = {name: fields.csv_value(text) for name, text in texts.items()}
-        named = F.struct(*(text.alias(name) for name, text in texts.items()))
+            cut = fields.csv_fields(line, self.delimiter)
+            values = (fields.csv_value(F.get(pieces, at)).alias(name) for at, name in places)
+            texts = fields.once(F.struct(*values))
+        else:
+            cut = fields.split_fields(line, self.delimiter)
+            texts = F.struct(*(F.get(pieces, at).alias(name) for at, name in places))
         return (
-            lines.withColumn("_fields", fields.once(cut(F.col("line_text"), self.delimiter)))
-            .withColumns({"texts": named, "field_count": F.size(pieces)})
+            lines.withColumn("_fields", fields.once(cut))
+            .withColumns({"texts": texts, "field_count": F.size(pieces)})
             .drop("_fields")
         )
 

@@ -12,6 +12,8 @@ from quaywork.sources.lines import with_source_file
 # times and would be lost, so that limit is lifted.
 _FILE_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -32,6 +34,7 @@ def read_messages(
         reader = reader.schema(parse_schema(schema))
     if path is None:
         return reader.options(**options).load()
+    _limit_listing_tasks(spark)
     if filesystem.exists(spark, path) and not filesystem.is_folder(spark, path):
         # The file source takes only folders and patterns: name a single file as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
@@ -40,10 +43,16 @@ def read_messages(
 
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of text files as they land below a folder: `source_file` and `line_text`."""
-    return with_source_file(spark.readStream.options(**_FILE_OPTIONS).text(folder))
+    return with_source_file(read_messages(spark, folder, None, "text"))
 
 
 def watch_files(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """Files as they land below a folder, still unread: `file_path`, `path` and `length`."""
     files = read_messages(spark, folder, _BINARY_FILE_SCHEMA, "binaryFile", **options)
     return files.select(relative_path(spark, folder).alias("file_path"), "path", "length")
+
+
+def _limit_listing_tasks(spark: SparkSession) -> None:
+    """Unless told otherwise, Spark starts a task for every file of a batch just to look it up."""
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, max(2 * spark.sparkContext.defaultParallelism, 32))

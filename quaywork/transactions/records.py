@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywork.functions.casts import DATE_SPELLING, TIME_SPELLING, is_spelled
+from quaywork.functions.fields import once
 
 # The usual header of a transaction file.
 TRANSACTION_COLUMNS = ("txn_id", "account_id", "booked_at", "amount", "currency", "memo")
@@ -12,12 +13,13 @@ _AMOUNT_SPELLING = r"[+-]?[0-9]{1,12}(?:\.[0-9]{1,2})?"
 
 
 def judged(records: DataFrame) -> DataFrame:
-    """Add `typed`, a struct of `booked_at` and `amount`, and the `reason` if a record is invalid."""
+    """Add `typed`, a struct of `booked_at` and `amount`, and the `reason` of an invalid record."""
     time, amount = F.col("booked_at"), F.trim("amount")
     is_time = is_spelled(time, f"{DATE_SPELLING} {TIME_SPELLING}")
+    is_amount = is_spelled(amount, _AMOUNT_SPELLING)
     typed = F.struct(
         F.when(is_time, time.try_cast("timestamp_ntz")).alias("booked_at"),
-        F.when(is_spelled(amount, _AMOUNT_SPELLING), amount.try_cast("decimal(14,2)")).alias("amount"),
+        F.when(is_amount, amount.try_cast("decimal(14,2)")).alias("amount"),
     )
     reason = (
         F.when(F.isnull("txn_id"), "missing_txn_id")
@@ -25,7 +27,7 @@ def judged(records: DataFrame) -> DataFrame:
         .when(F.isnull("typed.booked_at"), "bad_booked_at")
         .when(F.isnull("typed.amount"), "bad_amount")
     )
-    return records.withColumn("typed", typed).withColumn("reason", reason)
+    return records.withColumn("typed", once(typed)).withColumn("reason", reason)
 
 
 def valid(records: DataFrame) -> DataFrame:

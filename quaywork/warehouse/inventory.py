@@ -42,7 +42,9 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_layout_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs and publishers that hold at least 1% of their table's rows."""
     found = (
-        hot_keys(read_table(spark, data_dir, name), key).select(F.lit(key).alias("column_name"), "*")
+        hot_keys(read_table(spark, data_dir, name), key).select(
+            F.lit(key).alias("column_name"), "*"
+        )
         for name, key in LAYOUT_KEYS.items()
     )
     return reduce(DataFrame.unionByName, found).withColumnRenamed("key_rows", "approx_rows")

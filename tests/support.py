@@ -1,12 +1,15 @@
-"""Comparing a job's rows with those of its DuckDB statement."""
+"""Helpers that several test modules use."""
 
 import math
 import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def duckdb_table(sql: str, data_dir: str) -> pa.Table:
@@ -33,6 +36,32 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    """Write texts to relative paths below a folder, and return that folder."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def failing_at(rows: DataFrame, condition: str) -> DataFrame:
+    """The same rows, except that a task fails when it reaches one that meets `condition`."""
+    return rows.where(F.when(F.expr(condition), F.raise_error("made to fail")).otherwise(True))
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _described(schema: pa.Schema) -> list[tuple[str, str]]:
     return [(field.name, re.sub("large_|_view", "", str(field.type))) for field in schema]
 
