@@ -75,6 +75,12 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     _print(partitions_rewritten=compaction.compact(spark, args.table))
 
 
+def superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the folders that a table no longer uses, for a retention job."""
+    for folder in tables.superseded_folders(spark, args.table):
+        print(folder)
+
+
 def profile(spark: SparkSession, args: Arguments) -> None:
     """Show the nulls and distinct values of a table's columns."""
     rows = tables.read(spark, args.table)
@@ -152,6 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     growing.add_argument("--copies", type=int, default=amplify.DEFAULT_COPIES)
     growing.add_argument("--seed", type=int, help="to repeat the draws of an earlier run")
     command(compact, "table")
+    command(superseded, "table")
     command(profile, "table")
 
     querying = command(run_queries, "config", "target")

@@ -9,7 +9,7 @@ from quaywork.functions.fields import once
 from quaywork.functions.times import microseconds_between
 from quaywork.operators.asof import first_answer
 from quaywork.operators.merge import replace_keys
-from quaywork.operators.skew import join_on_equal
+from quaywork.operators.skew import look_up
 from quaywork.sinks import tables
 from quaywork.streaming.archive import unseen
 from quaywork.streaming.consumer import Batch, Consumer, Output, cached
@@ -78,7 +78,7 @@ def match_answers(stream: DataFrame, history: str, table: str, checkpoint: str)
             stored = tables.read(arrived.sparkSession, history)
             stored = tables.only_partitions(stored, ["event_date"], needed)
             quotes = arrived.select("quote_id").distinct()
-            matched = latencies(join_on_equal(stored, quotes, ["quote_id"], "left_semi"))
+            matched = latencies(look_up(stored, quotes, ["quote_id"], "left_semi"))
             with cached(tables.only_partitions(matched, ["event_date"], revised)) as changes:
                 replace_keys(changes, table, ["request_id", "event_date"])
 

@@ -5,9 +5,7 @@ Spark tasks. Paths are written as Spark's readers take them, without percent-enc
 """
 
 import uuid
-from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,16 +57,18 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
-@contextmanager
-def trial_folder(spark: SparkSession, stem: str) -> Iterator[str]:
-    """Create a new folder named `stem` plus a unique token; remove it again if the block fails."""
-    folder = make_folder(spark, stem + unique_token())
-    try:
-        yield folder
-    except Exception:
-        system, located = _locate(spark, folder)
-        system.delete(located, True)
-        raise
+def new_folder(spark: SparkSession, stem: str) -> str:
+    """Create a folder named `stem` plus a unique token, and return its qualified path."""
+    return make_folder(spark, stem + unique_token())
+
+
+def paths_starting(spark: SparkSession, stem: str) -> list[str]:
+    """The qualified paths of the entries of one folder whose paths start with `stem`."""
+    folder, _, prefix = stem.rpartition("/")
+    system, located = _locate(spark, folder)
+    entries = system.listStatus(located) if system.exists(located) else []
+    paths = (entry.getPath() for entry in entries)
+    return sorted(path.toString() for path in paths if path.getName().startswith(prefix))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaywork.functions.times import epoch_second
-from quaywork.operators.skew import join_on_equal
+from quaywork.operators.skew import look_up
 
 
 def first_answer(
@@ -43,4 +43,4 @@ def first_answer(
     in_time = following[time] - F.col(time) <= F.expr(f"INTERVAL {within}")
     matched = near.join(far, [key, "second"]).where(in_time)
     matched = matched.select(key, time, following.alias("answer"))
-    return join_on_equal(requests, matched, [key, time], "left")
+    return look_up(requests, matched, [key, time], "left")

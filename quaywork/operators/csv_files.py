@@ -46,24 +46,24 @@ def header_drift(texts: DataFrame, expected: Sequence[str]) -> DataFrame:
     header, widths = F.col("header"), F.col("widths")
     wanted = F.lit(list(expected))
     measured = header_csv.split_records(texts).withColumn(
-        "widths", once(F.transform("records", lambda record: F.size(csv_fields(record))))
+        "widths", once(F.transform("records", lambda record: F.array_size(csv_fields(record))))
     )
 
     def records(name: str, among: Column) -> Column:
-        return F.sum(F.size(among)).alias(name)
+        return F.sum(F.array_size(among)).alias(name)
 
     def listed(names: Column) -> Column:
         return F.array_join(F.sort_array(names), ",")
 
     files = measured.groupBy("file_path", "header").agg(
         records("record_count", widths),
-        records("short_records", F.filter(widths, lambda width: width < F.size(header))),
-        records("long_records", F.filter(widths, lambda width: width > F.size(header))),
+        records("short_records", F.filter(widths, lambda width: width < F.array_size(header))),
+        records("long_records", F.filter(widths, lambda width: width > F.array_size(header))),
     )
     status = (
         F.when(header.isNull(), "empty")
         .when(header == wanted, "exact")
-        .when(F.size(F.array_distinct(header)) < F.size(header), "repeated")
+        .when(F.array_size(F.array_distinct(header)) < F.array_size(header), "repeated")
         .when(F.sort_array(header) == F.sort_array(wanted), "reordered")
         .otherwise("different")
     )

@@ -25,7 +25,7 @@ def missing_ranges(rows: DataFrame, keys: Sequence[str], number: str) -> DataFra
             F.sort_array(F.collect_set("low")).alias("lows"),
             F.sort_array(F.collect_set("high")).alias("highs"),
         )
-        following = F.slice("lows", 2, F.size("lows")).alias("after")
+        following = F.slice("lows", 2, F.array_size("lows")).alias("after")
         pairs = F.arrays_zip(F.col("highs").alias("before"), following)
         neighbours.append(blocks.select(*keys, F.inline(pairs)))
         spans = blocks.select(

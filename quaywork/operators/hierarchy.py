@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quaywork.operators.skew import join_on_equal
+from quaywork.operators.skew import look_up
 from quaywork.workspace import materialize
 
 
@@ -19,12 +19,9 @@ def trace_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
 
     A null or unknown parent makes a node a root. Nodes whose path runs into a cycle are left out.
     """
-    known = nodes.select(F.col(key).alias("known"))
+    known = nodes.select(F.col(key).alias("parent"), F.col(key).alias("known"))
     links = nodes.select(F.col(key).alias("node"), F.col(parent).alias("parent"))
-    linked = links.where(F.col("parent").isNotNull())
-    links = linked.join(known, F.col("parent") == F.col("known"), "left").unionByName(
-        links.where(F.col("parent").isNull()), allowMissingColumns=True
-    )
+    links = look_up(links, known, ["parent"], "left")
     is_root = F.col("known").isNull()
     latest = links.select(
         "node",
@@ -41,7 +38,7 @@ def trace_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
         if waiting in (0, waiting_before):
             return finished.select(F.col("node").alias(key), F.col("up").alias("root"), "depth")
         above = finished.unionByName(pending).toDF("up", "next_up", "further", "next_done")
-        latest = pending.join(above, "up").select(
+        latest = look_up(pending, above, ["up"], "inner").select(
             "node",
             F.col("next_up").alias("up"),
             (F.col("depth") + F.col("further")).alias("depth"),
@@ -66,7 +63,7 @@ def roll_up(nodes: DataFrame, key: str, parent: str, measures: Sequence[str]) ->
     while True:
         climbing, ended = state.where(F.isnotnull("up")), state.where(F.isnull("up"))
         above = state.select("node", "up", "least").toDF("up", "next_up", "next_least")
-        moved = climbing.join(above, "up", "left").select(
+        moved = look_up(climbing, above, ["up"], "left").select(
             "node",
             F.col("next_up").alias("up"),
             F.least("least", "next_least").alias("least"),
@@ -93,9 +90,9 @@ def roll_up(nodes: DataFrame, key: str, parent: str, measures: Sequence[str]) ->
     # total of all nodes that lead into it instead.
     cycles = state.where("reached").select("node", F.col("least").alias("cycle"))
     members = state.where(F.isnotnull("up")).select("node", "up")
-    members = members.join(cycles.withColumnRenamed("node", "up"), "up")
+    members = look_up(members, cycles.withColumnRenamed("node", "up"), ["up"], "inner")
     totals = members.join(own.drop("up"), "node").groupBy("cycle").agg(*sums)
-    on_cycles = join_on_equal(cycles, totals, ["cycle"], "inner").select("node", *measures)
+    on_cycles = look_up(cycles, totals, ["cycle"], "inner").select("node", *measures)
     elsewhere = state.where(F.isnull("reached")).select("node", *measures)
     return elsewhere.unionByName(on_cycles).withColumnRenamed("node", key)
 

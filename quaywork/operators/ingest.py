@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaywork.functions.fields import is_blank
+from quaywork.operators.skew import look_up
 from quaywork.sinks import tables
 from quaywork.sources.lines import BROKEN_QUOTING, FIELD_COUNT, LineFormat, plain_path, read_lines
 from quaywork.workspace import materialize
@@ -86,7 +87,8 @@ def accepted_records(lines: DataFrame, line_format: LineFormat, files: DataFrame
     )
     if len(listed) > MAX_LISTED_REJECTIONS:
         log.warning("rejected over %d files; the load report lists them", MAX_LISTED_REJECTIONS)
-        lines = lines.join(materialize(rejected.select("source_file")), "source_file", "left_anti")
+        paths = materialize(rejected.select("source_file"))
+        lines = look_up(lines, paths, ["source_file"], "left_anti")
     elif listed:
         for file in listed:
             log.warning("rejected %s: %d bad lines (problem %s, column %s)", *file)

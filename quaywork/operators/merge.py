@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quaywork import catalog
 from quaywork.catalog import Partition, column
-from quaywork.operators.skew import join_on_equal, latest_per_key
+from quaywork.operators.skew import join_on_equal, latest_per_key, look_up
 from quaywork.schemas import conform
 from quaywork.sinks import tables
 from quaywork.workspace import materialize
@@ -24,7 +24,7 @@ def replace_keys(rows: DataFrame, table: str, keys: Sequence[str]) -> None:
     """
     landed = rows.select(*keys).distinct()
     stored, partitions = _affected(rows, table, keys)
-    kept = join_on_equal(stored, landed, keys, "left_anti")
+    kept = look_up(stored, landed, keys, "left_anti")
     merged = kept.unionByName(conform(rows, stored.schema))
     tables.replace(merged, table, partitions=partitions, exact=False)
 
@@ -38,10 +38,10 @@ def upsert(changes: DataFrame, table: str, keys: Sequence[str], order: Sequence[
     unstored = [name for name in order if name not in stored.columns]
     winners = materialize(latest_per_key(changes, keys, order).drop(*unstored))
     changed = winners.select(*keys)
-    known = materialize(join_on_equal(stored.select(*keys), changed, keys, "left_semi").distinct())
+    known = materialize(look_up(stored.select(*keys), changed, keys, "left_semi").distinct())
     replace_keys(winners, table, keys)
-    actions = join_on_equal(changed, known.withColumn("action", F.lit("updated")), keys, "left")
-    return actions.fillna({"action": "inserted"})
+    new = join_on_equal(changed, known, keys, "left_anti").withColumn("action", F.lit("inserted"))
+    return known.withColumn("action", F.lit("updated")).unionByName(new)
 
 
 def keep_latest(rows: DataFrame, table: str, keys: Sequence[str], order: Sequence[str]) -> None:
@@ -80,13 +80,14 @@ def synchronize(
     both = versions(source, "source").join(versions(stored, "stored"), list(keys), "full")
     actions = materialize(both.select(*keys, action.alias("action"), "stored_rows"))
     changed = actions.where((F.col("action") != "kept") | (F.col("stored_rows") > 1))
+
+    def rows_of(side: DataFrame, *wanted: str) -> DataFrame:
+        chosen = changed.where(F.col("action").isin(*wanted)).select(*keys)
+        return look_up(side, chosen, keys, "left_semi")
+
     if not changed.isEmpty():
-        taken = changed.where(F.col("action").isin("inserted", "updated"))
-        repeated = changed.where(F.col("action") == "kept")
-        fresh = source.join(taken, list(keys), "left_semi").unionByName(
-            stored.join(repeated, list(keys), "left_semi")
-        )
-        untouched = stored.join(changed, list(keys), "left_anti")
+        fresh = rows_of(source, "inserted", "updated").unionByName(rows_of(stored, "kept"))
+        untouched = look_up(stored, changed.select(*keys), keys, "left_anti")
         tables.replace(untouched.unionByName(fresh.dropDuplicates(list(keys))), table)
     return actions.drop("stored_rows")
 
@@ -112,6 +113,6 @@ def _affected(
         return stored, None
     partitions = tables.partitions_in(rows, stored_by)
     if not set(stored_by) <= set(keys):
-        holding = join_on_equal(stored, rows.select(*keys).distinct(), keys, "left_semi")
+        holding = look_up(stored, rows.select(*keys).distinct(), keys, "left_semi")
         partitions |= tables.partitions_in(holding, stored_by)
     return tables.only_partitions(stored, stored_by, partitions), partitions

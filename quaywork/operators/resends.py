@@ -22,10 +22,10 @@ def earlier_copies(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     files = materialize(lines.groupBy(*file_key).agg(F.count(F.lit(1)).alias("line_count"), bag))
     alike = ["line_count", "bag"]
     shared = files.groupBy(*alike).count().where(F.col("count") > 1).drop("count")
-    suspects = skew.join_on_equal(files, shared, alike, "left_semi").select(*file_key)
+    suspects = materialize(skew.look_up(files, shared, alike, "left_semi").select(*file_key))
 
     digests = materialize(
-        lines.join(materialize(suspects), list(file_key), "left_semi").select(
+        skew.look_up(lines, suspects, file_key, "left_semi").select(
             *file_key, "line_no", F.unhex(F.md5("line_text")).alias("digest")
         )
     )

@@ -1,7 +1,7 @@
-"""Per-group calculations for tables in which one group may hold a large share of all rows.
+"""Joins and per-group calculations for tables in which one key may hold a large share of all rows.
 
-A window partitioned by the group would send that share through one task. These do the same work
-from partial aggregates, and no task ever sees more than a slice of a group.
+A plain join or a window would send that share through one task. Here no task sees more than a
+slice of a group.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,22 +12,53 @@ from pyspark.sql import functions as F
 from quaywork.catalog import column
 
 SLICES_PER_SHUFFLE_PARTITION = 8
+MIN_TASK_BYTES = 2 * 1024 * 1024
+
+# A key is hot from this share of the rows, as judged from a sample. Results never depend on it.
+HOT_SHARE = 0.005
+HOT_KEY_SAMPLE = 0.01
 
 # A 64-bit number is cut at these bits, which bounds a window to 2^12, 2^18, 2^17 and 2^17 rows.
 BLOCK_BITS = (12, 30, 47)
 
 
 def join_on_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on key columns, with null equal to null. The keys appear once, from the left side.
-
-    Both sides get an exchange of their own, which is what adaptive execution needs to split a
-    hot key of the left side.
-    """
+    """Join on key columns, with null equal to null. The keys appear once, from the left side."""
     renamed = {key: f"_right_{place}" for place, key in enumerate(keys)}
     matches = [column(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """`join_on_equal` for an inner or left kind of join to a `lookup` with one row per key.
+
+    The lookup is broadcast if it is within the session's limit. Otherwise the hot keys of `rows`
+    are salted, and only their lookup rows are repeated. Adaptive execution alone can miss them: it
+    goes by compressed size, and identical rows compress to almost nothing. If `rows` are costly to
+    compute, name a cheaper source of the same keys in `sample_from`.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if estimated_bytes(lookup) <= limit:
+        return join_on_equal(rows, F.broadcast(lookup), keys, how)
+
+    hashed = F.xxhash64(*(column(key).cast(rows.schema[key].dataType) for key in keys))
+    source = rows if sample_from is None else sample_from
+    sample = source.select(hashed.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    (hot,) = sample.freqItems(["key"], HOT_SHARE).first()
+    slices = F.when(hashed.isin(hot), _slice_count(rows)).otherwise(1)
+    # Identical rows differ only in the task that reads them, and a retried task has the same id.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % slices)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return join_on_equal(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -40,9 +71,7 @@ def with_group_totals(
     A group is salted into slices by the columns `spread_by`, which should tell its rows apart.
     Rows join the total through their own slice, so nothing is replicated.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = F.lit(partitions * SLICES_PER_SHUFFLE_PARTITION)
-    salted = rows.withColumn("_slice", F.pmod(F.xxhash64(*spread_by), slices))
+    salted = rows.withColumn("_slice", F.pmod(F.xxhash64(*spread_by), F.lit(_slice_count(rows))))
     partial = salted.groupBy(*keys, "_slice").agg(
         *(combine(value).alias(name) for name, (combine, value) in totals.items())
     )
@@ -99,3 +128,24 @@ def latest_per_key(
         for name in rows.columns
     )
     return reduced.select(*restored, *([count_as] if count_as else []))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of rows; for stored ones, it comes from their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def tasks_for(rows: DataFrame, growth: int) -> int:
+    """How many tasks suit work that makes `rows` `growth` times larger.
+
+    Adaptive execution sizes tasks by their input alone, and would choose too few.
+    """
+    return min(_shuffle_partitions(rows), 1 + estimated_bytes(rows) * growth // MIN_TASK_BYTES)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _slice_count(rows: DataFrame) -> int:
+    return _shuffle_partitions(rows) * SLICES_PER_SHUFFLE_PARTITION

@@ -64,12 +64,12 @@ _SUBSCRIPTS = {
     "SAFE_ORDINAL": "get({0}, try_cast({1} - 1 AS INT))",
 }
 
-# Options that make Spark read and write CSV as a text table of the warehouse does.
+# Options that make Spark read and write files as a text table of the warehouse does.
 _TEXT_TABLE = (
-    "escape '\"', mode 'FAILFAST', emptyValue '', "
+    "escape '\"', mode 'FAILFAST', emptyValue '', recursiveFileLookup true, "
     "ignoreLeadingWhiteSpace false, ignoreTrailingWhiteSpace false"
 )
-_TEXT_FORMATS = {"csv": f"csv OPTIONS ({_TEXT_TABLE})", "json": "json", "lines": "text"}
+_TEXT_FORMATS = {"csv": "csv", "json": "json", "lines": "text"}
 _FILE_FORMATS = {
     "CSV": "csv",
     "JSON": "json",
@@ -212,7 +212,8 @@ class _Respelling:
         source = _TEXT_FORMATS.get(properties.pop("format", "csv"))
         if source is None or properties:
             raise ValueError(f"unsupported text table: {self._text(clauses).strip()}")
-        return f"USING {source}{clauses.replace(found[0], '') if found else clauses}"
+        rest = clauses.replace(found[0], "") if found else clauses
+        return f"USING {source} OPTIONS ({_TEXT_TABLE}){rest}"
 
 
 def _file_clauses(text: str) -> str:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quaywork.functions.casts import is_finite
 from quaywork.operators.regression import least_squares
+from quaywork.operators.skew import look_up
 from quaywork.risk.results import usable
 from quaywork.sources.parquet import read_table
 
@@ -33,11 +34,12 @@ def approx_pl_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's sensitivity to the three market moves, by least squares over its results."""
-    results = usable(read_table(spark, data_dir, "scenario_pnl").distinct())
+    results = usable(read_table(spark, data_dir, "scenario_pnl"))
     factors = read_table(spark, data_dir, "scenario_factors")
     for shock in BETAS:
         factors = factors.where(is_finite(F.col(shock)))
-    fits = least_squares(results.join(factors, "scenarioid"), ["jobid"], "total_pl", list(BETAS))
+    moved = look_up(results.distinct(), factors, ["scenarioid"], "inner", sample_from=results)
+    fits = least_squares(moved, ["jobid"], "total_pl", list(BETAS))
     return fits.where(F.col("row_count") >= MIN_RESULTS_FOR_FIT).withColumnsRenamed(
         {"row_count": "result_count", **BETAS}
     )

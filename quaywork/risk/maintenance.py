@@ -1,6 +1,7 @@
 """Keep the result table right: merge restatements, reload jobs, repair and compact it.
 
-The functions that take a data folder work on a copy of its table in a new workspace.
+Store a large result table by `drop_date`: merges and reloads then rewrite only the days that hold
+restated rows. The functions that take a data folder work on a copy of its table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ def merge_restatements(lines: DataFrame, table: str) -> DataFrame:
     changes = lines.where((F.col("jobid") != "") & F.col("scenarioid").isNotNull())
     actions = merge.upsert(changes, table, RESULT_KEY, ["drop_date", "file_name", "line_no"])
     merged = tables.read(lines.sparkSession, table)
-    return merged.join(actions, list(RESULT_KEY), "left").fillna({"action": "kept"})
+    return skew.look_up(merged, actions, RESULT_KEY, "left").fillna({"action": "kept"})
 
 
 def reload_jobs(lines: DataFrame, table: str) -> DataFrame:
@@ -31,8 +32,10 @@ def reload_jobs(lines: DataFrame, table: str) -> DataFrame:
     Returns each job afterwards, marked `replaced`, `added` or `kept`, with its row counts.
     """
     spark = lines.sparkSession
-    landed = materialize(lines.where(F.col("jobid") != "").select(*RESULT_COLUMNS).distinct())
-    before = materialize(tables.read(spark, table).groupBy("jobid").count())
+    stored = tables.read(spark, table)
+    distinct = lines.where(F.col("jobid") != "").groupBy(*RESULT_COLUMNS)
+    landed = materialize(distinct.agg(F.max("drop_date").alias("drop_date")).select(stored.columns))
+    before = materialize(stored.groupBy("jobid").count())
     merge.replace_keys(landed, table, ["jobid"])
     facts = (
         tables.read(spark, table)
@@ -59,8 +62,8 @@ def remove_repeats(spark: SparkSession, table: str) -> DataFrame:
     """
     rows = merge.deduplicate(spark, table)
     versions = rows.groupBy(*RESULT_KEY).agg(F.count(F.lit(1)).alias("key_versions"))
-    conflicts = versions.where(F.col("key_versions") > 1)
-    return skew.join_on_equal(rows, conflicts, RESULT_KEY, "left").fillna({"key_versions": 1})
+    conflicts = materialize(versions.where(F.col("key_versions") > 1))
+    return skew.look_up(rows, conflicts, RESULT_KEY, "left").fillna({"key_versions": 1})
 
 
 def compact_days(spark: SparkSession, table: str) -> DataFrame:

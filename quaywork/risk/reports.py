@@ -16,7 +16,8 @@ from quaywork.workspace import Workspace
 RESULTS = ("scenario_pnl",)
 WITH_BOOKS = ("scenario_pnl", "risk_runs", "risk_books")
 WITH_FACTORS = ("scenario_pnl", "scenario_factors")
-ORDER_STATISTICS = ("usable_results", "value_band", "job_order_statistics")
+ORDER_STATISTICS = ("usable_results", "large_jobs", "value_band", "job_order_statistics")
+JOB_RESULTS = ("usable_results", "large_jobs", "job_books", "job_results")
 
 
 def sql_file(name: str) -> str:
@@ -52,18 +53,18 @@ def desk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs with scenarios that lose more than their book's limit."""
-    return _report(spark, data_dir, "limit_breaches", WITH_BOOKS, ["usable_results", "job_books"])
+    return _report(spark, data_dir, "limit_breaches", WITH_BOOKS, JOB_RESULTS)
 
 
 def tail_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each desk's share of each day's expected shortfall over all jobs."""
-    definitions = ["usable_results", "job_books", "value_band"]
-    return _report(spark, data_dir, "tail_contributions", WITH_BOOKS, definitions)
+    return _report(spark, data_dir, "tail_contributions", WITH_BOOKS, [*JOB_RESULTS, "value_band"])
 
 
 def rerun_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rerun against the job it repeats, scenario by scenario."""
-    return _report(spark, data_dir, "rerun_changes", [*RESULTS, "risk_runs"], ["usable_results"])
+    definitions = ["usable_results", "large_jobs"]
+    return _report(spark, data_dir, "rerun_changes", [*RESULTS, "risk_runs"], definitions)
 
 
 def factor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,7 @@
 -- A small job is simply sorted. A large one would make that sort one huge task, so it enters as
 -- counts per band of values, and only the band that holds a wanted place is looked at again.
 CREATE OR REPLACE VIEW job_order_statistics AS
-WITH large_jobs AS (
-    -- Each holds over 1/100,000 of all rows, which bounds this list and makes it safe to broadcast.
-    SELECT jobid
-    FROM scenario_pnl
-    GROUP BY jobid
-    HAVING count(*) > greatest(2048, (SELECT count(*) FROM scenario_pnl) / 100000)
-),
-
-large_values AS (
+WITH large_values AS (
     SELECT /*+ BROADCAST(large_jobs) */
         jobid, value_band(total_pl) AS band, total_pl, count(*) AS copies
     FROM usable_results LEFT SEMI JOIN large_jobs USING (jobid)

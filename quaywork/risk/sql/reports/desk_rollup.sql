@@ -22,3 +22,5 @@ SELECT
     sum(default_sum) AS default_sum
 FROM jobs LEFT JOIN job_books USING (jobid)
 GROUP BY CUBE (desk, run_date)
+UNION ALL
+SELECT 'all', NULL, NULL, 0, 0, NULL, NULL WHERE NOT EXISTS (SELECT * FROM scenario_pnl)

@@ -1,16 +1,13 @@
 -- The jobs with scenarios that lose more than their book's limit.
 SELECT
-    results.jobid,
+    jobid,
     book_id,
     loss_limit,
     count(*) AS result_count,
     count_if(-total_pl > loss_limit) AS breach_count,
     count_if(-total_pl > loss_limit) / count(*) AS breach_share,
     max(-total_pl) - loss_limit AS worst_excess
-FROM usable_results AS results
--- No jobid is null here. After a plain `=`, the aggregation would reuse the join's partitioning,
--- and that would forbid adaptive execution to split a large job over several tasks.
-JOIN job_books AS jobs ON jobs.jobid <=> results.jobid
+FROM job_results
 WHERE abs(loss_limit) < double('inf')
-GROUP BY results.jobid, book_id, loss_limit
+GROUP BY jobid, book_id, loss_limit
 HAVING breach_count > 0

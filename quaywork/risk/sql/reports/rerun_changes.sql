@@ -10,19 +10,30 @@ job_values AS (
     GROUP BY jobid, scenarioid
 ),
 
+-- A large job is salted into slices, and meets its register row once in each.
+sliced_values AS (
+    SELECT /*+ BROADCAST(large_jobs) */ *, pmod(hash(scenarioid), nvl(slices, 1)) AS slice
+    FROM job_values LEFT JOIN large_jobs USING (jobid)
+),
+
+sliced_reruns AS (
+    SELECT /*+ BROADCAST(large_jobs) */ *, explode(sequence(0, nvl(slices, 1) - 1)) AS slice
+    FROM reruns LEFT JOIN large_jobs USING (jobid)
+),
+
 compared AS (
     SELECT
-        reruns.jobid,
-        reruns.rerun_of,
+        again.jobid,
+        rerun_of,
         count(again.value_pl) AS own_count,
         count(earlier.value_pl) AS shared_count,
         count_if(again.value_pl = earlier.value_pl) AS same_count,
         max(abs(again.value_pl - earlier.value_pl)) AS max_change
-    FROM job_values AS again
-    JOIN reruns ON reruns.jobid = again.jobid
+    FROM sliced_values AS again
+    JOIN sliced_reruns USING (jobid, slice)
     LEFT JOIN job_values AS earlier
-        ON earlier.jobid = reruns.rerun_of AND earlier.scenarioid <=> again.scenarioid
-    GROUP BY reruns.jobid, reruns.rerun_of
+        ON earlier.jobid = rerun_of AND earlier.scenarioid = again.scenarioid
+    GROUP BY again.jobid, rerun_of
 ),
 
 sizes AS (

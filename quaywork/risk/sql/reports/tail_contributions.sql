@@ -9,7 +9,7 @@ SELECT
     collect_list(struct(desk, desk_pl)) AS desks
 FROM (
     SELECT run_date, scenarioid, desk, sum(total_pl) AS desk_pl
-    FROM usable_results JOIN job_books USING (jobid)
+    FROM job_results
     WHERE run_date IS NOT NULL AND rerun_of IS NULL
     GROUP BY run_date, scenarioid, desk
 )

@@ -2,17 +2,21 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that are fixed once a session runs.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Tables have to outlive the command that wrote them.
     "spark.sql.catalogImplementation": "hive",
     # Recording the Python call site of every column expression costs more than small jobs take.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Split a hot join key even where the next operator then needs a shuffle of its own.
+}
+
+# Settings that apply unless the caller or the cluster has chosen otherwise.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key in users' SQL even where that takes one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep streaming state off the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,9 +27,13 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the running session, or start one with the defaults overridden by `settings`."""
+    """Return the running session, or start one. `settings` override all others."""
     running = SparkSession.getActiveSession()
     if running is not None:
         return running
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    chosen = {**START_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -2,7 +2,7 @@
 
 Spark's own overwrite clears a table before it writes. A replacement here goes to a new folder,
 and the catalog is pointed at it once it is complete. The previous folder is left for readers
-that still use it; `live_folders` tells a retention job which ones to keep.
+that still use it; `superseded_folders` lists these for a retention job.
 
 Both writes take an optional `receipt`, the path of a small file that is created when the rows
 are safely written but not yet visible. A call that finds its receipt only finishes making them
@@ -59,12 +59,11 @@ def create(
     stem = f"{catalog.dataset_location(spark, table)}/{table.rpartition('.')[2].lower()}.v-"
     columns = parse_schema(schema).toNullable().toDDL()
     partitioning = ", ".join(map(identifier, partition_by))
-    with filesystem.trial_folder(spark, stem) as folder:
-        spark.sql(
-            f"CREATE TABLE {table_name(table)} ({columns}) USING parquet "
-            + (f"PARTITIONED BY ({partitioning}) " if partition_by else "")
-            + f"LOCATION {literal(folder)}"
-        )
+    spark.sql(
+        f"CREATE TABLE {table_name(table)} ({columns}) USING parquet "
+        + (f"PARTITIONED BY ({partitioning}) " if partition_by else "")
+        + f"LOCATION {literal(filesystem.new_folder(spark, stem))}"
+    )
 
 
 def append(
@@ -90,7 +89,7 @@ def append(
         rows = _gathered(rows, layout)
     if receipt is None:
         return _insert(rows, table)
-    staged = _stage(rows, table, layout, f"{layout.location}/_staged/", receipt)
+    staged = _stage(rows, table, layout, _staging_stem(layout), receipt)
     _move_in(spark, table, layout, staged)
     return staged.row_count
 
@@ -125,8 +124,7 @@ def replace(
     layout = _stored_layout(spark, table)
     if rebalance:
         rows = _gathered(rows, layout)
-    stem = _VERSION_SUFFIX.sub("", layout.location.rstrip("/")) + ".v-"
-    staged = _stage(rows, table, layout, stem, receipt)
+    staged = _stage(rows, table, layout, _version_stem(layout), receipt)
     if layout.partition_columns:
         _repoint_partitions(spark, table, layout, staged, partitions)
     else:
@@ -156,14 +154,32 @@ def only_partitions(
     return rows.where(F.array_contains(listed, F.array(*partition_text(columns))))
 
 
-def live_folders(spark: SparkSession, table: str) -> set[str]:
-    """The folders that a table uses now. Versions of it that hold none of them are superseded."""
+def superseded_folders(spark: SparkSession, table: str) -> list[str]:
+    """The folders that earlier writes left and that the table no longer uses.
+
+    A retention job may delete them once no reader, and no crashed write that is yet to be
+    finished, can still need them.
+    """
     layout = _stored_layout(spark, table)
-    folders = {layout.location}
-    if layout.partition_columns:
-        for folder in catalog.partition_folders(spark, table):
-            folders.add(catalog.partition_location(spark, table, _clause(layout, folder)))
-    return folders
+    names = catalog.partition_folders(spark, table) if layout.partition_columns else []
+    live = [layout.location]
+    live += [catalog.partition_location(spark, table, _clause(layout, name)) for name in names]
+    in_use = {part for folder in live for part in folder.split("/")}
+    return [
+        folder
+        for stem in (_version_stem(layout), _staging_stem(layout))
+        for folder in filesystem.paths_starting(spark, stem)
+        if folder.rpartition("/")[2] not in in_use
+    ]
+
+
+def _version_stem(layout: catalog.Layout) -> str:
+    return _VERSION_SUFFIX.sub("", layout.location.rstrip("/")) + ".v-"
+
+
+def _staging_stem(layout: catalog.Layout) -> str:
+    """Inside the table's folder, so that moving in is a rename, but hidden from its readers."""
+    return f"{layout.location}/_staged/"
 
 
 def _stored_layout(spark: SparkSession, table: str) -> catalog.Layout:
@@ -204,16 +220,15 @@ def _stage(
     if receipt and (staged := _read_receipt(spark, receipt)):
         return staged
     twin = f"{table}_staged_{filesystem.unique_token()}"
-    with filesystem.trial_folder(spark, stem) as folder:
-        spark.sql(
-            f"CREATE TABLE {table_name(twin)} LIKE {table_name(table)} LOCATION {literal(folder)}"
-        )
-        try:
-            row_count = _insert(rows, twin)
-            written = catalog.partition_folders(spark, twin) if layout.partition_columns else []
-        finally:
-            # The twin is external: dropping it keeps its files.
-            spark.sql(f"DROP TABLE {table_name(twin)}")
+    folder = filesystem.new_folder(spark, stem)
+    like = f"LIKE {table_name(table)} LOCATION {literal(folder)}"
+    spark.sql(f"CREATE TABLE {table_name(twin)} {like}")
+    try:
+        row_count = _insert(rows, twin)
+        written = catalog.partition_folders(spark, twin) if layout.partition_columns else []
+    finally:
+        # The twin is external: dropping it keeps its files.
+        spark.sql(f"DROP TABLE {table_name(twin)}")
     staged = _Staged(folder, written, row_count)
     if receipt:
         filesystem.write_text(spark, receipt, json.dumps(asdict(staged)))

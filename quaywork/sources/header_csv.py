@@ -64,7 +64,7 @@ def split_records(texts: DataFrame) -> DataFrame:
     names = F.transform(csv_fields(F.get(lines, 0)), lambda name: F.nvl(csv_value(name), F.lit("")))
     return (
         texts.withColumn("_lines", once(F.regexp_extract_all(text, F.lit(_RECORD))))
-        .withColumns({"header": names, "records": F.slice(lines, 2, F.size(lines))})
+        .withColumns({"header": names, "records": F.slice(lines, 2, F.array_size(lines))})
         .drop("csv_text", "_lines")
     )
 
@@ -78,7 +78,7 @@ def parse(texts: DataFrame, columns: Sequence[str], *, keep_empty: bool = False)
     others = [column(name) for name in texts.columns if name != "csv_text"]
     header = F.col("header")
     from_end = [F.array_position(F.reverse(header), name) for name in columns]
-    places = [F.when(place > 0, F.size(header) - place).cast("int") for place in from_end]
+    places = [F.when(place > 0, F.array_size(header) - place).cast("int") for place in from_end]
     explode = F.posexplode_outer if keep_empty else F.posexplode
     values = [
         csv_value(F.get("_fields", F.col("_places")[place])).alias(name)

@@ -84,7 +84,7 @@ class LineFormat:
             texts = F.struct(*(F.get(pieces, at).alias(name) for at, name in places))
         return (
             lines.withColumn("_fields", fields.once(cut))
-            .withColumns({"texts": texts, "field_count": F.size(pieces)})
+            .withColumns({"texts": texts, "field_count": F.array_size(pieces)})
             .drop("_fields")
         )
 

@@ -43,7 +43,7 @@ class Batch:
 
     def append(self, rows: DataFrame, table: str) -> int:
         """Append rows to a table; return their number."""
-        return tables.append(rows, table, receipt=self._receipt(table))
+        return tables.append(rows, table, receipt=self.receipt(table))
 
     def accumulate(
         self, rows: DataFrame, table: str, keys: Sequence[str], **combine: Callable[[str], Column]
@@ -54,9 +54,10 @@ class Batch:
         """
         totals = tables.read(rows.sparkSession, table).unionByName(rows).groupBy(*keys)
         totals = totals.agg(*(how(name).alias(name) for name, how in combine.items()))
-        tables.replace(totals, table, exact=False, receipt=self._receipt(table))
+        tables.replace(totals, table, exact=False, receipt=self.receipt(table))
 
-    def _receipt(self, table: str) -> str:
+    def receipt(self, table: str) -> str:
+        """The file that records this batch's write to a table."""
         return f"{self.checkpoint}/receipts/{table.replace(':', '.')}/{self.number}.json"
 
 
@@ -115,7 +116,11 @@ class Consumer:
             tables.create(spark, output.table, output.schema, output.partition_by)
 
         def handle(rows: DataFrame, number: int) -> None:
-            self.handle(Batch(rows, number, self.checkpoint))
+            batch = Batch(rows, number, self.checkpoint)
+            if any(filesystem.exists(spark, batch.receipt(each.table)) for each in self.outputs):
+                # Finished writes are skipped, but a stream saves its state only while it is read.
+                rows.write.format("noop").mode("append").save()
+            self.handle(batch)
             # Batches run in a copy of the session, whose refreshes the caller's does not see.
             for output in self.outputs:
                 spark.catalog.refreshTable(catalog.table_name(output.table))

@@ -9,8 +9,6 @@ from quaywork import catalog, filesystem
 from quaywork.sinks import tables
 from quaywork.sources import parquet
 
-_MIN_TASK_BYTES = 2 * 1024 * 1024
-
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder, `spark.checkpoint.dir`.
@@ -39,17 +37,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def tasks_for(rows: DataFrame, growth: int) -> int:
-    """How many tasks suit work that makes `rows` `growth` times larger.
-
-    Adaptive execution sizes tasks by their input alone, and would choose too few.
-    """
-    spark = rows.sparkSession
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(most, 1 + estimate * growth // _MIN_TASK_BYTES)
-
-
 @dataclass(frozen=True)
 class Workspace:
     """A new dataset with a folder of its own, for a run that must not touch existing tables."""

@@ -27,6 +27,7 @@ def test_load_copy_grow_and_compact(run, work, tmp_path):
     for _ in range(2):
         assert json.loads(run("grow", copy, grown, "--copies", 3)) == {"rows_added": 3}
     assert json.loads(run("compact", grown)) == {"partitions_rewritten": 1}
+    assert len(run("superseded", grown).splitlines()) == 1
     assert "|TransactionID|6|0|6|1|18|" in run("profile", grown).replace(" ", "")
 
 

@@ -1,10 +1,14 @@
 """Copies, merges and compaction."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from quaywork.operators import compaction, copying, merge
 from quaywork.quotes import copies
+from quaywork.risk import maintenance
+from quaywork.risk.results import RESULT_SCHEMA
 from quaywork.sinks import tables
 from quaywork.sources.parquet import read_table
 from quaywork.workspace import Workspace
@@ -35,6 +39,21 @@ def test_upsert_rewrites_only_the_partitions_of_changed_keys(spark, by_day):
     assert {day for day, _ in before & files_of(spark, by_day)} == {"wed"}
 
 
+@pytest.mark.parametrize("job", [maintenance.merge_restatements, maintenance.reload_jobs])
+def test_restated_results_leave_other_days_alone(spark, work, job):
+    def results(*rows):
+        dated = [(name, 1, 0.0, 0.0, date(2021, 1, day)) for name, day in rows]
+        return spark.createDataFrame(dated, f"{RESULT_SCHEMA}, drop_date DATE")
+
+    table = work.table("t")
+    tables.append(results(("a", 1), ("b", 2)), table, partition_by=["drop_date"])
+    before = set(tables.read(spark, table).inputFiles())
+    job(results(("b", 3)).withColumns({"file_name": F.lit("f"), "line_no": F.lit(1)}), table)
+    assert tuples(tables.read(spark, table)) == tuples(results(("a", 1), ("b", 3)))
+    (untouched,) = before & set(tables.read(spark, table).inputFiles())
+    assert "2021-01-01" in untouched
+
+
 def test_a_failed_merge_leaves_the_old_rows(spark, by_day):
     before = tuples(tables.read(spark, by_day))
     broken = F.when(F.col("id") == 2, F.raise_error("made to fail")).otherwise(2)

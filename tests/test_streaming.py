@@ -82,6 +82,12 @@ def test_every_delivery_is_recorded_once(spark, work, stream, consume, awkward_d
     assert_matches_sql(spark.table(work.table("t")), crosschecks.ALL_DELIVERIES, awkward_dir)
 
 
+def test_a_stateful_stream_keeps_its_state_over_a_replay(spark, work, stream, consume):
+    distinct = stream.dropDuplicates(["message_id"])
+    consume(record_deliveries(distinct, work.table("t"), work.path("position")))
+    assert tables.read(spark, work.table("t")).count() == 600
+
+
 def test_every_message_is_archived_once(spark, work, stream, consume, awkward_dir):
     history = read_table(spark, awkward_dir, FEED).where("message_id < 100")
     assert [relays.backfill_messages(history, work.table("t")) for _ in range(2)] == [105, 0]

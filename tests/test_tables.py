@@ -119,10 +119,12 @@ def test_partitions_are_replaced_one_by_one(spark, work):
     tables.append(rows(4, None), table, receipt=work.path("receipt.json"))
     assert stored() == [(None, 2), (None, 4), (odd, 2), (odd, 3), ("kept", 1), ("new", 2)]
 
-    before = tables.live_folders(spark, table)
+    (emptied_staging,) = tables.superseded_folders(spark, table)
+    second_version = {file for file in tables.read(spark, table).inputFiles() if "part=new" in file}
     tables.replace(rows(5, "new"), table)
     assert stored() == [("new", 5)]
-    assert before & tables.live_folders(spark, table) == {catalog.layout(spark, table).location}
+    (version,) = set(tables.superseded_folders(spark, table)) - {emptied_staging}
+    assert [version.rpartition("/")[2] in file for file in second_version] == [True]
 
 
 def test_replace_keeps_the_format_of_a_declared_table(spark, work):
