@@ -1,6 +1,7 @@
 """Datasets (Spark databases), table names and what the catalog knows about a table."""
 
 import json
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +16,9 @@ Partition = tuple[str | None, ...]
 # The folder name that Spark gives a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A session has one current database for all threads.
+_CURRENT_DATASET = threading.RLock()
+
 
 def identifier(name: str) -> str:
     """One name quoted for SQL text."""
@@ -58,12 +62,13 @@ def default_dataset(spark: SparkSession, name: str | None) -> Iterator[None]:
     if name is None:
         yield
         return
-    previous = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(name)
-    try:
-        yield
-    finally:
-        spark.catalog.setCurrentDatabase(previous)
+    with _CURRENT_DATASET:
+        previous = spark.catalog.currentDatabase()
+        spark.catalog.setCurrentDatabase(name)
+        try:
+            yield
+        finally:
+            spark.catalog.setCurrentDatabase(previous)
 
 
 @dataclass(frozen=True)

@@ -41,7 +41,7 @@ def load(spark: SparkSession, args: Arguments) -> int:
     report = ingest.load_files(spark, args.path, args.table, _line_format(args))
     rejected = report.rejected.count()
     if rejected:
-        report.rejected.drop("source_file").show(args.show, truncate=False)
+        report.faulty_lines.show(args.show, truncate=False)
     _print(rows_loaded=report.rows_loaded, rows_total=report.rows_total, rejected=rejected)
     return EXIT_INCOMPLETE if rejected else 0
 
@@ -88,8 +88,9 @@ def profile(spark: SparkSession, args: Arguments) -> None:
 
 
 def append_query(spark: SparkSession, args: Arguments) -> None:
-    """Append the rows of a SQL file to a table."""
-    _print(rows_added=_runner(spark, args).append(args.sql_file, args.table))
+    """Run a SQL file, once or several times, and append its rows to a table."""
+    for _ in range(args.times):
+        _print(rows_added=_runner(spark, args).append(args.sql_file, args.table))
 
 
 def run_queries(spark: SparkSession, args: Arguments) -> None:
@@ -167,7 +168,9 @@ def build_parser() -> argparse.ArgumentParser:
     filling.add_argument("--continue-on-error", action="store_true")
     for listed in (querying, filling):
         _add_pairs(listed, "--set", "the value of a ${variable} in the step list")
-    for sql in (command(append_query, "sql_file", "table"), querying, filling):
+    appending = command(append_query, "sql_file", "table")
+    appending.add_argument("--times", type=int, default=1)
+    for sql in (appending, querying, filling):
         sql.add_argument("--dataset", help="where unqualified names resolve")
         sql.add_argument("--warehouse-dialect", action="store_true")
         _add_pairs(sql, "--map-dataset", "the dataset that a qualifier in the SQL stands for")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from quaywork import catalog
 from quaywork.catalog import column
 from quaywork.functions.draws import rand_range
-from quaywork.functions.fingerprints import hashable
+from quaywork.functions.fingerprints import hashable, row_fingerprint
+from quaywork.schemas import conform
 from quaywork.sinks import tables
 from quaywork.workspace import materialize
 
@@ -30,6 +31,42 @@ def copy_table(spark: SparkSession, source: str, destination: str) -> int:
     return copied
 
 
+def copy_changed_partitions(source: DataFrame, destination: str) -> DataFrame:
+    """Make a partitioned table equal to `source`, rewriting only the partitions that differ.
+
+    Both sides are read once to compare row counts and checksums, with nothing but those shuffled.
+    Returns each partition with its `source_rows` and its `action`: `unchanged`, `copied` or
+    `emptied`.
+    """
+    spark = source.sparkSession
+    stored = tables.read(spark, destination)
+    stored_by = list(catalog.layout(spark, destination).partition_columns)
+    if not stored_by:
+        raise ValueError(f"{destination} has no partitions; use copy_table")
+    source = conform(source, stored.schema, exact=True)
+    checksum = F.sum(F.xxhash64(row_fingerprint(stored.schema)).cast("decimal(20,0)"))
+
+    def figures(rows: DataFrame, side: str) -> DataFrame:
+        content = F.struct(F.count(F.lit(1)).alias("rows"), checksum.alias("checksum"))
+        return rows.groupBy(*stored_by).agg(content.alias(side))
+
+    action = (
+        F.when(F.max("source") == F.max("stored"), "unchanged")
+        .when(F.count("source") == 0, "emptied")
+        .otherwise("copied")
+    )
+    actions = materialize(
+        figures(source, "source")
+        .unionByName(figures(stored, "stored"), allowMissingColumns=True)
+        .groupBy(*stored_by)
+        .agg(F.nvl(F.max("source.rows"), F.lit(0)).alias("source_rows"), action.alias("action"))
+    )
+    if changed := tables.partitions_in(actions.where(F.col("action") != "unchanged"), stored_by):
+        rows = tables.only_partitions(source, stored_by, changed)
+        tables.replace(rows, destination, partitions=changed)
+    return actions
+
+
 def copy_dataset(
     spark: SparkSession, source: str, destination: str, names: Sequence[str] | None = None
 ) -> DataFrame:

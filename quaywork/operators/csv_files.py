@@ -1,15 +1,20 @@
-"""Jobs over header CSV files: export them in one layout, and check their headers."""
+"""Jobs over header CSV files: export them in one layout, check their headers, suggest types."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, TimestampNTZType
 
 from quaywork.catalog import column
-from quaywork.functions.fields import csv_fields, once
+from quaywork.functions.casts import is_bad_value
+from quaywork.functions.fields import csv_fields, csv_value, is_blank, once
 from quaywork.sinks import exports
 from quaywork.sources import header_csv
 
+# The types that `suggest_types` tries, narrowest first.
+CANDIDATE_TYPES = (LongType(), DoubleType(), BooleanType(), DateType(), TimestampNTZType())
+
 
 def export_header_csv(
     spark: SparkSession, input_path: str, output_path: str, columns: Sequence[str] | None = None
@@ -77,3 +82,35 @@ def header_drift(texts: DataFrame, expected: Sequence[str]) -> DataFrame:
         "short_records",
         "long_records",
     )
+
+
+def suggest_types(texts: DataFrame, misfit_share: float = 0.05) -> DataFrame:
+    """Propose a declared type for every column name in the files, from all of its values.
+
+    `suggested_type` is the first candidate that at most `misfit_share` of the `value_count`
+    non-blank values fail, else `string`. `misfit_count` is how many a typed load would refuse.
+    Spark's own inference gives up on a column at its first bad value.
+    """
+    named = F.arrays_zip(F.col("header").alias("column_name"), F.col("fields").alias("field"))
+    cells = (
+        header_csv.split_records(texts)
+        .select("header", F.explode("records").alias("record"))
+        .withColumn("fields", csv_fields(F.col("record")))
+        .select(F.inline(named))
+        .where(F.col("column_name").isNotNull())
+        .select("column_name", once(csv_value(F.col("field"))).alias("value"))
+    )
+    value = F.col("value")
+    value_count = F.count_if(~is_blank(value))
+
+    def verdict(name: str, misfits: Column) -> Column:
+        return F.struct(F.lit(name).alias("suggested_type"), misfits.alias("misfit_count"))
+
+    verdicts = []
+    for kind in CANDIDATE_TYPES:
+        misfits = F.count_if(is_bad_value(value, kind))
+        fits = (value_count > 0) & (misfits <= value_count * misfit_share)
+        verdicts.append(F.when(fits, verdict(kind.simpleString(), misfits)))
+    best = F.coalesce(*verdicts, verdict("string", F.lit(0))).alias("best")
+    columns = cells.groupBy("column_name").agg(value_count.alias("value_count"), best)
+    return columns.select("column_name", "value_count", "best.*")

@@ -32,69 +32,61 @@ MAX_LISTED_REJECTIONS = 1000
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. `files` is as `judge_files` returns it."""
+    """What a load did.
+
+    `files` is as `judge_files` returns it. `faulty_lines` says why files were rejected, and reads
+    them again only if it is used.
+    """
 
-    files: DataFrame
     rows_loaded: int
     rows_total: int
+    files: DataFrame
+    faulty_lines: DataFrame
 
     @property
     def rejected(self) -> DataFrame:
-        """The files that added nothing, each with one of its faulty lines."""
+        """The files that added nothing."""
         return self.files.where(F.col("status") == REJECTED)
 
 
 def judge_files(lines: DataFrame, line_format: LineFormat) -> DataFrame:
-    """Decide for each `source_file` whether it can be loaded.
+    """Decide for each `source_file` whether it can be loaded. Only counts are shuffled.
 
-    Gives its `file_path`, which the shards of one file share, and their common `status`. The
-    figures are its own: `line_count`, `record_count`, `bad_lines`, and the `problem`,
-    `bad_column` and `bad_line` of one faulty line.
+    Gives its `file_path`, which the shards of one file share, their common `status`, and its own
+    `line_count`, `record_count` and `bad_lines`.
     """
-    line, problem = F.col("line_text"), F.col("problem")
+    line = F.col("line_text")
     doubtful = lines.select(
         "source_file",
         line_format.is_record(line).alias("is_record"),
         F.when(~line_format.is_plainly_sound(line), line).alias("line_text"),
     )
-    fault = F.when(problem.isNotNull(), F.struct(problem, "bad_column", line.alias("bad_line")))
-    judged = line_format.parse(doubtful).withColumn("fault", fault)
-    # Counting first folds all sound lines of a file into one row inside the scanning task.
-    # Picking a sample straight from the lines would make that task sort them.
-    counted = judged.groupBy("source_file", "is_record", "fault").count()
-    files = (
-        counted.groupBy("source_file")
+    faults = F.sum("bad_lines").over(Window.partitionBy("file_path"))
+    return (
+        line_format.parse(doubtful)
+        .groupBy("source_file")
         .agg(
-            F.sum("count").alias("line_count"),
-            F.sum(F.when(F.col("is_record"), F.col("count")).otherwise(0)).alias("record_count"),
-            F.sum(F.when(F.isnull("fault"), 0).otherwise(F.col("count"))).alias("bad_lines"),
-            F.min("fault").alias("fault"),
+            F.count(F.lit(1)).alias("line_count"),
+            F.count_if("is_record").alias("record_count"),
+            F.count("problem").alias("bad_lines"),
         )
         .withColumn("file_path", plain_path(F.regexp_replace("source_file", SHARD_SUFFIX, "")))
-    )
-    faults = F.sum("bad_lines").over(Window.partitionBy("file_path"))
-    status = F.when(faults > 0, REJECTED).otherwise(LOADED).alias("status")
-    return files.select(
-        "source_file", "file_path", status, "line_count", "record_count", "bad_lines", "fault.*"
+        .withColumn("status", F.when(faults > 0, REJECTED).otherwise(LOADED))
     )
 
 
-def accepted_records(lines: DataFrame, line_format: LineFormat, files: DataFrame) -> DataFrame:
-    """`source_file` and the typed `record` of every line in the files that were judged sound."""
+def separate(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of the files that `judge_files` accepted, and of those that it rejected."""
     rejected = files.where(F.col("status") == REJECTED)
-    listed = rejected.select("source_file", "bad_lines", "problem", "bad_column").take(
-        MAX_LISTED_REJECTIONS + 1
-    )
-    if len(listed) > MAX_LISTED_REJECTIONS:
-        log.warning("rejected over %d files; the load report lists them", MAX_LISTED_REJECTIONS)
-        paths = materialize(rejected.select("source_file"))
-        lines = look_up(lines, paths, ["source_file"], "left_anti")
-    elif listed:
-        for file in listed:
-            log.warning("rejected %s: %d bad lines (problem %s, column %s)", *file)
-        lines = lines.where(~F.col("source_file").isin([file.source_file for file in listed]))
-    records = lines.where(line_format.is_record(F.col("line_text")))
-    return line_format.parse(records).select("source_file", "record")
+    listed = rejected.select("source_file", "bad_lines").take(MAX_LISTED_REJECTIONS + 1)
+    for file in listed[:MAX_LISTED_REJECTIONS]:
+        log.warning("rejected %s, which has %d faulty lines", *file)
+    if len(listed) <= MAX_LISTED_REJECTIONS:
+        is_rejected = F.col("source_file").isin([file.source_file for file in listed])
+        return lines.where(~is_rejected), lines.where(is_rejected)
+    log.warning("more files were rejected; the report of the load has them all")
+    paths, key = materialize(rejected.select("source_file")), ["source_file"]
+    return look_up(lines, paths, key, "left_anti"), look_up(lines, paths, key, "left_semi")
 
 
 def load_files(
@@ -108,10 +100,13 @@ def load_files(
     """
     lines = read_lines(spark, path)
     files = materialize(judge_files(lines, line_format))
-    records = accepted_records(lines, line_format, files).select("record.*")
-    report = LoadReport(files, tables.append(records, table), tables.read(spark, table).count())
-    log.info("loaded %d rows; %s now holds %d", report.rows_loaded, table, report.rows_total)
-    return report
+    accepted, rejected = separate(lines, files)
+    rows_loaded = tables.append(line_format.records(accepted.drop("source_file")), table)
+    rows_total = tables.read(spark, table).count()
+    log.info("loaded %d rows; %s now holds %d", rows_loaded, table, rows_total)
+    faulty = line_format.parse(rejected).where(F.col("problem").isNotNull())
+    faulty = faulty.select(*lines.columns, "problem", "bad_column")
+    return LoadReport(rows_loaded, rows_total, files, faulty)
 
 
 def ingest_delimited(

@@ -92,6 +92,28 @@ def synchronize(
     return actions.drop("stored_rows")
 
 
+def record_history(snapshot: DataFrame, table: str, number: int) -> None:
+    """Keep every version of a table's rows from its numbered snapshots, which a copy would lose.
+
+    A version holds from snapshot `valid_from` until before `valid_to`, which is null while it is
+    current. The table is stored by `valid_to`, so versions closed earlier are never read again.
+    Numbers must rise. Repeated rows count once, and recording a snapshot again does no harm.
+    """
+    spark = snapshot.sparkSession
+    opened = {"valid_from": F.lit(number), "valid_to": F.lit(None).cast("int")}
+    tables.create(spark, table, snapshot.withColumns(opened).schema, ["valid_to"])
+    partitions = {(None,), (str(number),)}
+    known = tables.only_partitions(tables.read(spark, table), ["valid_to"], partitions)
+
+    # A known version closes now, unless the snapshot has a row equal to it.
+    seen = known.withColumn("valid_to", F.lit(number)).unionByName(snapshot.withColumns(opened))
+    versions = seen.groupBy(*map(column, snapshot.columns)).agg(
+        F.min("valid_from").alias("valid_from"),
+        F.when(F.bool_and(F.isnotnull("valid_to")), number).alias("valid_to"),
+    )
+    tables.replace(versions, table, partitions=partitions)
+
+
 def deduplicate(spark: SparkSession, table: str) -> DataFrame:
     """Rewrite a table with each distinct row once; return those rows with their former `copies`."""
     stored = tables.read(spark, table)

@@ -28,7 +28,10 @@ def least_squares(
         return F.col(f"cell_{row}_{col}")
 
     def covariance(row: int, col: int) -> Column:
-        return F.covar_pop(variables[min(row, col)], variables[max(row, col)])
+        # Merging partial means leaves rounding noise, so constants are told by their range.
+        first, second = variables[min(row, col)], variables[max(row, col)]
+        both_vary = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
+        return F.when(both_vary, F.covar_pop(first, second)).otherwise(0.0)
 
     fits = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("row_count"),

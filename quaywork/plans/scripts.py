@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -17,12 +18,15 @@ _COMMENT = r"--[^\n]*|/\*(?!\+).*?\*/"
 _NAME = r"(?:\w+|`(?:[^`]|``)+`)"
 _PATH = rf"{_NAME}(?:\.{_NAME})*"
 _TOKEN = re.compile(rf"{_STRING}|(?P<comment>{_COMMENT})|(?P<path>{_PATH})|.", re.DOTALL)
+
+# The few statements and clauses that the runner has to recognise. Spark does all the parsing.
 _CREATE_TABLE = re.compile(
     rf"CREATE\s+(?:EXTERNAL\s+)?TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?({_PATH})", re.I
 )
 _REPLACE_TABLE = re.compile(
     rf"CREATE\s+OR\s+REPLACE\s+TABLE\s+({_PATH})\s+AS\b(.*)", re.I | re.DOTALL
 )
+_TEMPORARY_VIEW = re.compile(rf"CREATE OR REPLACE TEMPORARY VIEW ({_NAME})")
 _ITEM = rf"{_PATH}(?:\s+(?:AS\s+)?{_NAME})?"
 _TABLE_LIST = re.compile(rf"\b(?:FROM|JOIN)\s+(?=({_ITEM}(?:\s*,\s*{_ITEM})*))", re.I)
 _OPEN_LOCATION = re.compile(r"\bLOCATION\Z", re.I)
@@ -71,9 +75,13 @@ class SqlRunner:
 
         They see their tables as these are now, never a cached result or list of files.
         """
-        for statement in self.statements(path):
-            self._refresh_inputs(statement)
-            rows = self._run(statement)
+        with ExitStack() as at_end:
+            for statement in self.statements(path):
+                self._refresh_inputs(statement)
+                rows = self._run(statement)
+                # The warehouse's temporary tables end with their script.
+                if self.warehouse_dialect and (view := _TEMPORARY_VIEW.match(statement)):
+                    at_end.callback(self.spark.catalog.dropTempView, view[1].strip("`"))
         return rows
 
     def append(self, path: str, table: str, *, receipt: str | None = None) -> int:
@@ -84,11 +92,8 @@ class SqlRunner:
         """Run a DDL file. Tables that exist already are kept as they are."""
         for statement in self.statements(ddl_path):
             table = self._created_table(statement)
-            if table is None:
-                self._run(statement)
-            elif not tables.exists(self.spark, table):
+            if table is None or not tables.exists(self.spark, table):
                 self._run(statement)
-                filesystem.make_folder(self.spark, catalog.layout(self.spark, table).location)
 
     def bind(self, ddl_path: str, location: str) -> None:
         """Make files queryable in place, from DDL that ends where their location goes.

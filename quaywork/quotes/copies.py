@@ -68,6 +68,27 @@ def copy_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def copy_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a mirror stored by quote date, copying only days that differ; return every day."""
+    source, mirror = (
+        read_table(spark, data_dir, name).withColumn("quote_date", F.col("quoted_at").cast("date"))
+        for name in (SOURCE, MIRROR)
+    )
+    table = Workspace.create(spark).table("quotes")
+    tables.append(mirror, table, partition_by=["quote_date"])
+    return copying.copy_changed_partitions(source, table)
+
+
+def quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every quote, taking the mirror as snapshot 1 and the source as 2."""
+    history = Workspace.create(spark).table("quote_history")
+    for number, name in enumerate((MIRROR, SOURCE), start=1):
+        merge.record_history(read_table(spark, data_dir, name), history, number)
+    return tables.read(spark, history).select(
+        "quote_id", "valid_from", "valid_to", "updated_at", "premium", "purchased"
+    )
+
+
 def view_snapshot_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the high-cost view over a report before and after its quotes are refreshed."""
     work, quotes = _with_stale_copy(spark, data_dir)

@@ -48,6 +48,29 @@ FROM (SELECT quote_id,
       FULL JOIN (SELECT DISTINCT * FROM policy_quotes_mirror) AS b USING (quote_id))
 """
 
+CHANGED_DAYS = """
+WITH differing AS (
+    (FROM policy_quotes EXCEPT ALL FROM policy_quotes_mirror)
+    UNION ALL (FROM policy_quotes_mirror EXCEPT ALL FROM policy_quotes))
+SELECT quoted_at::DATE AS quote_date, count(*) FILTER (side = 'source') AS source_rows,
+       CASE WHEN source_rows = 0 THEN 'emptied' WHEN bool_or(side = 'differing') THEN 'copied'
+            ELSE 'unchanged' END AS action
+FROM (SELECT quoted_at, 'source' AS side FROM policy_quotes
+      UNION ALL SELECT quoted_at, 'mirror' FROM policy_quotes_mirror
+      UNION ALL SELECT quoted_at, 'differing' FROM differing)
+GROUP BY quote_date
+"""
+
+QUOTE_VERSIONS = " UNION ALL ".join(
+    f"SELECT quote_id, {valid_from} AS valid_from, {valid_to}::INT AS valid_to, "
+    f"updated_at, premium, purchased FROM ({rows})"
+    for valid_from, valid_to, rows in [
+        (1, "NULL", "FROM policy_quotes_mirror INTERSECT FROM policy_quotes"),
+        (1, 2, "FROM policy_quotes_mirror EXCEPT FROM policy_quotes"),
+        (2, "NULL", "FROM policy_quotes EXCEPT FROM policy_quotes_mirror"),
+    ]
+)
+
 HIGH_COST_QUOTES = """
 SELECT broker_id, product, count(*) AS quote_count, count(*) FILTER (purchased) AS purchased_count,
        sum(premium)::DECIMAL(22, 2) AS premium_sum, max(premium) AS premium_max

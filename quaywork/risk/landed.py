@@ -2,21 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaywork.plans.scripts import SqlRunner
 from quaywork.plans.steps import Outcome, run_steps
-from quaywork.risk.reports import define, sql_file
+from quaywork.risk.reports import define, risk_runner, sql_file
 from quaywork.sinks import tables
 
 
 def landed_fields(spark: SparkSession, landing: str, dataset: str) -> DataFrame:
     """Make the landed files queryable in place as `landed_fields`, and return its rows."""
-    _runner(spark, dataset).bind(sql_file("landed/landed_fields.ddl.sql"), landing)
+    risk_runner(spark, dataset).bind(sql_file("landed/landed_fields.ddl.sql"), landing)
     return tables.read(spark, f"{dataset}.landed_fields")
 
 
 def landed_vs_loaded(spark: SparkSession, landing: str, dataset: str) -> DataFrame:
     """For each job, the rows that are landed, loaded into `scenario_pnl`, or both."""
-    runner = _runner(spark, dataset)
+    runner = risk_runner(spark, dataset)
     runner.bind(sql_file("landed/landed_results.ddl.sql"), landing)
     return runner.query(sql_file("reports/landed_vs_loaded.sql"))
 
@@ -26,7 +25,7 @@ def rank_scenarios(spark: SparkSession, landing: str, dataset: str) -> DataFrame
 
     Three configured steps fill `scenario_worst`, `scenario_ranks` and `ranked_lines` in `dataset`.
     """
-    define(_runner(spark, dataset), ["value_band"])
+    define(risk_runner(spark, dataset), ["value_band"])
     run_step_list(spark, sql_file("scenario_ranking/steps.json"), landing, dataset)
     return tables.read(spark, f"{dataset}.ranked_lines")
 
@@ -56,14 +55,10 @@ def run_step_list(
     The list may use `${landing}`, and `${sql}` for the folder of this package's SQL files.
     """
     return run_steps(
-        _runner(spark, dataset),
+        risk_runner(spark, dataset),
         config_path,
         "landing",
         variables={"landing": landing, "sql": sql_file("")},
         state_folder=state_folder,
         continue_on_error=continue_on_error,
     )
-
-
-def _runner(spark: SparkSession, dataset: str) -> SqlRunner:
-    return SqlRunner(spark, dataset, {"risk": dataset})

@@ -25,6 +25,11 @@ def sql_file(name: str) -> str:
     return bundled(__file__, name)
 
 
+def risk_runner(spark: SparkSession, dataset: str) -> SqlRunner:
+    """A runner for this package's SQL, in which `risk` and unqualified names mean `dataset`."""
+    return SqlRunner(spark, dataset, {"risk": dataset})
+
+
 def define(runner: SqlRunner, definitions: Sequence[str]) -> None:
     """Store shared views and functions in the runner's default dataset."""
     for name in definitions:
@@ -75,7 +80,7 @@ def factor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and totals by job, by day and by desk, from a configured list of queries."""
     work = Workspace.create(spark).attach(data_dir, *WITH_BOOKS)
-    runner = SqlRunner(spark, work.dataset, {"risk": work.dataset})
+    runner = risk_runner(spark, work.dataset)
     define(runner, ["job_books", "job_totals"])
     results = (
         rows.select(F.lit(step.number).alias("step_no"), F.lit(step.name).alias("execstep"), "*")
@@ -87,7 +92,7 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the job summary table from its DDL, fill it from its query and return its rows."""
     work = Workspace.create(spark).attach(data_dir, results="scenario_pnl")
-    runner = SqlRunner(spark, datasets={"risk": work.dataset})
+    runner = risk_runner(spark, work.dataset)
     runner.declare(sql_file("daily_load/job_summary.ddl.sql"))
     runner.append(sql_file("daily_load/job_summary.sql"), "risk.job_summary")
     return tables.read(spark, work.table("job_summary"))
@@ -101,7 +106,7 @@ def refresh_risk_report(spark: SparkSession, landing: str, dataset: str) -> Data
     Identical results count once, so running again on the same files publishes the same rows.
     """
     ingest_results(spark, landing, f"{dataset}.scenario_pnl")
-    runner = SqlRunner(spark, dataset)
+    runner = risk_runner(spark, dataset)
     define(runner, [*ORDER_STATISTICS, "job_books"])
     draft, report = f"{dataset}.risk_report_draft", f"{dataset}.risk_report"
     tables.replace(runner.query(sql_file("reports/value_at_risk.sql")), draft)
@@ -116,6 +121,6 @@ def _report(
     reads: Sequence[str],
     definitions: Sequence[str] = (),
 ) -> DataFrame:
-    runner = SqlRunner(spark, Workspace.create(spark).attach(data_dir, *reads).dataset)
+    runner = risk_runner(spark, Workspace.create(spark).attach(data_dir, *reads).dataset)
     define(runner, definitions)
     return runner.query(sql_file(f"reports/{name}.sql"))

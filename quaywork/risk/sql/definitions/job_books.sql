@@ -1,5 +1,5 @@
 -- Each registered job with the desk and limit of its book, null if the book is unknown.
 CREATE OR REPLACE VIEW job_books AS
 SELECT runs.jobid, runs.run_date, runs.rerun_of, books.book_id, books.desk, books.loss_limit
-FROM risk_runs AS runs
-LEFT JOIN risk_books AS books ON books.book_id = runs.book_id
+FROM risk.risk_runs AS runs
+LEFT JOIN risk.risk_books AS books ON books.book_id = runs.book_id

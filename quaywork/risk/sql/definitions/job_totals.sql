@@ -6,5 +6,5 @@ SELECT
     sum(migration_pl + default_pl) FILTER (
         WHERE abs(migration_pl) < double('inf') AND abs(default_pl) < double('inf')
     ) AS total_pl
-FROM scenario_pnl
+FROM risk.scenario_pnl
 GROUP BY jobid

@@ -1,7 +1,7 @@
 -- The results with no null and finite amounts.
 CREATE OR REPLACE VIEW finite_results AS
 SELECT jobid, scenarioid, migration_pl, default_pl
-FROM scenario_pnl
+FROM risk.scenario_pnl
 WHERE jobid IS NOT NULL
   AND scenarioid IS NOT NULL
   AND abs(migration_pl) < double('inf')

@@ -6,7 +6,7 @@ WITH jobs AS (
         count(*) AS row_count,
         sum(migration_pl) FILTER (WHERE abs(migration_pl) < double('inf')) AS migration_sum,
         sum(default_pl) FILTER (WHERE abs(default_pl) < double('inf')) AS default_sum
-    FROM scenario_pnl
+    FROM risk.scenario_pnl
     GROUP BY jobid
 )
 
@@ -23,4 +23,4 @@ SELECT
 FROM jobs LEFT JOIN job_books USING (jobid)
 GROUP BY CUBE (desk, run_date)
 UNION ALL
-SELECT 'all', NULL, NULL, 0, 0, NULL, NULL WHERE NOT EXISTS (SELECT * FROM scenario_pnl)
+SELECT 'all', NULL, NULL, 0, 0, NULL, NULL WHERE NOT EXISTS (SELECT * FROM risk.scenario_pnl)

@@ -1,7 +1,7 @@
 -- Scenarios with results but no usable market moves, and scenarios that no job used.
 WITH used AS (
     SELECT scenarioid, count(*) AS row_count, count(DISTINCT jobid) AS job_count
-    FROM scenario_pnl
+    FROM risk.scenario_pnl
     WHERE scenarioid IS NOT NULL
     GROUP BY scenarioid
 ),
@@ -16,7 +16,7 @@ judged AS (
         END AS problem,
         coalesce(row_count, 0) AS row_count,
         coalesce(job_count, 0) AS job_count
-    FROM used FULL JOIN scenario_factors AS factors USING (scenarioid)
+    FROM used FULL JOIN risk.scenario_factors AS factors USING (scenarioid)
 )
 
 SELECT * FROM judged WHERE problem IS NOT NULL

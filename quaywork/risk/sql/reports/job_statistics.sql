@@ -4,11 +4,15 @@ WITH moments AS (
         jobid,
         count(*) AS result_count,
         avg(total_pl) AS mean_pl,
-        stddev_samp(total_pl) AS stddev_pl,
         count_if(default_pl < 0) / count(*) AS default_share,
-        try_divide(
-            covar_pop(migration_pl, default_pl), stddev_pop(migration_pl) * stddev_pop(default_pl)
-        ) AS correlation
+        -- Merging partial means leaves rounding noise, so constants are told by their range.
+        stddev_samp(total_pl) * sign(max(total_pl) - min(total_pl)) AS stddev_pl,
+        CASE WHEN min(migration_pl) < max(migration_pl) AND min(default_pl) < max(default_pl)
+            THEN try_divide(
+                covar_pop(migration_pl, default_pl),
+                stddev_pop(migration_pl) * stddev_pop(default_pl)
+            )
+        END AS correlation
     FROM usable_results
     GROUP BY jobid
 ),

@@ -2,7 +2,7 @@
 WITH sides AS (
     SELECT jobid, scenarioid, migration_pl, default_pl, true AS is_landed FROM landed_results
     UNION ALL
-    SELECT jobid, scenarioid, migration_pl, default_pl, false FROM scenario_pnl
+    SELECT jobid, scenarioid, migration_pl, default_pl, false FROM risk.scenario_pnl
 ),
 
 counted AS (

@@ -1,7 +1,7 @@
 -- Compares each rerun with the job it repeats, scenario by scenario.
 -- Dropped scenarios follow from counts, so a job that many others repeat is never copied for each.
 WITH reruns AS (
-    SELECT jobid, rerun_of FROM risk_runs WHERE rerun_of <> jobid
+    SELECT jobid, rerun_of FROM risk.risk_runs WHERE rerun_of <> jobid
 ),
 
 job_values AS (

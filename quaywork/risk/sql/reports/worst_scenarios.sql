@@ -10,5 +10,5 @@ WITH placed AS (
 )
 
 SELECT jobid, place, scenarioid, total_pl, credit_shock, rate_shock, equity_shock
-FROM placed LEFT JOIN scenario_factors USING (scenarioid)
+FROM placed LEFT JOIN risk.scenario_factors USING (scenarioid)
 WHERE place <= 10

@@ -11,6 +11,8 @@ START_SETTINGS = {
     "spark.sql.catalogImplementation": "hive",
     # Recording the Python call site of every column expression costs more than small jobs take.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A consumer runs the same plans for every batch; keep them all compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Settings that apply unless the caller or the cluster has chosen otherwise.

@@ -83,8 +83,8 @@ def append(
     """
     spark = rows.sparkSession
     create(spark, table, rows.schema, partition_by)
-    rows = conform(rows, spark.table(table_name(table)).schema)
     layout = _stored_layout(spark, table)
+    rows = conform(rows, _schema(spark, table, layout))
     if rebalance:
         rows = _gathered(rows, layout)
     if receipt is None:
@@ -120,8 +120,8 @@ def replace(
     """
     spark = rows.sparkSession
     create(spark, table, rows.schema)
-    rows = conform(rows, spark.table(table_name(table)).schema, exact=exact)
     layout = _stored_layout(spark, table)
+    rows = conform(rows, _schema(spark, table, layout), exact=exact)
     if rebalance:
         rows = _gathered(rows, layout)
     staged = _stage(rows, table, layout, _version_stem(layout), receipt)
@@ -189,6 +189,12 @@ def _stored_layout(spark: SparkSession, table: str) -> catalog.Layout:
     return layout
 
 
+def _schema(spark: SparkSession, table: str, layout: catalog.Layout) -> StructType:
+    # A newly declared external table cannot be opened until its folder exists.
+    filesystem.make_folder(spark, layout.location)
+    return spark.table(table_name(table)).schema
+
+
 def _clause(layout: catalog.Layout, folder: str) -> str:
     return catalog.partition_clause(layout.partition_columns, catalog.partition_of(folder))
 
@@ -258,13 +264,14 @@ def _repoint_partitions(
 ) -> None:
     stored, written = set(catalog.partition_folders(spark, table)), set(staged.partition_folders)
     named = None if partitions is None else set(partitions)
-    for name in sorted(stored):
+    # New partitions first and emptied ones last, so that rows which move stay visible throughout.
+    _add_partitions(spark, table, layout, written - stored, staged.folder)
+    for name in sorted(stored, key=lambda name: name not in written):
         if named is None or name in written or catalog.partition_of(name) in named:
             # A partition left without rows gets an empty folder: dropping it could delete files.
             folder = filesystem.make_folder(spark, f"{staged.folder}/{name}")
             clause = _clause(layout, name)
             spark.sql(f"ALTER TABLE {table_name(table)} {clause} SET LOCATION {literal(folder)}")
-    _add_partitions(spark, table, layout, written - stored, staged.folder)
 
 
 def _add_partitions(

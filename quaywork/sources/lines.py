@@ -115,6 +115,12 @@ class LineFormat:
             .withColumn("problem", problem)
         )
 
+    def records(self, lines: DataFrame) -> DataFrame:
+        """`sound_records` of lines that are known to be sound, without checking them again."""
+        others = [name for name in lines.columns if name != "line_text"]
+        parsed = self.parse(lines.where(self.is_record(F.col("line_text"))))
+        return parsed.select(*others, "record.*")
+
     def sound_records(self, lines: DataFrame) -> DataFrame:
         """The lines without a problem: their other columns, then the typed ones."""
         others = [name for name in lines.columns if name != "line_text"]

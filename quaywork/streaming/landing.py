@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, SparkSession
 
-from quaywork.operators.ingest import accepted_records, judge_files
+from quaywork.operators.ingest import judge_files, separate
 from quaywork.sources.lines import LineFormat
 from quaywork.sources.streams import watch_lines
 from quaywork.streaming.consumer import Batch, Consumer, Output, cached
@@ -29,12 +29,12 @@ def ingest_new_files(
 
     def handle(batch: Batch) -> None:
         with cached(judge_files(batch.rows, line_format)) as files:
-            records = accepted_records(batch.rows, line_format, files)
-            batch.append(records.select("record.*", "source_file"), table)
+            accepted, _ = separate(batch.rows, files)
+            batch.append(line_format.records(accepted), table)
             batch.append(files.withColumns(audit_columns), ledger)
 
     outputs = [
-        Output(table, line_format.parse(stream).select("record.*", "source_file").schema),
+        Output(table, line_format.records(stream).schema),
         Output(ledger, judge_files(stream, line_format).withColumns(audit_columns).schema),
     ]
     return Consumer(stream, handle, checkpoint, outputs)

@@ -85,3 +85,37 @@ FROM days JOIN days AS past
  AND past.booked_date <= days.booked_date
 GROUP BY ALL
 """
+
+_DAY = r"\d{4}-\d\d-\d\d"
+_FITS = {
+    "bigint": r"regexp_full_match(value, '[+-]?\d+') AND try_cast(value AS BIGINT) IS NOT NULL",
+    "double": (
+        r"regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') "
+        "AND isfinite(try_cast(value AS DOUBLE))"
+    ),
+    "boolean": "lower(value) IN ('true', 'false', 't', 'f', 'yes', 'no', 'y', 'n', '1', '0')",
+    "date": f"regexp_full_match(value, '{_DAY}') AND year(try_cast(value AS DATE)) > 0",
+    "timestamp_ntz": (
+        rf"regexp_full_match(value, '{_DAY}[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?') "
+        "AND year(try_cast(value AS TIMESTAMP)) > 0"
+    ),
+    "string": "true",
+}
+_MISFITS = " UNION ALL ".join(
+    f"SELECT column_name, count(value) AS value_count, '{kind}' AS suggested_type, "
+    f"count(value) - count(value) FILTER ({fits}) AS misfit_count, {place} AS place "
+    "FROM cells GROUP BY column_name"
+    for place, (kind, fits) in enumerate(_FITS.items())
+)
+
+SUGGESTED_TYPES = f"""
+WITH lines AS ({_LINES}),
+cells AS (
+    SELECT unnest(head.items) AS column_name, nullif(trim(unnest(body.items), ' '), '') AS value
+    FROM lines AS body JOIN lines AS head USING (file_path)
+    WHERE head.record_no = 0 AND body.record_no > 0)
+SELECT * EXCLUDE (place) FROM ({_MISFITS})
+WHERE column_name IS NOT NULL AND misfit_count * 20 <= value_count
+  AND (value_count > 0 OR suggested_type = 'string')
+QUALIFY place = min(place) OVER (PARTITION BY column_name)
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaywork.operators.csv_files import header_drift
+from quaywork.operators.csv_files import header_drift, suggest_types
 from quaywork.plans.scripts import SqlRunner, bundled
 from quaywork.sources import header_csv
 from quaywork.sources.parquet import read_table
@@ -21,6 +21,11 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_drift(read_table(spark, data_dir, "txn_files"), TRANSACTION_COLUMNS)
 
 
+def suggested_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type to declare for each column that the files have, and the values that miss it."""
+    return suggest_types(read_table(spark, data_dir, "txn_files"))
+
+
 def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily net amount, running balance and trailing week for each account and currency."""
     work = Workspace.create(spark)

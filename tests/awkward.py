@@ -135,6 +135,9 @@ def _results(draw: random.Random) -> list[tuple]:
         rows.append(("job_large", scenario, round(draw.gauss(0, 500), 2), draw.choice([0.0, -9.0])))
         rows.append(("job_zeros", scenario * 3, 0.0, draw.choice([0.0, -0.0])))
         rows.append(("job_narrow", scenario, 1e6 + draw.randrange(300) / 100, 0.0))
+    for number in range(12):
+        migration, default = round(draw.gauss(0, 1e6), 2), -round(draw.random(), 2)
+        rows += [(f"job_flat_{number}", at, migration, default) for at in range(40 + 7 * number)]
     return rows + draw.choices(rows, k=200) + [(None, None, None, None)] * 2
 
 

@@ -23,6 +23,7 @@ STATEMENTS = {
     loads.text_sink: risk_sql.EXPORTED_RESULTS,
     txn_reports.transaction_records: txn_sql.TRANSACTION_RECORDS,
     txn_reports.header_drift_report: txn_sql.HEADER_DRIFT,
+    txn_reports.suggested_column_types: txn_sql.SUGGESTED_TYPES,
     inventory.table_scan: warehouse_sql.ALL_RESULTS,
     maintenance.table_overwrite: risk_sql.LANDED_RESULTS,
     copies.table_copy: quotes_sql.COPIED_QUOTES,
@@ -30,6 +31,8 @@ STATEMENTS = {
     copies.view_snapshot_copy: quotes_sql.HIGH_COST_QUOTES,
     copies.copy_reconcile: quotes_sql.MIRROR_DIFFERENCES,
     copies.copy_incremental_merge: quotes_sql.SYNCHRONIZED_MIRROR,
+    copies.copy_changed_days: quotes_sql.CHANGED_DAYS,
+    copies.quote_history: quotes_sql.QUOTE_VERSIONS,
     copies.json_export_reload: quotes_sql.RELOADED_QUOTES,
     maintenance.pnl_upsert: risk_sql.MERGED_RESULTS,
     maintenance.pnl_replace_jobs: risk_sql.RELOADED_JOBS,

@@ -127,6 +127,7 @@ def test_queries(spark, tagged, sql):
         "SELECT DATE_TRUNC(day, WEEK(MONDAY))",
         "SELECT REGEXP_EXTRACT(a, b)",
         "SELECT (1",
+        "CREATE EXTERNAL TABLE t (a INT64) TYPE kafka",
         "CREATE EXTERNAL TABLE t (a INT64) OPTIONS (format = 'CSV', uris = ['a', 'b'])",
     ],
 )
@@ -140,7 +141,11 @@ def test_a_script_with_ddl_runs_unchanged(spark, work, tmp_path):
     CREATE EXTERNAL TABLE `some-project.site.rates` (id INT64, rate FLOAT64) OPTIONS (
         format = 'CSV', uris = ['{tmp_path}/rates/*.csv'], skip_leading_rows = 1,
         field_delimiter = ';');
-    CREATE TABLE site.named PARTITION BY DATE(at) CLUSTER BY id AS SELECT * FROM site.names;
+    CREATE EXTERNAL TABLE site.out (day DATE, ticket VARCHAR, bytes VARCHAR, rate DOUBLE)
+    TYPE text LOCATION '{tmp_path}/out';
+    CREATE TEMP TABLE some_names AS (SELECT * FROM site.names);
+    CREATE TABLE site.named PARTITION BY DATE(at) CLUSTER BY id AS SELECT * FROM some_names;
+    CREATE OR REPLACE TABLE site.named CLUSTER BY id AS SELECT DISTINCT * FROM site.named;
     CREATE TEMP FUNCTION twice(x FLOAT64) RETURNS FLOAT64 AS (x * 2);
     SELECT site.rand_date("2021-01-07", "2021-01-07") AS day,
            CAST (site.rand_range(5, 5) as STRING) AS ticket, bytes, twice(rate) AS rate
@@ -161,3 +166,5 @@ def test_a_script_with_ddl_runs_unchanged(spark, work, tmp_path):
     runner.append(f"{tmp_path}/script.sql", "site.out")
     expected = [(date(2021, 1, 7), "5", 'say "site.names", twice', 0.5)]
     assert tuples(tables.read(spark, work.table("out"))) == expected
+    written = tuples(spark.read.text(f"{tmp_path}/out"))
+    assert written == [('2021-01-07,5,"say ""site.names"", twice",0.5',)]

@@ -65,10 +65,14 @@ def test_files_load_whole_or_not_at_all(spark, work, tmp_path, monkeypatch, capl
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
         report = loads.ingest_results(spark, write_files(tmp_path, files), work.table("t"))
     assert tuples(tables.read(spark, work.table("t"))) == [("", None, None, None), ("a", 1, 1, 1)]
-    assert tuples(report.rejected.select("file_path", "bad_column", "bad_line")) == [
-        (f"file:{tmp_path}/bad one+%.csv", "scenarioid", "b,x,1,1"),
-        (f"file:{tmp_path}/big.csv", None, None),
-        (f"file:{tmp_path}/big.csv", "migration_pl", "c,1,NaN,1"),
+    assert tuples(report.rejected.select("file_path", "bad_lines")) == [
+        (f"file:{tmp_path}/bad one+%.csv", 1),
+        (f"file:{tmp_path}/big.csv", 0),
+        (f"file:{tmp_path}/big.csv", 1),
+    ]
+    assert tuples(report.faulty_lines.drop("source_file")) == [
+        ("b,x,1,1", "bad_value", "scenarioid"),
+        ("c,1,NaN,1", "bad_value", "migration_pl"),
     ]
     assert "rejected" in caplog.text
 

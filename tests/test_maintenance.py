@@ -75,6 +75,28 @@ def test_synchronizing_twice_rewrites_nothing(spark, work):
     assert files_of(spark, table) == before
 
 
+def test_only_partitions_that_differ_are_copied(spark, by_day):
+    before = files_of(spark, by_day)
+    rows = [(1, 1, "mon"), (3, 1, "tue"), (2, 1, "tue"), (1, None, None)]
+    source = spark.createDataFrame(rows, SCHEMA)
+    assert tuples(copying.copy_changed_partitions(source, by_day)) == [
+        (None, 1, "copied"),
+        ("mon", 1, "copied"),
+        ("tue", 2, "unchanged"),
+        ("wed", 0, "emptied"),
+    ]
+    assert tuples(tables.read(spark, by_day)) == tuples(source)
+    assert {day for day, _ in before & files_of(spark, by_day)} == {"tue"}
+
+
+def test_history_follows_a_row_that_changes_back(spark, work):
+    for number, versions in [(1, [7, 7]), (2, [None]), (2, [None]), (3, [7]), (4, [7])]:
+        snapshot = spark.createDataFrame([(1, version, "a") for version in versions], SCHEMA)
+        merge.record_history(snapshot, work.table("t"), number)
+    history = tables.read(spark, work.table("t")).select("valid_from", "valid_to", "version")
+    assert tuples(history) == [(1, 2, 7), (2, 3, None), (3, None, 7)]
+
+
 def test_deduplicating_keeps_the_schema(spark, by_day):
     assert tuples(merge.deduplicate(spark, by_day).where("copies > 1")) == [(1, 1, "mon", 2)]
     assert merge.deduplicate(spark, by_day).where("copies > 1").isEmpty()

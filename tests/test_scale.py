@@ -73,8 +73,8 @@ def test_identical_rows_are_amplified_by_many_tasks(spark, monkeypatch):
 
 def test_loading_lines_needs_no_shuffle_and_no_python(spark, tmp_path):
     lines = read_lines(spark, write_files(tmp_path, {"a.csv": "a,1,2,3\n", "b.csv": "short\n"}))
-    records = ingest.accepted_records(lines, CSV_LINE, ingest.judge_files(lines, CSV_LINE))
-    assert not re.search("Exchange|Python|Arrow", plan(records))
+    accepted, _ = ingest.separate(lines, ingest.judge_files(lines, CSV_LINE))
+    assert not re.search("Exchange|Python|Arrow", plan(CSV_LINE.records(accepted)))
 
 
 def test_deduplication_reads_only_the_keys_of_touched_days(spark, work):
