@@ -11,7 +11,7 @@ from quaywork.feed.messages import event_time, feed_stream
 from quaywork.sinks import tables
 from quaywork.streaming.aggregates import activity_slots, keep_current, sessions
 from quaywork.streaming.archive import record_deliveries
-from quaywork.streaming.consumer import Consumer
+from quaywork.streaming.consumer import Batch, Consumer, Output
 from quaywork.workspace import Workspace
 
 WINDOW = "1 hour"
@@ -26,12 +26,18 @@ def is_late() -> Column:
 
 def count_subscriptions(stream: DataFrame, table: str, checkpoint: str) -> Consumer:
     """Keep each subscription's deliveries, bytes and newest publish time current."""
-    counts = stream.groupBy("sub_name").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.sum(F.octet_length("payload")).alias("payload_bytes"),
-        F.max("published_at").alias("last_published_at"),
+    figures = stream.select(
+        "sub_name",
+        F.lit(1).cast("long").alias("deliveries"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.col("published_at").alias("last_published_at"),
     )
-    return keep_current(counts, table, checkpoint, ["sub_name"])
+    combine = {"deliveries": F.sum, "payload_bytes": F.sum, "last_published_at": F.max}
+
+    def handle(batch: Batch) -> None:
+        batch.accumulate(batch.rows, table, ["sub_name"], **combine)
+
+    return Consumer(figures, handle, checkpoint, [Output(table, figures.schema)])
 
 
 def count_windows(stream: DataFrame, table: str, checkpoint: str) -> Consumer:

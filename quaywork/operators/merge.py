@@ -1,6 +1,7 @@
 """Change stored rows by key. Each job rewrites through `tables.replace`, so failure is harmless.
 
-Of a partitioned table, only the partitions that hold or receive a changed key are rewritten.
+Of a partitioned table, `replace_keys`, `upsert` and `keep_latest` rewrite only the partitions that
+hold or receive a changed key.
 """
 
 from collections.abc import Sequence
@@ -50,8 +51,11 @@ def keep_latest(rows: DataFrame, table: str, keys: Sequence[str], order: Sequenc
     An older row changes nothing, so rows may arrive in any order and more than once.
     """
     stored, partitions = _affected(rows, table, keys)
-    latest = latest_per_key(stored.unionByName(conform(rows, stored.schema)), keys, order)
-    tables.replace(latest, table, partitions=partitions, exact=False)
+    arrived = rows.select(*keys).distinct()
+    rivals = look_up(stored, arrived, keys, "left_semi").unionByName(conform(rows, stored.schema))
+    kept = look_up(stored, arrived, keys, "left_anti")
+    merged = kept.unionByName(latest_per_key(rivals, keys, order))
+    tables.replace(merged, table, partitions=partitions, exact=False)
 
 
 def synchronize(
@@ -119,7 +123,8 @@ def deduplicate(spark: SparkSession, table: str) -> DataFrame:
     stored = tables.read(spark, table)
     counted = stored.groupBy(*map(column, stored.columns)).agg(F.count(F.lit(1)).alias("copies"))
     counted = materialize(counted)
-    tables.replace(counted.drop("copies"), table)
+    if not counted.where(F.col("copies") > 1).isEmpty():
+        tables.replace(counted.drop("copies"), table)
     return counted
 
 

@@ -1,12 +1,9 @@
 -- The jobs too large for one task, with the number of slices to cut each into.
 -- Each holds over 1/100,000 of all rows, which bounds this list and makes it safe to broadcast.
 CREATE OR REPLACE VIEW large_jobs AS
-WITH sized AS (SELECT jobid, count(*) AS row_count FROM risk.scenario_pnl GROUP BY jobid)
-SELECT *
+SELECT jobid, ceil(row_count / slice_rows) AS slices
 FROM (
-    SELECT
-        jobid,
-        ceil(row_count / greatest(2048, (SELECT count(*) FROM risk.scenario_pnl) / 100000)) AS slices
-    FROM sized
+    SELECT *, (SELECT greatest(2048, count(*) / 100000) FROM risk.scenario_pnl) AS slice_rows
+    FROM (SELECT jobid, count(*) AS row_count FROM risk.scenario_pnl GROUP BY jobid)
 )
-WHERE slices > 1
+WHERE row_count > slice_rows

@@ -40,7 +40,7 @@ class _Staged:
 
 
 def read(spark: SparkSession, table: str) -> DataFrame:
-    """Every row and column that a table or view holds now, never a cached earlier state."""
+    """Every row and column that a table or view holds, from a fresh listing of its files."""
     spark.catalog.refreshTable(table_name(table))
     return spark.table(table_name(table))
 
@@ -56,13 +56,15 @@ def create(
     """Create an empty Parquet table in its dataset's folder, unless the table exists."""
     if exists(spark, table):
         return
-    stem = f"{catalog.dataset_location(spark, table)}/{table.rpartition('.')[2].lower()}.v-"
+    # The token keeps its versions apart from those of an earlier table with the same name.
+    name = f"{table.rpartition('.')[2].lower()}-{filesystem.unique_token()}.v-0"
+    folder = filesystem.make_folder(spark, f"{catalog.dataset_location(spark, table)}/{name}")
     columns = parse_schema(schema).toNullable().toDDL()
     partitioning = ", ".join(map(identifier, partition_by))
     spark.sql(
         f"CREATE TABLE {table_name(table)} ({columns}) USING parquet "
         + (f"PARTITIONED BY ({partitioning}) " if partition_by else "")
-        + f"LOCATION {literal(filesystem.new_folder(spark, stem))}"
+        + f"LOCATION {literal(folder)}"
     )
 
 

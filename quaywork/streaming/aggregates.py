@@ -23,7 +23,7 @@ def keep_current(
     """
 
     def handle(batch: Batch) -> None:
-        with cached(batch.rows) as changed:
+        with cached(batch.rows.hint("rebalance")) as changed:
             replace_keys(changed, table, [*keys, *partition_by])
 
     outputs = [Output(table, aggregate.schema, partition_by)]

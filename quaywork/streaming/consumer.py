@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quaywork import catalog, filesystem
+from quaywork.session import changed_settings
 from quaywork.sinks import tables
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,13 @@ log = logging.getLogger(__name__)
 DEFAULT_TIMEOUT_SECONDS = 30.0
 POLL_SECONDS = 1.0
 
+# A stateful stream turns adaptive execution off. A handler's batch queries need it, or each
+# would write a small file per shuffle partition.
+_HANDLER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 @dataclass(frozen=True)
 class Output:
@@ -120,7 +128,8 @@ class Consumer:
             if any(filesystem.exists(spark, batch.receipt(each.table)) for each in self.outputs):
                 # Finished writes are skipped, but a stream saves its state only while it is read.
                 rows.write.format("noop").mode("append").save()
-            self.handle(batch)
+            with changed_settings(rows.sparkSession, _HANDLER_SETTINGS):
+                self.handle(batch)
             # Batches run in a copy of the session, whose refreshes the caller's does not see.
             for output in self.outputs:
                 spark.catalog.refreshTable(catalog.table_name(output.table))

@@ -14,7 +14,7 @@ from quaywork.schemas import SchemaMismatch
 from quaywork.sinks import tables
 from quaywork.sources.parquet import read_table
 from quaywork.warehouse import stamps
-from tests.support import tuples
+from tests.support import assert_matches_sql, tuples
 
 LOW, HIGH = Stamps.lowest_id, Stamps.highest_id
 WEEK = [date(2021, 1, 1) + timedelta(days) for days in range(7)]
@@ -77,15 +77,15 @@ def test_spot_checks_stay_within_each_jobs_bounds(spark, data_dir):
             assert 1 <= row.drawn_number <= row.planned_scenarios
 
 
-def test_scenario_stamps(spark, sample_dir):
-    scenarios = read_table(spark, sample_dir, "scenario_factors")
-    assert_uniform([day for _, day in stamps.scenario_dates(spark, sample_dir).collect()], WEEK)
-    ids = stamps.scenario_ids(spark, sample_dir)
+def test_scenario_stamps(spark, data_dir):
+    scenarios = read_table(spark, data_dir, "scenario_factors")
+    assert_uniform([day for _, day in stamps.scenario_dates(spark, data_dir).collect()], WEEK)
+    ids = stamps.scenario_ids(spark, data_dir)
     assert_uniform_ids([row.drawn_id for row in ids.collect()])
-    assert tuples(ids.drop("drawn_id")) == tuples(stamps.scenario_numbers(spark, sample_dir))
-    stamped = stamps.stamped_scenarios(spark, sample_dir)
+    assert tuples(ids.drop("drawn_id")) == tuples(stamps.scenario_numbers(spark, data_dir))
+    stamped = stamps.stamped_scenarios(spark, data_dir)
     assert stamped.columns == [Stamps.date_column, Stamps.id_column, *scenarios.columns]
-    assert tuples(stamped.select(scenarios.columns)) == tuples(scenarios)
+    assert_matches_sql(stamped.select(scenarios.columns), "FROM scenario_factors", data_dir)
 
 
 def test_amplified_quotes_are_twenty_copies_with_independent_draws(spark, data_dir):

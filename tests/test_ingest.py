@@ -9,9 +9,10 @@ import pytest
 from quaywork.operators import ingest
 from quaywork.risk import loads
 from quaywork.risk.results import CSV_LINE, PLAIN_LINE
+from quaywork.session import changed_settings
 from quaywork.sinks import tables
 from quaywork.sources.lines import LineFormat, read_lines
-from tests.support import settings, tuples, write_files
+from tests.support import tuples, write_files
 
 # Each line with what the plain split and what the CSV load make of it.
 READINGS = {
@@ -62,7 +63,7 @@ def test_files_load_whole_or_not_at_all(spark, work, tmp_path, monkeypatch, capl
         "big.csv-00000-of-00002": "c,1,1,1\n",
         "big.csv-00001-of-00002": "c,1,NaN,1\n",
     }
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
         report = loads.ingest_results(spark, write_files(tmp_path, files), work.table("t"))
     assert tuples(tables.read(spark, work.table("t"))) == [("", None, None, None), ("a", 1, 1, 1)]
     assert tuples(report.rejected.select("file_path", "bad_lines")) == [

@@ -141,11 +141,11 @@ def test_a_sample_is_fair_and_stays_the_same_when_rows_are_added(spark, work):
     assert small == {key for key in large if key < 100_000}
 
 
-def test_sampled_quotes_keep_all_their_rows_in_both_tables(spark, sample_dir):
+def test_sampled_quotes_keep_all_their_rows_in_both_tables(spark, data_dir):
     source, mirror = (
-        dict(read_table(spark, sample_dir, name).groupBy("quote_id").count().collect())
+        dict(read_table(spark, data_dir, name).groupBy("quote_id").count().collect())
         for name in (copies.SOURCE, copies.MIRROR)
     )
-    rows, quotes = tuples(copies.table_sample_copy(spark, sample_dir)), len(source | mirror)
+    rows, quotes = tuples(copies.table_sample_copy(spark, data_dir)), len(source | mirror)
     assert rows == [(key, source.get(key, 0), mirror.get(key, 0)) for key, _, _ in rows]
     assert abs(len(rows) - quotes / 10) <= 1 + 1.5 * quotes**0.5

@@ -9,11 +9,12 @@ from quaywork.operators import ingest, skew
 from quaywork.operators.amplify import amplified
 from quaywork.risk import reports
 from quaywork.risk.results import CSV_LINE
+from quaywork.session import changed_settings
 from quaywork.sinks import tables
 from quaywork.sources.lines import read_lines
 from quaywork.streaming.archive import unseen
 from quaywork.workspace import materialize, shared_root
-from tests.support import settings, tuples, write_files
+from tests.support import tuples, write_files
 
 
 @pytest.fixture
@@ -24,7 +25,7 @@ def unassisted(spark):
         "spark.sql.adaptive.enabled": False,
         "spark.sql.shuffle.partitions": 32,
     }
-    with settings(spark, changed):
+    with changed_settings(spark, changed):
         yield
 
 

@@ -166,6 +166,12 @@ def test_a_started_consumer_keeps_running(spark, work, stream, deliver, awkward_
     assert_matches_sql(spark.table(work.table("t")), crosschecks.ALL_DELIVERIES, awkward_dir)
 
 
+def test_a_connector_brings_its_own_schema(spark, work):
+    stream = read_messages(spark, None, None, "rate-micro-batch", rowsPerBatch=3)
+    assert record_deliveries(stream, work.table("t"), work.path("position")).drain()
+    assert tuples(tables.read(spark, work.table("t")).select("value")) == [(0,), (1,), (2,)]
+
+
 def test_a_position_without_its_table_is_refused(work, stream, deliver):
     deliver(0)
     record_deliveries(stream, work.table("t"), work.path("position")).drain()

@@ -1,11 +1,21 @@
 """User transforms and their hooks."""
 
+import logging
+
 import pytest
 
-from quaywork.operators.transforms import Transform, apply_transform, flat_map_rows, map_rows
+from quaywork.operators.transforms import (
+    HOOK_LOG,
+    PassThrough,
+    Transform,
+    apply_transform,
+    flat_map_rows,
+    map_rows,
+)
 from quaywork.risk.crosschecks import RUNS_WITH_BOOKS
 from quaywork.risk.register import runs_with_books
-from tests.support import assert_matches_sql, settings, tuples
+from quaywork.session import changed_settings
+from tests.support import assert_matches_sql, tuples
 
 
 def recorder(path, fail_at=None):
@@ -37,7 +47,7 @@ def recorder(path, fail_at=None):
 
 
 def test_hooks_surround_every_bundle(spark, tmp_path):
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
         rows = apply_transform(spark.range(3, numPartitions=1), recorder(tmp_path / "calls"))
         assert [row.id for row in rows.collect()] == [0, 1, -1, 2, -1]
     assert (tmp_path / "calls").read_text() == "setup start 0 1 finish start 2 finish teardown "
@@ -49,6 +59,21 @@ def test_teardown_runs_after_a_failure(spark, tmp_path):
     assert (tmp_path / "calls").read_text() == "setup start 0 teardown "
 
 
+def test_hook_calls_are_logged(spark, tmp_path):
+    class Listening(PassThrough):
+        def setup(self):
+            self.handler = logging.FileHandler(tmp_path / "log")
+            logging.getLogger(HOOK_LOG).addHandler(self.handler)
+
+        def teardown(self):
+            logging.getLogger(HOOK_LOG).removeHandler(self.handler)
+            self.handler.close()
+
+    apply_transform(spark.range(3, numPartitions=1), Listening()).collect()
+    hooks = ["start_bundle", "finish_bundle", "teardown"]
+    assert (tmp_path / "log").read_text().splitlines() == [f"Listening: {hook}" for hook in hooks]
+
+
 def test_record_functions_with_a_declared_schema(spark):
     squares = map_rows(spark.range(3), lambda row: {"n": row["id"] ** 2}, "n:INT64, absent:STRING")
     assert tuples(squares) == [(0, None), (1, None), (4, None)]
