@@ -93,12 +93,19 @@ def append_query(spark: SparkSession, args: Arguments) -> None:
         _print(rows_added=_runner(spark, args).append(args.sql_file, args.table))
 
 
-def run_queries(spark: SparkSession, args: Arguments) -> None:
+def run_queries(spark: SparkSession, args: Arguments) -> int:
     """Run the SQL files of a step list over the catalog, and show the first rows of each."""
-    runner, variables = _runner(spark, args), dict(args.set)
-    for step, rows in steps.run_queries(runner, args.config, args.target, variables=variables):
+    status = 0
+    for step in steps.read_steps(spark, args.config, args.target, steps.QUERY_KEYS, dict(args.set)):
         _print(step_no=step.number, execstep=step.name)
-        rows.show(args.show, truncate=False)
+        try:
+            _runner(spark, args).query(step.settings["sqlloc"]).show(args.show, truncate=False)
+        except steps.STEP_ERRORS as failure:
+            if not args.continue_on_error:
+                raise
+            _print(step_no=step.number, error=str(failure))
+            status = EXIT_INCOMPLETE
+    return status
 
 
 def run_steps(spark: SparkSession, args: Arguments) -> int:
@@ -165,8 +172,8 @@ def build_parser() -> argparse.ArgumentParser:
     querying = command(run_queries, "config", "target")
     filling = command(run_steps, "config", "target")
     filling.add_argument("--state-folder", help="where to record finished steps, for a restart")
-    filling.add_argument("--continue-on-error", action="store_true")
     for listed in (querying, filling):
+        listed.add_argument("--continue-on-error", action="store_true")
         _add_pairs(listed, "--set", "the value of a ${variable} in the step list")
     appending = command(append_query, "sql_file", "table")
     appending.add_argument("--times", type=int, default=1)

@@ -80,7 +80,7 @@ def separate(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected = files.where(F.col("status") == REJECTED)
     listed = rejected.select("source_file", "bad_lines").take(MAX_LISTED_REJECTIONS + 1)
     for file in listed[:MAX_LISTED_REJECTIONS]:
-        log.warning("rejected %s, which has %d faulty lines", *file)
+        log.warning("rejected %s (faulty lines: %d)", *file)
     if len(listed) <= MAX_LISTED_REJECTIONS:
         is_rejected = F.col("source_file").isin([file.source_file for file in listed])
         return lines.where(~is_rejected), lines.where(is_rejected)

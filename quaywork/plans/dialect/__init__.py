@@ -7,13 +7,15 @@ planning to Spark. It covers:
 - `#` comments, triple-quoted and bytes literals, `1.5` as a double, and `` `dataset.table` ``;
 - array literals, `[OFFSET(i)]` and its kin, `UNNEST` in `FROM` and `IN`, and `QUALIFY`;
 - the functions in `functions`, which differ by name or by result;
-- DDL for text tables (`TYPE text`, `OPTIONS (format = ...)`), plain tables and SQL functions.
+- DDL for text tables (`TYPE text`, `OPTIONS (format = ...)`), plain tables and SQL functions;
+- `INSERT`, and `DELETE` and `UPDATE` of one table.
 
-Anything else reaches Spark as written. `UPDATE`, `DELETE`, `MERGE`, `SELECT * REPLACE` and
-`ARRAY(SELECT ...)` fail there. A double or timestamp cast to a string is spelled Spark's way.
+Anything else reaches Spark as written. `MERGE`, `SELECT * REPLACE` and `ARRAY(SELECT ...)` end
+in an error. A double or timestamp cast to a string is spelled Spark's way.
 """
 
 from quaywork.plans.dialect.ddl import respell_definition
+from quaywork.plans.dialect.dml import respell_change
 from quaywork.plans.dialect.masks import Masks
 from quaywork.plans.dialect.queries import respell_query
 
@@ -21,6 +23,6 @@ from quaywork.plans.dialect.queries import respell_query
 def to_spark(script: str) -> str:
     """Respell a script in the warehouse dialect as Spark SQL."""
     masks = Masks()
-    statements = masks.hide_literals(script).split(";")
-    respelled = (respell_definition(respell_query(text, masks), masks) for text in statements)
+    statements = [respell_query(text, masks) for text in masks.hide_literals(script).split(";")]
+    respelled = (respell_change(respell_definition(text, masks)) for text in statements)
     return masks.show(";".join(respelled))

@@ -36,8 +36,10 @@ QUERY_KEYS = ("execstep", "sqlloc")
 FILL_KEYS = (*QUERY_KEYS, "schemaloc", "dataloc", "targetschema", "targettable")
 _FILE_KEYS = ("sqlloc", "schemaloc", "targetschema")
 
+# What a step raises when its SQL, its data or its files are at fault.
+STEP_ERRORS = (PySparkException, Py4JJavaError, ValueError, OSError)
+
 _ABSOLUTE = re.compile(r"/|[a-z][a-z0-9+.-]*:")
-_STEP_ERRORS = (PySparkException, Py4JJavaError, ValueError, OSError)
 
 
 @dataclass(frozen=True)
@@ -149,7 +151,7 @@ def run_steps(
         else:
             try:
                 written = _fill(runner, step.settings, receipt)
-            except _STEP_ERRORS as failure:
+            except STEP_ERRORS as failure:
                 if not continue_on_error:
                     raise StepFailed(f"step {step.number} ({step.name}) failed") from failure
                 status, error = "failed", str(failure).strip()

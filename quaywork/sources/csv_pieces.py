@@ -10,9 +10,10 @@ then starts on a record and gets the file's header, which makes it a small CSV f
 import math
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaywork.functions.fields import QUOTED
@@ -21,6 +22,7 @@ from quaywork.sources.task_files import TaskFiles
 PIECE_BYTES = 8 * 1024 * 1024
 TASK_BYTES = 128 * 1024 * 1024
 _PROBE_BYTES = 64 * 1024
+_COMPRESSIONS = ("bz2", "gz", "zst")
 _BYTE_ORDER_MARK = "\ufeff".encode()
 
 # A quote is ordinary unless it starts a field.
@@ -29,6 +31,7 @@ _RECORD = rf'(?:[^"\n]++|{_QUOTES})*+\n'
 _EMPTY_LINES = r"(?:\r?\n)*+"
 _ALL_QUOTES_CLOSED = re.compile(rf'(?:[^"]++|{_QUOTES})*+'.encode())
 _FIRST_RECORD = re.compile(_RECORD.encode())
+_WHOLE_RECORDS = re.compile(f"(?:{_RECORD})*+".encode())
 _HEADER = re.compile(f"{_EMPTY_LINES}({_RECORD}){_EMPTY_LINES}".encode())
 _NO_RECORDS = re.compile(_EMPTY_LINES.encode())
 
@@ -44,28 +47,36 @@ def read_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     Other columns are kept. A file without records gives one piece; in any other file, every piece
     holds a record.
     """
-    total, longest = files.agg(F.sum("length"), F.max("length")).first()
-    whole = files.withColumns({"piece_start": F.lit(0).cast("long"), "piece_end": F.col("length")})
-    spans = whole.where(F.col("length") <= piece_bytes)
-    if longest is not None and longest > piece_bytes:
-        large = files.where(F.col("length") > piece_bytes)
+    is_large = (F.col("length") > piece_bytes) & ~is_compressed()
+    total, large_files = files.agg(F.sum("length"), F.count_if(is_large)).first()
+    whole = {"piece_start": F.lit(0).cast("long"), "piece_end": F.col("length")}
+    spans = files.where(~is_large).withColumns(whole)
+    if large_files:
+        large = files.where(is_large)
         cuts = _record_spans(large.select("path", "length").distinct(), piece_bytes, total)
         spans = spans.unionByName(large.join(cuts, "path"))
-    kept = spans.drop("path", "length", "piece_end")
+    kept = files.drop("path", "length")
     names = kept.columns
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = TaskFiles()
         for batch in batches:
             for row, span in enumerate(batch.to_pylist()):
-                with store.open(span["path"]) as file:
-                    piece = _piece(file, span["piece_start"], span["piece_end"], span["length"])
-                if piece is not None:
-                    text = pa.array([piece.decode(errors="replace")])
-                    yield batch.slice(row, 1).select(names).append_column("csv_text", text)
+                for start, piece in _pieces_of(store, span, piece_bytes):
+                    yield (
+                        batch.slice(row, 1)
+                        .select(names)
+                        .append_column("piece_start", pa.array([start], pa.int64()))
+                        .append_column("csv_text", pa.array([piece.decode(errors="replace")]))
+                    )
 
-    schema = kept.withColumn("csv_text", F.lit(None).cast("string")).schema
-    return _spread(spans, total).mapInArrow(read, schema)
+    added = kept.selectExpr("*", "bigint(NULL) AS piece_start", "string(NULL) AS csv_text")
+    return _spread(spans, total).mapInArrow(read, added.schema)
+
+
+def is_compressed() -> Column:
+    """Whether the column `path` names a compressed file, which only one task can unpack."""
+    return F.substring_index("path", ".", -1).isin(*_COMPRESSIONS)
 
 
 def _spread(work: DataFrame, total_bytes: int | None) -> DataFrame:
@@ -138,6 +149,36 @@ def _line_start(file, offset: int, length: int) -> int:
     return length
 
 
+def _pieces_of(store: TaskFiles, span: dict, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
+    if span["path"].rpartition(".")[2] in _COMPRESSIONS:
+        with store.unpack(span["path"]) as stream:
+            yield from _streamed_pieces(iter(lambda: stream.read(piece_bytes), b""))
+        return
+    with store.open(span["path"]) as file:
+        piece = _piece(file, span["piece_start"], span["piece_end"], span["length"])
+    if piece is not None:
+        yield span["piece_start"], piece
+
+
+def _streamed_pieces(blocks: Iterator[bytes]) -> Iterator[tuple[int, bytes]]:
+    """Cut a file that can only be read from its start, holding about one block at a time."""
+    header, pending, start = b"", b"", 0
+    for block in chain(blocks, [b"\n"]):
+        pending += block
+        if not header:
+            found = _HEADER.match(pending.removeprefix(_BYTE_ORDER_MARK))
+            if found is None:
+                continue
+            header, pending = _BYTE_ORDER_MARK + found[1], found.string[found.end() :]
+        records = _WHOLE_RECORDS.match(pending)[0]
+        pending = pending[len(records) :]
+        if not _NO_RECORDS.fullmatch(records):
+            yield start, header + records
+            start += len(records)
+    if pending or start == 0:
+        yield start, header + pending
+
+
 def _piece(file, start: int, end: int, length: int) -> bytes | None:
     """The header and the records of one span, or None for a span that adds nothing."""
     if (start, end) == (0, length):

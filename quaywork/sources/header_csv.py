@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quaywork import filesystem
 from quaywork.catalog import column
 from quaywork.functions.fields import QUOTED, csv_fields, csv_value, once
-from quaywork.sources.csv_pieces import PIECE_BYTES, read_pieces
+from quaywork.sources.csv_pieces import PIECE_BYTES, is_compressed, read_pieces
 from quaywork.sources.task_files import TaskFiles
 from quaywork.workspace import materialize
 
@@ -39,13 +39,14 @@ def read_folder(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES)
     """
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
     files = files.withColumn("file_path", relative_path(spark, path))
-    small = files.where(F.col("length") <= piece_bytes).select(
+    is_simple = (F.col("length") <= piece_bytes) & ~is_compressed()
+    simple = files.where(is_simple).select(
         "file_path",
         F.lit(0).cast("long").alias("piece_start"),
         F.col("content").cast("string").alias("csv_text"),
     )
-    large = files.where(F.col("length") > piece_bytes).select("file_path", "path", "length")
-    return small.unionByName(read_pieces(large, piece_bytes)) if large.count() else small
+    others = files.where(~is_simple).select("file_path", "path", "length")
+    return simple.unionByName(read_pieces(others, piece_bytes)) if others.count() else simple
 
 
 def relative_path(spark: SparkSession, root: str) -> Column:

@@ -32,6 +32,11 @@ class TaskFiles:
         system, located = self.locate(path)
         return system.open_input_file(located)
 
+    def unpack(self, path: str):
+        """Open a file for reading from its start, decompressed as its name suggests."""
+        system, located = self.locate(path)
+        return system.open_input_stream(located, compression="detect")
+
     def length(self, path: str) -> int | None:
         """A file's size in bytes, or None if there is no file at `path`."""
         system, located = self.locate(path)

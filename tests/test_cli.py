@@ -68,6 +68,14 @@ def test_stored_sql(run, work, tmp_path):
     assert json.loads(appended) == {"rows_added": 1}
 
 
+def test_queries_may_go_on_after_a_failure(run, tmp_path):
+    steps = [{"execstep": name, "sqlloc": f"{name}.sql"} for name in "ab"]
+    files = {"a.sql": "SELEC 1", "b.sql": "SELECT 4711", "steps.json": json.dumps({"job": steps})}
+    config = f"{write_files(tmp_path, files)}/steps.json"
+    printed = run("run-queries", config, "job", "--continue-on-error", status=EXIT_INCOMPLETE)
+    assert "PARSE_SYNTAX_ERROR" in printed and "4711" in printed
+
+
 def test_streams(spark, run, work, awkward_dir):
     arguments = [work.table("t"), work.path("position")]
     source = ["--folder", f"{awkward_dir}/feed_messages.parquet"]

@@ -91,6 +91,7 @@ QUERIES = {
     "SELECT id, tag, n FROM t, UNNEST(tags) AS tag WITH OFFSET n": [(1, "a", 1), (1, "b", 0)],
     "SELECT id, x, FROM t LEFT JOIN UNNEST(t.tags) x WHERE id > 1": [(2, None)],
     "SELECT id, x FROM t LEFT JOIN UNNEST(tags) x ON x = 'a'": [(1, "a"), (2, None)],
+    "SELECT APPROX_QUANTILES(n, 2) FROM UNNEST([1, 5, 9]) n": [([1, 5, 9],)],
     "SELECT a FROM UNNEST([STRUCT(1 AS a)])": [(1,)],
     "SELECT (SELECT COUNTIF(x > 'a') FROM UNNEST(tags) x) FROM t": [(0,), (1,)],
     "SELECT STRING_AGG(x ORDER BY x), ARRAY_AGG(x ORDER BY x DESC LIMIT 1) "
@@ -126,6 +127,7 @@ def test_queries(spark, tagged, sql):
         "SELECT FORMAT_DATE('%U', day)",
         "SELECT DATE_TRUNC(day, WEEK(MONDAY))",
         "SELECT REGEXP_EXTRACT(a, b)",
+        "SELECT ARRAY(SELECT 1)",
         "SELECT (1",
         "CREATE EXTERNAL TABLE t (a INT64) TYPE kafka",
         "CREATE EXTERNAL TABLE t (a INT64) OPTIONS (format = 'CSV', uris = ['a', 'b'])",
@@ -136,6 +138,19 @@ def test_what_cannot_be_matched_is_refused(sql):
         to_spark(sql)
 
 
+def test_rows_can_be_inserted_deleted_and_updated(spark, work, tmp_path):
+    script = """
+    CREATE TABLE t (id INT64, a STRING, b STRING);
+    INSERT t (id, a, b) VALUES (1, 'x', 'y'), (2, 'x', 'y'), (NULL, 'x', 'y');
+    DELETE FROM t AS old WHERE old.id IN (SELECT MIN(id) FROM t);
+    UPDATE `t` SET a = CONCAT(b, ", where"), b = a WHERE id >= 2;
+    SELECT * FROM t
+    """
+    runner = SqlRunner(spark, work.dataset, warehouse_dialect=True)
+    rows = runner.query(f"{write_files(tmp_path, {'script.sql': script})}/script.sql")
+    assert tuples(rows) == [(None, "x", "y"), (2, "y, where", "x")]
+
+
 def test_a_script_with_ddl_runs_unchanged(spark, work, tmp_path):
     script = f"""
     CREATE EXTERNAL TABLE `some-project.site.rates` (id INT64, rate FLOAT64) OPTIONS (

@@ -1,6 +1,7 @@
 """Header CSV files against Python's own reader. Their content is made up for the tests."""
 
 import csv
+import gzip
 import io
 from collections import Counter
 
@@ -37,12 +38,17 @@ def files(awkward_dir):
         '\ufeff"a\n,""",memo\n' + "1,2\n" * 50,
         HEADER + "\n" * 300,
     ]
-    return {f"in {number}/f+%.csv": text for number, text in enumerate(texts)}
+    names = ["f+%.csv", "packed.csv.gz"]
+    return {f"in {number}/{name}": text for number, text in enumerate(texts) for name in names}
 
 
 @pytest.fixture(scope="module")
 def folder(files, tmp_path_factory):
-    return write_files(tmp_path_factory.mktemp("files"), files)
+    root = tmp_path_factory.mktemp("files")
+    write_files(root, files)
+    for path in root.rglob("*.gz"):
+        path.write_bytes(gzip.compress(path.read_bytes()))
+    return str(root)
 
 
 @pytest.mark.parametrize("piece_bytes", [PIECE_BYTES, 257, 7])
