@@ -1,7 +1,7 @@
 """Watch the feed's traffic: by subscription, by hour of event time and by publisher session.
 
-Nothing is dropped for being late, so there is no watermark. State is one small row per group,
-such as an hour and subscription, and never one per message.
+Nothing is dropped for being late, so there is no watermark. The only streaming state is one small
+row per hour and subscription.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quaywork.feed.messages import event_time, feed_stream
 from quaywork.sinks import tables
-from quaywork.streaming.aggregates import activity_slots, keep_current, sessions
+from quaywork.streaming.aggregates import keep_current, keep_sessions
 from quaywork.streaming.archive import record_deliveries
 from quaywork.streaming.consumer import Batch, Consumer, Output
 from quaywork.workspace import Workspace
@@ -57,22 +57,18 @@ def divert_late(stream: DataFrame, table: str, checkpoint: str) -> Consumer:
     return record_deliveries(stream.where(is_late()), table, checkpoint)
 
 
-def track_publishers(stream: DataFrame, table: str, checkpoint: str) -> Consumer:
-    """Keep each publisher's activity per half hour current, for `publisher_sessions`."""
-    slots = activity_slots(
+def track_sessions(stream: DataFrame, table: str, checkpoint: str) -> Consumer:
+    """Keep each publisher's bursts of messages current, open ones included."""
+    return keep_sessions(
         stream.where(F.isnotnull("publisher")),
-        "publisher",
-        "published_at",
-        SESSION_GAP,
+        table,
+        checkpoint,
+        key="publisher",
+        time="published_at",
+        gap=SESSION_GAP,
         deliveries=F.lit(1),
         payload_bytes=F.octet_length("payload"),
     )
-    return keep_current(slots, table, checkpoint, ["publisher", "slot_start"], ["slot_date"])
-
-
-def publisher_sessions(slots: DataFrame) -> DataFrame:
-    """Each publisher's bursts of messages so far, open ones included."""
-    return sessions(slots, "publisher", SESSION_GAP, ["deliveries", "payload_bytes"])
 
 
 def stream_subscription_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +89,8 @@ def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_publisher_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into publisher activity, and return the sessions in it."""
+    """Stream the feed into a table of publisher sessions, and return it."""
     work = Workspace.create(spark)
-    slots = work.table("publisher_slots")
-    track_publishers(feed_stream(spark, data_dir), slots, work.path("position")).drain()
-    return publisher_sessions(tables.read(spark, slots))
+    sessions = work.table("sessions")
+    track_sessions(feed_stream(spark, data_dir), sessions, work.path("position")).drain()
+    return tables.read(spark, sessions).drop("last_date")

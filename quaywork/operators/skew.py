@@ -44,8 +44,7 @@ def look_up(
     goes by compressed size, and identical rows compress to almost nothing. If `rows` are costly to
     compute, name a cheaper source of the same keys in `sample_from`.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(lookup) <= limit:
+    if is_broadcastable(lookup):
         return join_on_equal(rows, F.broadcast(lookup), keys, how)
 
     hashed = F.xxhash64(*(column(key).cast(rows.schema[key].dataType) for key in keys))
@@ -135,6 +134,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether rows are within the session's size limit for a broadcast."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
 def tasks_for(rows: DataFrame, growth: int) -> int:
     """How many tasks suit work that makes `rows` `growth` times larger.
 

@@ -18,7 +18,7 @@ from quaywork.schemas import parse_schema
 # A CSV file with quoted line breaks is read by one task, so no file may grow without bound.
 MAX_RECORDS_PER_FILE = 2_000_000
 
-# Spark's default formats stop at milliseconds.
+# Spark's writers stop at milliseconds by default.
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -30,7 +30,6 @@ _EXACT_CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
-    **_EXACT_TIMES,
 }
 
 
@@ -43,7 +42,7 @@ def write_csv(rows: DataFrame, path: str, *, header: bool = False) -> None:
     """Write one CSV record per row. Null and the empty string are both an empty field."""
     if header:
         writer = rows.write.options(**_EXACT_CSV, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-        writer.csv(path, header=True, emptyValue="")
+        writer.csv(path, header=True, emptyValue="", **_EXACT_TIMES)
         return
     # A lone empty field needs its quotes, or it would be an empty line.
     empty = F.lit("" if len(rows.columns) > 1 else '""')

@@ -1,65 +1,89 @@
-"""Keep tables of streaming aggregates current, and find sessions in them."""
+"""Keep tables of streaming aggregates and of sessions current."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaywork import catalog
 from quaywork.operators.merge import replace_keys
+from quaywork.sinks import tables
 from quaywork.streaming.consumer import Batch, Consumer, Output, cached
 
 
 def keep_current(
-    aggregate: DataFrame,
-    table: str,
-    checkpoint: str,
-    keys: Sequence[str],
-    partition_by: Sequence[str] = (),
+    aggregate: DataFrame, table: str, checkpoint: str, keys: Sequence[str]
 ) -> Consumer:
     """Merge the groups that each batch changes in a streaming aggregate into a table.
 
-    Their new values replace the old ones, so a replayed batch does no harm. `partition_by` must
-    follow from `keys`; a batch then rewrites only the partitions it touches.
+    Their new values replace the old ones, so a replayed batch does no harm.
     """
 
     def handle(batch: Batch) -> None:
         with cached(batch.rows.hint("rebalance")) as changed:
-            replace_keys(changed, table, [*keys, *partition_by])
+            replace_keys(changed, table, keys)
 
-    outputs = [Output(table, aggregate.schema, partition_by)]
+    outputs = [Output(table, aggregate.schema)]
     return Consumer(aggregate, handle, checkpoint, outputs, output_mode="update")
 
 
-def activity_slots(
-    events: DataFrame, key: str, time: str, gap: str, **amounts: Column
-) -> DataFrame:
-    """Sum `amounts` per key and clock slot as long as `gap`, with its `first_at` and `last_at`.
+def keep_sessions(
+    events: DataFrame, table: str, checkpoint: str, key: str, time: str, gap: str, **amounts: Column
+) -> Consumer:
+    """Keep a table of each key's sessions, with `first_at`, `last_at` and the sums of `amounts`.
 
-    Events in one slot are always in one session, so `sessions` needs only the slots. Unlike a
-    session window, this aggregates before the shuffle and spreads a busy key over its slots, and
-    it can emit updates without a watermark that would drop late events.
+    Only a pause longer than `gap` ends a session, and a late event may unite two. Spark's session
+    window would need a watermark that drops such events, or else keep and emit every session ever
+    seen. Here the table is the state. It is stored by the day a session ends, and a batch rewrites
+    only the days that its earliest event can reach.
     """
-    slots = events.groupBy(key, F.window(time, gap)).agg(
-        F.min(time).alias("first_at"),
-        F.max(time).alias("last_at"),
-        *(F.sum(amount).alias(name) for name, amount in amounts.items()),
+    sums = list(amounts)
+    spans = events.select(
+        key,
+        F.col(time).alias("first_at"),
+        F.col(time).alias("last_at"),
+        *(amount.alias(name) for name, amount in amounts.items()),
     )
-    start = F.col("window.start")
-    return slots.withColumns({"slot_start": start, "slot_date": start.cast("date")}).drop("window")
+
+    def handle(batch: Batch) -> None:
+        spark = batch.rows.sparkSession
+        # Events in one clock slot as long as the gap are always in one session. Folding them
+        # before the shuffle leaves a few rows per day of even the busiest key.
+        with cached(_folded(batch.rows, key, F.window("first_at", gap), sums)) as slots:
+            reach = F.min("first_at") - F.expr(f"INTERVAL {gap}")
+            (first_day,) = slots.agg(reach.cast("date").cast("string")).first()
+            if first_day is None:
+                return
+            stored_days = map(catalog.partition_of, catalog.partition_folders(spark, table))
+            days = [day for day in stored_days if day >= (first_day,)]
+            stored = tables.only_partitions(tables.read(spark, table), ["last_date"], days)
+            united = _sessions(stored.drop("last_date").unionByName(slots), key, gap, sums)
+            batch.replace(united, table, partitions=days)
+
+    outputs = [Output(table, _sessions(spans, key, gap, sums).schema, ["last_date"])]
+    return Consumer(spans, handle, checkpoint, outputs)
 
 
-def sessions(slots: DataFrame, key: str, gap: str, amounts: Sequence[str]) -> DataFrame:
-    """Join `activity_slots` into sessions. Only a pause longer than `gap` starts a new one."""
+def _sessions(spans: DataFrame, key: str, gap: str, sums: Sequence[str]) -> DataFrame:
+    """Unite each key's time spans that overlap or lie at most `gap` apart."""
     in_order = Window.partitionBy(key).orderBy("first_at")
-    pause = F.col("first_at") - F.lag("last_at").over(in_order)
+    ended = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.col("first_at") - ended > F.expr(f"INTERVAL {gap}")
+    numbered = spans.withColumn("starts", starts).withColumn(
+        "session", F.count_if("starts").over(in_order)
+    )
+    sessions = _folded(numbered, key, F.col("session"), sums)
+    return sessions.withColumn("last_date", F.col("last_at").cast("date"))
+
+
+def _folded(spans: DataFrame, key: str, group: Column, sums: Sequence[str]) -> DataFrame:
+    """One span for each key and group."""
     return (
-        slots.withColumn("starts", pause > F.expr(f"INTERVAL {gap}"))
-        .withColumn("session", F.count_if("starts").over(in_order))
-        .groupBy(key, "session")
+        spans.groupBy(key, group.alias("_group"))
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
-            *(F.sum(name).alias(name) for name in amounts),
+            *(F.sum(name).alias(name) for name in sums),
         )
-        .drop("session")
+        .drop("_group")
     )

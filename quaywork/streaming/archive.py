@@ -1,7 +1,9 @@
 """Store a stream's messages: every delivery, or each message once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quaywork.operators.skew import is_broadcastable
 from quaywork.operators.transforms import Transform, apply_transform
 from quaywork.sinks import tables
 from quaywork.streaming.consumer import Batch, Consumer, Output
@@ -29,7 +31,11 @@ def unseen(rows: DataFrame, table: str, key: str, day: str) -> DataFrame:
     """
     stored = tables.read(rows.sparkSession, table)
     stored = tables.only_partitions(stored, [day], tables.partitions_in(rows, [day]))
-    return rows.dropDuplicates([key]).join(stored.select(key), key, "left_anti")
+    known, arrived = stored.select(key), rows.select(key).distinct()
+    if is_broadcastable(arrived) and not is_broadcastable(known):
+        # An anti join can only broadcast its right side, so it would shuffle whole days.
+        known = known.join(F.broadcast(arrived), key, "left_semi")
+    return rows.dropDuplicates([key]).join(known, key, "left_anti")
 
 
 def archive_once(stream: DataFrame, table: str, checkpoint: str, key: str, day: str) -> Consumer:

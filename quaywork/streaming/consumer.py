@@ -7,7 +7,7 @@ happens, so a handler can fill several tables without losing or repeating rows.
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quaywork import catalog, filesystem
+from quaywork.catalog import Partition
 from quaywork.session import changed_settings
 from quaywork.sinks import tables
 
@@ -53,6 +54,12 @@ class Batch:
         """Append rows to a table; return their number."""
         return tables.append(rows, table, receipt=self.receipt(table))
 
+    def replace(
+        self, rows: DataFrame, table: str, partitions: Iterable[Partition] | None = None
+    ) -> None:
+        """Replace a table's rows, or those of some partitions."""
+        tables.replace(rows, table, partitions=partitions, exact=False, receipt=self.receipt(table))
+
     def accumulate(
         self, rows: DataFrame, table: str, keys: Sequence[str], **combine: Callable[[str], Column]
     ) -> None:
@@ -61,8 +68,7 @@ class Batch:
         The totals are rewritten whole, so their keys should be few, such as desks and days.
         """
         totals = tables.read(rows.sparkSession, table).unionByName(rows).groupBy(*keys)
-        totals = totals.agg(*(how(name).alias(name) for name, how in combine.items()))
-        tables.replace(totals, table, exact=False, receipt=self.receipt(table))
+        self.replace(totals.agg(*(how(name).alias(name) for name, how in combine.items())), table)
 
     def receipt(self, table: str) -> str:
         """The file that records this batch's write to a table."""

@@ -9,6 +9,7 @@ from quaywork.functions.draws import store_draw_functions
 from quaywork.plans.dialect import to_spark
 from quaywork.plans.scripts import SqlRunner
 from quaywork.sinks import tables
+from quaywork.warehouse.digest import weekly_digest
 from quaywork.workspace import Workspace
 from tests.support import tuples, write_files
 
@@ -183,3 +184,11 @@ def test_a_script_with_ddl_runs_unchanged(spark, work, tmp_path):
     assert tuples(tables.read(spark, work.table("out"))) == expected
     written = tuples(spark.read.text(f"{tmp_path}/out"))
     assert written == [('2021-01-07,5,"say ""site.names"", twice",0.5',)]
+
+
+def test_the_weekly_digest_covers_text_and_catalog_tables(spark, work, awkward_dir, tmp_path):
+    landing = write_files(tmp_path, {"monday/a.csv": "job_a,1\njob_a,x\n\n"})
+    work.attach(awkward_dir, "scenario_pnl", "policy_quotes")
+    digest = tuples(weekly_digest(spark, landing, work.dataset))
+    assert {("landed", None, 1, 0), ("landed", "a", 2, 0.5)} < set(digest)
+    assert {section for section, *_ in digest} == {"landed", "worst", "addons"}

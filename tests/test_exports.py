@@ -20,6 +20,26 @@ def test_csv_keeps_every_text_even_at_the_start_of_a_file(spark, work, monkeypat
     assert tuples(found) == tuples(frame)
 
 
+@pytest.mark.parametrize("header", [False, True])
+def test_csv_keeps_times_and_numbers_exactly(spark, work, header):
+    frame = spark.range(1).selectExpr(
+        "timestamp_micros(1636257600000001) AS instant",
+        "timestamp_ntz'2021-03-14 02:30:00.5' AS local_time",
+        "date'1500-01-01' AS day",
+        "0.00000001 AS fraction",
+        "-double('inf') AS bound",
+        "true AS flag",
+    )
+    exports.write_csv(frame, work.path("out"), header=header)
+    found = exports.read_csv(spark, work.path("out"), frame.schema, header=header)
+    assert tuples(found) == tuples(frame)
+
+
+def test_csv_refuses_what_it_cannot_hold(spark, work):
+    with pytest.raises(ValueError, match="JSON"):
+        exports.write_csv(spark.range(1).selectExpr("array(id)"), work.path("out"))
+
+
 def test_json_keeps_every_column(spark, work, awkward_dir):
     quotes = read_table(spark, awkward_dir, "policy_quotes")
     exports.write_json(quotes, work.path("out"))

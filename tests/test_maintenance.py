@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quaywork.operators import compaction, copying, merge
 from quaywork.quotes import copies
 from quaywork.risk import maintenance
-from quaywork.risk.results import RESULT_SCHEMA
+from quaywork.risk.results import RESULT_SCHEMA, good_lines
 from quaywork.sinks import tables
 from quaywork.sources.parquet import read_table
 from quaywork.workspace import Workspace
@@ -119,6 +119,14 @@ def test_compaction_keeps_every_row(spark, work, partition_by):
     assert {day for day, _ in before & files_of(spark, table)} == {"single" for _ in partition_by}
 
 
+def test_compacted_days_are_left_alone_afterwards(spark, work, awkward_dir):
+    lines, table = good_lines(spark, awkward_dir), work.table("t")
+    tables.append(lines.repartition(3), table, partition_by=["drop_date"], rebalance=False)
+    days = maintenance.compact_days(spark, table).select("drop_date", "row_count", "files_after")
+    assert tuples(days) == tuples(lines.groupBy("drop_date").count().withColumn("files", F.lit(1)))
+    assert compaction.compact(spark, table) == 0
+
+
 def test_a_dataset_copy_notices_a_damaged_table(spark, work, monkeypatch):
     work.store("t", spark.range(5))
 

@@ -13,7 +13,6 @@ from quaywork.session import changed_settings
 from quaywork.sinks import tables
 from quaywork.sources.lines import read_lines
 from quaywork.streaming.archive import unseen
-from quaywork.workspace import materialize, shared_root
 from tests.support import tuples, write_files
 
 
@@ -85,11 +84,16 @@ def test_deduplication_reads_only_the_keys_of_touched_days(spark, work):
     assert "ReadSchema: struct<id:bigint>" in shown and "PartitionFilters: []" not in shown
 
 
+def test_a_small_batch_is_checked_without_shuffling_the_archive(spark, work):
+    stored = spark.range(50_000).selectExpr("id", "1 AS day")
+    tables.append(stored, work.table("t"), partition_by=["day"])
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1000}):
+        batch = spark.range(49_999, 50_001).selectExpr("id", "1 AS day")
+        new = unseen(batch, work.table("t"), "id", "day")
+        assert re.search("BroadcastHashJoin .*LeftSemi", plan(new))
+        assert tuples(new) == [(50_000, 1)]
+
+
 def test_worst_scenarios_are_cut_to_ten_before_the_shuffle(spark, awkward_dir):
     shown = plan(reports.worst_scenarios(spark, awkward_dir))
     assert re.search("WindowGroupLimit .*Partial", shown)
-
-
-def test_lineage_is_cut_in_the_shared_folder(spark):
-    root = shared_root(spark).removeprefix("file:")
-    assert all(root in file for file in materialize(spark.range(1)).inputFiles())

@@ -1,9 +1,10 @@
 """Consumers end with the same tables whatever the arrival order, batches and crashes."""
 
+import json
 import threading
 import time
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +19,7 @@ from quaywork.sources.streams import read_messages
 from quaywork.streaming.archive import record_deliveries
 from quaywork.streaming.consumer import Batch
 from quaywork.transactions.loads import watch_transactions
-from tests.awkward import HEADER
+from tests.awkward import HEADER, write_table
 from tests.support import assert_matches_sql, tuples, write_files
 
 
@@ -28,8 +29,8 @@ class CrashingBatch(Batch):
         super().append(rows, table)
         raise RuntimeError("made to fail")
 
-    def accumulate(self, rows, table, keys, **combine):
-        super().accumulate(rows, table, keys, **combine)
+    def replace(self, rows, table, partitions=None):
+        super().replace(rows, table, partitions)
         raise RuntimeError("made to fail")
 
 
@@ -130,11 +131,41 @@ def test_window_counts_and_late_deliveries(spark, work, stream, consume, awkward
 
 
 def test_sessions(spark, work, stream, consume, awkward_dir):
-    consume(traffic.track_publishers(stream, work.table("t"), work.path("position")))
-    sessions = traffic.publisher_sessions(tables.read(spark, work.table("t")))
+    consume(traffic.track_sessions(stream, work.table("t"), work.path("position")))
+    sessions = tables.read(spark, work.table("t")).drop("last_date")
     assert_matches_sql(sessions, crosschecks.PUBLISHER_SESSIONS, awkward_dir)
 
 
+def test_late_events_reach_across_midnight(spark, work, stream, tmp_path):
+    sessions, latencies = work.table("sessions"), work.table("latencies")
+    consumers = [
+        traffic.track_sessions(stream, sessions, work.path("a")),
+        quote_events.match_answers(stream, work.table("history"), latencies, work.path("b")),
+    ]
+    midnight = datetime(2021, 1, 2)
+    waves = [
+        [(-35, 3, "requested"), (-5, 1, "requested"), (50, 3, "priced"), (1445, 2, "declined")],
+        [(5, 1, "priced"), (20, 3, "priced")],
+        [(1435, 2, "requested")],
+    ]
+    for number, wave in enumerate(waves):
+        rows = []
+        for minutes, quote, kind in wave:
+            payload = json.dumps({"quote_id": quote, "kind": kind}).encode()
+            published_at = midnight + timedelta(minutes=minutes)
+            rows.append((minutes, "quote_events", published_at, None, "p", payload))
+        (tmp_path / str(number)).mkdir()
+        write_table(tmp_path / str(number), FEED, rows)
+        for consumer in consumers:
+            consumer.drain()
+    assert tuples(tables.read(spark, sessions).select("first_at", "deliveries")) == [
+        (datetime(2021, 1, 1, 23, 25), 5),
+        (datetime(2021, 1, 2, 23, 55), 2),
+    ]
+    outcomes = tuples(tables.read(spark, latencies).select("quote_id", "outcome"))
+    assert outcomes == [(1, "priced"), (2, "declined"), (3, "unanswered")]
+
+
 def test_quote_latencies(spark, work, stream, consume, awkward_dir):
     history, table = work.table("history"), work.table("t")
     consume(quote_events.match_answers(stream, history, table, work.path("position")))
