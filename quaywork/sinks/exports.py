@@ -42,7 +42,7 @@ def write_csv(rows: DataFrame, path: str, *, header: bool = False) -> None:
     """Write one CSV record per row. Null and the empty string are both an empty field."""
     if header:
         writer = rows.write.options(**_EXACT_CSV, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-        writer.csv(path, header=True, emptyValue="", **_EXACT_TIMES)
+        writer.options(**_EXACT_TIMES).csv(path, header=True, emptyValue="")
         return
     # A lone empty field needs its quotes, or it would be an empty line.
     empty = F.lit("" if len(rows.columns) > 1 else '""')
