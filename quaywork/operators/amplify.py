@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from quaywork.catalog import column
 from quaywork.functions.draws import rand_date, rand_range
 from quaywork.functions.fingerprints import row_fingerprint
-from quaywork.operators.skew import tasks_for
 from quaywork.schemas import SchemaMismatch
 from quaywork.sinks import tables
+from quaywork.sizing import tasks_for
 from quaywork.workspace import materialize
 
 log = logging.getLogger(__name__)

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaywork.catalog import column
+from quaywork.sizing import is_broadcastable, shuffle_partitions
 
 SLICES_PER_SHUFFLE_PARTITION = 8
-MIN_TASK_BYTES = 2 * 1024 * 1024
 
 # A key is hot from this share of the rows, as judged from a sample. Results never depend on it.
 HOT_SHARE = 0.005
@@ -129,28 +129,5 @@ def latest_per_key(
     return reduced.select(*restored, *([count_as] if count_as else []))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of the size of rows; for stored ones, it comes from their files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether rows are within the session's size limit for a broadcast."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-def tasks_for(rows: DataFrame, growth: int) -> int:
-    """How many tasks suit work that makes `rows` `growth` times larger.
-
-    Adaptive execution sizes tasks by their input alone, and would choose too few.
-    """
-    return min(_shuffle_partitions(rows), 1 + estimated_bytes(rows) * growth // MIN_TASK_BYTES)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _slice_count(rows: DataFrame) -> int:
-    return _shuffle_partitions(rows) * SLICES_PER_SHUFFLE_PARTITION
+    return shuffle_partitions(rows) * SLICES_PER_SHUFFLE_PARTITION

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quaywork import filesystem
 from quaywork.catalog import column
 from quaywork.functions.fields import QUOTED, csv_fields, csv_value, once
+from quaywork.sizing import packed
 from quaywork.sources.csv_pieces import PIECE_BYTES, is_compressed, read_pieces
 from quaywork.sources.task_files import TaskFiles
 from quaywork.workspace import materialize
@@ -37,7 +38,7 @@ def read_folder(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES)
 
     `file_path` is relative to the folder. A file above `piece_bytes` comes in several pieces.
     """
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    files = packed(spark.read.load(path, format="binaryFile", recursiveFileLookup=True))
     files = files.withColumn("file_path", relative_path(spark, path))
     is_simple = (F.col("length") <= piece_bytes) & ~is_compressed()
     simple = files.where(is_simple).select(

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructType
 
 from quaywork.functions import casts, fields
 from quaywork.schemas import parse_schema
+from quaywork.sizing import packed
 
 BROKEN_QUOTING = "broken_quoting"
 FIELD_COUNT = "field_count"
@@ -23,7 +24,7 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
     No header is skipped and empty lines are kept. Large files are read by many tasks.
     """
-    return with_source_file(spark.read.text(path, recursiveFileLookup=True))
+    return with_source_file(packed(spark.read.text(path, recursiveFileLookup=True)))
 
 
 def with_source_file(text: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaywork.operators.skew import is_broadcastable
 from quaywork.operators.transforms import Transform, apply_transform
 from quaywork.sinks import tables
+from quaywork.sizing import is_broadcastable
 from quaywork.streaming.consumer import Batch, Consumer, Output
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from quaywork import sizing
 from quaywork.operators import ingest, skew
 from quaywork.operators.amplify import amplified
 from quaywork.risk import reports
@@ -67,7 +68,7 @@ def test_totals_and_positions_spread_a_hot_group(spark):
 
 @pytest.mark.usefixtures("unassisted")
 def test_identical_rows_are_amplified_by_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MIN_TASK_BYTES", 1)
+    monkeypatch.setattr(sizing, "MIN_TASK_BYTES", 1)
     assert largest_share(amplified(skewed(spark), 2, seed=1)) < 0.12
 
 
@@ -77,6 +78,13 @@ def test_loading_lines_needs_no_shuffle_and_no_python(spark, tmp_path):
     assert not re.search("Exchange|Python|Arrow", plan(CSV_LINE.records(accepted)))
 
 
+def test_many_tiny_files_load_into_few(spark, work, tmp_path):
+    most = 2 * spark.sparkContext.defaultParallelism
+    folder = write_files(tmp_path, {f"{number}.csv": "a,1,2,3\n" for number in range(50 * most)})
+    assert ingest.load_files(spark, folder, work.table("t"), CSV_LINE).rows_loaded == 50 * most
+    assert len(tables.read(spark, work.table("t")).inputFiles()) <= most
+
+
 def test_deduplication_reads_only_the_keys_of_touched_days(spark, work):
     stored = spark.range(30).selectExpr("id", "'text' AS payload", "id % 3 AS day")
     tables.append(stored, work.table("t"), partition_by=["day"])
