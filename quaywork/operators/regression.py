@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A feature is redundant if the earlier ones explain all but this share of its variance.
-REDUNDANT_BELOW = 1e-12
+REDUNDANT_BELOW = 1e-10
 
 
 def least_squares(

@@ -11,7 +11,8 @@ planning to Spark. It covers:
 - `INSERT`, and `DELETE` and `UPDATE` of one table.
 
 Anything else reaches Spark as written. `MERGE`, `SELECT * REPLACE` and `ARRAY(SELECT ...)` end
-in an error. A double or timestamp cast to a string is spelled Spark's way.
+in an error. A double or timestamp cast to a string is spelled Spark's way. The warehouse works in
+UTC, so the session has to as well.
 """
 
 from quaywork.plans.dialect.ddl import respell_definition

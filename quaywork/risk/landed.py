@@ -30,6 +30,15 @@ def rank_scenarios(spark: SparkSession, landing: str, dataset: str) -> DataFrame
     return tables.read(spark, f"{dataset}.ranked_lines")
 
 
+def run_first_load(spark: SparkSession, landing: str, dataset: str) -> list[Outcome]:
+    """Start `results` from the landed lines and `scenario_pnl`, with landed defaults in `losses`.
+
+    A failed step is reported in its outcome, and the later ones still run.
+    """
+    config = sql_file("daily_load/first_load.json")
+    return run_step_list(spark, config, landing, dataset, continue_on_error=True)
+
+
 def run_daily_load(
     spark: SparkSession, landing: str, dataset: str, state_folder: str
 ) -> list[Outcome]:

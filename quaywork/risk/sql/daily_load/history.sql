@@ -1,2 +1,2 @@
--- Optional step, for a new result table: everything that earlier loads left.
+-- Everything that earlier loads left.
 SELECT * FROM risk.scenario_pnl

@@ -1,2 +1,2 @@
--- Optional step: the results in which something defaulted.
+-- The results in which something defaulted.
 SELECT * FROM risk.results WHERE default_pl < 0

@@ -36,7 +36,8 @@ _RECORD = rf'((?:[^"\r\n]++|\r(?!\n)|(?<![^,\n]){QUOTED}|")++)'
 def read_folder(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The text of a file or of all files below a folder: `file_path`, `piece_start`, `csv_text`.
 
-    `file_path` is relative to the folder. A file above `piece_bytes` comes in several pieces.
+    `file_path` is relative to the folder. A file above `piece_bytes` comes in several pieces, and
+    Spark skips one of zero bytes.
     """
     files = packed(spark.read.load(path, format="binaryFile", recursiveFileLookup=True))
     files = files.withColumn("file_path", relative_path(spark, path))

@@ -7,6 +7,7 @@ import pytest
 
 from quaywork.functions.draws import store_draw_functions
 from quaywork.plans.dialect import to_spark
+from quaywork.plans.dialect.functions import RENAMED, TEMPLATES
 from quaywork.plans.scripts import SqlRunner
 from quaywork.sinks import tables
 from quaywork.warehouse.digest import weekly_digest
@@ -39,6 +40,9 @@ EXPRESSIONS = {
     "numbers": {
         "SAFE_DIVIDE(1, 0)": None,
         "IEEE_DIVIDE(-1, 0)": float("-inf"),
+        "SAFE_ADD(2147483647, 1)": 2**31,
+        "SAFE_SUBTRACT(0.5, 1)": -0.5,
+        "SAFE_MULTIPLY(9223372036854775807, 2)": None,
         "DIV(-7, 2)": -3,
         "LOG(8, 2)": 3.0,
         "FLOOR(-1.5)": -2.0,
@@ -50,7 +54,14 @@ EXPRESSIONS = {
     },
     "text": {
         "SPLIT('a.b.', '.')": ["a", "b", ""],
+        "SPLIT('aé', '')": ["a", "é"],
         "STRPOS('abc', 'c')": 3,
+        "STARTS_WITH('abc', 'a') AND ENDS_WITH('abc', 'c')": True,
+        "BYTE_LENGTH('é') + LENGTH(GENERATE_UUID())": 38,
+        "TO_BASE64(FROM_HEX(REPEAT('00', 60)))": "A" * 80,
+        "FROM_BASE64('YQ==')": b"a",
+        "SUBSTR(SHA1(''), 1, 1) || SUBSTR(SHA256(''), 1, 1)": b"\xda\xe3",
+        """JSON_EXTRACT_SCALAR('{"a": ["x"]}', '$.a[0]')""": "x",
         "REGEXP_EXTRACT('abc', 'x')": None,
         r"REGEXP_EXTRACT('a(1)', r'\(\d[()]')": "(1)",
         r"REGEXP_EXTRACT_ALL('a1b2', r'[a-z](?P<n>\d)')": ["1", "2"],
@@ -65,6 +76,8 @@ EXPRESSIONS = {
         "SPLIT(UPPER('a,b'))[ORDINAL(1)]": "A",
         "[5, 6][SAFE_ORDINAL(0)]": None,
         "[STRUCT([1, 2] AS n)][SAFE_OFFSET(0)].n[1]": 2,
+        "ARRAY_TO_STRING(ARRAY_REVERSE(['a', NULL, 'b']), '-')": "b-a",
+        "GENERATE_DATE_ARRAY('2021-01-01', '2021-01-02')": [date(2021, 1, 1), date(2021, 1, 2)],
         "GENERATE_ARRAY(3, 1)": [],
         "GENERATE_ARRAY(1, 5, 2)": [1, 3, 5],
         "ARRAY_LENGTH(ARRAY_CONCAT([1], [2], [3]))": 3,
@@ -80,6 +93,9 @@ EXPRESSIONS = {
         "DATETIME_SUB(DATETIME '2021-01-01', INTERVAL 90 MINUTE)": datetime(2020, 12, 31, 22, 30),
         "DATE_TRUNC(DATE '2021-01-06', WEEK)": date(2021, 1, 3),
         "DATE_TRUNC(DATE '2021-05-06', QUARTER)": date(2021, 4, 1),
+        "DATETIME(DATE '2021-01-01') < CURRENT_DATETIME()": True,
+        "DATETIME_TRUNC(DATETIME '2021-01-06 01:02:03', HOUR)": datetime(2021, 1, 6, 1),
+        "EXTRACT(ISOYEAR FROM DATE '2021-01-02')": 2020,
         "EXTRACT(WEEK FROM DATE '2021-01-02')": 0,
         "EXTRACT(DAYOFWEEK FROM DATE '2021-01-03')": 1,
         "FORMAT_DATE('%d of %b %Y', DATE '2021-01-06')": "06 of Jan 2021",
@@ -93,6 +109,12 @@ QUERIES = {
     "SELECT id, x, FROM t LEFT JOIN UNNEST(t.tags) x WHERE id > 1": [(2, None)],
     "SELECT id, x FROM t LEFT JOIN UNNEST(tags) x ON x = 'a'": [(1, "a"), (2, None)],
     "SELECT APPROX_QUANTILES(n, 2) FROM UNNEST([1, 5, 9]) n": [([1, 5, 9],)],
+    "SELECT LOGICAL_AND(id > 1), LOGICAL_OR(id > 1) FROM t": [(False, True)],
+    "SELECT CAST(id / 4 AS INT64) AS n, COUNT(*) FROM t GROUP BY 1": [(0, 1), (1, 1)],
+    "SELECT ARRAY_AGG(DISTINCT x IGNORE NULLS ORDER BY x) FROM UNNEST([2, NULL, 1, 2]) x": [
+        ([1, 2],)
+    ],
+    "SELECT id FROM t WHERE EXISTS(SELECT 1 FROM UNNEST(tags) x WHERE x IN UNNEST(['a']))": [(1,)],
     "SELECT a FROM UNNEST([STRUCT(1 AS a)])": [(1,)],
     "SELECT (SELECT COUNTIF(x > 'a') FROM UNNEST(tags) x) FROM t": [(0,), (1,)],
     "SELECT STRING_AGG(x ORDER BY x), ARRAY_AGG(x ORDER BY x DESC LIMIT 1) "
@@ -110,6 +132,12 @@ def test_expressions(spark, topic):
     assert dict(zip(expected, map(repr, found))) == {sql: repr(to) for sql, to in expected.items()}
 
 
+def test_every_respelled_function_has_an_example():
+    examples = " ".join([*QUERIES, *(sql for topic in EXPRESSIONS.values() for sql in topic)])
+    names = {*RENAMED, *(name for name, _ in TEMPLATES)}
+    assert {name for name in names if f"{name}(" not in examples} == set()
+
+
 @pytest.fixture(scope="module")
 def tagged(spark):
     rows = spark.sql(to_spark("SELECT 1 AS id, ['b', 'a'] AS tags UNION ALL SELECT 2, []"))

@@ -153,6 +153,13 @@ def test_sql_over_the_landing_folder(spark, work, tmp_path):
     assert [outcome.target_rows for outcome in outcomes] == [5, 3]
 
 
+def test_a_first_load_joins_landed_lines_and_history(spark, work, tmp_path):
+    work.store("scenario_pnl", spark.createDataFrame([("old", 1, 0.0, -1.0)], RESULT_SCHEMA))
+    outcomes = landed.run_first_load(spark, write_files(tmp_path, LANDING), work.dataset)
+    found = [(outcome.execstep, outcome.rows_written, outcome.target_rows) for outcome in outcomes]
+    assert found == [("land", 5, 5), ("defaults", 1, 1), ("history", 1, 6)]
+
+
 def test_the_risk_report_survives_reruns_and_failures(spark, work, awkward_dir, tmp_path):
     folder = write_files(tmp_path, LANDING)
     work.attach(awkward_dir, "risk_runs", "risk_books")
