@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaywork.functions.fields import QUOTED
+from quaywork.sizing import MIN_TASK_BYTES
 from quaywork.sources.task_files import TaskFiles
 
 PIECE_BYTES = 8 * 1024 * 1024
 TASK_BYTES = 128 * 1024 * 1024
+_OPEN_COST_BYTES = 128 * 1024
 _PROBE_BYTES = 64 * 1024
 _COMPRESSIONS = ("bz2", "gz", "zst")
 _BYTE_ORDER_MARK = "\ufeff".encode()
@@ -48,7 +50,8 @@ def read_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     holds a record.
     """
     is_large = (F.col("length") > piece_bytes) & ~is_compressed()
-    total, large_files = files.agg(F.sum("length"), F.count_if(is_large)).first()
+    cost = F.col("length") + _OPEN_COST_BYTES
+    total, large_files = files.agg(F.sum(cost), F.count_if(is_large)).first()
     whole = {"piece_start": F.lit(0).cast("long"), "piece_end": F.col("length")}
     spans = files.where(~is_large).withColumns(whole)
     if large_files:
@@ -83,7 +86,7 @@ def _spread(work: DataFrame, total_bytes: int | None) -> DataFrame:
     """Size tasks by the bytes they will read, of which Spark's own statistics know nothing."""
     total_bytes = total_bytes or 1
     cores = work.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(total_bytes / (8 * _PROBE_BYTES)))
+    busy_cores = min(cores, math.ceil(total_bytes / MIN_TASK_BYTES))
     return work.repartition(max(busy_cores, math.ceil(total_bytes / TASK_BYTES)))
 
 

@@ -9,7 +9,7 @@ import logging
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -49,16 +49,17 @@ class Batch:
     rows: DataFrame
     number: int
     checkpoint: str
+    _written: set[str] = field(default_factory=set, init=False, repr=False)
 
     def append(self, rows: DataFrame, table: str) -> int:
         """Append rows to a table; return their number."""
-        return tables.append(rows, table, receipt=self.receipt(table))
+        return tables.append(rows, table, receipt=self._claim(table))
 
     def replace(
         self, rows: DataFrame, table: str, partitions: Iterable[Partition] | None = None
     ) -> None:
         """Replace a table's rows, or those of some partitions."""
-        tables.replace(rows, table, partitions=partitions, exact=False, receipt=self.receipt(table))
+        tables.replace(rows, table, partitions=partitions, exact=False, receipt=self._claim(table))
 
     def accumulate(
         self, rows: DataFrame, table: str, keys: Sequence[str], **combine: Callable[[str], Column]
@@ -74,6 +75,13 @@ class Batch:
         """The file that records this batch's write to a table."""
         return f"{self.checkpoint}/receipts/{table.replace(':', '.')}/{self.number}.json"
 
+    def _claim(self, table: str) -> str:
+        """A second write would find the receipt of the first, and be skipped as a replay."""
+        if table in self._written:
+            raise ValueError(f"batch {self.number} has written to {table} already")
+        self._written.add(table)
+        return self.receipt(table)
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:

@@ -203,6 +203,13 @@ def test_a_connector_brings_its_own_schema(spark, work):
     assert tuples(tables.read(spark, work.table("t")).select("value")) == [(0,), (1,), (2,)]
 
 
+def test_a_second_write_to_one_table_is_refused_not_lost(spark, work):
+    batch = Batch(spark.range(3), 0, work.path("position"))
+    batch.append(batch.rows, work.table("t"))
+    with pytest.raises(ValueError, match="already"):
+        batch.append(batch.rows, work.table("t"))
+
+
 def test_a_position_without_its_table_is_refused(work, stream, deliver):
     deliver(0)
     record_deliveries(stream, work.table("t"), work.path("position")).drain()
