@@ -58,8 +58,8 @@ def similarity_groups(
         .groupBy("digest", "size")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     )
-    # Ids make smaller parcels than digests do, but can only name the sets if no two have the same.
-    named_by_id = classes.groupBy("first_id").count().where(F.col("count") > 1).isEmpty()
+    # Ids make smaller parcels than digests do, but can only name the sets if none is repeated.
+    named_by_id = profiles.groupBy("id").count().where(F.col("count") > 1).isEmpty()
     digest_start = F.conv(F.substring(F.hex("digest"), 1, 15), 16, 10).cast("long")
     classes = classes.withColumn("name", F.col("first_id") if named_by_id else digest_start)
     sets = settle(
