@@ -1,17 +1,26 @@
-"""A skip-chain conditional random field (Sutton and McCallum, 2004).
+"""A skip-chain conditional random field (after Sutton and McCallum, 2004).
 
 Every word is a node. Chain edges join neighbours, and skip edges join distant words that look
-alike. The two together make loops, so labels are inferred by loopy belief propagation. Arrays have
-one row for each label and one column for each node or edge.
+alike. The two together make loops, so labels are inferred by loopy belief propagation.
+
+The skip edges of a group of mentions form a star around the one whose own context says most, so
+they grow with the group and not with its square. Each edge's potential is normalised for the
+context of its outer mention. A hundred mentions that say nothing then neither outvote a cue nor
+add up to one.
+
+Label 0 means no entity. Arrays have a row for each label and a column for each node or edge.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-ROUNDS = 8
-LEARNING_RATE = 0.25
-WEIGHT_DECAY = 0.02
+from quaywork.llm.batches import run_starts
+
+CHAIN_ROUNDS = 5
+LOOPY_ROUNDS = 4
+LEARNING_RATE = 0.4
+WEIGHT_DECAY = 0.05
 
 
 @dataclass(frozen=True)
@@ -20,7 +29,8 @@ class Graph:
 
     features: np.ndarray  # for each feature template and node, a row of the unary weights
     chain_starts: np.ndarray  # the nodes that begin a document
-    skips: np.ndarray  # the two ends of each skip edge
+    mentions: np.ndarray  # nodes that look like others, once for each group that they are in
+    groups: np.ndarray  # the group of each mention
 
 
 @dataclass(frozen=True)
@@ -29,102 +39,92 @@ class Weights:
 
     unary: np.ndarray  # features by labels
     chain: np.ndarray  # a label by the next one
-    skip: np.ndarray  # symmetric, and shared by all skip edges
+    skip: np.ndarray  # the label of a star's centre by that of an outer mention
 
 
 class Beliefs:
-    """The state of sum-product message passing on a graph, after `ROUNDS` parallel rounds."""
+    """The state of sum-product message passing on a graph, in parallel rounds."""
 
     def __init__(self, graph: Graph, weights: Weights) -> None:
-        self._graph = graph
-        self._chain, self._skip = np.exp(weights.chain), np.exp(weights.skip)
+        self._starts = graph.chain_starts
+        self._chain, self._skip = np.exp(weights.chain), np.exp(weights.skip.astype(np.float64))
         scores = sum(weights.unary.take(rows, axis=0) for rows in graph.features)
         self._local = _softmax(np.ascontiguousarray(scores.T))
         self._from_left, self._from_right = np.ones((2, *self._local.shape), np.float32)
-
-        # Message number i goes to node `_receivers[i]`. The opposite message is half the list away.
-        self._receivers = graph.skips.ravel()
-        self._from_skip = np.ones((len(self._local), len(self._receivers)), np.float32)
-        linked, slots = np.unique(self._receivers, return_inverse=True)
-        for _ in range(ROUNDS):
+        for _ in range(CHAIN_ROUNDS):
             self._pass_along_chain()
-            sent = _normalized(self._skip @ self._skip_cavities())
-            self._from_skip = np.roll(sent, graph.skips.shape[1], axis=1)
-            received = [np.bincount(slots, row, len(linked)) for row in np.log(self._from_skip)]
+
+        in_context = self._at(graph.mentions)
+        centres, outer = _stars(graph.groups, strengths=in_context[1:].sum(axis=0))
+        self._centres, self._outer = graph.mentions[centres], graph.mentions[outer]
+        scale = self._skip @ in_context[:, outer]
+        linked, slots = np.unique([self._centres, self._outer], return_inverse=True)
+        inward = self._outward = np.ones_like(scale)
+        for _ in range(LOOPY_ROUNDS):
+            inward, self._outward = (
+                _normalized(self._skip @ (self._at(self._outer) / self._outward) / scale),
+                _normalized(self._skip.T @ (self._at(self._centres) / inward / scale)),
+            )
+            messages = np.log(np.hstack([inward, self._outward]))
+            received = [np.bincount(slots.ravel(), row, len(linked)) for row in messages]
             self._local[:, linked] = _softmax(scores[linked].T + received)
+            self._pass_along_chain()
 
     def marginals(self) -> np.ndarray:
         """The probability of each label at each node."""
         return _normalized(self._local * self._from_left * self._from_right)
 
-    def edge_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """How often each pair of labels is expected on chain edges, and on skip edges."""
-        lefts = _chain_lefts(self._graph)
+    def edge_gradients(self, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How much more often than expected each pair of labels is on chain and on skip edges."""
+        lefts = np.delete(np.arange(truth.shape[1]), self._starts - 1)
         left = (self._local * self._from_left)[:, lefts]
         right = (self._local * self._from_right)[:, lefts + 1]
-        return (
-            _pair_counts(left, self._chain, right),
-            _pair_counts(*_halves(self._skip_cavities(), self._skip)),
-        )
+        totals = (left * (self._chain @ right)).sum(axis=0)
+        chain = truth[:, lefts] @ truth[:, lefts + 1].T - self._chain * (left / totals @ right.T)
+
+        centres = truth[:, self._centres]
+        expected = _normalized(self._skip.T @ centres * self._at(self._outer) / self._outward)
+        return chain, centres @ (truth[:, self._outer] - expected).T
 
     def _pass_along_chain(self) -> None:
-        starts = self._graph.chain_starts
-        self._from_left[:, 1:] = _normalized(self._chain.T @ (self._local * self._from_left))[:, :-1]
-        self._from_right[:, :-1] = _normalized(self._chain @ (self._local * self._from_right))[:, 1:]
-        self._from_left[:, starts] = self._from_right[:, starts - 1] = 1
-
-    def _skip_cavities(self) -> np.ndarray:
-        """For each end of each skip edge, its belief without that edge."""
-        local, left, right = (
-            values.take(self._receivers, axis=1)
-            for values in (self._local, self._from_left, self._from_right)
-        )
-        return _normalized(local * left * right / self._from_skip)
-
-
-def fit_weights(
-    graph: Graph, labels: np.ndarray, n_labels: int, n_features: int, steps: int
-) -> Weights:
-    """Maximise the conditional likelihood of the labels with Adam, from approximate marginals."""
-    used, compact = np.unique(graph.features, return_inverse=True)
-    graph = Graph(compact.reshape(graph.features.shape), graph.chain_starts, graph.skips)
-    truth = (np.arange(n_labels)[:, None] == labels).astype(np.float32)
-    lefts = _chain_lefts(graph)
-    true_chain = truth[:, lefts] @ truth[:, lefts + 1].T
-    true_skip = truth[:, graph.skips[0]] @ truth[:, graph.skips[1]].T
+        rightward = _normalized(self._chain.T @ (self._local * self._from_left))
+        leftward = _normalized(self._chain @ (self._local * self._from_right))
+        self._from_left[:, 1:], self._from_right[:, :-1] = rightward[:, :-1], leftward[:, 1:]
+        self._from_left[:, self._starts] = self._from_right[:, self._starts - 1] = 1
+
+    def _at(self, nodes: np.ndarray) -> np.ndarray:
+        factors = self._local, self._from_left, self._from_right
+        return _normalized(np.prod([f.take(nodes, axis=1) for f in factors], 0, np.float64))
+
 
-    values = np.zeros((len(used) + 2 * n_labels, n_labels), np.float32)
-    weights = Weights(*np.split(values, [len(used), len(used) + n_labels]))
+def fit_weights(graph: Graph, labels: np.ndarray, n_labels: int, steps: int) -> Weights:
+    """Maximise the conditional likelihood of the labels with Adam, from approximate marginals.
+
+    The unary weights end in a row of zeros, for features that the graph does not have.
+    """
+    features, rows = graph.features.ravel(), graph.features.max() + 2
+    truth = (np.arange(n_labels)[:, None] == labels).astype(np.float32)
+    values = np.zeros((rows + 2 * n_labels, n_labels), np.float32)
+    weights = Weights(*np.split(values, [rows, rows + n_labels]))
     mean, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         beliefs = Beliefs(graph, weights)
         errors = np.tile(truth - beliefs.marginals(), len(graph.features))
-        unary = np.array([np.bincount(graph.features.ravel(), row, len(used)) for row in errors]).T
-        chain, skip = beliefs.edge_counts()
-        skip = true_skip - skip
-        gradient = np.vstack([unary, true_chain - chain, skip + skip.T]) - WEIGHT_DECAY * values
-        mean, spread = 0.8 * mean + 0.2 * gradient, 0.9 * spread + 0.1 * gradient**2
-        scaled = mean / (1 - 0.8**step) / (np.sqrt(spread / (1 - 0.9**step)) + 0.1)
-        values += LEARNING_RATE * min(1, 2 - 2 * step / steps) * scaled
-
-    unary = np.zeros((n_features, n_labels), np.float32)
-    unary[used] = weights.unary
-    return Weights(unary, weights.chain.copy(), weights.skip.copy())
-
-
-def _chain_lefts(graph: Graph) -> np.ndarray:
-    """The nodes that have a next one in their document."""
-    return np.delete(np.arange(graph.features.shape[1]), graph.chain_starts - 1)
-
-
-def _halves(ends: np.ndarray, potentials: np.ndarray) -> tuple[np.ndarray, ...]:
-    first, second = np.split(ends, 2, axis=1)
-    return first, potentials, second
-
-
-def _pair_counts(first: np.ndarray, potentials: np.ndarray, second: np.ndarray) -> np.ndarray:
-    totals = (first * (potentials @ second)).sum(axis=0)
-    return potentials * ((first / totals) @ second.T)
+        unary = np.array([np.bincount(features, row, rows) for row in errors]).T
+        gradient = np.vstack([unary, *beliefs.edge_gradients(truth)]) - WEIGHT_DECAY * values
+        mean, spread = 0.8 * mean + 0.2 * gradient, 0.8 * spread + 0.2 * gradient**2
+        warmth = 1 - 0.8**step
+        direction = mean / warmth / (np.sqrt(spread / warmth) + 0.1)
+        values += LEARNING_RATE * min(1, 2 - 2 * step / steps) * direction
+    return weights
+
+
+def _stars(groups: np.ndarray, strengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges from each group's strongest member to its other members."""
+    order = np.lexsort((-strengths, groups))
+    starts = run_starts(groups[order])
+    centres = np.repeat(order[starts], np.diff(starts, append=len(order)))
+    return centres[centres != order], order[centres != order]
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ cue at one mention thus labels the others, however far away they are.
 import re
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,32 +29,32 @@ from quaywork.llm.batches import (
     string_hashes,
 )
 from quaywork.llm.columns import NON_SPACE
-from quaywork.llm.pii_examples import Example
+from quaywork.llm.pii_examples import CUE_PHRASES, Example
 from quaywork.llm.pii_patterns import PATTERNS, TRIGGERS, Span, digits_of, pattern_spans
 
 LABELS = ("none", *PATTERNS, "name", "handle", "id_number")
 PUNCTUATION = string.punctuation + "«»„“”‘’¿¡…"
 
-# Each feature is a combination of (property, distance from the word). `word` is only known for the
-# words of the model's lexicon, and `match` is the kind of pattern that matches there.
+# Each feature is a combination of (property, distance from the word). `word` is only known for
+# cue words. Where a pattern matches, its kind takes the place of all these.
 TEMPLATES = (
-    (("match", 0),),
-    (("match", 0), ("shape", 0)),
+    (("shape", 0),),
+    (("case", 0), *(("word", step) for step in range(-2, 4))),
     (("word", 0), ("shape", 0)),
+    (("word", -1), ("case", 0)),
     (("word", -1), ("shape", 0)),
     (("word", -1), ("ending", -1), ("case", 0)),
     (("word", -2), ("word", -1), ("case", 0)),
-    (("word", -2), ("case", -1), ("ending", -1), ("case", 0)),
-    (("shape", -1), ("ending", -1), ("shape", 0)),
+    (("cue", -2), ("cue", -1), ("case", -1), ("ending", -1), ("case", 0)),
+    (("cue", -1), ("shape", -1), ("ending", -1), ("shape", 0)),
     (("shape", 0), ("ending", 0), ("shape", 1)),
     (("word", -1), ("word", 1)),
     (("word", 0), ("word", 2)),
     (("word", 1), ("word", 3)),
 )
-FEATURE_BITS = 18
 
-# A word enters the lexicon if it stands near personal data in this many examples.
-MIN_LEXICON_EXAMPLES = 5
+# A word is common if this many examples have it.
+MIN_COMMON_EXAMPLES = 5
 # Numbers resemble each other if they end in the same so many digits.
 MATCHING_DIGITS = 7
 TAG_BYTES = 256 << 10
@@ -64,11 +64,20 @@ SPAN = pa.struct(
 )
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """Hashes of words. Common words get no skip edges, and cue words are features."""
+
+    common: np.ndarray
+    cues: np.ndarray
+
+
 @dataclass(frozen=True)
 class Tagger:
-    """A fitted field, with the hashes of the words that its features know."""
+    """A fitted field, with the code of the feature that each of its unary weights belongs to."""
 
-    lexicon: np.ndarray
+    lexicon: Lexicon
+    features: np.ndarray
     weights: crf.Weights
 
     def spans(self, texts: pa.Array, min_probability: float) -> list[list[tuple]]:
@@ -78,32 +87,42 @@ class Tagger:
         for row, spans in page.matches.items():
             found[row] = [(*span, True) for span in spans]
         if len(page.words.ids):
-            marginals = crf.Beliefs(page.graph(self.lexicon), self.weights).marginals()
-            nodes = np.flatnonzero((marginals[1:].max(axis=0) >= min_probability) & (page.match == 0))
-            for row, span in page.spans_of(nodes, 1 + marginals[1:, nodes].argmax(axis=0)):
+            graph = _numbered(page.graph(self.lexicon), self.features)
+            entities = crf.Beliefs(graph, self.weights).marginals()[1:]
+            nodes = np.flatnonzero((entities.sum(axis=0) >= min_probability) & (page.match == 0))
+            for row, span in page.spans_of(nodes, 1 + entities[:, nodes].argmax(axis=0)):
                 found[row].append((*span, False))
         return [sorted(spans, key=lambda span: (span[1], LABELS.index(span[0]))) for spans in found]
 
 
-def fit_tagger(examples: Sequence[Example], *, steps: int = 80) -> Tagger:
-    """Fit the field to (text, spans) examples, such as `pii_examples.bootstrap_examples`."""
+def fit_tagger(
+    examples: Sequence[Example], *, cues: Sequence[str] = CUE_PHRASES, steps: int = 80
+) -> Tagger:
+    """Fit the field to (text, spans) examples, such as `pii_examples.bootstrap_examples`.
+
+    It learns what the words of `cues` mean. All others it knows only by their shape, so it cannot
+    learn anybody's name by heart.
+    """
     page = _Page(pa.array([text for text, _ in examples], pa.string()))
     labels = page.labels_of({row: spans for row, (_, spans) in enumerate(examples)})
     if not labels.any():
         raise ValueError("the examples mark no personal data")
-    near = np.convolve(labels > 0, np.ones(5))[2:-2] > 0
-    sightings = [page.keys[page.words.ids][near], page.words.owners[near].astype(np.uint64)]
-    keys, counts = np.unique(np.unique(sightings, axis=1)[0], return_counts=True)
-    lexicon = keys[counts >= MIN_LEXICON_EXAMPLES]
+    keys, words = np.unique(page.keys[page.words.ids], return_inverse=True)
+    spread = np.bincount(np.unique([words, page.words.owners], axis=1)[0])
+    cue_keys = _Page(pa.array([" ".join(cues)])).keys
+    lexicon = Lexicon(np.union1d(keys[spread >= MIN_COMMON_EXAMPLES], cue_keys), cue_keys)
+
     graph = page.graph(lexicon)
-    return Tagger(lexicon, crf.fit_weights(graph, labels, len(LABELS), 1 << FEATURE_BITS, steps))
+    features = np.unique(graph.features)
+    weights = crf.fit_weights(_numbered(graph, features), labels, len(LABELS), steps)
+    return Tagger(lexicon, features, weights)
 
 
 def with_personal_data(docs: DataFrame, tagger: Tagger, *, min_probability: float = 0.8) -> DataFrame:
     """Add `personal_data`: spans of `kind`, `start`, `end` and `by_pattern`, in code points.
 
     All `pii_patterns.pattern_spans` are there, also where two kinds overlap. The field adds the
-    other words that have one kind with `min_probability`. A null or empty text gets `[]`.
+    other words that are personal with `min_probability`. A null or empty text gets `[]`.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -171,8 +190,8 @@ class _Page:
                 spans.append((rows[first], Span(LABELS[labels[first]], end - len(part), end)))
         return spans
 
-    def graph(self, lexicon: np.ndarray) -> crf.Graph:
-        """The words' features and skip edges."""
+    def graph(self, lexicon: Lexicon) -> crf.Graph:
+        """The words' features, as 64-bit codes, and their groups of mentions."""
         ids, cores = self.words.ids, self._cores
         tests = pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper, pc.utf8_is_alpha
         lower, title, upper, letters = (as_numpy(test(cores)) for test in tests)
@@ -183,36 +202,35 @@ class _Page:
         shape[odd] = string_hashes(pa.array(map(_shape, odd_cores), pa.string()))
         last = pc.utf8_slice_codeunits(self.words.vocabulary, -1)
         ending = 2 + as_numpy(pc.index_in(last, pa.array(list(".,:)"))).fill_null(-1))
-        known = np.isin(self.keys, lexicon)
+        is_cue = np.isin(self.keys, lexicon.cues)
 
         properties = {
-            "match": self.match,
-            "word": np.where(known, self.keys, np.uint64(1))[ids],
+            "cue": (np.uint64(1) + is_cue)[ids],
+            "word": np.where(is_cue, self.keys, np.uint64(1))[ids],
             "case": case[ids],
             "shape": shape[ids],
             "ending": ending.astype(np.uint64)[ids],
         }
         wanted = {part for template in TEMPLATES for part in template}
         columns = {(name, step): self._moved(properties[name], step) for name, step in wanted}
-        features = np.empty((len(TEMPLATES), len(ids)), np.intp)
+        features = np.empty((len(TEMPLATES), len(ids)), np.uint64)
         for number, template in enumerate(TEMPLATES):
             code = np.array([number + 1], np.uint64)
             for part in template:
                 code = chained(code, columns[part])
-            features[number] = chained(code, np.uint64(0)) >> np.uint64(64 - FEATURE_BITS)
+            features[number] = np.where(self.match, self.match, code)
 
-        linkable = ~known & (as_numpy(pc.utf8_length(cores)) >= 3)
+        linkable = ~np.isin(self.keys, lexicon.common) & (as_numpy(pc.utf8_length(cores)) >= 3)
         likenesses = {entry: _likenesses(core) for entry, core in zip(odd, odd_cores)}
-        skips = self._skip_edges(linkable & letters, ~(lower & letters), likenesses)
-        return crf.Graph(features, run_starts(self.words.owners), skips)
+        mentions = self._mentions(linkable & letters, ~(lower & letters), likenesses)
+        return crf.Graph(features, run_starts(self.words.owners), *mentions)
 
-    def _skip_edges(
+    def _mentions(
         self, plain: np.ndarray, striking: np.ndarray, likenesses: dict[int, set[str]]
-    ) -> np.ndarray:
-        """Tie together the words of a text that share a key, if any of them is `striking`.
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Group the words of a text that share a key, if any of them is `striking`.
 
-        A `plain` entry's key is itself in lower case; others have their `likenesses`. The mentions
-        of a key form a binomial tree, so edges are few and any two mentions are a few steps apart.
+        A `plain` entry's key is itself in lower case; other entries have their `likenesses`.
         """
         ids = self.words.ids
         others = np.flatnonzero(np.isin(ids, [entry for entry, own in likenesses.items() if own]))
@@ -224,11 +242,9 @@ class _Page:
 
         groups = keys ^ mixed(self.words.owners[nodes].astype(np.uint64))
         wanted = as_numpy(pc.is_in(groups, pa.array(groups[striking[ids[nodes]]])))
-        order = np.lexsort((nodes[wanted], groups[wanted]))
-        nodes, groups = nodes[wanted][order], groups[wanted][order]
-        ranks = np.arange(len(nodes)) - np.searchsorted(groups, groups)
-        later = np.flatnonzero(ranks)
-        return np.array([nodes[later - (ranks[later] & -ranks[later])], nodes[later]])
+        # A word that merely repeats the one before it is joined to it by the chain already.
+        wanted[1:] &= (np.diff(nodes) != 1) | (groups[1:] != groups[:-1])
+        return nodes[wanted], groups[wanted]
 
     def _moved(self, values: np.ndarray, step: int) -> np.ndarray:
         """For each word, the value `step` words on, or 0 beyond its text."""
@@ -242,6 +258,12 @@ class _Page:
         return np.array([word.span() for word in words]).reshape(-1, 2).T
 
 
+def _numbered(graph: crf.Graph, known: np.ndarray) -> crf.Graph:
+    """Replace each feature's code by its place among the `known` ones, or by -1."""
+    places = pc.index_in(graph.features.ravel(), pa.array(known)).fill_null(-1)
+    return replace(graph, features=as_numpy(places).reshape(graph.features.shape))
+
+
 def _shape(core: str) -> str:
     """A word with each run of letters as `a` and each digit as `9`."""
     return re.sub(r"\d", "9", re.sub(r"[^\W\d_]+", "a", core)) if len(core) <= 64 else "long"

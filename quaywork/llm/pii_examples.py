@@ -27,6 +27,10 @@ CUES = {
     "handle": ("username:", "user", "login:", "Benutzername:", "identifiant", "usuario:"),
     "id_number": ("SSN:", "passport", "passport number", "tax ID", "Ausweis", "passeport", "DNI"),
 }
+DOMAINS = ("com", "org", "net")
+CUE_PHRASES = (*(cue for own in CUES.values() for cue in own), "at", "dot", *DOMAINS)
+# Alone, these announce nothing.
+CUE_FRAGMENTS = ("at", "is", "ich", "je", "me", "number")
 
 # `9` is any digit and `A` any capital.
 NUMBER_FORMATS = {
@@ -48,7 +52,7 @@ HARMLESS_FORMATS = (
 _Phrase = list[tuple[str, str | None]]
 
 
-def bootstrap_examples(docs: DataFrame, *, max_rows: int = 1_000, seed: int = 0) -> list[Example]:
+def bootstrap_examples(docs: DataFrame, *, max_rows: int = 2_000, seed: int = 0) -> list[Example]:
     """`max_rows` examples, from as many short lines of documents chosen by a hash of their ids.
 
     Invented words stand in if the documents have no such lines.
@@ -122,7 +126,7 @@ class _Writer:
         """Data that its form gives away."""
         at, dot = self._random.choice([("at", "dot"), ("[at]", "[dot]"), ("(at)", "(dot)")])
         local = self._random.choice([self._word, self._handle])()
-        ending = self._random.choice(["com", "org", "net"])
+        ending = self._random.choice(DOMAINS)
         kind, layout = self._random.choice(UNMISTAKABLE_FORMATS)
         choices = [
             (f"{local} {at} {self._word()} {dot} {ending}", "email"),
@@ -135,20 +139,23 @@ class _Writer:
     def _filler(self, kind: str) -> list[_Phrase]:
         """Harmless numbers, titles, stuttering, and cues that announce nothing."""
         pick, count = self._random.choice, self._random.randint(2, 8)
+        stammer = pick([self._word(), pick(CUE_FRAGMENTS)])
         choices = [
             self._filled(pick(HARMLESS_FORMATS)),
             self._filled(pick(HARMLESS_FORMATS)),
             self._card(valid=False),
+            " ".join(self._word().title() + pick(["", "", ",", "."]) for _ in range(count)),
             " ".join(pick([str.title, str.upper])(self._word()) for _ in range(count)),
-            " ".join([self._word().title() + pick(["", "", ".", ","])] * 2 * count),
+            " ".join([pick([str.lower, str.title])(stammer) + pick(["", "", ".", ","])] * 2 * count),
             f"{pick(CUES[kind])} {self._word()}",
-            f"{pick(['at', 'dot'])} {self._word()}",
+            f"{pick([str.lower, str.title])(pick(CUE_FRAGMENTS))} {self._mentions(kind)[0]}",
+            f" {pick(['at', 'at', 'dot'])} ".join(self._word() for _ in range(1 + count // 2)),
         ]
         return [[(choice, None)] for choice in self._random.sample(choices, 3)]
 
     def _mentions(self, kind: str) -> list[str]:
-        """A value, and up to five more mentions of it."""
-        repeats = range(self._random.choice([0, 1, 1, 2, 3, 5]))
+        """A value, and up to three more mentions of it."""
+        repeats = range(self._random.choice([0, 1, 1, 2, 3]))
         if kind == "name":
             parts = [self._word().title() for _ in range(self._random.randint(1, 2))]
             whole = " ".join(parts)
@@ -163,8 +170,8 @@ class _Writer:
         return "".join(pick("bdfgklmnprstvz") + pick("aeiou") for _ in syllables)
 
     def _handle(self) -> str:
-        ending = self._random.choice([self._filled("99"), f".{self._word()}", f"_{self._word()}"])
-        return self._word() + ending
+        pick, number = self._random.choice, self._filled("9" * self._random.randint(1, 4))
+        return self._word() + pick([number, pick("._") + number, pick("._") + self._word()])
 
     def _card(self, *, valid: bool) -> str:
         while passes_luhn(digits := self._filled("9" * 16)) != valid:
