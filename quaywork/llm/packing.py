@@ -10,20 +10,23 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from quaywork.llm.batches import chunk_bounds, raw_bytes
+from quaywork.llm.batches import as_numpy, chunk_bounds, raw_bytes
 from quaywork.llm.columns import text_or_empty
 
 TOKENIZE_BYTES = 8 << 20
-WORDS_PER_CALL = 2_000
+WORDS_PER_CALL = 200
+# A space and visible characters. Such words can be strung together without changing their ids.
+_PLAIN_WORD = r"\A [^\pZ\pC]+\z"
 
 PIECES = "doc_id long, start long, doc_tokens long, checksum long, ids binary"
 PLACED = (
@@ -185,6 +188,12 @@ class Encoder:
         self._tokenizer.no_padding()
         self._id_type = id_type
         self._by_words = _splits_before_spaces(json.loads(definition))
+        # A byte-level token has one character for each byte of text, unless it was added.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(token.content.encode())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, packed."""
@@ -192,16 +201,26 @@ class Encoder:
             return self._packed(texts).to_pylist()
         words, first_words = _cut_before_spaces(texts)
         distinct = words.dictionary_encode()
-        ends, ids = raw_bytes(self._packed(distinct.dictionary).take(distinct.indices))
+        ends, ids = raw_bytes(self._packed_words(distinct.dictionary).take(distinct.indices))
         bounds = ends[first_words]
         return [ids[start:stop].tobytes() for start, stop in zip(bounds, bounds[1:])]
 
+    def _packed_words(self, words: pa.Array) -> pa.Array:
+        """As `_packed`. Plain words go in many at a time, and their ids are told apart by length."""
+        is_plain = as_numpy(pc.match_substring_regex(words, _PLAIN_WORD))
+        bounds, data = raw_bytes(words.filter(is_plain))
+        calls = np.append(bounds[::WORDS_PER_CALL], len(data))
+        ids = raw_bytes(self._packed(_from_buffers(pa.large_string(), calls, data)))[1]
+        covered = np.cumsum(self._token_bytes[ids.view(self._id_type)])
+        ends = np.searchsorted(covered, bounds, side="right") * self._id_type.itemsize
+        both = [self._packed(words.filter(~is_plain)), _from_buffers(pa.large_binary(), ends, ids)]
+        return pa.concat_arrays(both).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
     def _packed(self, texts: pa.Array) -> pa.Array:
         flat, ends = [], [0]
-        for some in batched(texts.to_numpy(zero_copy_only=False), WORDS_PER_CALL):
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                flat += encoding.ids
-                ends.append(len(flat))
+        for text in texts.to_pylist():
+            flat += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            ends.append(len(flat))
         offsets = np.array(ends) * self._id_type.itemsize
         return _from_buffers(pa.large_binary(), offsets, np.array(flat, self._id_type))
 
@@ -214,6 +233,7 @@ def _splits_before_spaces(settings: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and all(character in settings["model"]["vocab"] for character in ByteLevel.alphabet())
         and not any(
             token["lstrip"] or token["rstrip"] or " " in token["content"]
             for token in settings["added_tokens"]
