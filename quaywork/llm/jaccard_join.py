@@ -7,13 +7,14 @@
    block. Any two linked classes meet in a block, and a class is in few blocks.
 4. Each block is joined by a dual traversal of signature trees (`signature_tree`). A block too large
    for one task is cut into slices, which are first joined with the leader. That connects a crowd of
-   near copies in linear time. Only what the leader does not reach then meets all other slices.
+   near copies in linear time. What the leader does not reach then meets the other slices, but only
+   those whose range of sizes allows enough overlap: the top level of the traversal runs in Spark.
 5. Tasks report spanning edges, not pairs, and these are closed into components.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaywork.llm import shingles
@@ -75,7 +76,10 @@ def similarity_groups(
 
     members = settle(_block_members(sets))
     if count_links:
-        compared = _compare(_all_slices(members, members, slice_load), sets, min_percent, members)
+        # A pair is counted in the first block that it shares, whichever shingle brought it there.
+        probes = members.withColumn("most_overlap", F.col("size"))
+        seats = _facing_slices(probes, members, min_percent, slice_load)
+        compared = _compare(seats, sets, min_percent, members)
     else:
         compared = _connect(members, sets, min_percent, slice_load)
     roots = connected_components(compared.select("node", "other"))
@@ -119,90 +123,112 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
 
 
 def _block_members(sets: DataFrame) -> DataFrame:
-    """Rows of `block`, which is its leader's name, and the `name` and `size` of a member."""
+    """Rows of `block`, which is its leader's name, and the `name` and `size` of a member.
+
+    A link is found in the block of the rarest shingle that its two sets share. So in a block, a
+    member's shingles count from the one that brought it there, and `most_overlap` is their number.
+    """
+    shared = (F.length("shingles") / 8).cast("long")
     # The set with the fewest shingles of its own is likely the text that the others were made from.
-    standing = F.struct(-F.length("shingles") / F.col("size"), F.xxhash64("name"), "name")
-    holders = sets.select("name", "size", standing.alias("standing"), "prefix").withColumn(
-        "shingle", F.explode("prefix")
+    standing = F.struct(-shared / F.col("size"), F.xxhash64("name"), "name").alias("standing")
+    holders = sets.select("name", "size", standing, shared.alias("shared"), "prefix").select(
+        "name", "size", "standing", "shared", F.posexplode("prefix").alias("place", "shingle")
     )
     leaders = holders.groupBy("shingle").agg(
         F.min("standing")["name"].alias("block"), F.count("*").alias("holders")
     )
-    elected = spread_join(
-        sets.select("name", "size", F.explode("prefix").alias("shingle")),
-        settle(leaders.where(F.col("holders") > 1)),
-        "shingle",
-        "inner",
-        spread_by=F.col("name"),
-        uses="holders",
+    leaders = settle(leaders.where(F.col("holders") > 1))
+    return (
+        spread_join(holders, leaders, "shingle", "inner", spread_by=F.col("name"), uses="holders")
+        .groupBy("block", "name", "size")
+        .agg(F.max(F.col("shared") - F.col("place")).alias("most_overlap"))
     )
-    return elected.select("block", "name", "size").distinct()
 
 
-def _sliced(members: DataFrame, slice_load: int) -> tuple[DataFrame, DataFrame]:
-    """The members with their `slice`, and each block's number of `slices` and `members`."""
-    load = F.sum(F.col("size") + SET_LOAD)
-    blocks = settle(
-        members.groupBy("block").agg(
-            F.least(F.ceil(load / slice_load), F.count("*")).alias("slices"),
-            F.count("*").alias("members"),
-        )
+def _connect(members: DataFrame, sets: DataFrame, min_percent: int, slice_load: int) -> DataFrame:
+    """Enough edges to span all links that the blocks answer for."""
+    name, slices = F.col("name"), F.coalesce("slices", F.lit(1))
+    blocks = members.groupBy("block").agg(
+        F.least(F.ceil(F.sum(_load()) / slice_load), F.count("*")).alias("slices"),
+        F.count("*").alias("members"),
     )
-    own_slice = F.pmod(F.xxhash64("block", "name"), "slices")
-    return _with_block(members, blocks).withColumn("slice", own_slice), blocks
-
+    large = settle(blocks.where(F.col("slices") > 1))
 
-def _with_block(members: DataFrame, blocks: DataFrame) -> DataFrame:
-    return spread_join(members, blocks, "block", "inner", spread_by=F.col("name"), uses="members")
+    def with_slices(rows: DataFrame, how: str) -> DataFrame:
+        return spread_join(rows, large, "block", how, spread_by=name, uses="members")
 
-
-def _connect(members: DataFrame, sets: DataFrame, min_percent: int, slice_load: int) -> DataFrame:
-    """Enough edges to span all links within each block."""
-    sliced, blocks = _sliced(members, slice_load)
-    visits = F.when(F.col("name") == F.col("block"), _every_slice()).otherwise(F.array("slice"))
-    with_leader = sliced.withColumn("slice", F.explode(visits))
-    seats = _seats(with_leader, F.col("slice"), F.col("slice"), left=True, right=True)
+    own_slice = F.array(F.pmod(F.xxhash64("block", name), slices))
+    visited = F.when(name == F.col("block"), F.sequence(F.lit(0), slices - 1)).otherwise(own_slice)
+    visits = with_slices(members, "left").withColumn("slice", F.explode(visited))
+    both_sides = F.lit(True).alias("left"), F.lit(True).alias("right")
+    seats = visits.select(_meeting(F.col("slice"), F.col("slice")), name, *both_sides)
     compared = _compare(seats, sets, min_percent)
-
-    large = blocks.where(F.col("slices") > 1)
     if large.isEmpty():
         return compared
+
     unreached = compared.where(~F.col("reaches_leader")).select("block", "node.name")
-    in_large = _with_block(unreached, large).select("block", "name")
-    outsiders = settle(members.join(in_large, ["block", "name"], "left_semi"))
-    if outsiders.isEmpty():
-        return compared
-    return compared.union(_compare(_all_slices(outsiders, members, slice_load), sets, min_percent))
+    in_large = with_slices(members, "inner").select(members.columns)
+    outsiders = in_large.join(unreached, ["block", "name"], "left_semi")
+    seats = settle(_facing_slices(outsiders, in_large, min_percent, slice_load))
+    return compared if seats.isEmpty() else compared.union(_compare(seats, sets, min_percent))
+
+
+def _facing_slices(
+    probes: DataFrame, members: DataFrame, min_percent: int, slice_load: int
+) -> DataFrame:
+    """Seat each probe opposite those members of its block that are small enough to link with it.
 
+    Members are sliced in the order of their sizes, and probes in the reverse order of the largest
+    size that they could link with. Each therefore needs only the first so many opposite slices.
+    """
+    is_probe, level = F.col("left"), F.col("level.size")
+    largest = F.floor(F.col("most_overlap") * (100 + min_percent) / min_percent) - F.col("size")
 
-def _all_slices(probes: DataFrame, members: DataFrame, slice_load: int) -> DataFrame:
-    """Seat each slice of a block's probes opposite each slice of its members."""
-    probes, probe_blocks = _sliced(probes, slice_load)
-    members, member_blocks = _sliced(members, slice_load)
+    def side(rows: DataFrame, size: Column, *, left: bool) -> DataFrame:
+        own_level = F.struct("block", size.alias("size")).alias("level")
+        return rows.select("block", own_level, "name", _load().alias("load"), F.lit(left).alias("left"))
 
-    def facing(side: DataFrame, blocks: DataFrame) -> DataFrame:
-        counted = _with_block(side.select("block", "name", "slice"), blocks)
-        return counted.withColumn("opposite", F.explode(_every_slice()))
+    def through(load: str, order: Column) -> Column:
+        return F.sum(load).over(Window.partitionBy("level.block").orderBy(order))
 
-    own, opposite = F.col("slice"), F.col("opposite")
-    lefts = _seats(facing(probes, member_blocks), own, opposite, left=True, right=False)
-    return lefts.union(_seats(facing(members, probe_blocks), opposite, own, left=False, right=True))
+    rows = side(probes, largest, left=True).union(side(members, F.col("size"), left=False))
+    levels = rows.groupBy("level").agg(
+        F.sum(F.when(is_probe, F.col("load"))).alias("probe_load"),
+        F.sum(F.when(~is_probe, F.col("load"))).alias("member_load"),
+        F.count("*").alias("rows"),
+    )
+    levels = levels.withColumns(
+        {"probes": through("probe_load", level.desc()), "members": through("member_load", level)}
+    )
+    facing = settle(levels.dropna(subset=["probes", "members"]))
+
+    def own_slice(end: str, load: str) -> Column:
+        return F.floor((F.col(end) - 1 - F.pmod(F.xxhash64("name"), load)) / slice_load)
+
+    opposite_end = F.when(is_probe, F.col("members")).otherwise(F.col("probes"))
+    opposite = F.explode(F.sequence(F.lit(0), F.floor((opposite_end - 1) / slice_load)))
+    as_probe = _meeting(own_slice("probes", "probe_load"), F.col("opposite"))
+    as_member = _meeting(F.col("opposite"), own_slice("members", "member_load"))
+    meeting = F.when(is_probe, as_probe).otherwise(as_member).alias("meeting")
+    return (
+        spread_join(rows, facing, "level", "inner", spread_by=F.col("name"), uses="rows")
+        .withColumn("opposite", opposite)
+        .select(meeting, "name", "left", (~is_probe).alias("right"))
+    )
 
 
-def _every_slice() -> Column:
-    return F.sequence(F.lit(0), F.col("slices") - 1)
+def _load() -> Column:
+    return F.col("size") + SET_LOAD
 
 
-def _seats(rows: DataFrame, first: Column, second: Column, *, left: bool, right: bool) -> DataFrame:
-    """Assign sets to the `meeting` of two slices of a block, and to its sides."""
-    meeting = F.struct("block", first.alias("first"), second.alias("second")).alias("meeting")
-    return rows.select(meeting, "name", F.lit(left).alias("left"), F.lit(right).alias("right"))
+def _meeting(left_slice: Column, right_slice: Column) -> Column:
+    return F.struct("block", left_slice.alias("left"), right_slice.alias("right")).alias("meeting")
 
 
 def _compare(
     seats: DataFrame, sets: DataFrame, min_percent: int, members: DataFrame | None = None
 ) -> DataFrame:
-    """Join the sides of each meeting. Each set gets an edge to the first set that it reaches there.
+    """Join the two sides of each `meeting`. A set gets an edge to the first that it reaches there.
 
     Given the blocks' `members`, it also gets the number of its `links` that this block answers for.
     """
