@@ -19,7 +19,8 @@ def expected_texts(rows, min_lines=3, min_words=50):
             for stop in range(start + 1, min(start + min_lines, len(worded)) + 1):
                 run = tuple(lines[n].strip(" \t\r\x0b\x0c") for n in worded[start:stop])
                 if len(run) >= min_lines or len(words_of(" ".join(run))) >= min_words:
-                    removed.update(range(worded[start], worded[stop - 1] + 1) if run in seen else [])
+                    if run in seen:
+                        removed.update(range(worded[start], worded[stop - 1] + 1))
                     seen.add(run)
         cleaned[doc_id] = "\n".join(line for n, line in enumerate(lines) if n not in removed)
     return cleaned
@@ -40,7 +41,8 @@ def test_lines_that_recur_among_changing_neighbours(spark, min_lines, min_words)
     stock = ["", " ", "hot", "hot", "hot\r", *(prose(n, draw.randint(1, 10)) for n in range(14))]
     rows = [(n, "\n".join(draw.choices(stock, k=draw.randint(0, 14)))) for n in range(500)]
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        report = repeated_run_report(documents(spark, rows), min_lines=min_lines, min_words=min_words)
+        docs = documents(spark, rows)
+        report = repeated_run_report(docs, min_lines=min_lines, min_words=min_words)
         assert texts_by_id(report) == expected_texts(rows, min_lines, min_words)
 
 

@@ -71,4 +71,4 @@ def test_odd_rows(odd_docs, no_docs):
     mixed = mix(odd_docs, queries.RECIPE)
     assert mixed.columns == odd_docs.columns
     assert sum(len(words_of(row.text)) for row in mixed.collect()) == sum(r.taken for r in found)
-    assert allocate(no_docs, queries.RECIPE).collect() == mix(no_docs, queries.RECIPE).collect() == []
+    assert allocate(no_docs, queries.RECIPE).isEmpty() and mix(no_docs, queries.RECIPE).isEmpty()

@@ -78,7 +78,7 @@ def test_the_result_does_not_depend_on_the_partitions(spark, tokenizer_file):
 
 
 @pytest.mark.parametrize(("words", "padded"), [(7, 8), (8, 32)])
-def test_sequences_are_padded_except_at_a_power_of_two(spark, tokenizer_file, ids_of, words, padded):
+def test_padding_spares_a_power_of_two(spark, tokenizer_file, ids_of, words, padded):
     pieces = packing.pack(documents(spark, [(1, " a" * words)]), tokenizer_file, capacity=32)
     (sequence,) = packing.sequences(pieces, capacity=32, pad_id=9).collect()
     assert np.frombuffer(sequence.ids, "<u4").tolist() == (ids_of(" a" * words) + [9] * 32)[:padded]
@@ -88,7 +88,8 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, tokenizer_file, id
 @given(st.lists(st.lists(st.sampled_from(SNIPPETS)).map("".join), min_size=1))
 def test_encoding_by_distinct_words_changes_no_id(both_encoders, texts):
     encoder, tokenizer = both_encoders
-    found = [np.frombuffer(ids, "u2").tolist() for ids in encoder.encode(pa.array(["", *texts])[1:])]
+    encoded = encoder.encode(pa.array(["", *texts])[1:])
+    found = [np.frombuffer(ids, "u2").tolist() for ids in encoded]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
@@ -102,7 +103,8 @@ def test_the_tournament_tree_chooses_as_a_scan_of_the_bins_does():
 
 def test_items_that_do_not_pair_up_are_cut_to_fill_the_gaps():
     loads, lengths = Counter(), defaultdict(int)
-    for item, start, length, number, offset in packing.first_fit_decreasing([600] * 500, 1024, 0.01):
+    parts = packing.first_fit_decreasing([600] * 500, 1024, 0.01)
+    for item, start, length, number, offset in parts:
         assert (start, offset) == (lengths[item], loads[number])
         lengths[item] += length
         loads[number] += length

@@ -41,7 +41,8 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
 
 
 def test_odd_rows(spark, odd_docs, no_docs):
-    labels = spark.createDataFrame([(7, 1), (7, 1), (1, None), (None, 0)], "doc_id long, quality int")
+    labels = [(7, 1), (7, 1), (1, None), (None, 0)]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
     more = [(20, "a b c d e a b c d e\n\n \n \nx <y>\nx <y>\nx <y> "), (21, "a b c d e")]
     docs = odd_docs.unionByName(documents(spark, more), allowMissingColumns=True)
     model = fit_quality(docs, labels)

@@ -38,8 +38,8 @@ FOREIGN = [
 
 
 def records_of(spark, pages, **options):
-    rows = with_clashing_columns(spark.createDataFrame(pages, "page_id long, url string, html string"))
-    return warc.page_records(rows, queries.UNKNOWN_TIME, **options)
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    return warc.page_records(with_clashing_columns(rows), queries.UNKNOWN_TIME, **options)
 
 
 def all_bytes(records):
