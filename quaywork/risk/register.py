@@ -16,9 +16,6 @@ from quaywork.sources.task_files import TaskFiles
 
 BOOK_DETAILS = ("book_name", "desk", "loss_limit")
 
-# Every task holds the lookup in memory. A larger book table is joined instead.
-MAX_LOOKUP_BYTES = 4 * 1024 * 1024
-
 
 def job_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each job's loaded scenarios with its plan.
@@ -128,18 +125,10 @@ class BookLookup(Transform):
         self._books = {}
 
 
-def runs_with_books(
-    spark: SparkSession, data_dir: str, max_lookup_bytes: int = MAX_LOOKUP_BYTES
-) -> DataFrame:
+def runs_with_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job with its book's details, from a lookup that every task loads in its setup hook."""
     runs = read_table(spark, data_dir, "risk_runs").select("jobid", "book_id")
     path = filesystem.qualified(spark, table_path(data_dir, "risk_books"))
-    books = spark.read.parquet(path).withColumn("book_found", F.lit(True))
-    joined = (
-        runs.join(books, "book_id", "left")
-        .select("jobid", "book_id", "book_found", *BOOK_DETAILS)
-        .fillna({"book_found": False})
-    )
-    if filesystem.size_in_bytes(spark, path) > max_lookup_bytes:
-        return joined
-    return apply_transform(runs, BookLookup(path), joined.schema)
+    details = spark.read.parquet(path).select(*BOOK_DETAILS).schema.toDDL()
+    schema = f"{runs.schema.toDDL()}, book_found BOOLEAN, {details}"
+    return apply_transform(runs, BookLookup(path), schema)

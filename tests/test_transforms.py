@@ -1,6 +1,7 @@
 """User transforms and their hooks."""
 
 import logging
+import random
 
 import pytest
 
@@ -15,6 +16,7 @@ from quaywork.operators.transforms import (
 from quaywork.risk.crosschecks import RUNS_WITH_BOOKS
 from quaywork.risk.register import runs_with_books
 from quaywork.session import changed_settings
+from tests.awkward import write_table
 from tests.support import assert_matches_sql, tuples
 
 
@@ -81,6 +83,13 @@ def test_record_functions_with_a_declared_schema(spark):
     assert tuples(repeats.groupBy("id").count()) == [(1, 9000), (2, 18000)]
 
 
-def test_a_lookup_too_large_for_tasks_is_joined(spark, awkward_dir):
-    rows = runs_with_books(spark, awkward_dir, max_lookup_bytes=0)
-    assert_matches_sql(rows, RUNS_WITH_BOOKS, awkward_dir)
+def test_a_large_lookup_goes_through_the_hooks_too(spark, awkward_dir, tmp_path):
+    draw = random.Random(0)
+    books = [(number, None, draw.randbytes(2_000).hex(), "desk", 1.0) for number in range(3_000)]
+    data_dir = write_table(tmp_path, "risk_books", books)
+    spark.read.parquet(f"{awkward_dir}/risk_runs.parquet").write.parquet(
+        f"{data_dir}/risk_runs.parquet"
+    )
+    rows = runs_with_books(spark, data_dir)
+    assert "MapInArrow" in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert_matches_sql(rows, RUNS_WITH_BOOKS, data_dir)
