@@ -1,6 +1,7 @@
 """Datasets (Spark databases), table names and what the catalog knows about a table."""
 
 import json
+import re
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -38,10 +39,27 @@ def column(name: str) -> Column:
     return F.col(identifier(name))
 
 
+def resolved(name: str, default_project: str | None = None) -> str:
+    """The session catalog's name for a table, or for a dataset written `project:dataset`.
+
+    `project:dataset.table` and `project.dataset.table` are one table. Spark has no projects, so
+    each dataset of one is a database of its own: `risk-prod:risk` is `risk_prod__risk`.
+    """
+    project, _, rest = name.rpartition(":")
+    if rest.count(".") == 2:
+        project, rest = rest.split(".", 1)
+    if not project and "." in rest:
+        project = default_project
+    if not project or project == "spark_catalog":
+        return rest.removeprefix("spark_catalog.")
+    if not re.fullmatch(r"[A-Za-z0-9]+(?:-[A-Za-z0-9]+)*", project):
+        raise ValueError(f"{project!r} is not a project name: letters, digits and single hyphens")
+    return f"{project.replace('-', '_')}__{rest}"
+
+
 def table_name(name: str) -> str:
-    """`table` or `dataset.table` of the session catalog, quoted for SQL text."""
-    parts = name.replace(":", ".").removeprefix("spark_catalog.").split(".")
-    return ".".join(map(identifier, parts))
+    """A table or dataset as `resolved`, quoted for SQL text."""
+    return ".".join(map(identifier, resolved(name).split(".")))
 
 
 def create_dataset(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -50,9 +68,15 @@ def create_dataset(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {table_name(name)}{clause}")
 
 
+def table_names(spark: SparkSession, dataset: str) -> list[str]:
+    """The names of a dataset's tables and stored views."""
+    listed = spark.sql(f"SHOW TABLES IN {table_name(dataset)}").collect()
+    return [table.tableName for table in listed if not table.isTemporary]
+
+
 def dataset_location(spark: SparkSession, table: str) -> str:
     """The folder of the dataset that a table name points into."""
-    dataset = table.rpartition(".")[0] or spark.catalog.currentDatabase()
+    dataset = resolved(table).rpartition(".")[0] or spark.catalog.currentDatabase()
     return unquote(spark.catalog.getDatabase(table_name(dataset)).locationUri).rstrip("/")
 
 
@@ -79,6 +103,7 @@ class Layout:
     provider: str
     partition_columns: tuple[str, ...]
     is_external: bool
+    properties: dict[str, str]
 
 
 def _details(spark: SparkSession, table: str, clause: str = "") -> dict:
@@ -94,6 +119,7 @@ def layout(spark: SparkSession, table: str) -> Layout:
         provider=details.get("provider", "view").lower(),
         partition_columns=tuple(details.get("partition_columns", ())),
         is_external=details["type"] == "EXTERNAL",
+        properties=details.get("table_properties", {}),
     )
 
 

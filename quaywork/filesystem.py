@@ -71,6 +71,14 @@ def paths_starting(spark: SparkSession, stem: str) -> list[str]:
     return sorted(path.toString() for path in paths if path.getName().startswith(prefix))
 
 
+def matching(spark: SparkSession, path: str) -> list[str]:
+    """The qualified path of a file or folder, or else those that `path` matches as a pattern."""
+    system, located = _locate(spark, path)
+    if system.exists(located):
+        return [system.makeQualified(located).toString()]
+    return [entry.getPath().toString() for entry in system.globStatus(located) or []]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as SQL or a step list."""
     system, located = _locate(spark, path)

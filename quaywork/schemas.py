@@ -1,6 +1,7 @@
 """Declared schemas, and matching rows to a table's schema by column name."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -45,6 +46,16 @@ def spark_types(declaration: str) -> str:
     return _TYPE_WORD.sub(lambda at: at[1] + WAREHOUSE_TYPES.get(at[2].upper(), at[2]), declaration)
 
 
+def told_apart(names: Sequence[str]) -> list[str]:
+    """Column names, with its place appended to each that is empty or repeats an earlier one."""
+    taken: dict[str, str] = {}
+    for place, name in enumerate(names):
+        while not name or name.lower() in taken:
+            name += f"_{place}"
+        taken[name.lower()] = name
+    return list(taken.values())
+
+
 def _is_assignable(source: DataType, target: DataType) -> bool:
     if isinstance(source, NullType):
         return True

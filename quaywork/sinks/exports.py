@@ -1,6 +1,6 @@
-"""Text exports, each with the reader that gets its rows back. None overwrites an existing path."""
+"""Exports, each with the reader that gets its rows back. None overwrites an existing path."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     AtomicType,
@@ -13,7 +13,7 @@ from pyspark.sql.types import (
 
 from quaywork.catalog import column
 from quaywork.functions.fields import csv_field
-from quaywork.schemas import parse_schema
+from quaywork.schemas import parse_schema, told_apart
 
 # A CSV file with quoted line breaks is read by one task, so no file may grow without bound.
 MAX_RECORDS_PER_FILE = 2_000_000
@@ -69,6 +69,30 @@ def read_json(spark: SparkSession, path: str, schema: str | StructType) -> DataF
     return reader.json(path, mode="FAILFAST")
 
 
+def write_ordered(rows: DataFrame, path: str) -> int:
+    """Write a query's result as Parquet files that follow its order by name; return its row count.
+
+    Repeated column names are told apart, and a column of untyped nulls becomes one of strings.
+    """
+    rows = rows.toDF(*told_apart(rows.columns))
+    untyped = {name: column(name).cast("string") for name, kind in rows.dtypes if kind == "void"}
+    rows.withColumns(untyped).write.parquet(path)
+    return rows.sparkSession.read.parquet(path).count()
+
+
+def read_ordered(spark: SparkSession, path: str) -> DataFrame:
+    """Load what `write_ordered` wrote, with each row's place in front as `row_no`, from 1."""
+    rows = spark.read.parquet(path).select(
+        "_metadata.file_name", "_metadata.row_index", F.struct("*").alias("row")
+    )
+    # This window holds one row per file.
+    in_order = Window.orderBy(F.length("file_name"), "file_name")
+    before = F.sum("count").over(in_order) - F.col("count")
+    files = rows.groupBy("file_name").count().select("file_name", before.alias("before"))
+    row_no = F.col("before") + F.col("row_index") + 1
+    return rows.join(files, "file_name").select(row_no.alias("row_no"), "row.*")
+
+
 def _as_field(field: StructField) -> Column:
     if not isinstance(field.dataType, AtomicType) or isinstance(field.dataType, BinaryType):
         raise ValueError(f"CSV cannot hold {field.simpleString()}; export it as JSON")

@@ -13,6 +13,7 @@ A table has one writer at a time.
 
 import json
 import re
+import time
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -29,6 +30,9 @@ _PLAIN_FILE_PROVIDERS = ("avro", "csv", "hive", "json", "orc", "parquet", "text"
 
 _VERSION_SUFFIX = re.compile(r"\.v-[0-9a-f]+$")
 
+# A version's folder gets this file, with the time in it, when all its rows are written.
+_COMPLETED = "_completed_at"
+
 
 @dataclass(frozen=True)
 class _Staged:
@@ -96,6 +100,28 @@ def append(
     return staged.row_count
 
 
+def append_partition(rows: DataFrame, table: str, value: str, receipt: str) -> int:
+    """Add rows to a Parquet table as its new partition `value`; return their number.
+
+    They are written where they will stay and then registered, so no file is moved and nothing that
+    the table already holds is listed.
+    """
+    spark = rows.sparkSession
+    layout = _stored_layout(spark, table)
+    (key,) = layout.partition_columns
+    staged = _read_receipt(spark, receipt)
+    if staged is None:
+        fields = [field for field in _schema(spark, table, layout) if field.name != key]
+        rows, written = conform(rows, StructType(fields)).to(StructType(fields)), Observation()
+        folder = f"{layout.location}/{filesystem.unique_token()}"
+        rows.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+        staged = _Staged(folder, [], written.get["rows"])
+        filesystem.write_text(spark, receipt, json.dumps(asdict(staged)))
+    added = f"{catalog.partition_clause([key], (value,))} LOCATION {literal(staged.folder)}"
+    spark.sql(f"ALTER TABLE {table_name(table)} ADD IF NOT EXISTS {added}")
+    return staged.row_count
+
+
 def finish_append(spark: SparkSession, table: str, receipt: str) -> int | None:
     """Complete the append that `receipt` records and return its row count; None without one."""
     staged = _read_receipt(spark, receipt)
@@ -109,6 +135,7 @@ def replace(
     rows: DataFrame,
     table: str,
     *,
+    partition_by: Sequence[str] = (),
     partitions: Iterable[Partition] | None = None,
     exact: bool = True,
     rebalance: bool = True,
@@ -116,17 +143,19 @@ def replace(
 ) -> int:
     """Make `rows` the content of a table and return their number. They may be read from it.
 
-    A missing table is created from their schema. With `partitions`, only these and the ones that
-    the rows fall in are replaced. Partitions switch one by one, after all are written.
+    A missing table is created from their schema, stored by `partition_by`. With `partitions`, only
+    these and the ones that the rows fall in are replaced. They switch after all are written.
     `exact` is as in `schemas.conform`, and `rebalance` as in `append`.
     """
     spark = rows.sparkSession
-    create(spark, table, rows.schema)
+    create(spark, table, rows.schema, partition_by)
     layout = _stored_layout(spark, table)
     rows = conform(rows, _schema(spark, table, layout), exact=exact)
     if rebalance:
         rows = _gathered(rows, layout)
     staged = _stage(rows, table, layout, _version_stem(layout), receipt)
+    if not filesystem.exists(spark, f"{staged.folder}/{_COMPLETED}"):
+        filesystem.write_text(spark, f"{staged.folder}/{_COMPLETED}", str(time.time_ns()))
     if layout.partition_columns:
         _repoint_partitions(spark, table, layout, staged, partitions)
     else:
@@ -135,6 +164,41 @@ def replace(
     return staged.row_count
 
 
+def recreate(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+    """As `replace`, whatever columns and partitions the table had. A failed write creates nothing.
+
+    If they change, the rows go into a new table, which then takes over the name.
+    """
+    spark = rows.sparkSession
+    if exists(spark, table):
+        stored_by = _stored_layout(spark, table).partition_columns
+        in_order = sorted(rows.dtypes, key=lambda field: field[0] in partition_by)
+        if stored_by == tuple(partition_by) and spark.table(table_name(table)).dtypes == in_order:
+            replace(rows, table)
+            return
+    successor = f"{table}_next_{filesystem.unique_token()}"
+    try:
+        append(rows, successor, partition_by=partition_by)
+    except BaseException:
+        drop(spark, successor)
+        raise
+    drop(spark, table)
+    spark.sql(f"ALTER TABLE {table_name(successor)} RENAME TO {table_name(table)}")
+
+
+def drop(spark: SparkSession, table: str) -> None:
+    """Take a table out of the catalog, if it is there. Its files stay."""
+    if not exists(spark, table):
+        return
+    layout = _stored_layout(spark, table)
+    if not layout.is_external:
+        if layout.partition_columns:
+            raise ValueError(f"dropping the managed table {table} would delete its files")
+        empty = filesystem.new_folder(spark, _version_stem(layout))
+        spark.sql(f"ALTER TABLE {table_name(table)} SET LOCATION {literal(empty)}")
+    spark.sql(f"DROP TABLE {table_name(table)}")
+
+
 def partitions_in(rows: DataFrame, columns: Sequence[str]) -> set[Partition]:
     """The partitions that rows fall in: at most as many as the catalog will track for them."""
     return {tuple(row) for row in rows.select(partition_text(columns)).distinct().collect()}
@@ -163,10 +227,7 @@ def superseded_folders(spark: SparkSession, table: str) -> list[str]:
     finished, can still need them.
     """
     layout = _stored_layout(spark, table)
-    names = catalog.partition_folders(spark, table) if layout.partition_columns else []
-    live = [layout.location]
-    live += [catalog.partition_location(spark, table, _clause(layout, name)) for name in names]
-    in_use = {part for folder in live for part in folder.split("/")}
+    in_use = _folder_names_in_use(spark, table, layout)
     return [
         folder
         for stem in (_version_stem(layout), _staging_stem(layout))
@@ -175,6 +236,31 @@ def superseded_folders(spark: SparkSession, table: str) -> list[str]:
     ]
 
 
+def versions(spark: SparkSession, table: str) -> dict[str, bool]:
+    """The folders of a table's creation and completed replaces, oldest first.
+
+    Each comes with whether it is in use. The partitions of a table may use several.
+    """
+    layout = _stored_layout(spark, table)
+    stem, in_use = _version_stem(layout), _folder_names_in_use(spark, table, layout)
+    origins = stem.removesuffix(".v-"), f"{stem}0"
+    first = [folder for folder in origins if filesystem.exists(spark, folder)]
+    later = {
+        folder: int(filesystem.read_text(spark, f"{folder}/{_COMPLETED}"))
+        for folder in filesystem.paths_starting(spark, stem)
+        if filesystem.exists(spark, f"{folder}/{_COMPLETED}")
+    }
+    folders = [*first, *sorted(later, key=later.get)]
+    return {folder: folder.rpartition("/")[2] in in_use for folder in folders}
+
+
+def _folder_names_in_use(spark: SparkSession, table: str, layout: catalog.Layout) -> set[str]:
+    names = catalog.partition_folders(spark, table) if layout.partition_columns else []
+    live = [layout.location]
+    live += [catalog.partition_location(spark, table, _clause(layout, name)) for name in names]
+    return {part for folder in live for part in folder.split("/")}
+
+
 def _version_stem(layout: catalog.Layout) -> str:
     return _VERSION_SUFFIX.sub("", layout.location.rstrip("/")) + ".v-"
 
