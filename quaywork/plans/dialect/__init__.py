@@ -4,26 +4,33 @@ Most of that dialect is Spark SQL already. This package respells the rest and le
 planning to Spark. It covers:
 
 - the type names `INT64`, `FLOAT64`, `NUMERIC`, `BOOL`, `BYTES` and `DATETIME`;
-- `#` comments, triple-quoted and bytes literals, `1.5` as a double, and `` `dataset.table` ``;
-- array literals, `[OFFSET(i)]` and its kin, `UNNEST` in `FROM` and `IN`, and `QUALIFY`;
-- the functions in `functions`, which differ by name or by result;
-- DDL for text tables (`TYPE text`, `OPTIONS (format = ...)`), plain tables and SQL functions;
-- `INSERT`, and `DELETE` and `UPDATE` of one table.
+- `#` comments, triple-quoted and bytes literals, `1.5` as a double, 64-bit integer arithmetic,
+  `` `project.dataset.table` `` and `@parameter`;
+- array literals, `[OFFSET(i)]` and its kin, `UNNEST` in `FROM` and `IN`, `ARRAY(SELECT ...)` over
+  one `UNNEST`, `QUALIFY` and `SELECT * REPLACE`;
+- NaN, which is unequal to everything, sorts first and wins `MIN` and `LEAST` (see `operators`);
+- the functions in `functions` and `aggregates`, which differ by name or by result;
+- DDL for text tables (`TYPE text`, `OPTIONS (format = ...)`), plain, partitioned and temporary
+  tables, and SQL functions;
+- `DECLARE`, `SET`, `ASSERT`, `INSERT`, `MERGE`, and `DELETE` and `UPDATE` of one table.
 
-Anything else reaches Spark as written. `MERGE`, `SELECT * REPLACE` and `ARRAY(SELECT ...)` end
-in an error. A double or timestamp cast to a string is spelled Spark's way. The warehouse works in
-UTC, so the session has to as well.
+A form that is known to differ and has no respelling raises `ValueError`; anything else reaches
+Spark as written. Two differences remain: NaN still equals NaN in `IN`, `USING` and `CASE x WHEN`,
+and it sorts last where `ORDER BY` names a column by its number or leads a `RANGE` frame.
+`plans.scripts.SqlRunner` runs the result, in UTC.
 """
 
 from quaywork.plans.dialect.ddl import respell_definition
 from quaywork.plans.dialect.dml import respell_change
 from quaywork.plans.dialect.masks import Masks
-from quaywork.plans.dialect.queries import respell_query
+from quaywork.plans.dialect.queries import respell_query, with_struct_fields
+
+__all__ = ["to_spark", "with_struct_fields"]
 
 
 def to_spark(script: str) -> str:
     """Respell a script in the warehouse dialect as Spark SQL."""
     masks = Masks()
     statements = [respell_query(text, masks) for text in masks.hide_literals(script).split(";")]
-    respelled = (respell_change(respell_definition(text, masks)) for text in statements)
+    respelled = (respell_change(respell_definition(text, masks), masks) for text in statements)
     return masks.show(";".join(respelled))

@@ -1,11 +1,14 @@
 """Respell CREATE TABLE and CREATE FUNCTION."""
 
 import json
+import logging
 import re
 
 from quaywork.plans.dialect.masks import FLAGS, MASK, OPERAND, Masks
 from quaywork.schemas import spark_types
 
+log = logging.getLogger(__name__)
+
 # Such a statement up to and including the name that it declares.
 DECLARATION = (
     r"\s*CREATE\s+(?P<manner>(?:\w+\s+)*?)(?P<kind>TABLE|FUNCTION)\s+"
@@ -53,11 +56,20 @@ def respell_definition(statement: str, masks: Masks) -> str:
     if "EXTERNAL" in manner:
         return f"CREATE TABLE {name} {columns} {_external_table(masks.show(rest))}"
 
-    # Partitioning, clustering and options do not change results and have no direct match.
-    query = "".join(re.findall(r"\bAS\b.*", rest, FLAGS))
-    if "TEMP" in manner:
-        return f"CREATE OR REPLACE TEMPORARY VIEW {name} {columns} {query}"
-    return f"CREATE {manner}TABLE {name} {columns} {'' if manner else 'USING parquet'} {query}"
+    # Clustering and options do not change results and have no direct match.
+    clauses, query = re.fullmatch(r"(.*?)(\bAS\b.*)?", rest, FLAGS).groups("")
+    manner = "TEMPORARY " if "TEMP" in manner else manner
+    return f"CREATE {manner}TABLE {name} {columns} {_partitioning(clauses, masks)} {query}"
+
+
+def _partitioning(clauses: str, masks: Masks) -> str:
+    found = re.search(r"\bPARTITION\s+BY\s*(.+?)\s*(?:\b(?:CLUSTER|OPTIONS)\b|\Z)", clauses, FLAGS)
+    key = masks.show(found[1]) if found else ""
+    if re.fullmatch(r"(?!_PARTITION)\w+|`[^`]+`", key, FLAGS):
+        return f"PARTITIONED BY ({key})"
+    if key:
+        log.warning("PARTITION BY %s is not a column; the table is stored without partitions", key)
+    return ""
 
 
 def _text_table(provider: str, clauses: str, masks: Masks) -> str:

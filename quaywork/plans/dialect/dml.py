@@ -1,25 +1,140 @@
-"""Respell INSERT, DELETE and UPDATE. Files cannot change in place, so the table is replaced."""
+"""Respell the statements that change rows or variables.
+
+Files cannot change in place, so DELETE, UPDATE and MERGE become one query for the table's new rows.
+"""
 
 import re
+from collections.abc import Mapping
 
-from quaywork.plans.dialect.masks import FLAGS, OPERAND
+from quaywork.plans.dialect.masks import FLAGS, MASK, OPERAND, Masks
+from quaywork.plans.dialect.operators import ASSIGNS
+from quaywork.schemas import spark_types
 
-_TARGET = rf"(?P<table>{OPERAND})(?P<alias>\s+(?:AS\s+)?\w+)??"
+_TARGET = rf"(?P<table>{OPERAND})(?:\s+(?:AS\s+)?(?P<alias>\w+))??"
 _CONDITION = r"\s+WHERE\b(?P<where>.*)"
 _DELETE = re.compile(rf"\s*DELETE\s+(?:FROM\s+)?{_TARGET}{_CONDITION}", FLAGS)
 _SET = r"\s+SET\b(?P<set>(?:(?!\bFROM\b).)*?)"
 _UPDATE = re.compile(rf"\s*UPDATE\s+{_TARGET}{_SET}{_CONDITION}", FLAGS)
 
+_WHEN = r"\bWHEN\s+(?=(?:NOT\s+)?MATCHED\b)"
+_MERGE = re.compile(
+    rf"""\s*MERGE\s+(?:INTO\s+)?{_TARGET} \s+USING\s* (?P<source>{OPERAND})
+        (?:\s+(?:AS\s+)?(?P<source_alias>\w+))?? \s+ON\b (?P<on>.*?) {_WHEN} (?P<clauses>.*)""",
+    FLAGS | re.VERBOSE,
+)
+_MERGE_CLAUSE = re.compile(
+    rf"""(?P<unmatched>NOT\s+)? MATCHED (?:\s+BY\s+(?:TARGET|(?P<by_source>SOURCE)))?
+        (?:\s+AND\b(?P<condition>.*))? \s+THEN\s+ (?: (?P<delete>DELETE) | UPDATE\s+SET\b(?P<set>.*)
+        | INSERT\s* (?P<columns>{MASK})? \s* (?: ROW | VALUES\s*(?P<values>{MASK}) ) ) \s*""",
+    FLAGS | re.VERBOSE,
+)
+
+_DECLARE = re.compile(r"\s*DECLARE\s+(\w+(?:\s*,\s*\w+)*)(.*?)(?:\bDEFAULT\b(.*))?", FLAGS)
+
 
-def respell_change(statement: str) -> str:
-    """Respell a flat statement if it changes the rows of one table."""
+def respell_change(statement: str, masks: Masks) -> str:
+    """Respell a flat statement if it changes the rows of one table, or a variable."""
     if change := _DELETE.fullmatch(statement):
-        columns, kept = "*", f"({change['where']}) IS NOT TRUE"
-    elif change := _UPDATE.fullmatch(statement):
-        values = dict(map(str.strip, item.split("=", 1)) for item in change["set"].split(","))
-        updated = (f"IF({change['where']}, {new}, {old}) AS {old}" for old, new in values.items())
-        columns, kept = f"* EXCEPT ({', '.join(values)}), {', '.join(updated)}", "TRUE"
+        kept = f"SELECT * FROM {_aliased(change, masks)} WHERE ({change['where']}) IS NOT TRUE"
+        return _overwrite(change["table"], kept)
+    if change := _UPDATE.fullmatch(statement):
+        values = _assignments(change["set"]).items()
+        updated = {name: f"IF({change['where']}, {value}, {name})" for name, value in values}
+        return _overwrite(change["table"], replacing("*", updated, _aliased(change, masks)))
+    if change := _MERGE.fullmatch(statement):
+        return _merge(change, masks)
+    if declared := _DECLARE.fullmatch(statement):
+        return _variables(*declared.groups(""), masks)
+    statement = re.sub(r"\A\s*SET\b", "SET VARIABLE", statement, flags=FLAGS).replace(ASSIGNS, "=")
+    return re.sub(r"\A\s*INSERT\s++(?!INTO\b)", "INSERT INTO ", statement, flags=FLAGS)
+
+
+def replacing(columns: str, values: Mapping[str, str], source: str) -> str:
+    """A query for `columns` of a source, in which some get new values and keep their places."""
+    if not values:
+        return f"SELECT {columns} FROM {source}"
+    fresh = {name: f"_new_{place}" for place, name in enumerate(values)}
+    computed = ", ".join(f"{values[name]} AS {fresh[name]}" for name in values)
+    assigned = ", ".join(f"{name} = {fresh[name]}" for name in values)
+    steps = f"|> SET {assigned} |> DROP {', '.join(fresh.values())}"
+    return f"SELECT * FROM (SELECT {columns}, {computed} FROM {source} {steps})"
+
+
+def _merge(merge: re.Match, masks: Masks) -> str:
+    table, on, target = merge["table"], merge["on"], _aliased(merge, masks)
+    stored = _alias(table, merge["alias"], masks)
+    given = _alias(merge["source"], merge["source_alias"], masks)
+    source = f"{merge['source']} AS {given}"
+    clauses = list(map(_MERGE_CLAUSE.fullmatch, re.split(_WHEN, merge["clauses"], flags=FLAGS)))
+    if None in clauses:
+        raise ValueError(f"unsupported clause in MERGE: WHEN {masks.show(merge['clauses'])}")
+    changes = [clause for clause in clauses if clause["delete"] or clause["set"]]
+
+    branches, earlier = [], []
+    for clause in (clause for clause in clauses if clause not in changes):
+        condition = f"({clause['condition'] or 'TRUE'})"
+        new, where = f"{source} ANTI JOIN {target} ON {on}", " AND ".join([*earlier, condition])
+        values = masks.flat(clause["values"])[1:-1] if clause["values"] else f"{given}.*"
+        if clause["columns"]:
+            names = masks.flat(clause["columns"])[1:-1].split(",")
+            blank = f"LEFT JOIN (SELECT * FROM {table} LIMIT 0) AS _blank ON FALSE"
+            named = ", ".join(f"{value} AS _value_{n}" for n, value in enumerate(values.split(",")))
+            filled = {name: f"_value_{n}" for n, name in enumerate(names)}
+            rows = f"(SELECT {named} FROM {new} WHERE {where}) {blank}"
+            branches.append(replacing("_blank.*", filled, rows))
+        else:
+            branches.append(f"SELECT {values} FROM {new} WHERE {where}")
+        earlier.append(f"{condition} IS NOT TRUE")
+    if not changes:
+        return f"INSERT INTO {table} {' UNION ALL '.join(branches)}"
+
+    def first_that_applies(outcomes: list[str], otherwise: str) -> str:
+        cases = (
+            f"WHEN _given IS {'' if clause['by_source'] else 'NOT'} NULL "
+            f"AND ({clause['condition'] or 'TRUE'}) THEN {outcome}"
+            for clause, outcome in zip(changes, outcomes)
+        )
+        return f"CASE {' '.join(cases)} ELSE {otherwise} END"
+
+    updates = [_assignments(clause["set"]) if clause["set"] else {} for clause in changes]
+    values = {
+        name: first_that_applies([own.get(name, old) for own in updates], old)
+        for name, old in {name: f"{stored}.{name}" for own in updates for name in own}.items()
+    }
+    stays = first_that_applies([str(not clause["delete"]) for clause in changes], "TRUE")
+    marked = f"(SELECT *, TRUE AS _given FROM {source}) AS {given}"
+    kept = replacing(f"{stored}.*", values, f"{target} LEFT JOIN {marked} ON {on} WHERE {stays}")
+    matches = f"(SELECT count(*) FROM {target} {{}} JOIN {source} ON {on})"
+    return (
+        f"ASSERT {matches.format('INNER')} = {matches.format('SEMI')} "
+        "AS 'MERGE must match at most one source row for each target row';"
+        + _overwrite(table, " UNION ALL ".join([kept, *branches]))
+    )
+
+
+def _variables(names: str, declared_type: str, default: str, masks: Masks) -> str:
+    """A default may hold a subquery only if it is assigned in a statement of its own."""
+    if not declared_type.strip():
+        template = f"DECLARE OR REPLACE VARIABLE {{0}} DEFAULT {default}"
     else:
-        return re.sub(r"\A\s*INSERT\s++(?!INTO\b)", "INSERT INTO ", statement, flags=FLAGS)
-    table, alias = change["table"], change["alias"] or ""
-    return f"CREATE OR REPLACE TABLE {table} AS SELECT {columns} FROM {table}{alias} WHERE {kept}"
+        template = spark_types(f"DECLARE OR REPLACE VARIABLE `{{0}}` {masks.show(declared_type)}")
+        template += f";SET VARIABLE {{0}} = {default}" if default else ""
+    return ";".join(template.format(name.strip()) for name in names.split(","))
+
+
+def _overwrite(table: str, query: str) -> str:
+    return f"INSERT OVERWRITE {table} BY NAME {query}"
+
+
+def _assignments(flat: str) -> dict[str, str]:
+    pairs = (item.split(ASSIGNS) for item in flat.split(","))
+    return {name.strip().rpartition(".")[2].lower(): value for name, value in pairs}
+
+
+def _alias(table: str, alias: str | None, masks: Masks) -> str:
+    name = masks.show(table)
+    return alias or ("_source" if name.startswith("(") else masks.hide(name.rpartition(".")[2]))
+
+
+def _aliased(change: re.Match, masks: Masks) -> str:
+    return f"{change['table']} AS {_alias(change['table'], change['alias'], masks)}"

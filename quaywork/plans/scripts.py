@@ -2,34 +2,45 @@
 
 import re
 from collections.abc import Mapping
-from contextlib import ExitStack
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass, field
+from functools import cached_property
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quaywork import catalog, filesystem
-from quaywork.plans import dialect
+from quaywork.catalog import identifier, literal, table_name
+from quaywork.plans import dialect, names
+from quaywork.plans.names import NAME, PATH, STRING
+from quaywork.schemas import parse_schema
+from quaywork.session import changed_settings
 from quaywork.sinks import tables
+from quaywork.workspace import Workspace
 
-# String literals and comments of Spark SQL: text in which nothing may be rewritten.
-_STRING = r"""(?<!\w)[rR](?:'[^']*'|"[^"]*")|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+\""""
-_COMMENT = r"--[^\n]*|/\*(?!\+).*?\*/"
-_NAME = r"(?:\w+|`(?:[^`]|``)+`)"
-_PATH = rf"{_NAME}(?:\.{_NAME})*"
-_TOKEN = re.compile(rf"{_STRING}|(?P<comment>{_COMMENT})|(?P<path>{_PATH})|.", re.DOTALL)
-
-# The few statements and clauses that the runner has to recognise. Spark does all the parsing.
+# The few statements and clauses that the runner has to recognise, because Spark lacks them for
+# tables of plain files. Spark does all the parsing.
+_FLAGS = re.IGNORECASE | re.DOTALL | re.VERBOSE
 _CREATE_TABLE = re.compile(
-    rf"CREATE\s+(?:EXTERNAL\s+)?TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?({_PATH})", re.I
+    rf"CREATE\s+(?:EXTERNAL\s+)?TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?({PATH})", _FLAGS
+)
+_PLAIN_TABLE = re.compile(
+    rf"""CREATE\s+ (?P<replace>OR\s+REPLACE\s+)? (?P<temporary>TEMPORARY\s+)? TABLE\s+
+        (?P<if_missing>IF\s+NOT\s+EXISTS\s+)? (?P<table>{PATH}) \s* (?:\((?P<columns>.*?)\))?? \s*
+        (?:PARTITIONED\s+BY\s*\((?P<key>{NAME})\))? \s* (?:\bAS\b(?P<query>.*))?""",
+    _FLAGS,
 )
-_REPLACE_TABLE = re.compile(
-    rf"CREATE\s+OR\s+REPLACE\s+TABLE\s+({_PATH})\s+AS\b(.*)", re.I | re.DOTALL
+_OVERWRITE = re.compile(rf"INSERT\s+OVERWRITE\s+({PATH})\s+BY\s+NAME\b(.*)", _FLAGS)
+_INSERT_BY_PLACE = re.compile(
+    rf"INSERT\s+INTO\s+({PATH})(?=[\s(]+(?:SELECT|VALUES|WITH)\b)", _FLAGS
 )
-_TEMPORARY_VIEW = re.compile(rf"CREATE OR REPLACE TEMPORARY VIEW ({_NAME})")
-_ITEM = rf"{_PATH}(?:\s+(?:AS\s+)?{_NAME})?"
-_TABLE_LIST = re.compile(rf"\b(?:FROM|JOIN)\s+(?=({_ITEM}(?:\s*,\s*{_ITEM})*))", re.I)
-_OPEN_LOCATION = re.compile(r"\bLOCATION\Z", re.I)
+_ASSERT = re.compile(rf"ASSERT\b(.*?)(?:\bAS\s*({STRING}))?", re.IGNORECASE | re.DOTALL)
+_VARIABLE = re.compile(rf"DECLARE\s+OR\s+REPLACE\s+VARIABLE\s+({NAME})", _FLAGS)
+_OPEN_LOCATION = re.compile(r"\bLOCATION\Z", _FLAGS)
+
+# Spark moves a partition column to the end. This table property keeps the order as declared.
+_DECLARED_COLUMNS = "quaywork.declaredColumns"
 
 
 def bundled(module_file: str, name: str) -> str:
@@ -41,47 +52,35 @@ def bundled(module_file: str, name: str) -> str:
 class SqlRunner:
     """Runs SQL files in a session.
 
-    Unqualified names resolve in `default_dataset`. `datasets` maps the qualifiers that the files
-    use, such as `risk` or `some-project.risk`, to the datasets to run on, so the same files serve
-    test and production. String literals are never changed. With `warehouse_dialect`, files are
-    read as described in `plans.dialect`.
+    Unqualified names resolve in `default_dataset`, and datasets in `default_project`. `datasets`
+    maps the qualifiers that the files use for tables and functions, such as `risk` or
+    `some-project.risk`, to the datasets to run on, so the same files serve test and production.
+    With `warehouse_dialect`, files are read as described in `plans.dialect`.
     """
 
     spark: SparkSession
     default_dataset: str | None = None
     datasets: Mapping[str, str] = field(default_factory=dict)
     warehouse_dialect: bool = False
+    default_project: str | None = None
 
     def statements(self, path: str) -> list[str]:
-        """A file's statements, read now and ready for Spark."""
+        """A file's statements, read now and spelled for Spark."""
         text = filesystem.read_text(self.spark, path)
-        if self.warehouse_dialect:
-            text = dialect.to_spark(text)
-        found: list[list[str]] = [[]]
-        for token in _TOKEN.finditer(text):
-            if token[0] == ";":
-                found.append([])
-            elif token["path"]:
-                found[-1].append(self._mapped(token[0]))
-            else:
-                found[-1].append(" " if token["comment"] else token[0])
-        statements = [text for tokens in found if (text := "".join(tokens).strip())]
+        statements = names.statements(dialect.to_spark(text) if self.warehouse_dialect else text)
         if not statements:
             raise ValueError(f"{path} holds no statement")
         return statements
 
-    def query(self, path: str) -> DataFrame:
+    def query(self, path: str, **parameters: object) -> DataFrame:
         """Run a file's statements in order and return the rows of the last, uncollected.
 
-        They see their tables as these are now, never a cached result or list of files.
+        They see their tables as these are now, never a cached result or list of files. Temporary
+        tables and variables end with the file.
         """
-        with ExitStack() as at_end:
+        with _Script(self, parameters) as script:
             for statement in self.statements(path):
-                self._refresh_inputs(statement)
-                rows = self._run(statement)
-                # The warehouse's temporary tables end with their script.
-                if self.warehouse_dialect and (view := _TEMPORARY_VIEW.match(statement)):
-                    at_end.callback(self.spark.catalog.dropTempView, view[1].strip("`"))
+                rows = script.run(statement, refresh=True)
         return rows
 
     def append(self, path: str, table: str, *, receipt: str | None = None) -> int:
@@ -90,10 +89,11 @@ class SqlRunner:
 
     def declare(self, ddl_path: str) -> None:
         """Run a DDL file. Tables that exist already are kept as they are."""
-        for statement in self.statements(ddl_path):
-            table = self._created_table(statement)
-            if table is None or not tables.exists(self.spark, table):
-                self._run(statement)
+        with _Script(self) as script:
+            for statement in self.statements(ddl_path):
+                table = self._created_table(statement)
+                if table is None or not tables.exists(self.spark, table):
+                    script.run(statement)
 
     def bind(self, ddl_path: str, location: str) -> None:
         """Make files queryable in place, from DDL that ends where their location goes.
@@ -104,53 +104,152 @@ class SqlRunner:
         statements = self.statements(ddl_path)
         if not any(map(_OPEN_LOCATION.search, statements)):
             raise ValueError(f"{ddl_path} has no statement that ends with LOCATION")
-        bound = catalog.literal(filesystem.qualified(self.spark, location))
-        for statement in statements:
-            table = self._created_table(statement)
-            if table is None or not _OPEN_LOCATION.search(statement):
-                self._run(statement)
-                continue
-            if tables.exists(self.spark, table):
-                if not catalog.layout(self.spark, table).is_external:
-                    raise ValueError(f"{table} exists and is not an external table")
-                self.spark.sql(f"DROP TABLE {catalog.table_name(table)}")
-            self._run(f"{statement} {bound}")
-            if catalog.layout(self.spark, table).partition_columns:
-                self.spark.catalog.recoverPartitions(catalog.table_name(table))
+        bound = literal(filesystem.qualified(self.spark, location))
+        with _Script(self) as script:
+            for statement in statements:
+                table = self._created_table(statement)
+                if table is None or not _OPEN_LOCATION.search(statement):
+                    script.run(statement)
+                    continue
+                if tables.exists(self.spark, table):
+                    if not catalog.layout(self.spark, table).is_external:
+                        raise ValueError(f"{table} exists and is not an external table")
+                    self.spark.sql(f"DROP TABLE {table_name(table)}")
+                script.run(f"{statement} {bound}")
+                if catalog.layout(self.spark, table).partition_columns:
+                    self.spark.catalog.recoverPartitions(table_name(table))
 
     def resolve(self, table: str) -> str:
-        """The catalog's name for a table as the files call it."""
-        return self._qualified(self._mapped(table))
-
-    def _qualified(self, table: str) -> str:
-        name = table.replace("`", "")
-        return name if "." in name or not self.default_dataset else f"{self.default_dataset}.{name}"
-
-    def _refresh_inputs(self, statement: str) -> None:
-        lists = _TABLE_LIST.findall(re.sub(_STRING, "''", statement, flags=re.DOTALL))
-        names = {name for items in lists for name in re.findall(rf"(?:^|,)\s*({_PATH})", items)}
-        for table in map(self._qualified, names):
-            if table.count(".") <= 1 and tables.exists(self.spark, table):
-                self.spark.catalog.uncacheTable(catalog.table_name(table))
-                self.spark.catalog.refreshTable(catalog.table_name(table))
-
-    def _run(self, statement: str) -> DataFrame:
-        # Spark has no CREATE OR REPLACE for tables of plain files.
-        if replacement := _REPLACE_TABLE.match(statement):
-            table = self._qualified(replacement[1])
-            tables.replace(self._run(replacement[2]), table)
-            return tables.read(self.spark, table)
-        with catalog.default_dataset(self.spark, self.default_dataset):
-            return self.spark.sql(statement)
+        """The catalog's name for a table or function as the files call it."""
+        qualifier, _, name = names.plain(table).replace(":", ".").rpartition(".")
+        if qualifier in self.datasets:
+            return catalog.resolved(f"{self.datasets[qualifier]}.{name}")
+        dataset = qualifier or self.default_dataset
+        return catalog.resolved(f"{dataset}.{name}", self.default_project) if dataset else name
 
     def _created_table(self, statement: str) -> str | None:
         created = _CREATE_TABLE.match(statement)
-        return self._qualified(created[1]) if created else None
-
-    def _mapped(self, path: str) -> str:
-        parts = re.findall(r"`(?:[^`]|``)+`|[^.]+", path)
-        for length in range(len(parts) - 1, 0, -1):
-            dataset = self.datasets.get(".".join(parts[:length]).replace("`", ""))
-            if dataset is not None:
-                return ".".join([catalog.table_name(dataset), *parts[length:]])
-        return path
+        return self.resolve(created[1]) if created else None
+
+
+class _Script(ExitStack):
+    """One run of a file, with the temporary tables and variables that end with it."""
+
+    def __init__(self, runner: SqlRunner, parameters: Mapping[str, object] | None = None) -> None:
+        super().__init__()
+        self._runner, self._spark, self._parameters = runner, runner.spark, parameters or None
+        self._temporary: dict[str, str] = {}
+        if runner.warehouse_dialect:
+            self.enter_context(changed_settings(self._spark, {"spark.sql.session.timeZone": "UTC"}))
+
+    def run(self, statement: str, *, refresh: bool = False) -> DataFrame:
+        """Run a statement; with `refresh`, on fresh listings of the tables that it reads."""
+        is_dialect = self._runner.warehouse_dialect
+        if refresh:
+            self._refresh_inputs(statement)
+        created = _PLAIN_TABLE.fullmatch(statement)
+        if created and (is_dialect or created["replace"] or created["temporary"]):
+            if not re.search(r"\)\s*USING\b", created["columns"] or "", re.IGNORECASE):
+                return tables.read(self._spark, self._create(created))
+        if overwrite := _OVERWRITE.fullmatch(statement):
+            table = self._table(overwrite[1])
+            tables.replace(self._sql(overwrite[2]), table, exact=False)
+            return tables.read(self._spark, table)
+        if asserted := _ASSERT.fullmatch(statement):
+            message = asserted[2] or literal("an assertion failed")
+            self._sql(f"SELECT assert_true({asserted[1]}, {message})").collect()
+            return self._spark.range(0).drop("id")
+        if is_dialect and (insert := _INSERT_BY_PLACE.match(statement)):
+            if columns := self._declared_columns(self._table(insert[1])):
+                statement = f"{insert[0]} ({columns}){statement[insert.end() :]}"
+        if variable := _VARIABLE.match(statement):
+            self.callback(self._spark.sql, f"DROP TEMPORARY VARIABLE IF EXISTS {variable[1]}")
+        return self._sql(statement)
+
+    @cached_property
+    def _scratch(self) -> Workspace:
+        return Workspace.create(self._spark)
+
+    def _create(self, created: re.Match) -> str:
+        name = names.plain(created["table"]).lower()
+        table = self._scratch.table(name) if created["temporary"] else self._table(name)
+        if not (created["replace"] or created["temporary"]) and tables.exists(self._spark, table):
+            if created["if_missing"]:
+                return table
+            raise ValueError(f"{table} exists already")
+        rows = self._sql(created["query"]) if created["query"] else None
+        if created["columns"]:
+            schema = parse_schema(created["columns"]).toNullable()
+            nothing = f"SELECT {', '.join(['NULL'] * len(schema))} LIMIT 0"
+            rows = (rows or self._spark.sql(nothing)).toDF(*schema.names).to(schema)
+        key = names.plain(created["key"] or "").lower()
+        stored_by = [column for column in rows.columns if column.lower() == key]
+        tables.recreate(rows, table, stored_by)
+        if stored_by:
+            in_order = ", ".join(map(identifier, rows.columns))
+            declared = f"'{_DECLARED_COLUMNS}' = {literal(in_order)}"
+            self._spark.sql(f"ALTER TABLE {table_name(table)} SET TBLPROPERTIES ({declared})")
+        if created["temporary"]:
+            self._temporary[name] = table
+            self.callback(tables.drop, self._spark, table)
+        return table
+
+    def _sql(self, statement: str) -> DataFrame:
+        def rename(path: str, role: str) -> str:
+            name = names.plain(path)
+            if role == names.FUNCTION:
+                return table_name(self._runner.resolve(name)) if "." in name else path
+            if not self._is_table(name, statement):
+                return path
+            table = self._table(name)
+            if role == names.READ and self._runner.warehouse_dialect and not defines_view:
+                table = self._as_declared(table)
+            is_unchanged = "." not in name and table == self._runner.resolve(name)
+            return path if is_unchanged else table_name(table)
+
+        defines_view = re.match(r"CREATE\b[\w\s]*\bVIEW\b", statement, re.IGNORECASE)
+        mapped = names.renamed(statement, rename)
+        dataset = self._runner.resolve("_").rpartition(".")[0] or None
+        with catalog.default_dataset(self._spark, dataset):
+            try:
+                return self._spark.sql(mapped, self._parameters)
+            except AnalysisException as error:
+                if self._runner.warehouse_dialect and "UNRESOLVED_COLUMN" in str(error):
+                    for reading in dialect.with_struct_fields(mapped):
+                        with suppress(AnalysisException):
+                            return self._spark.sql(reading, self._parameters)
+                raise
+
+    def _table(self, path: str) -> str:
+        return self._temporary.get(names.plain(path).lower()) or self._runner.resolve(path)
+
+    def _is_table(self, name: str, statement: str) -> bool:
+        """False for a WITH query, for files read by their path, and in another catalog."""
+        if "." not in name:
+            defined = rf"(?:\bWITH|\bRECURSIVE|,)\s*{re.escape(name)}\s+AS\s*\("
+            return not re.search(defined, statement, re.IGNORECASE)
+        plugin = f"spark.sql.catalog.{name.partition('.')[0]}"
+        return "/" not in name and self._spark.conf.get(plugin, None) is None
+
+    def _declared_columns(self, table: str) -> str | None:
+        if not tables.exists(self._spark, table):
+            return None
+        return catalog.layout(self._spark, table).properties.get(_DECLARED_COLUMNS)
+
+    def _as_declared(self, table: str) -> str:
+        """The table, or a view of it under the same name with the columns in declared order."""
+        if not (columns := self._declared_columns(table)):
+            return table
+        view = Workspace.create(self._spark).table(table.rpartition(".")[2])
+        self._spark.sql(
+            f"CREATE VIEW {table_name(view)} AS SELECT {columns} FROM {table_name(table)}"
+        )
+        self.callback(self._spark.sql, f"DROP VIEW {table_name(view)}")
+        return view
+
+    def _refresh_inputs(self, statement: str) -> None:
+        read = {names.plain(name[0]) for name, role in names.names(statement) if role == names.READ}
+        for table in {self._table(name) for name in read if self._is_table(name, statement)}:
+            if tables.exists(self._spark, table):
+                self._spark.catalog.uncacheTable(table_name(table))
+                self._spark.catalog.refreshTable(table_name(table))

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from quaywork import catalog
 from quaywork.functions.draws import store_draw_functions
 from quaywork.plans.dialect import to_spark
 from quaywork.plans.dialect.functions import RENAMED, TEMPLATES
@@ -102,6 +103,58 @@ EXPRESSIONS = {
         "PARSE_DATE('%Y%m%d', '20210106')": date(2021, 1, 6),
         "SAFE.PARSE_DATE('%F', 'soon')": None,
     },
+    "zones and fractions of seconds": {
+        "DATE(DATETIME '2021-01-01 03:00:00', 'America/New_York')": date(2020, 12, 31),
+        "DATETIME(TIMESTAMP('2021-01-01 09:00', 'Asia/Tokyo'), 'UTC')": datetime(2021, 1, 1),
+        "LAST_DAY(DATE '2020-02-03', MONTH)": date(2020, 2, 29),
+        "LAST_DAY(DATE '2021-01-06', WEEK)": date(2021, 1, 9),
+        "LAST_DAY(DATE '2021-05-06', QUARTER)": date(2021, 6, 30),
+        "EXTRACT(MILLISECOND FROM DATETIME '2021-01-01 00:00:07.123456')": 123,
+        "EXTRACT(MICROSECOND FROM DATETIME '2021-01-01 00:00:07.123456')": 123456,
+    },
+    "trimming and cutting": {
+        "LTRIM('00120', '0')": "120",
+        "RTRIM('00120', '0')": "0012",
+        "TRIM('xyaxx', 'yx')": "a",
+        r"TRIM('\t a b\n') || LTRIM('\tc ') || RTRIM(' d ')": "a bc  d",
+        "SUBSTR('abc', -5, 2) || SUBSTRING('abc', -2, 1) || SUBSTR('abc', 0, 1)": "abba",
+        "LEFT('abc', 1) < RIGHT('abc', 1)": True,
+        "CHR(8364) || REGEXP_SUBSTR('ab', 'a(.)')": "€b",
+    },
+    "numbers as text": {
+        "CAST(12345678.0 AS STRING)": "12345678",
+        "CAST(1.0 AS STRING) || CAST(100 AS STRING) || CAST('1.0' AS STRING)": "11001.0",
+        "CAST(-0.00025 AS STRING)": "-0.00025",
+        "CAST(1e15 AS STRING) || CAST(-1.5e-7 AS STRING)": "1e+15-1.5e-07",
+        "CAST(IEEE_DIVIDE(-1, 0) AS STRING)": "-inf",
+        "CAST(NUMERIC '10.50' AS STRING) || CAST(NUMERIC '20' AS STRING)": "10.520",
+        "STRING(TIMESTAMP '2021-01-01 10:00:00')": "2021-01-01 10:00:00+00",
+        """FORMAT("%'.2f%% of %03i %s", NUMERIC '-1204.5', 7, 'it')""": "-1,204.50% of 007 it",
+        "FORMAT('%d', NULL)": None,
+        "TO_JSON_STRING(STRUCT(1.0 AS a, NULL AS b, '2.0' AS c))": '{"a":1,"b":null,"c":"2.0"}',
+    },
+    "wide integers": {
+        "2147483647 + 1": 2**31,
+        "1 << 40": 2**40,
+        "-1 >> 60": 15,
+        "LENGTH('abc') * 1000000000": 3 * 10**9,
+        "DATE '2021-01-01' + 2 - 1": date(2021, 1, 2),
+        "CEILING(1.5)": 2.0,
+    },
+    "not a number": {
+        "IEEE_DIVIDE(0, 0) > 0": False,
+        "IEEE_DIVIDE(0, 0) = IEEE_DIVIDE(0, 0)": False,
+        "IEEE_DIVIDE(0, 0) != IEEE_DIVIDE(0, 0)": True,
+        "NOT 1 + 1 <= 2 * IEEE_DIVIDE(0, 0) - 1 named": True,
+        "IEEE_DIVIDE(0, 0) >= NULL": None,
+        "CASE WHEN 2.0 > 1 AND 'a' <> 'b' THEN 1 << 2 >= 4 END": True,
+        "LEAST(1.0, IEEE_DIVIDE(0, 0))": float("nan"),
+    },
+    "array subqueries": {
+        "ARRAY(SELECT x * 2 FROM UNNEST([1, 3, 2]) AS x WHERE x > 1 ORDER BY x DESC)": [6, 4],
+        "ARRAY(SELECT DISTINCT x FROM UNNEST([2, 2, NULL, 1]) x ORDER BY x LIMIT 2)": [None, 1],
+        "ARRAY(SELECT x FROM UNNEST(CAST(NULL AS ARRAY<ARRAY<INT64>>)) x)": [],
+    },
 }
 
 QUERIES = {
@@ -122,6 +175,25 @@ QUERIES = {
     "SELECT * EXCEPT (tags) FROM t QUALIFY RANK() OVER (ORDER BY id DESC) = 1 LIMIT 5": [(2,)],
     "SELECT DISTINCT id, COUNT(*) OVER w AS n FROM t, UNNEST(tags) x QUALIFY n = 2 "
     "WINDOW w AS (PARTITION BY id) UNION ALL SELECT 9, 9": [(1, 2), (9, 9)],
+    "SELECT tags FROM t QUALIFY COUNT(*) OVER () = 2 ORDER BY t.id DESC LIMIT 1": [([],)],
+    "SELECT -id AS id FROM t QUALIFY COUNT(*) OVER () = 2 ORDER BY id LIMIT 1": [(-2,)],
+    "SELECT * REPLACE (id * 10 AS id), id AS old FROM t WHERE id = 2": [(20, [], 2)],
+    "SELECT DISTINCT * EXCEPT (tags) REPLACE (0 AS id) FROM t": [(0,)],
+    "SELECT ARRAY_AGG(id), ARRAY_AGG(id ORDER BY id LIMIT 1) FROM t WHERE FALSE": [(None, None)],
+    "SELECT ARRAY_AGG(x ORDER BY MOD(x, 2) DESC, x NULLS LAST) FROM UNNEST([4, 3, NULL, 2, 1]) x": [
+        ([1, 3, 2, 4, None],)
+    ],
+    "SELECT u.id AS k, ARRAY_AGG(x ORDER BY x DESC LIMIT 2), COUNT(*) "
+    "FROM t AS u, UNNEST([1, 2, 3]) x WHERE x >= u.id GROUP BY k": [(1, [3, 2], 3), (2, [3, 2], 2)],
+    "SELECT MIN(id) OVER (ORDER BY id DESC), ARRAY_AGG(id) OVER w FROM t "
+    "WINDOW w AS (ORDER BY id)": [(1, [1]), (2, [1, 2])],
+    "SELECT IS_NAN(MIN(x)), COUNTIF(x > 0) FROM UNNEST([1.0, IEEE_DIVIDE(0, 0)]) x": [(True, 1)],
+    "SELECT x FROM UNNEST([1.0, IEEE_DIVIDE(0, 0)]) x ORDER BY x DESC LIMIT 1": [(1.0,)],
+    "SELECT MIN(id) AS low FROM t HAVING MIN(id) < 2 ORDER BY low": [(1,)],
+    "SELECT PERCENTILE_CONT(id, 0.25) OVER () FROM t": [(1.25,), (1.25,)],
+    "SELECT ANY_VALUE(x) FROM UNNEST([NULL, 5]) x": [(5,)],
+    "SELECT FIRST_VALUE(x IGNORE NULLS) OVER () FROM UNNEST([NULL, 5]) x": [(5,), (5,)],
+    "SELECT (SELECT MAX(u.id) FROM t AS u WHERE u.id = t.id) FROM t": [(1,), (2,)],
 }
 
 
@@ -157,6 +229,9 @@ def test_queries(spark, tagged, sql):
         "SELECT DATE_TRUNC(day, WEEK(MONDAY))",
         "SELECT REGEXP_EXTRACT(a, b)",
         "SELECT ARRAY(SELECT 1)",
+        "SELECT INITCAP('a-b')",
+        "SELECT FORMAT('%t', x)",
+        "SELECT k, ARRAY_AGG(x LIMIT 2) FROM t GROUP BY ROLLUP (k)",
         "SELECT (1",
         "CREATE EXTERNAL TABLE t (a INT64) TYPE kafka",
         "CREATE EXTERNAL TABLE t (a INT64) OPTIONS (format = 'CSV', uris = ['a', 'b'])",
@@ -180,6 +255,101 @@ def test_rows_can_be_inserted_deleted_and_updated(spark, work, tmp_path):
     assert tuples(rows) == [(None, "x", "y"), (2, "y, where", "x")]
 
 
+@pytest.fixture
+def run(spark, work, tmp_path):
+    def run_script(script, **parameters):
+        path = f"{write_files(tmp_path, {'script.sql': script})}/script.sql"
+        return SqlRunner(spark, work.dataset, warehouse_dialect=True).query(path, **parameters)
+
+    return run_script
+
+
+def test_a_temporary_table_keeps_its_rows_until_the_script_ends(run):
+    script = """
+    CREATE TABLE a AS SELECT * FROM UNNEST([1, 2, 3]) AS x;
+    CREATE TEMP TABLE saved AS SELECT * FROM a WHERE x > 1;
+    DELETE FROM a WHERE x > 1;
+    INSERT saved VALUES (4);
+    UPDATE saved SET x = x + 1 WHERE saved.x = 4;
+    INSERT a SELECT saved.x * 10 FROM saved;
+    SELECT * FROM a UNION ALL SELECT COUNT(*) FROM saved
+    """
+    assert tuples(run(script)) == [(1,), (3,), (20,), (30,), (50,)]
+    with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
+        run("SELECT * FROM saved")
+
+
+def test_variables_and_parameters(run):
+    script = """
+    DECLARE n, unset INT64;
+    DECLARE day DATE DEFAULT @start;
+    DECLARE same DEFAULT 1 = 1;
+    SET n = (SELECT MAX(x) FROM UNNEST([1, 7]) x);
+    ASSERT n = 7 AS 'not reached';
+    SELECT n, unset, day, same
+    """
+    assert tuples(run(script, start=date(2021, 1, 5))) == [(7, None, date(2021, 1, 5), True)]
+    with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
+        run("SELECT n")
+    with pytest.raises(Exception, match="too few"):
+        run("ASSERT 1 > 2 AS 'too few'; SELECT 1")
+
+
+def test_a_table_can_be_replaced_with_other_columns(run):
+    run("CREATE OR REPLACE TABLE t (a INT64, b NUMERIC(5, 2)); INSERT t VALUES (1, 2)")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        run("CREATE OR REPLACE TABLE t AS SELECT 1 / (a - 1) AS c FROM t")
+    assert tuples(run("CREATE OR REPLACE TABLE t AS SELECT a, a + 1 AS c FROM t")) == [(1, 2)]
+    assert run("CREATE OR REPLACE TABLE t (z STRING); SELECT * FROM t").dtypes == [("z", "string")]
+    assert [row.tableName for row in run("SHOW TABLES").where("NOT isTemporary").collect()] == ["t"]
+
+
+def test_a_partitioned_table_keeps_its_column_order(spark, work, run):
+    script = """
+    CREATE TABLE t (day DATE, x INT64) PARTITION BY day;
+    INSERT t VALUES (DATE '2021-01-01', 1), (DATE '2021-01-02', 2);
+    UPDATE t SET x = 5 WHERE t.x = 2;
+    SELECT * FROM t
+    """
+    assert tuples(run(script)) == [(date(2021, 1, 1), 1), (date(2021, 1, 2), 5)]
+    assert catalog.layout(spark, work.table("t")).partition_columns == ("day",)
+
+
+def test_merge(run):
+    run(
+        """CREATE TABLE t (k INT64, n INT64, note STRING);
+        INSERT t VALUES (1, 1, 'a'), (2, 2, 'b'), (3, 3, 'c'), (4, 4, 'd');
+        CREATE TABLE s (k INT64, n INT64, note STRING);
+        INSERT s VALUES (1, 10, 'x'), (2, 0, 'x'), (5, 5, 'x'), (6, 6, 'x');
+        MERGE t USING (SELECT * FROM s) AS new ON t.k = new.k
+        WHEN MATCHED AND new.n = 0 THEN DELETE
+        WHEN MATCHED THEN UPDATE SET n = t.n + new.n, note = CASE WHEN t.n = 1 THEN 'was 1' END
+        WHEN NOT MATCHED AND k = 5 THEN INSERT (n, k) VALUES (n * 2, k)
+        WHEN NOT MATCHED BY TARGET THEN INSERT ROW
+        WHEN NOT MATCHED BY SOURCE AND t.k = 3 THEN DELETE"""
+    )
+    merged = [(1, 11, "was 1"), (4, 4, "d"), (5, 10, None), (6, 6, "x")]
+    assert tuples(run("SELECT * FROM t")) == merged
+    with pytest.raises(Exception, match="at most one source row"):
+        run("MERGE INTO t USING s ON t.note = s.note WHEN MATCHED THEN DELETE")
+    run("MERGE t USING s ON t.k = s.k WHEN NOT MATCHED THEN INSERT VALUES (k, n, 'new')")
+    assert tuples(run("SELECT * FROM t")) == sorted([*merged, (2, 0, "new")])
+
+
+def test_fields_of_unnested_structs_need_no_alias(run):
+    script = """SELECT age, d.claims, n
+    FROM UNNEST([STRUCT(30 AS age, 1 AS claims)]) d, UNNEST([7]) n"""
+    assert tuples(run(script)) == [(30, 1, 7)]
+
+
+def test_the_first_of_a_group_is_found_without_collecting_it(spark, tagged):
+    sql = f"""SELECT ARRAY_AGG(a.tags ORDER BY a.id DESC LIMIT 1) AS latest
+        FROM `{tagged}` a JOIN `{tagged}` b ON a.id = b.id WHERE a.id > 1"""
+    plan = spark.sql(to_spark(sql))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(id,1)" in plan and "HashJoin" in plan
+    assert "collect_" not in plan and "xxhash64" not in plan
+
+
 def test_a_script_with_ddl_runs_unchanged(spark, work, tmp_path):
     script = f"""
     CREATE EXTERNAL TABLE `some-project.site.rates` (id INT64, rate FLOAT64) OPTIONS (
@@ -214,9 +384,23 @@ def test_a_script_with_ddl_runs_unchanged(spark, work, tmp_path):
     assert written == [('2021-01-07,5,"say ""site.names"", twice",0.5',)]
 
 
-def test_the_weekly_digest_covers_text_and_catalog_tables(spark, work, awkward_dir, tmp_path):
-    landing = write_files(tmp_path, {"monday/a.csv": "job_a,1\njob_a,x\n\n"})
-    work.attach(awkward_dir, "scenario_pnl", "policy_quotes")
-    digest = tuples(weekly_digest(spark, landing, work.dataset))
-    assert {("landed", None, 1, 0), ("landed", "a", 2, 0.5)} < set(digest)
-    assert {section for section, *_ in digest} == {"landed", "worst", "addons"}
+def test_the_weekly_digest_covers_text_and_catalog_tables(spark, work, run, tmp_path):
+    landing = write_files(tmp_path / "landing", {"monday/a.csv": "job_a,1\njob_a,x\n\n"})
+    run(
+        """CREATE TABLE scenario_pnl (jobid STRING, migration_pl FLOAT64);
+        INSERT scenario_pnl VALUES
+            ('job_a', -2500), ('job_a', 7), ('job_a', -1e9), ('job_a', IEEE_DIVIDE(0, 0)), ('b', 1);
+        CREATE TABLE policy_quotes (quoted_at DATETIME, cover_start DATE, addons ARRAY<STRING>);
+        INSERT policy_quotes VALUES
+            (DATETIME '2021-01-03 00:00:00', DATE '2021-01-04', ['glass', NULL]),
+            (DATETIME '2021-01-09 23:59:59', DATE '2021-01-13', ['glass']),
+            (DATETIME '2021-01-10 00:00:00', NULL, ['glass'])"""
+    )
+    assert tuples(weekly_digest(spark, landing, work.dataset)) == [
+        ("addons", "2021-01-03 ?", 1, 1),
+        ("addons", "2021-01-03 glass", 2, 2.5),
+        ("addons", "2021-01-10 glass", 1, None),
+        ("landed", None, 1, 0),
+        ("landed", "a", 2, 0.5),
+        ("worst", "job_a", 2, -3),
+    ]
