@@ -11,12 +11,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaywork.catalog import column
 from quaywork.functions.draws import rand_date, rand_range
-from quaywork.functions.fingerprints import row_fingerprint
+from quaywork.functions.fingerprints import hashable, row_fingerprint
 from quaywork.schemas import SchemaMismatch
 from quaywork.sinks import tables
 from quaywork.sizing import tasks_for
@@ -26,6 +26,12 @@ log = logging.getLogger(__name__)
 
 DEFAULT_COPIES = 20
 
+# A sample of the source sizes the tasks and finds its most repeated rows: at most 1,000, each with
+# about 2,000 copies or more. Results never depend on it.
+SAMPLE_SHARE = 0.01
+MAX_HEAVY_ROWS = 1_000
+HEAVY_IN_SAMPLE = 20
+
 
 @dataclass(frozen=True)
 class Stamps:
@@ -126,19 +132,41 @@ def _check(source: DataFrame, copies: int, *added: str) -> None:
 def _identified(source: DataFrame, growth: int) -> DataFrame:
     """Each source row as the struct `row`, with an `identity` that no other row has.
 
-    Identical rows are counted rather than numbered by a window, and dealt out again in runs of
-    about the count's square root. A row that fills a third of the table thus loads no one task.
+    Identical rows are numbered by a window, in the one shuffle that also deals out the work. A row
+    that is repeated heavily would load one task, so it is counted instead, and dealt out again in
+    runs of about the count's square root.
     """
-    row = F.struct(*map(column, source.columns))
-    count, first = F.col("count"), F.col("first")
-    run = F.ceil(F.sqrt(count))
-    occurrences = F.sequence(first, F.least(first + run - 1, count))
-    return (
-        source.select(row_fingerprint(source.schema).alias("content"), row.alias("row"))
-        .groupBy("content")
-        .agg(F.first("row").alias("row"), F.count(F.lit(1)).alias("count"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1).cast("long"), count, run)))
-        .repartition(tasks_for(source, growth), "content", "first")
-        .withColumn("occurrence", F.explode(occurrences))
-        .select(F.struct("content", "occurrence").alias("identity"), "row")
-    )
+    quick_hash = F.xxhash64(*map(hashable, source.schema))
+    source_bytes, heavy = _sampled(source, quick_hash)
+    tasks = tasks_for(source, source_bytes * growth)
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        row = F.struct(*map(column, source.columns))
+        return rows.select(row_fingerprint(source.schema).alias("content"), row.alias("row"))
+
+    place = F.row_number().over(Window.partitionBy("content").orderBy(F.lit(0))).cast("long")
+    ordinary = keyed(source.where(~quick_hash.isin(heavy))).repartition(tasks, "content")
+    numbered = ordinary.withColumn("occurrence", place)
+    if heavy:
+        count, first = F.col("count"), F.col("first")
+        run = F.ceil(F.sqrt(count))
+        numbered = numbered.unionByName(
+            keyed(source.where(quick_hash.isin(heavy)))
+            .groupBy("content")
+            .agg(F.first("row").alias("row"), F.count(F.lit(1)).alias("count"))
+            .withColumn("first", F.explode(F.sequence(F.lit(1).cast("long"), count, run)))
+            .repartition(tasks, "content", "first")
+            .withColumn("occurrence", F.explode(F.sequence(first, F.least(first + run - 1, count))))
+            .drop("count", "first")
+        )
+    return numbered.select(F.struct("content", "occurrence").alias("identity"), "row")
+
+
+def _sampled(source: DataFrame, quick_hash: Column) -> tuple[int, list[int]]:
+    """The source's estimated size as text, and the hashes of its heavily repeated rows."""
+    size = F.octet_length(F.to_json(F.struct(*map(column, source.columns))))
+    sample = source.sample(SAMPLE_SHARE, seed=0).select(quick_hash, size).toDF("hash", "size")
+    groups = sample.rollup("hash").agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("size"))
+    notable = groups.where(F.isnull("hash") | (F.col("rows") >= HEAVY_IN_SAMPLE))
+    found = notable.orderBy(F.desc("rows"), "hash").take(1 + MAX_HEAVY_ROWS)
+    return int(found[0].size / SAMPLE_SHARE) if found else 0, [row.hash for row in found[1:]]

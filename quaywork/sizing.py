@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 MIN_TASK_BYTES = 2 * 1024 * 1024
 PACKED_TASK_BYTES = 32 * 1024 * 1024
+MAX_TASK_BYTES = 1024 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -22,12 +23,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(rows: DataFrame, growth: int) -> int:
-    """How many tasks suit work that makes `rows` `growth` times larger.
+def tasks_for(rows: DataFrame, output_bytes: int) -> int:
+    """How many tasks suit work that makes `output_bytes`, uncompressed, out of `rows`.
 
     Adaptive execution sizes tasks by their input alone, and would choose too few.
     """
-    return min(shuffle_partitions(rows), 1 + estimated_bytes(rows) * growth // MIN_TASK_BYTES)
+    busy = min(shuffle_partitions(rows), 1 + output_bytes // MIN_TASK_BYTES)
+    return max(busy, output_bytes // MAX_TASK_BYTES)
 
 
 def packed(scan: DataFrame) -> DataFrame:
