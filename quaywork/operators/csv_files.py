@@ -1,16 +1,31 @@
-"""Jobs over header CSV files: export them in one layout, check their headers, suggest types."""
+"""Jobs over header CSV files: export them in one layout, check them, map them whole."""
 
-from collections.abc import Sequence
+import csv
+import io
+import sys
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    LongType,
+    StructType,
+    TimestampNTZType,
+)
 
 from quaywork.catalog import column
 from quaywork.functions.casts import is_bad_value
 from quaywork.functions.fields import csv_fields, csv_value, is_blank, once
+from quaywork.schemas import parse_schema, told_apart
 from quaywork.sinks import exports
-from quaywork.sources import header_csv
+from quaywork.sources import header_csv, listing
+from quaywork.sources.csv_pieces import read_pieces, spread
+from quaywork.sources.task_files import TaskFiles
+from quaywork.workspace import materialize
 
 # The types that `suggest_types` tries, narrowest first.
 CANDIDATE_TYPES = (LongType(), DoubleType(), BooleanType(), DateType(), TimestampNTZType())
@@ -24,22 +39,86 @@ def export_header_csv(
     Each record starts with its `file_path`. Without `columns`, an extra pass finds every name in
     the headers. Names that Spark cannot tell apart, such as `id` and `ID`, get a number appended.
     """
-    texts = header_csv.read_folder(spark, input_path).drop("piece_start")
+    texts = header_csv.read_folder(spark, input_path)
     columns = header_csv.column_names(texts) if columns is None else columns
-    names = _told_apart(["file_path", "record_no", *columns])
+    names = told_apart(["file_path", "record_no", *columns])
     records = header_csv.parse(texts, columns).toDF(*names)
     records = records.select([column(name) for name in names if name != "record_no"])
     exports.write_csv(records, output_path, header=True)
     return exports.read_csv(spark, output_path, records.schema, header=True)
 
 
-def _told_apart(names: Sequence[str]) -> list[str]:
-    taken: dict[str, str] = {}
-    for place, name in enumerate(names):
-        while not name or name.lower() in taken:
-            name += f"_{place}"
-        taken[name.lower()] = name
-    return list(taken.values())
+def map_files(
+    spark: SparkSession,
+    input_path: str,
+    function: Callable[[str, pd.DataFrame], pd.DataFrame],
+    schema: str | StructType,
+    output_path: str,
+) -> DataFrame:
+    """Write what `function` makes of each whole file as CSV, and return it as read back.
+
+    It gets the file's relative path and all its records in order, as strings under the file's own
+    header, and returns rows of `schema`. Files without records are skipped. A file has to fit into
+    a task's memory; `header_csv.parse` has no such limit.
+    """
+    schema = parse_schema(schema)
+
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store = TaskFiles()
+        for file in (file for batch in batches for file in batch.itertuples()):
+            with store.unpack(file.path) as stream:
+                records = _frame(stream.read().decode("utf-8-sig", errors="replace"))
+            if len(records):
+                yield function(file.file_path, records)
+
+    files = materialize(listing.list_files(spark, input_path))
+    (total_bytes,) = files.agg(F.sum("length")).first()
+    rows = spread(files, total_bytes).mapInPandas(apply, schema)
+    exports.write_csv(rows, output_path, header=True)
+    return exports.read_csv(spark, output_path, schema, header=True)
+
+
+def _frame(text: str) -> pd.DataFrame:
+    csv.field_size_limit(sys.maxsize)
+    lines = filter(None, csv.reader(io.StringIO(text, newline="")))
+    header, records = next(lines, []), list(lines)
+    columns = {
+        name: ["".join(fields[place : place + 1]) or None for fields in records]
+        for place, name in enumerate(header)
+    }
+    return pd.DataFrame(columns, dtype="string")
+
+
+def audit_folder(requests: DataFrame, folder: str) -> DataFrame:
+    """Account for every file below a folder and every requested `location`, a full path or a URI.
+
+    `status` is the first that applies of `missing`, `unrequested`, `empty` and `read`. A requested
+    file is read once for its `record_count`, however often it is asked for.
+    """
+    spark = requests.sparkSession
+    path = listing.full_path(spark, F.col("location"), folder).alias("path")
+    wanted = requests.groupBy(path).agg(F.count(F.lit(1)).alias("requests"))
+    landed = listing.list_files(spark, folder).drop("file_path")
+    files = materialize(landed.join(wanted, "path", "full"))
+    pieces = read_pieces(files.dropna().select("path", "length", F.col("path").alias("whole")))
+    counts = (
+        header_csv.split_records(pieces)
+        .groupBy(F.col("whole").alias("path"))
+        .agg(F.sum(F.array_size("records")).alias("record_count"))
+    )
+    status = (
+        F.when(F.isnull("length"), "missing")
+        .when(F.isnull("requests"), "unrequested")
+        .when(F.col("record_count") == 0, "empty")
+        .otherwise("read")
+    )
+    return files.join(counts, "path", "left").select(
+        listing.relative_path(spark, folder).alias("file_path"),
+        status.alias("status"),
+        F.coalesce("requests", F.lit(0)).alias("request_count"),
+        F.col("length").alias("file_bytes"),
+        "record_count",
+    )
 
 
 def header_drift(texts: DataFrame, expected: Sequence[str]) -> DataFrame:

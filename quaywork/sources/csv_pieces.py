@@ -31,6 +31,9 @@ _BYTE_ORDER_MARK = "\ufeff".encode()
 _QUOTES = rf'(?<=[^,\n])"|{QUOTED}'
 _RECORD = rf'(?:[^"\n]++|{_QUOTES})*+\n'
 _EMPTY_LINES = r"(?:\r?\n)*+"
+# A record runs to the next line ending outside quotes. Empty lines are no records.
+RECORD_TEXT = rf'((?:[^"\r\n]++|\r(?!\n)|(?<![^,\n]){QUOTED}|")++)'
+_RECORD_TEXTS = re.compile(RECORD_TEXT.encode())
 _ALL_QUOTES_CLOSED = re.compile(rf'(?:[^"]++|{_QUOTES})*+'.encode())
 _FIRST_RECORD = re.compile(_RECORD.encode())
 _WHOLE_RECORDS = re.compile(f"(?:{_RECORD})*+".encode())
@@ -44,37 +47,43 @@ _CHUNK_FACTS = (
 
 
 def read_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Turn rows with a `path` and its `length` into rows with `piece_start` and `csv_text`.
+    """Turn rows with a `path` and its `length` into rows with `records_before` and `csv_text`.
 
     Other columns are kept. A file without records gives one piece; in any other file, every piece
-    holds a record.
+    holds a record. `records_before` counts those of the file's earlier pieces.
     """
     is_large = (F.col("length") > piece_bytes) & ~is_compressed()
     cost = F.col("length") + _OPEN_COST_BYTES
     total, large_files = files.agg(F.sum(cost), F.count_if(is_large)).first()
-    whole = {"piece_start": F.lit(0).cast("long"), "piece_end": F.col("length")}
+    zero = F.lit(0).cast("long")
+    whole = {"piece_start": zero, "piece_end": F.col("length"), "records_before": zero}
     spans = files.where(~is_large).withColumns(whole)
     if large_files:
         large = files.where(is_large)
         cuts = _record_spans(large.select("path", "length").distinct(), piece_bytes, total)
-        spans = spans.unionByName(large.join(cuts, "path"))
+        spans = spans.unionByName(large.join(_numbered(cuts, total), "path"))
     kept = files.drop("path", "length")
     names = kept.columns
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = TaskFiles()
         for batch in batches:
-            for row, span in enumerate(batch.to_pylist()):
-                for start, piece in _pieces_of(store, span, piece_bytes):
-                    yield (
-                        batch.slice(row, 1)
-                        .select(names)
-                        .append_column("piece_start", pa.array([start], pa.int64()))
-                        .append_column("csv_text", pa.array([piece.decode(errors="replace")]))
-                    )
-
-    added = kept.selectExpr("*", "bigint(NULL) AS piece_start", "string(NULL) AS csv_text")
-    return _spread(spans, total).mapInArrow(read, added.schema)
+            pieces = (
+                (row, *piece)
+                for row, span in enumerate(batch.to_pylist())
+                for piece in _pieces_of(store, span, piece_bytes)
+            )
+            for rows, before, contents in _bundles(pieces):
+                texts = [content.decode(errors="replace") for content in contents]
+                yield (
+                    batch.take(rows)
+                    .select(names)
+                    .append_column("records_before", pa.array(before, pa.int64()))
+                    .append_column("csv_text", pa.array(texts))
+                )
+
+    added = kept.selectExpr("*", "bigint(NULL) AS records_before", "string(NULL) AS csv_text")
+    return spread(spans, total).mapInArrow(read, added.schema)
 
 
 def is_compressed() -> Column:
@@ -82,7 +91,7 @@ def is_compressed() -> Column:
     return F.substring_index("path", ".", -1).isin(*_COMPRESSIONS)
 
 
-def _spread(work: DataFrame, total_bytes: int | None) -> DataFrame:
+def spread(work: DataFrame, total_bytes: int | None) -> DataFrame:
     """Size tasks by the bytes they will read, of which Spark's own statistics know nothing."""
     total_bytes = total_bytes or 1
     cores = work.sparkSession.sparkContext.defaultParallelism
@@ -90,12 +99,47 @@ def _spread(work: DataFrame, total_bytes: int | None) -> DataFrame:
     return work.repartition(max(busy_cores, math.ceil(total_bytes / TASK_BYTES)))
 
 
+def _bundles(pieces: Iterator[tuple[int, int, bytes]]) -> Iterator[Iterator[list]]:
+    """Gather small pieces until they are worth a batch, and give them by column."""
+    bundle, size = [], 0
+    for piece in pieces:
+        bundle.append(piece)
+        size += len(piece[-1])
+        if size >= MIN_TASK_BYTES:
+            yield map(list, zip(*bundle))
+            bundle, size = [], 0
+    if bundle:
+        yield map(list, zip(*bundle))
+
+
+def _numbered(spans: DataFrame, total_bytes: int) -> DataFrame:
+    """Replace each span's `length` by the number of `records_before` it in its file."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = TaskFiles()
+        for batch in batches:
+            counts = [
+                sum(_record_count(piece) for _, piece in _pieces_of(store, span, PIECE_BYTES))
+                for span in batch.to_pylist()
+            ]
+            yield batch.append_column("records", pa.array(counts, pa.int64()))
+
+    spans = spread(spans, total_bytes).withColumn("records_before", F.lit(0))
+    counted = spans.mapInArrow(count, f"{spans.schema.toDDL()}, records BIGINT")
+    so_far = F.sum("records").over(Window.partitionBy("path").orderBy("piece_start", "piece_end"))
+    return counted.withColumn("records_before", so_far - F.col("records")).drop("length", "records")
+
+
+def _record_count(piece: bytes) -> int:
+    return max(0, len(_RECORD_TEXTS.findall(piece.removeprefix(_BYTE_ORDER_MARK))) - 1)
+
+
 def _record_spans(files: DataFrame, piece_bytes: int, total_bytes: int) -> DataFrame:
     """Cut files into spans of about `piece_bytes` that start and end between records."""
     offsets = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(piece_bytes))
     chunks = files.withColumn("offset", F.explode(offsets))
     chunks = chunks.withColumn("next_offset", F.col("offset") + piece_bytes)
-    facts = _spread(chunks, total_bytes).mapInArrow(_scan_chunks, _CHUNK_FACTS)
+    facts = spread(chunks, total_bytes).mapInArrow(_scan_chunks, _CHUNK_FACTS)
 
     # A chunk either ends in the same state however it starts, keeps its state or inverts it.
     in_order = Window.partitionBy("path").orderBy("offset")
@@ -111,7 +155,7 @@ def _record_spans(files: DataFrame, piece_bytes: int, total_bytes: int) -> DataF
         .withColumn("inside_after", (last_anchor + F.col("inversions")) % 2 == 1)
         .withColumn("piece_start", start)
         .where(F.col("piece_start").isNotNull())
-        .select("path", "piece_start", end.alias("piece_end"))
+        .select("path", "length", "piece_start", end.alias("piece_end"))
     )
 
 
@@ -160,12 +204,12 @@ def _pieces_of(store: TaskFiles, span: dict, piece_bytes: int) -> Iterator[tuple
     with store.open(span["path"]) as file:
         piece = _piece(file, span["piece_start"], span["piece_end"], span["length"])
     if piece is not None:
-        yield span["piece_start"], piece
+        yield span["records_before"], piece
 
 
 def _streamed_pieces(blocks: Iterator[bytes]) -> Iterator[tuple[int, bytes]]:
     """Cut a file that can only be read from its start, holding about one block at a time."""
-    header, pending, start = b"", b"", 0
+    header, pending, before = b"", b"", 0
     for block in chain(blocks, [b"\n"]):
         pending += block
         if not header:
@@ -176,10 +220,10 @@ def _streamed_pieces(blocks: Iterator[bytes]) -> Iterator[tuple[int, bytes]]:
         records = _WHOLE_RECORDS.match(pending)[0]
         pending = pending[len(records) :]
         if not _NO_RECORDS.fullmatch(records):
-            yield start, header + records
-            start += len(records)
-    if pending or start == 0:
-        yield start, header + pending
+            yield before, header + records
+            before += _record_count(header + records)
+    if pending or before == 0:
+        yield before, header + pending
 
 
 def _piece(file, start: int, end: int, length: int) -> bytes | None:

@@ -12,14 +12,13 @@ columns that a header lacks are null; fields beyond the header are dropped.
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywork import filesystem
 from quaywork.catalog import column
-from quaywork.functions.fields import QUOTED, csv_fields, csv_value, once
-from quaywork.sizing import packed
-from quaywork.sources.csv_pieces import PIECE_BYTES, is_compressed, read_pieces
+from quaywork.functions.fields import csv_fields, csv_value, once
+from quaywork.sources.csv_pieces import PIECE_BYTES, RECORD_TEXT, read_pieces
+from quaywork.sources.listing import full_path, list_files
 from quaywork.sources.task_files import TaskFiles
 from quaywork.workspace import materialize
 
@@ -29,34 +28,14 @@ MAX_COLUMNS = 10_000
 _MAX_NAME_BYTES = 255
 _MAX_PATH_BYTES = 4095
 
-# A record runs to the next line ending outside quotes. Only a quote at a field's start opens any.
-_RECORD = rf'((?:[^"\r\n]++|\r(?!\n)|(?<![^,\n]){QUOTED}|")++)'
-
 
 def read_folder(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The text of a file or of all files below a folder: `file_path`, `piece_start`, `csv_text`.
+    """The text of every file that `listing.list_files` finds, even an empty or hidden one.
 
-    `file_path` is relative to the folder. A file above `piece_bytes` comes in several pieces, and
-    Spark skips one of zero bytes.
+    Gives `file_path`, `records_before` and `csv_text`. A file above `piece_bytes` comes in several
+    pieces, which `parse` numbers as one.
     """
-    files = packed(spark.read.load(path, format="binaryFile", recursiveFileLookup=True))
-    files = files.withColumn("file_path", relative_path(spark, path))
-    is_simple = (F.col("length") <= piece_bytes) & ~is_compressed()
-    simple = files.where(is_simple).select(
-        "file_path",
-        F.lit(0).cast("long").alias("piece_start"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
-    others = files.where(~is_simple).select("file_path", "path", "length")
-    return simple.unionByName(read_pieces(others, piece_bytes)) if others.count() else simple
-
-
-def relative_path(spark: SparkSession, root: str) -> Column:
-    """The column `path` relative to the folder `root`, or to the folder of the file `root`."""
-    root = filesystem.qualified(spark, root)
-    prefix = (root if filesystem.is_folder(spark, root) else root.rpartition("/")[0]) + "/"
-    path = F.col("path")
-    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
+    return read_pieces(materialize(list_files(spark, path)), piece_bytes)
 
 
 def split_records(texts: DataFrame) -> DataFrame:
@@ -66,7 +45,7 @@ def split_records(texts: DataFrame) -> DataFrame:
     lines = F.col("_lines")
     names = F.transform(csv_fields(F.get(lines, 0)), lambda name: F.nvl(csv_value(name), F.lit("")))
     return (
-        texts.withColumn("_lines", once(F.regexp_extract_all(text, F.lit(_RECORD))))
+        texts.withColumn("_lines", once(F.regexp_extract_all(text, F.lit(RECORD_TEXT))))
         .withColumns({"header": names, "records": F.slice(lines, 2, F.array_size(lines))})
         .drop("csv_text", "_lines")
     )
@@ -75,10 +54,12 @@ def split_records(texts: DataFrame) -> DataFrame:
 def parse(texts: DataFrame, columns: Sequence[str], *, keep_empty: bool = False) -> DataFrame:
     """One row per record: the other columns of `texts`, `record_no` and the named `columns`.
 
-    `record_no` counts from 1 in each `csv_text`. With `keep_empty`, a text without records gives
-    one row with a null `record_no`.
+    `record_no` counts from 1, after a piece's `records_before`. With `keep_empty`, a text without
+    records gives one row with a null `record_no`.
     """
-    others = [column(name) for name in texts.columns if name != "csv_text"]
+    others = [column(name) for name in texts.drop("csv_text", "records_before").columns]
+    before = F.col("records_before") if "records_before" in texts.columns else F.lit(0)
+    first_no = (before.cast("long") + 1).alias("_first_no")
     header = F.col("header")
     from_end = [F.array_position(F.reverse(header), name) for name in columns]
     places = [F.when(place > 0, F.array_size(header) - place).cast("int") for place in from_end]
@@ -90,10 +71,10 @@ def parse(texts: DataFrame, columns: Sequence[str], *, keep_empty: bool = False)
     return (
         split_records(texts)
         .withColumn("_places", once(F.array(*places)))
-        .select(*others, "_places", explode("records").alias("_index", "_record"))
+        .select(*others, "_places", first_no, explode("records").alias("_index", "_record"))
         .withColumn("_fields", once(csv_fields(F.col("_record"))))
         .withColumn("_values", once(F.struct(*values)))
-        .select(*others, (F.col("_index") + 1).alias("record_no"), "_values.*")
+        .select(*others, (F.col("_first_no") + F.col("_index")).alias("record_no"), "_values.*")
     )
 
 
@@ -110,26 +91,25 @@ def column_names(texts: DataFrame) -> list[str]:
 def read_listed(
     requests: DataFrame, folder: str, columns: Sequence[str], piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
-    """Read the file that each row's `file_path` names below `folder`, and no others.
+    """Read the file that each row's `file_path` names, and no others.
 
     Gives the row's own columns, a `status` and `columns`: one `read` row per record, or a single
-    `empty` or `missing` row. Paths are literal, never patterns, and cannot leave the folder.
-    Tasks open the files themselves, so the folder is never listed and the list never collected.
+    `empty` or `missing` row. A path is a URI, absolute, or relative to `folder`; it is never a
+    pattern and has no `..`. Tasks open the files themselves, so nothing is listed or collected.
     A file is read once per request, which spreads a much-requested one over all tasks.
     """
     spark = requests.sparkSession
-    root = filesystem.qualified(spark, folder)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = TaskFiles()
         for batch in batches:
-            paths = [_path_below(root, name) for name in batch["file_path"].to_pylist()]
-            lengths = [path and store.length(path) for path in paths]
-            located = batch.append_column("path", pa.array(paths, pa.string()))
-            yield located.append_column("length", pa.array(lengths, pa.int64()))
+            paths = batch["path"].to_pylist()
+            lengths = [store.length(path) if _is_plain(path) else None for path in paths]
+            yield batch.append_column("length", pa.array(lengths, pa.int64()))
 
     schema = f"{requests.schema.toDDL()}, path STRING, length BIGINT"
-    spread = requests.repartition(spark.sparkContext.defaultParallelism)
+    located = requests.withColumn("path", full_path(spark, F.col("file_path"), folder))
+    spread = located.repartition(spark.sparkContext.defaultParallelism)
     files = materialize(spread.mapInArrow(measure, schema))
     found = F.col("length").isNotNull()
     records = parse(read_pieces(files.where(found), piece_bytes), columns, keep_empty=True)
@@ -139,11 +119,9 @@ def read_listed(
     return read.unionByName(missing, allowMissingColumns=True)
 
 
-def _path_below(root: str, name: str | None) -> str | None:
-    """The full path for a plain relative name; None for one that no file below `root` can have."""
-    if name is None or "\0" in name or len(f"{root}/{name}".encode()) > _MAX_PATH_BYTES:
-        return None
-    parts = name.split("/")
-    if any(part in ("", ".", "..") or len(part.encode()) > _MAX_NAME_BYTES for part in parts):
-        return None
-    return f"{root}/{name}"
+def _is_plain(path: str | None) -> bool:
+    """Whether a file can have exactly this qualified path."""
+    if path is None or "\0" in path or len(path.encode()) > _MAX_PATH_BYTES:
+        return False
+    parts = path.replace("://", "/", 1).split("/")
+    return all(0 < len(p.encode()) <= _MAX_NAME_BYTES and p not in (".", "..") for p in parts)

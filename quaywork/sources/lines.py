@@ -2,15 +2,17 @@
 
 import re
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from quaywork import filesystem
 from quaywork.functions import casts, fields
 from quaywork.schemas import parse_schema
 from quaywork.sizing import packed
+from quaywork.sources.listing import is_hidden, list_files
 
 BROKEN_QUOTING = "broken_quoting"
 FIELD_COUNT = "field_count"
@@ -22,11 +24,22 @@ _COMMON_DELIMITERS = (",", ";", "|", "\t")
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line of a file, a pattern or a folder tree: `source_file` and `line_text`.
 
-    No header is skipped and empty lines are kept. Large files are read by many tasks.
+    No header is skipped and empty lines are kept. Large files are read by many tasks. Spark cannot
+    read a file whose name starts with `_` or `.`: naming one is an error, and `skipped_files` lists
+    those in a folder.
     """
+    for named in [path] if isinstance(path, str) else path:
+        if re.search(r"(?:\A|/)[_.][^/]*\Z", named) and not filesystem.is_folder(spark, named):
+            raise ValueError(f"{named} would be skipped for its name; rename it")
     return with_source_file(packed(spark.read.text(path, recursiveFileLookup=True)))
 
 
+def skipped_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The `path` and `length` of each file that `read_lines` passes over for its name."""
+    listings = (list_files(spark, named) for named in ([path] if isinstance(path, str) else path))
+    return reduce(DataFrame.union, listings).where(is_hidden(F.col("file_path"))).drop("file_path")
+
+
 def with_source_file(text: DataFrame) -> DataFrame:
     """Name the columns of a batch or streaming text scan as `read_lines` does."""
     return text.select(

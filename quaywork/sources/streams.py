@@ -5,13 +5,16 @@ from pyspark.sql.types import StructType
 
 from quaywork import filesystem
 from quaywork.schemas import parse_schema
-from quaywork.sources.header_csv import relative_path
 from quaywork.sources.lines import with_source_file
+from quaywork.sources.listing import relative_path
 
 # Spark skips files whose modification time is a week behind the newest. Copied files keep old
 # times and would be lost, so that limit is lifted.
 _FILE_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
 
+# A backlog is worked off in batches of so many bytes for each core, unless the caller sets a limit.
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -38,12 +41,14 @@ def read_messages(
     if filesystem.exists(spark, path) and not filesystem.is_folder(spark, path):
         # The file source takes only folders and patterns: name a single file as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
+    if not {"maxfilespertrigger", "maxbytespertrigger"} & {key.lower() for key in options}:
+        options["maxBytesPerTrigger"] = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return reader.options(**{**_FILE_OPTIONS, **options}).load(path)
 
 
-def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
+def watch_lines(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """The lines of text files as they land below a folder: `source_file` and `line_text`."""
-    return with_source_file(read_messages(spark, folder, None, "text"))
+    return with_source_file(read_messages(spark, folder, None, "text", **options))
 
 
 def watch_files(spark: SparkSession, folder: str, **options: object) -> DataFrame:

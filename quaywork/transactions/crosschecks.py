@@ -16,7 +16,7 @@ fields AS (
                PARTITION BY file_path ORDER BY place
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS line
     FROM tokens)
-SELECT file_path, (row_number() OVER (PARTITION BY file_path ORDER BY line) - 1)::INT AS record_no,
+SELECT file_path, row_number() OVER (PARTITION BY file_path ORDER BY line) - 1 AS record_no,
        list(if(field[1] = '"', replace(field[2:-2], '""', '"'), field) ORDER BY place) AS items
 FROM fields GROUP BY file_path, line HAVING list(field) <> ['']
 """

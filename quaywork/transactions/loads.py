@@ -1,8 +1,10 @@
 """Load transaction files into typed tables, in one batch or as they arrive."""
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaywork.operators.csv_files import map_files
 from quaywork.operators.skew import latest_per_key
 from quaywork.sinks import tables
 from quaywork.sources import header_csv
@@ -10,6 +12,7 @@ from quaywork.sources.csv_pieces import read_pieces
 from quaywork.sources.streams import watch_files
 from quaywork.streaming.consumer import Batch, Consumer, Output, cached
 from quaywork.transactions.records import TRANSACTION_COLUMNS, invalid, valid
+from quaywork.workspace import materialize
 
 TRANSACTION_SCHEMA = (
     "file_path STRING, txn_id STRING, account_id STRING, booked_at TIMESTAMP_NTZ, "
@@ -19,6 +22,24 @@ DAILY_TOTALS_SCHEMA = (
     "booked_date DATE, currency STRING, record_count BIGINT, amount_sum DECIMAL(24,2), "
     "last_booked_at TIMESTAMP_NTZ"
 )
+FILLED_SCHEMA = (
+    "file_path STRING, record_no BIGINT, file_records BIGINT, txn_id STRING, currency STRING"
+)
+
+
+def fill_currencies(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Write out every record's id and currency, an empty one taken from the records above it."""
+
+    def fill(file_path: str, records: pd.DataFrame) -> pd.DataFrame:
+        rows = records.reindex(columns=["txn_id", "currency"]).astype("string")
+        return rows.assign(
+            file_path=file_path,
+            record_no=range(1, len(rows) + 1),
+            file_records=len(rows),
+            currency=rows["currency"].ffill(),
+        )
+
+    return map_files(spark, input_path, fill, FILLED_SCHEMA, output_path)
 
 
 def load_latest_versions(texts: DataFrame, table: str, quarantine: str) -> None:
@@ -27,9 +48,9 @@ def load_latest_versions(texts: DataFrame, table: str, quarantine: str) -> None:
     `texts` are files or their pieces, as `header_csv.read_folder` gives them, with a `landed_at`.
     The version in the file that landed last wins, then the greater path, then the later record.
     """
-    records = header_csv.parse(texts, TRANSACTION_COLUMNS)
+    records = materialize(header_csv.parse(texts, TRANSACTION_COLUMNS))
     tables.replace(invalid(records), quarantine)
-    order = ["landed_at", "file_path", "piece_start", "record_no"]
+    order = ["landed_at", "file_path", "record_no"]
     latest = latest_per_key(valid(records), ["txn_id"], order, count_as="versions")
     tables.replace(latest.select(*TRANSACTION_COLUMNS, "file_path", "versions"), table)
 
@@ -44,7 +65,7 @@ def watch_transactions(
 
     def handle(batch: Batch) -> None:
         records = header_csv.parse(read_pieces(batch.rows), TRANSACTION_COLUMNS)
-        with cached(valid(records).drop("piece_start", "record_no")) as transactions:
+        with cached(valid(records).drop("record_no")) as transactions:
             batch.append(transactions, table)
             figures = transactions.select(
                 F.col("booked_at").cast("date").alias("booked_date"),

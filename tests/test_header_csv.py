@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quaywork.operators.csv_files import export_header_csv, header_drift
+from quaywork.operators.csv_files import audit_folder, export_header_csv, header_drift
 from quaywork.sinks import tables
 from quaywork.sources import header_csv
 from quaywork.sources.csv_pieces import PIECE_BYTES
-from quaywork.transactions.loads import load_latest_versions
+from quaywork.transactions.loads import fill_currencies, load_latest_versions
 from quaywork.transactions.records import TRANSACTION_COLUMNS
 from tests.awkward import HEADER
 from tests.support import tuples, write_files
@@ -55,8 +55,9 @@ def folder(files, tmp_path_factory):
 def test_records_and_their_order_do_not_depend_on_the_pieces(spark, files, folder, piece_bytes):
     texts = header_csv.read_folder(spark, folder, piece_bytes)
     found = {name: [] for name in files}
-    for name, _, _, *record in tuples(header_csv.parse(texts, TRANSACTION_COLUMNS)):
+    for name, record_no, *record in tuples(header_csv.parse(texts, TRANSACTION_COLUMNS)):
         found[name].append(tuple(record))
+        assert record_no == len(found[name])
     assert found == {name: python_records(text) for name, text in files.items()}
 
 
@@ -113,3 +114,47 @@ def test_the_last_valid_version_wins_across_pieces(spark, work, tmp_path):
     assert tuples(tables.read(spark, work.table("t")).select("amount", "versions")) == [(29, 30)]
     quarantined = tables.read(spark, work.table("q")).select("file_path", "amount", "reason")
     assert tuples(quarantined) == [("a.csv", "oops", "bad_amount")]
+
+
+def test_empty_and_hidden_files_are_read_but_markers_are_not(spark, tmp_path):
+    files = {"nothing.csv": "", "_a.csv": "id\n1\n", "in/.old/b.csv": "id\n", "_SUCCESS": ""}
+    drift = header_drift(header_csv.read_folder(spark, write_files(tmp_path, files)), ["id"])
+    assert tuples(drift.select("file_path", "status", "record_count")) == [
+        ("_a.csv", "exact", 1),
+        ("in/.old/b.csv", "exact", 0),
+        ("nothing.csv", "empty", 0),
+    ]
+    assert header_csv.read_folder(spark, f"{tmp_path}/*.csv").count() == 2
+    assert header_csv.read_folder(spark, f"{tmp_path}/_a.csv").first().file_path == "_a.csv"
+
+
+def test_lists_may_hold_full_paths_and_uris(spark, tmp_path):
+    folder = write_files(tmp_path, {"_a b.csv": "id\n1\n", "c.csv": "", "d.csv": "id\n2\n"})
+    spellings = [f"{prefix}{folder}/_a b.csv" for prefix in ("", "file:", "file://")]
+    locations = [(path,) for path in (*spellings, f"{folder}/c.csv", f"{folder}/*.csv", None)]
+    requests = spark.createDataFrame(locations, "file_path STRING")
+    read = header_csv.read_listed(requests, "/elsewhere", ["id"]).select("status", "id")
+    assert Counter(tuples(read)) == {("read", "1"): 3, ("empty", None): 1, ("missing", None): 2}
+    assert tuples(audit_folder(requests.toDF("location"), folder)) == [
+        (None, "missing", 1, None, None),
+        ("*.csv", "missing", 1, None, None),
+        ("_a b.csv", "read", 3, 5, 1),
+        ("c.csv", "empty", 1, 0, 0),
+        ("d.csv", "unrequested", 0, 5, None),
+    ]
+
+
+def test_a_function_gets_each_file_whole(spark, work, tmp_path):
+    files = {
+        "a.csv": '\ufeffcurrency,txn_id\r\n,1\r\nEUR,"2\nb"\r\n\r\n,3,extra\r\n""',
+        "b.csv": "memo\nx\n",
+        "c.csv": "txn_id\n",
+        "d.csv": "",
+    }
+    assert tuples(fill_currencies(spark, write_files(tmp_path, files), work.path("out"))) == [
+        ("a.csv", 1, 4, "1", None),
+        ("a.csv", 2, 4, "2\nb", "EUR"),
+        ("a.csv", 3, 4, "3", "EUR"),
+        ("a.csv", 4, 4, None, "EUR"),
+        ("b.csv", 1, 1, None, None),
+    ]
