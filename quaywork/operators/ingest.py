@@ -8,20 +8,29 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quaywork import catalog
 from quaywork.functions.fields import is_blank
 from quaywork.operators.skew import look_up
 from quaywork.sinks import tables
-from quaywork.sources.lines import BROKEN_QUOTING, FIELD_COUNT, LineFormat, plain_path, read_lines
+from quaywork.sources.lines import (
+    BROKEN_QUOTING,
+    FIELD_COUNT,
+    LineFormat,
+    plain_path,
+    read_lines,
+    skipped_files,
+)
 from quaywork.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 LOADED = "loaded"
 REJECTED = "rejected"
+SKIPPED = "skipped"
 
 # A large file may be delivered in shards, named like `results.csv-00002-of-00016`.
 SHARD_SUFFIX = r"-[0-9]{5,}-of-[0-9]{5,}\z"
@@ -42,18 +51,25 @@ class LoadReport:
     rows_total: int
     files: DataFrame
     faulty_lines: DataFrame
+    path: str | list[str]
 
     @property
     def rejected(self) -> DataFrame:
         """The files that added nothing."""
         return self.files.where(F.col("status") == REJECTED)
 
+    @property
+    def skipped(self) -> DataFrame:
+        """The `file_path` of each file that was not read for its name, from a new listing."""
+        hidden = skipped_files(self.files.sparkSession, self.path)
+        return hidden.select(F.col("path").alias("file_path"), F.lit(SKIPPED).alias("status"))
+
 
-def judge_files(lines: DataFrame, line_format: LineFormat) -> DataFrame:
+def judge_files(lines: DataFrame, line_format: LineFormat, *, sharded: bool = False) -> DataFrame:
     """Decide for each `source_file` whether it can be loaded. Only counts are shuffled.
 
-    Gives its `file_path`, which the shards of one file share, their common `status`, and its own
-    `line_count`, `record_count` and `bad_lines`.
+    Gives its `file_path`, `status`, `line_count`, `record_count` and `bad_lines`. With `sharded`,
+    the shards of one file share their path and their status.
     """
     line = F.col("line_text")
     doubtful = lines.select(
@@ -61,7 +77,10 @@ def judge_files(lines: DataFrame, line_format: LineFormat) -> DataFrame:
         line_format.is_record(line).alias("is_record"),
         F.when(~line_format.is_plainly_sound(line), line).alias("line_text"),
     )
-    faults = F.sum("bad_lines").over(Window.partitionBy("file_path"))
+    path, faults = F.col("source_file"), F.col("bad_lines")
+    if sharded:
+        path = F.regexp_replace(path, SHARD_SUFFIX, "")
+        faults = F.sum(faults).over(Window.partitionBy("file_path"))
     return (
         line_format.parse(doubtful)
         .groupBy("source_file")
@@ -70,7 +89,7 @@ def judge_files(lines: DataFrame, line_format: LineFormat) -> DataFrame:
             F.count_if("is_record").alias("record_count"),
             F.count("problem").alias("bad_lines"),
         )
-        .withColumn("file_path", plain_path(F.regexp_replace("source_file", SHARD_SUFFIX, "")))
+        .withColumn("file_path", plain_path(path))
         .withColumn("status", F.when(faults > 0, REJECTED).otherwise(LOADED))
     )
 
@@ -90,23 +109,29 @@ def separate(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_files(
-    spark: SparkSession, path: str | list[str], table: str, line_format: LineFormat
+    spark: SparkSession,
+    path: str | list[str],
+    table: str,
+    line_format: LineFormat,
+    *,
+    sharded: bool = False,
+    default_project: str | None = None,
 ) -> LoadReport:
     """Append the files at `path` to a table, which is created if missing.
 
     A file with any faulty line adds nothing and is reported. Nothing is deduplicated: loading a
     file twice appends it twice. The files are read twice, to judge them and to load them, and
-    must not change meanwhile.
+    must not change meanwhile. `sharded` is as in `judge_files`.
     """
-    lines = read_lines(spark, path)
-    files = materialize(judge_files(lines, line_format))
+    table, lines = catalog.resolved(table, default_project), read_lines(spark, path)
+    files = materialize(judge_files(lines, line_format, sharded=sharded))
     accepted, rejected = separate(lines, files)
     rows_loaded = tables.append(line_format.records(accepted.drop("source_file")), table)
     rows_total = tables.read(spark, table).count()
     log.info("loaded %d rows; %s now holds %d", rows_loaded, table, rows_total)
     faulty = line_format.parse(rejected).where(F.col("problem").isNotNull())
     faulty = faulty.select(*lines.columns, "problem", "bad_column")
-    return LoadReport(rows_loaded, rows_total, files, faulty)
+    return LoadReport(rows_loaded, rows_total, files, faulty, path)
 
 
 def ingest_delimited(
@@ -115,9 +140,10 @@ def ingest_delimited(
     table: str,
     schema: str | StructType,
     delimiter: str = ",",
+    **options: object,
 ) -> LoadReport:
     """`load_files` for lines that are cut at every delimiter."""
-    return load_files(spark, path, table, LineFormat(schema, delimiter))
+    return load_files(spark, path, table, LineFormat(schema, delimiter), **options)
 
 
 def load_csv(
@@ -126,9 +152,10 @@ def load_csv(
     table: str,
     schema: str | StructType,
     delimiter: str = ",",
+    **options: object,
 ) -> LoadReport:
     """`load_files` for headerless CSV with one record per line."""
-    return load_files(spark, path, table, LineFormat(schema, delimiter, quoted=True))
+    return load_files(spark, path, table, LineFormat(schema, delimiter, quoted=True), **options)
 
 
 def load_with_quarantine(
@@ -137,12 +164,14 @@ def load_with_quarantine(
     table: str,
     quarantine: str,
     required: Sequence[str] = (),
+    state_folder: str | None = None,
 ) -> tuple[int, int]:
     """Append sound lines to `table` and the others to `quarantine`; return both counts.
 
     A quarantined row keeps its columns and gains the first `reason` that applies: `blank`,
     `broken_quoting`, `field_count`, `bad_number` for a value that does not fit its type, or
     `missing_key` for a blank `required` column. For the last two, `bad_column` names the column.
+    A run that is repeated with the same `state_folder` makes only the appends that are missing.
     """
     names = line_format.struct.names
     blank_keys = (F.when(is_blank(F.col("texts")[key]), key) for key in names if key in required)
@@ -159,12 +188,17 @@ def load_with_quarantine(
     )
     judged = line_format.parse(lines).withColumn("reason", reason)
     sound = F.col("reason").isNull()
-    loaded = tables.append(judged.where(sound).select("record.*"), table)
-    set_aside = tables.append(
-        judged.where(~sound).select(*lines.columns, "reason", blamed.alias("bad_column")),
-        quarantine,
-    )
-    lines_read = lines.count()
+    refused = judged.where(~sound).select(*lines.columns, "reason", blamed.alias("bad_column"))
+    first, second = (state_folder and f"{state_folder}/append-{n}.json" for n in (1, 2))
+    loaded = first and tables.finish_append(lines.sparkSession, table, first)
+    if loaded is None:
+        seen = Observation()
+        counted = judged.observe(seen, F.count(F.lit(1)).alias("lines"))
+        loaded = tables.append(counted.where(sound).select("record.*"), table, receipt=first)
+        lines_read = seen.get["lines"]
+    else:
+        lines_read = lines.count()
+    set_aside = tables.append(refused, quarantine, receipt=second)
     if loaded + set_aside != lines_read:
         raise RuntimeError(f"read {lines_read} lines, loaded {loaded}, quarantined {set_aside}")
     log.info("loaded %d lines into %s and quarantined %d", loaded, table, set_aside)

@@ -16,22 +16,31 @@ from quaywork.workspace import Workspace
 LINE_KEY = ("file_name", "drop_date", "line_no")
 
 
-def ingest_results(spark: SparkSession, path: str, table: str) -> LoadReport:
+def ingest_results(spark: SparkSession, path: str, table: str, **options: object) -> LoadReport:
     """Append comma-split result files to a table, each file whole or not at all."""
-    return ingest.ingest_delimited(spark, path, table, RESULT_SCHEMA)
+    return ingest.ingest_delimited(spark, path, table, RESULT_SCHEMA, **options)
 
 
-def load_result_csv(spark: SparkSession, path: str, table: str) -> LoadReport:
+def load_result_csv(spark: SparkSession, path: str, table: str, **options: object) -> LoadReport:
     """Append quoted CSV result files to a table, each file whole or not at all."""
-    return ingest.load_csv(spark, path, table, RESULT_SCHEMA)
+    return ingest.load_csv(spark, path, table, RESULT_SCHEMA, **options)
 
 
 def ingest_new_results(
-    spark: SparkSession, folder: str, table: str, ledger: str, checkpoint: str, run_no: int
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    ledger: str,
+    checkpoint: str,
+    run_no: int,
+    *,
+    sharded: bool = False,
 ) -> Consumer:
     """Load the result files that no earlier run has handled, noting this run in the ledger."""
     audit = {"run_no": F.lit(run_no)}
-    return ingest_new_files(spark, folder, PLAIN_LINE, table, ledger, checkpoint, audit)
+    return ingest_new_files(
+        spark, folder, PLAIN_LINE, table, ledger, checkpoint, audit, sharded=sharded
+    )
 
 
 def scenario_totals(results: DataFrame) -> DataFrame:

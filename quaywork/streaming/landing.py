@@ -18,17 +18,20 @@ def ingest_new_files(
     ledger: str,
     checkpoint: str,
     audit_columns: Mapping[str, Column] | None = None,
+    *,
+    sharded: bool = False,
 ) -> Consumer:
     """Append the records of unhandled files to `table`, each with its `source_file`.
 
     A file is loaded whole or rejected for good. `ledger` gets a row for it either way, as
-    `judge_files` gives it, plus `audit_columns`. Shards of one file must land together.
+    `judge_files` gives it, plus `audit_columns`. With `sharded`, the shards of one file must land
+    together, and a backlog is one batch so that they stay together.
     """
-    stream = watch_lines(spark, folder)
+    stream = watch_lines(spark, folder, **({"maxFilesPerTrigger": 2**31 - 1} if sharded else {}))
     audit_columns = dict(audit_columns or {})
 
     def handle(batch: Batch) -> None:
-        with cached(judge_files(batch.rows, line_format)) as files:
+        with cached(judge_files(batch.rows, line_format, sharded=sharded)) as files:
             accepted, _ = separate(batch.rows, files)
             batch.append(line_format.records(accepted), table)
             batch.append(files.withColumns(audit_columns), ledger)

@@ -64,7 +64,8 @@ def test_files_load_whole_or_not_at_all(spark, work, tmp_path, monkeypatch, capl
         "big.csv-00001-of-00002": "c,1,NaN,1\n",
     }
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
-        report = loads.ingest_results(spark, write_files(tmp_path, files), work.table("t"))
+        folder = write_files(tmp_path, files)
+        report = loads.ingest_results(spark, folder, work.table("t"), sharded=True)
     assert tuples(tables.read(spark, work.table("t"))) == [("", None, None, None), ("a", 1, 1, 1)]
     assert tuples(report.rejected.select("file_path", "bad_lines")) == [
         (f"file:{tmp_path}/bad one+%.csv", 1),
@@ -112,3 +113,29 @@ def test_every_line_is_loaded_or_quarantined(spark, work, tmp_path):
         ("broken_quoting", None),
         ("missing_key", "jobid"),
     ]
+
+
+def test_files_named_like_shards_stand_alone_by_default(spark, work, tmp_path):
+    files = {"o-00000-of-00002": "a,1,1,1\n", "o-00001-of-00002": "b,x,1,1\n"}
+    report = loads.ingest_results(spark, write_files(tmp_path, files), work.table("t"))
+    assert report.rows_loaded == 1
+
+
+def test_hidden_files_are_reported_or_refused(spark, work, tmp_path):
+    hidden = [".drafts/c.csv", "_a.csv"]
+    names = [*hidden, "b.csv", "_day=1/d.csv", "_SUCCESS"]
+    folder = write_files(tmp_path, dict.fromkeys(names, "a,1,1,1\n"))
+    report = loads.ingest_results(spark, folder, work.table("t"))
+    assert report.rows_loaded == 2
+    assert tuples(report.skipped) == [(f"file:{folder}/{name}", "skipped") for name in hidden]
+    with pytest.raises(ValueError, match="rename it"):
+        loads.ingest_results(spark, f"{folder}/_a.csv", work.table("t"))
+
+
+def test_a_quarantine_load_resumes_between_its_two_appends(spark, work):
+    lines = spark.createDataFrame([("a,1,1,1",), ("b,x,1,1",)], "line_text STRING")
+    places = work.table("t"), work.table("quarantine")
+    with pytest.raises(Exception, match="SCHEMA_NOT_FOUND"):
+        ingest.load_with_quarantine(lines, PLAIN_LINE, places[0], "gone.t", (), work.path("state"))
+    assert ingest.load_with_quarantine(lines, PLAIN_LINE, *places, (), work.path("state")) == (1, 1)
+    assert [tables.read(spark, table).count() for table in places] == [1, 1]
