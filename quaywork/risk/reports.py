@@ -16,7 +16,7 @@ from quaywork.workspace import Workspace
 RESULTS = ("scenario_pnl",)
 WITH_BOOKS = ("scenario_pnl", "risk_runs", "risk_books")
 WITH_FACTORS = ("scenario_pnl", "scenario_factors")
-ORDER_STATISTICS = ("usable_results", "large_jobs", "value_band", "job_order_statistics")
+ORDER_STATISTICS = ("usable_results", "large_jobs", "value_band", "job_pieces", "order_statistics")
 JOB_RESULTS = ("usable_results", "large_jobs", "job_books", "job_results")
 
 
@@ -31,7 +31,7 @@ def risk_runner(spark: SparkSession, dataset: str) -> SqlRunner:
 
 
 def define(runner: SqlRunner, definitions: Sequence[str]) -> None:
-    """Store shared views and functions in the runner's default dataset."""
+    """Store shared views, functions and summary tables in the runner's default dataset."""
     for name in definitions:
         runner.declare(sql_file(f"definitions/{name}.sql"))
 
@@ -98,14 +98,16 @@ def job_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read(spark, work.table("job_summary"))
 
 
-def refresh_risk_report(spark: SparkSession, landing: str, dataset: str) -> DataFrame:
+def refresh_risk_report(
+    spark: SparkSession, landing: str, dataset: str, *, sharded: bool = False
+) -> DataFrame:
     """Ingest landed files, recompute each job's value at risk and publish it; return the report.
 
     `dataset` holds `scenario_pnl`, `risk_runs` and `risk_books`. The published `risk_report`
     changes only in the last stage and all at once, so any failure leaves the earlier one in place.
     Identical results count once, so running again on the same files publishes the same rows.
     """
-    ingest_results(spark, landing, f"{dataset}.scenario_pnl")
+    ingest_results(spark, landing, f"{dataset}.scenario_pnl", sharded=sharded)
     runner = risk_runner(spark, dataset)
     define(runner, [*ORDER_STATISTICS, "job_books"])
     draft, report = f"{dataset}.risk_report_draft", f"{dataset}.risk_report"

@@ -5,7 +5,7 @@ FROM job_books LEFT JOIN large_jobs USING (jobid);
 
 -- The usable results of registered jobs, with their day and book. The join is salted by slice.
 CREATE OR REPLACE VIEW job_results AS
-SELECT * EXCEPT (slices, slice)
+SELECT * EXCEPT (slices, slice, is_repetitive)
 FROM (
     SELECT /*+ BROADCAST(large_jobs) */ *, pmod(hash(scenarioid, total_pl), nvl(slices, 1)) AS slice
     FROM usable_results LEFT JOIN large_jobs USING (jobid)

@@ -1,19 +1,40 @@
 -- Mean, spread, exact median, default frequency and correlation of each job's results.
-WITH moments AS (
+WITH slices AS (
+    SELECT *, result_count / sum(result_count) OVER (PARTITION BY jobid) AS share
+    FROM job_pieces
+    WHERE place = 1
+),
+
+-- A job's variance is that within its slices plus that between their means.
+centred AS (
+    SELECT
+        *,
+        total_mean - sum(share * total_mean) OVER job AS total_offset,
+        migration_mean - sum(share * migration_mean) OVER job AS migration_offset,
+        default_mean - sum(share * default_mean) OVER job AS default_offset
+    FROM slices
+    WINDOW job AS (PARTITION BY jobid)
+),
+
+moments AS (
     SELECT
         jobid,
-        count(*) AS result_count,
-        avg(total_pl) AS mean_pl,
-        count_if(default_pl < 0) / count(*) AS default_share,
+        sum(result_count) AS result_count,
+        sum(share * total_mean) AS mean_pl,
+        sum(default_count) / sum(result_count) AS default_share,
         -- Merging partial means leaves rounding noise, so constants are told by their range.
-        stddev_samp(total_pl) * sign(max(total_pl) - min(total_pl)) AS stddev_pl,
-        CASE WHEN min(migration_pl) < max(migration_pl) AND min(default_pl) < max(default_pl)
+        sqrt(try_divide(
+            sum(result_count * (total_variance + total_offset * total_offset)),
+            sum(result_count) - 1
+        )) * sign(max(best_pl) - min(worst_pl)) AS stddev_pl,
+        CASE WHEN min(migration_low) < max(migration_high) AND min(default_low) < max(default_high)
             THEN try_divide(
-                covar_pop(migration_pl, default_pl),
-                stddev_pop(migration_pl) * stddev_pop(default_pl)
+                sum(share * (covariance + migration_offset * default_offset)),
+                sqrt(sum(share * (migration_variance + migration_offset * migration_offset)))
+                    * sqrt(sum(share * (default_variance + default_offset * default_offset)))
             )
         END AS correlation
-    FROM usable_results
+    FROM centred
     GROUP BY jobid
 ),
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from quaywork import sizing
 from quaywork.operators import ingest, skew
 from quaywork.operators.amplify import amplified
-from quaywork.risk import reports
+from quaywork.risk import crosschecks, reports
 from quaywork.risk.results import CSV_LINE
 from quaywork.session import changed_settings
 from quaywork.sinks import tables
 from quaywork.sources.lines import read_lines
 from quaywork.streaming.archive import unseen
-from tests.support import tuples, write_files
+from tests.support import assert_matches_sql, tuples, write_files
 
 
 @pytest.fixture
@@ -105,3 +105,29 @@ def test_a_small_batch_is_checked_without_shuffling_the_archive(spark, work):
 def test_worst_scenarios_are_cut_to_ten_before_the_shuffle(spark, awkward_dir):
     shown = plan(reports.worst_scenarios(spark, awkward_dir))
     assert re.search("WindowGroupLimit .*Partial", shown)
+
+
+def test_amplifying_shuffles_once_and_sizes_its_tasks_by_the_output(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_TASK_BYTES", 1_000_000)
+    rows = spark.range(100_000).selectExpr("id % 90000 AS key")
+    plans = (plan(amplified(rows, copies, seed=1)) for copies in (20, 200))
+    few, many = (re.findall(r"Exchange .*?, (\d+)\)", shown) for shown in plans)
+    assert len(few) == len(many) == 1
+    assert 8 < int(few[0]) == int(many[0]) // 10
+
+
+def test_order_statistics_of_large_and_repetitive_jobs(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 'large' WHEN 1 THEN 'repeated' ELSE string(id % 50) END AS jobid",
+        "IF(id % 3 = 1, id % 7, id) AS scenarioid",
+        "round(sin(scenarioid) * 100, 1) AS migration_pl",
+        "least(0, cos(scenarioid) + 0.5) AS default_pl",
+    )
+    rows.write.parquet(f"{tmp_path}/scenario_pnl.parquet")
+    for job, statement in [
+        (reports.job_tail_risk, crosschecks.JOB_TAIL_RISK),
+        (reports.job_statistics, crosschecks.JOB_STATISTICS),
+    ]:
+        found = job(spark, str(tmp_path))
+        assert_matches_sql(found, statement, str(tmp_path))
+        assert "scenario_pnl" not in plan(found)
