@@ -2,7 +2,16 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    FloatType,
+    MapType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from quaywork.catalog import column
 
@@ -31,6 +40,28 @@ def hashable(field: StructField) -> Column:
     return value if _is_hashable(field.dataType) else F.to_json(F.struct(value), _JSON_OPTIONS)
 
 
+def value_digest(field: StructField) -> Column:
+    """A hash of a column that tells nulls and nesting apart, but not orders of a map's entries."""
+    data_type = StructType([field]).toNullable()[0].dataType
+    return _digest(column(field.name).cast(data_type), data_type)
+
+
+def _digest(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        parts = [_digest(value[field.name], field.dataType) for field in data_type]
+    elif isinstance(data_type, ArrayType):
+        parts = [F.transform(value, lambda element: _digest(element, data_type.elementType))]
+    elif isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        parts = [F.sort_array(F.transform(F.map_entries(value), lambda each: _digest(each, entry)))]
+    elif isinstance(data_type, (DoubleType, FloatType)):
+        # Adding zero turns -0.0 into 0.0.
+        parts = [value + 0.0]
+    else:
+        parts = [F.to_json(value) if isinstance(data_type, VariantType) else value]
+    return F.xxhash64(value.isNull(), *parts)
+
+
 def _is_hashable(data_type: DataType) -> bool:
     if isinstance(data_type, StructType):
         return all(_is_hashable(field.dataType) for field in data_type)

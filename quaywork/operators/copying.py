@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quaywork import catalog
 from quaywork.catalog import column
 from quaywork.functions.draws import rand_range
-from quaywork.functions.fingerprints import hashable, row_fingerprint
+from quaywork.functions.fingerprints import hashable, row_fingerprint, value_digest
 from quaywork.schemas import conform
 from quaywork.sinks import tables
 from quaywork.workspace import materialize
@@ -20,13 +20,19 @@ log = logging.getLogger(__name__)
 _SAMPLING_STEPS = 2**32
 
 
-def copy_table(spark: SparkSession, source: str, destination: str) -> int:
+def copy_table(
+    spark: SparkSession, source: str, destination: str, default_project: str | None = None
+) -> int:
     """Replace the destination's rows with those of a table or view; return their number.
 
-    A missing destination is created. An existing one must have the same columns and types, in
-    any order, or `SchemaMismatch` is raised. If the copy fails, its old rows stay readable.
+    A missing destination is created, partitioned as the source is. An existing one must have the
+    same columns and types, in any order, or `SchemaMismatch` is raised. If the copy fails, its old
+    rows stay readable.
     """
-    copied = tables.replace(tables.read(spark, source), destination)
+    source = catalog.resolved(source, default_project)
+    destination = catalog.resolved(destination, default_project)
+    stored_by = () if tables.exists(spark, destination) else _partition_columns(spark, source)
+    copied = tables.replace(tables.read(spark, source), destination, partition_by=stored_by)
     log.info("copied %d rows from %s to %s", copied, source, destination)
     return copied
 
@@ -75,9 +81,7 @@ def copy_dataset(
     Returns `column_figures` of the written tables with their `table_name`, and raises an error
     if any differs from its source's.
     """
-    if names is None:
-        listed = spark.sql(f"SHOW TABLES IN {catalog.table_name(source)}").collect()
-        names = [table.tableName for table in listed if not table.isTemporary]
+    names = catalog.table_names(spark, source) if names is None else names
     if not names:
         raise ValueError(f"no tables to copy from {source}")
     for name in names:
@@ -93,7 +97,7 @@ def copy_dataset(
         return reduce(DataFrame.unionByName, of_tables)
 
     written = materialize(figures(destination))
-    difference = written.exceptAll(figures(source)).first()
+    difference = written.drop("column_no").exceptAll(figures(source).drop("column_no")).first()
     if difference is not None:
         raise RuntimeError(f"the copy differs from its source: {difference}")
     return written
@@ -130,20 +134,22 @@ def reconcile(source: DataFrame, mirror: DataFrame, keys: Sequence[str]) -> Data
     """List the keys on which a mirror differs from its source. Rows of one key must be repeats.
 
     `status` is the first that applies of `missing`, `extra`, `changed` and `count_differs`.
-    Values are compared whole, nested ones too; null equals null and NaN equals NaN.
+    Values are compared whole, nested ones too; null equals null and NaN equals NaN. Only a 64-bit
+    digest of each is shuffled.
     """
     compared = [name for name in source.columns if name not in keys]
 
     def per_key(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias(f"{side}_rows"),
-            F.first(F.struct(*map(column, compared))).alias(f"_{side}"),
+        digests = (
+            F.first(value_digest(source.schema[name])).alias(f"_{side}_{place}")
+            for place, name in enumerate(compared)
         )
+        return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"{side}_rows"), *digests)
 
     both = per_key(source, "source").join(per_key(mirror, "mirror"), list(keys), "full")
     differing = [
-        F.when(~F.col("_source")[name].eqNullSafe(F.col("_mirror")[name]), name)
-        for name in compared
+        F.when(F.col(f"_source_{place}") != F.col(f"_mirror_{place}"), name)
+        for place, name in enumerate(compared)
     ]
     changed = F.concat_ws(",", *differing)
     status = (
@@ -163,3 +169,9 @@ def reconcile(source: DataFrame, mirror: DataFrame, keys: Sequence[str]) -> Data
             F.when(F.col("status") == "changed", changed).alias("changed_columns"),
         )
     )
+
+
+def _partition_columns(spark: SparkSession, table: str) -> tuple[str, ...]:
+    if spark.catalog.getTable(catalog.table_name(table)).isTemporary:
+        return ()
+    return catalog.layout(spark, table).partition_columns

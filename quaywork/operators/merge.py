@@ -23,11 +23,8 @@ def replace_keys(rows: DataFrame, table: str, keys: Sequence[str]) -> None:
     Doing so twice changes nothing more. `rows` are evaluated several times: pass them stored or
     cached.
     """
-    landed = rows.select(*keys).distinct()
     stored, partitions = _affected(rows, table, keys)
-    kept = look_up(stored, landed, keys, "left_anti")
-    merged = kept.unionByName(conform(rows, stored.schema))
-    tables.replace(merged, table, partitions=partitions, exact=False)
+    _swap_keys(rows, table, keys, stored, partitions)
 
 
 def upsert(changes: DataFrame, table: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -39,8 +36,16 @@ def upsert(changes: DataFrame, table: str, keys: Sequence[str], order: Sequence[
     unstored = [name for name in order if name not in stored.columns]
     winners = materialize(latest_per_key(changes, keys, order).drop(*unstored))
     changed = winners.select(*keys)
-    known = materialize(look_up(stored.select(*keys), changed, keys, "left_semi").distinct())
-    replace_keys(winners, table, keys)
+    stored_by = catalog.layout(changes.sparkSession, table).partition_columns
+    # One scan finds the stored keys and the partitions that hold them.
+    candidates = _candidates(winners, table, keys).select(*dict.fromkeys([*keys, *stored_by]))
+    matches = materialize(look_up(candidates, changed, keys, "left_semi").distinct())
+    partitions = None
+    if stored_by:
+        partitions = tables.partitions_in(matches.union(winners.select(matches.columns)), stored_by)
+        stored = tables.only_partitions(stored, stored_by, partitions)
+    _swap_keys(winners, table, keys, stored, partitions)
+    known = matches.select(*keys).distinct()
     new = join_on_equal(changed, known, keys, "left_anti").withColumn("action", F.lit("inserted"))
     return known.withColumn("action", F.lit("updated")).unionByName(new)
 
@@ -48,14 +53,19 @@ def upsert(changes: DataFrame, table: str, keys: Sequence[str], order: Sequence[
 def keep_latest(rows: DataFrame, table: str, keys: Sequence[str], order: Sequence[str]) -> None:
     """Merge rows into a table that holds each key's row with the greatest `order` values.
 
-    An older row changes nothing, so rows may arrive in any order and more than once.
+    Rows that are no newer than the stored one are dropped first and have nothing rewritten, so rows
+    may arrive in any order and more than once.
     """
-    stored, partitions = _affected(rows, table, keys)
+    tables.create(rows.sparkSession, table, rows.schema)
+    version = F.struct(*map(column, order))
     arrived = rows.select(*keys).distinct()
-    rivals = look_up(stored, arrived, keys, "left_semi").unionByName(conform(rows, stored.schema))
-    kept = look_up(stored, arrived, keys, "left_anti")
-    merged = kept.unionByName(latest_per_key(rivals, keys, order))
-    tables.replace(merged, table, partitions=partitions, exact=False)
+    rivals = look_up(_candidates(rows, table, keys), arrived, keys, "left_semi")
+    stored = rivals.select(*keys, version.alias("_stored"))
+    compared = join_on_equal(latest_per_key(rows, keys, order), stored, keys, "left")
+    wins = F.isnull("_stored") | (version > F.col("_stored"))
+    winners = materialize(compared.where(wins).drop("_stored"))
+    if not winners.isEmpty():
+        replace_keys(winners, table, keys)
 
 
 def synchronize(
@@ -128,6 +138,27 @@ def deduplicate(spark: SparkSession, table: str) -> DataFrame:
     return counted
 
 
+def _swap_keys(
+    rows: DataFrame,
+    table: str,
+    keys: Sequence[str],
+    stored: DataFrame,
+    partitions: set[Partition] | None,
+) -> None:
+    kept = look_up(stored, rows.select(*keys).distinct(), keys, "left_anti")
+    merged = kept.unionByName(conform(rows, stored.schema))
+    tables.replace(merged, table, partitions=partitions, exact=False)
+
+
+def _candidates(rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that can share a key with `rows`, as far as partitions tell."""
+    stored = tables.read(rows.sparkSession, table)
+    telling = [c for c in catalog.layout(rows.sparkSession, table).partition_columns if c in keys]
+    if not telling:
+        return stored
+    return tables.only_partitions(stored, telling, tables.partitions_in(rows, telling))
+
+
 def _affected(
     rows: DataFrame, table: str, keys: Sequence[str]
 ) -> tuple[DataFrame, set[Partition] | None]:

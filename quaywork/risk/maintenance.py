@@ -1,19 +1,35 @@
 """Keep the result table right: merge restatements, reload jobs, repair and compact it.
 
-Store a large result table by `drop_date`: merges and reloads then rewrite only the days that hold
-restated rows. The functions that take a data folder work on a copy of its table.
+A result table that is merged into is stored by `shard`, a hash of the job: merges and reloads then
+read and rewrite only the shards of the jobs that they change. The functions that take a data folder
+work on a copy of its table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaywork import catalog
 from quaywork.functions.casts import finite_sum
 from quaywork.operators import compaction, merge, skew
 from quaywork.risk.results import RESULT_COLUMNS, RESULT_KEY, good_lines
 from quaywork.sinks import tables
+from quaywork.sizing import estimated_bytes
 from quaywork.sources.parquet import read_table
 from quaywork.workspace import Workspace, materialize
 
+MIN_SHARDS = 8
+SHARD_BYTES = 1024 * 1024 * 1024
+_SHARDS_PROPERTY = "quaywork.shards"
+
+
+def store_by_job(results: DataFrame, table: str, shards: int = MIN_SHARDS) -> None:
+    """Start a result table in `shards` partitions. Choose about one for each gigabyte expected."""
+    spark = results.sparkSession
+    tables.create(spark, table, f"{results.schema.toDDL()}, shard BIGINT", ["shard"])
+    name = catalog.table_name(table)
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_SHARDS_PROPERTY}' = '{shards}')")
+    tables.append(_with_shard(results, table)[0], table)
+
 
 def merge_restatements(lines: DataFrame, table: str) -> DataFrame:
     """Let the last landed line of each job and scenario replace that key's stored rows.
@@ -21,8 +37,10 @@ def merge_restatements(lines: DataFrame, table: str) -> DataFrame:
     Returns the table afterwards, each row marked `updated`, `inserted` or `kept`.
     """
     changes = lines.where((F.col("jobid") != "") & F.col("scenarioid").isNotNull())
-    actions = merge.upsert(changes, table, RESULT_KEY, ["drop_date", "file_name", "line_no"])
-    merged = tables.read(lines.sparkSession, table)
+    changes, shard = _with_shard(changes, table)
+    order = ["drop_date", "file_name", "line_no"]
+    actions = merge.upsert(changes, table, [*RESULT_KEY, *shard], order).drop(*shard)
+    merged = tables.read(lines.sparkSession, table).drop(*shard)
     return skew.look_up(merged, actions, RESULT_KEY, "left").fillna({"action": "kept"})
 
 
@@ -34,9 +52,10 @@ def reload_jobs(lines: DataFrame, table: str) -> DataFrame:
     spark = lines.sparkSession
     stored = tables.read(spark, table)
     distinct = lines.where(F.col("jobid") != "").groupBy(*RESULT_COLUMNS)
-    landed = materialize(distinct.agg(F.max("drop_date").alias("drop_date")).select(stored.columns))
+    landed, shard = _with_shard(distinct.agg(F.max("drop_date").alias("drop_date")), table)
+    landed = materialize(landed.select(stored.columns))
     before = materialize(stored.groupBy("jobid").count())
-    merge.replace_keys(landed, table, ["jobid"])
+    merge.replace_keys(landed, table, ["jobid", *shard])
     facts = (
         tables.read(spark, table)
         .withColumn("stored", F.lit(True))
@@ -93,12 +112,12 @@ def job_totals(results: DataFrame) -> DataFrame:
 
 def pnl_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed lines into the result table; see `merge_restatements`."""
-    return merge_restatements(good_lines(spark, data_dir), _working_copy(spark, data_dir))
+    return merge_restatements(good_lines(spark, data_dir), _sharded_copy(spark, data_dir))
 
 
 def pnl_replace_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the landed jobs in the result table; see `reload_jobs`."""
-    return reload_jobs(good_lines(spark, data_dir), _working_copy(spark, data_dir))
+    return reload_jobs(good_lines(spark, data_dir), _sharded_copy(spark, data_dir))
 
 
 def pnl_dedup_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +134,18 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _working_copy(spark: SparkSession, data_dir: str) -> str:
     return Workspace.create(spark).store("results", read_table(spark, data_dir, "scenario_pnl"))
+
+
+def _sharded_copy(spark: SparkSession, data_dir: str) -> str:
+    table = Workspace.create(spark).table("results")
+    results = read_table(spark, data_dir, "scenario_pnl")
+    store_by_job(results, table, max(MIN_SHARDS, estimated_bytes(results) // SHARD_BYTES))
+    return table
+
+
+def _with_shard(rows: DataFrame, table: str) -> tuple[DataFrame, list[str]]:
+    """Rows with the columns that `store_by_job` added to a table, if it did, and their names."""
+    shards = catalog.layout(rows.sparkSession, table).properties.get(_SHARDS_PROPERTY)
+    if shards is None:
+        return rows, []
+    return rows.withColumn("shard", F.pmod(F.xxhash64("jobid"), F.lit(int(shards)))), ["shard"]

@@ -5,14 +5,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from quaywork.operators import compaction, copying, merge
+from quaywork import catalog
+from quaywork.operators import compaction, copying, merge, retention
 from quaywork.quotes import copies
-from quaywork.risk import maintenance
+from quaywork.risk import maintenance, promotion
 from quaywork.risk.results import RESULT_SCHEMA, good_lines
 from quaywork.sinks import tables
 from quaywork.sources.parquet import read_table
 from quaywork.workspace import Workspace
-from tests.support import tuples
+from tests.support import failing_at, tuples, write_files
 
 SCHEMA = "id INT, version INT, day STRING"
 
@@ -157,3 +158,76 @@ def test_sampled_quotes_keep_all_their_rows_in_both_tables(spark, data_dir):
     rows, quotes = tuples(copies.table_sample_copy(spark, data_dir)), len(source | mirror)
     assert rows == [(key, source.get(key, 0), mirror.get(key, 0)) for key, _, _ in rows]
     assert abs(len(rows) - quotes / 10) <= 1 + 1.5 * quotes**0.5
+
+
+@pytest.mark.parametrize("job", [maintenance.merge_restatements, maintenance.reload_jobs])
+def test_a_change_to_one_job_leaves_the_other_shards_alone(spark, work, job):
+    rows = [(f"job_{number}", 1, 0.0, 0.0) for number in range(80)]
+    maintenance.store_by_job(spark.createDataFrame(rows, RESULT_SCHEMA), work.table("t"))
+    before = set(tables.read(spark, work.table("t")).inputFiles())
+    schema = f"{RESULT_SCHEMA}, drop_date DATE, file_name STRING, line_no BIGINT"
+    job(spark.createDataFrame([("job_7", 1, 5.0, 0.0, None, "a", 1)], schema), work.table("t"))
+    after = tables.read(spark, work.table("t"))
+    assert len(before) == 8 and len(before & set(after.inputFiles())) == 7
+    assert tuples(after.selectExpr("count(*)", "sum(migration_pl)")) == [(80, 5)]
+
+
+def test_rows_that_are_no_newer_rewrite_nothing(spark, work):
+    rows = spark.range(40).selectExpr("id AS key", "5 AS version", "id % 4 AS shard")
+    tables.append(rows, work.table("t"), partition_by=["shard"])
+    before = set(tables.read(spark, work.table("t")).inputFiles())
+    arrived = rows.withColumn("version", F.expr("IF(key = 0, 6, 5 - int(key % 2))"))
+    merge.keep_latest(arrived, work.table("t"), ["key", "shard"], ["version"])
+    assert len(before & set(tables.read(spark, work.table("t")).inputFiles())) == 3
+
+
+def test_a_new_copy_keeps_the_partitions_and_an_old_one_its_column_order(spark, work):
+    rows = spark.range(6).selectExpr("id", "'x' AS name", "id % 2 AS day")
+    tables.append(rows, work.table("t"), partition_by=["day"])
+    fresh, reordered = Workspace.create(spark), Workspace.create(spark)
+    reordered.store("t", rows.select("name", "day", "id"))
+    for destination in (fresh, reordered):
+        assert copying.copy_dataset(spark, work.dataset, destination.dataset).count() == 3
+    assert catalog.layout(spark, fresh.table("t")).partition_columns == ("day",)
+    assert tables.read(spark, reordered.table("t")).columns == ["name", "day", "id"]
+
+
+def test_maps_and_nested_nulls_are_reconciled(spark):
+    source, mirror = (
+        spark.sql(f"SELECT * FROM VALUES {rows} AS t(id, tags, list, x)")
+        for rows in (
+            "(1, map('a', 1, 'b', 2), array(1), 0D), (2, map('a', 1), array(1, NULL), 0D)",
+            "(1, map('b', 2, 'a', 1), array(1), -0D), (2, map('a', NULL), array(NULL, 1), 0D)",
+        )
+    )
+    assert tuples(copying.reconcile(source, mirror, ["id"])) == [(2, "changed", 1, 1, "tags,list")]
+
+
+def test_versions_count_only_creation_and_finished_replaces(spark, work):
+    table = work.store("t", spark.range(1))
+    tables.append(spark.range(1), table)
+    tables.replace(spark.range(0), table)
+    with pytest.raises(Exception, match="made to fail"):
+        tables.replace(failing_at(spark.range(9), "id = 8"), table)
+    tables.replace(spark.range(3), table)
+    versions = retention.list_versions(spark, work.dataset, keep=1)
+    assert tuples(versions.select("version_no", "status", "row_count")) == [
+        (1, "deletable", 2),
+        (2, "retained", 0),
+        (3, "current", 3),
+    ]
+
+
+def test_equal_names_in_two_projects_are_two_tables(spark, work, tmp_path):
+    staging, production = (f"{name}-{work.dataset[-8:]}" for name in ("stage", "prod"))
+    for project in (staging, production):
+        catalog.create_dataset(spark, f"{project}:risk", work.path(project))
+    old = spark.createDataFrame([("a", 1, 1.0, 0.0)], RESULT_SCHEMA)
+    tables.append(old, f"{production}.risk.results")
+    landing = write_files(tmp_path, {"a.csv": "a,2,2,0\n", "b.csv": "a,x,2,0\n"})
+    assert promotion.promote_results(spark, landing, staging, production).rejected.count() == 1
+    assert tuples(promotion.promotion_totals(spark, staging, production)) == [
+        (production, "backup", "a", 1, 1),
+        (production, "results", "a", 2, 3),
+        (staging, "results", "a", 1, 2),
+    ]
