@@ -9,7 +9,7 @@ from quaywork.feed.messages import feed_stream, with_publish_date
 from quaywork.operators.transforms import PassThrough
 from quaywork.sinks import tables
 from quaywork.streaming import archive
-from quaywork.streaming.consumer import Consumer
+from quaywork.streaming.consumer import BATCH_COLUMN, Consumer
 from quaywork.workspace import Workspace
 
 # Nothing new can arrive in a data folder, so a listener on one need not wait long.
@@ -73,7 +73,7 @@ def stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace.create(spark)
     sink = work.table("deliveries")
     archive.record_deliveries(feed_stream(spark, data_dir), sink, work.path("position")).drain()
-    return tables.read(spark, sink)
+    return tables.read(spark, sink).drop(BATCH_COLUMN)
 
 
 def stream_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:

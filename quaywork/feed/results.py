@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from quaywork.feed.messages import event_time, feed_stream, with_publish_date
 from quaywork.functions.casts import utf8_text
-from quaywork.operators.merge import keep_latest
-from quaywork.operators.skew import latest_per_key
 from quaywork.risk.results import PLAIN_LINE, RESULT_COLUMNS, RESULT_KEY
 from quaywork.sinks import tables
 from quaywork.streaming.archive import unseen
 from quaywork.streaming.consumer import Batch, Consumer, Output, cached
+from quaywork.streaming.latest import DEFAULT_FOLD_EVERY, track_latest
 from quaywork.workspace import Workspace
 
 SUBSCRIPTION = "pnl_results"
@@ -62,12 +61,16 @@ def load_results(stream: DataFrame, table: str, dead_letters: str, checkpoint: s
 
 
 def keep_latest_results(
-    stream: DataFrame, table: str, checkpoint: str, shards: int = DEFAULT_SHARDS
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    shards: int = DEFAULT_SHARDS,
+    fold_every: int = DEFAULT_FOLD_EVERY,
 ) -> Consumer:
     """Keep the result with the greatest event time for each job and scenario.
 
-    The table is stored in `shards` partitions, and a batch rewrites only those it touches. Choose
-    about one per gigabyte expected, and keep the number for the life of the table.
+    Changes are folded into `shards` partitions as `streaming.latest` describes. Choose about one
+    per gigabyte expected, and keep the number for the life of the table.
     """
     run = F.xxhash64("jobid", F.shiftright("scenarioid", _SHARD_RUN_BITS))
     changes = (
@@ -77,12 +80,9 @@ def keep_latest_results(
         .withColumn("shard", F.pmod(run, F.lit(shards)))
     )
     keys, order = [*RESULT_KEY, "shard"], ["event_time", "message_id"]
-
-    def handle(batch: Batch) -> None:
-        with cached(latest_per_key(batch.rows, keys, order)) as latest:
-            keep_latest(latest, table, keys, order)
-
-    return Consumer(changes, handle, checkpoint, [Output(table, changes.schema, ["shard"])])
+    return track_latest(
+        changes, table, checkpoint, keys, order, partition_by=["shard"], fold_every=fold_every
+    )
 
 
 def total_by_desk(

@@ -6,20 +6,24 @@ from pyspark.sql import functions as F
 from quaywork.operators.transforms import Transform, apply_transform
 from quaywork.sinks import tables
 from quaywork.sizing import is_broadcastable
-from quaywork.streaming.consumer import Batch, Consumer, Output
+from quaywork.streaming.consumer import BATCH_COLUMN, Batch, Consumer, Output
 
 
 def record_deliveries(
     stream: DataFrame, table: str, checkpoint: str, transform: Transform | None = None
 ) -> Consumer:
-    """Append every delivery to a table, after passing it through `transform` if there is one."""
+    """Append every delivery to a table, after passing it through `transform` if there is one.
+
+    A new table is stored by `stream_batch`, so a batch costs the same however many came before.
+    """
     if transform is not None:
         stream = apply_transform(stream, transform)
 
     def handle(batch: Batch) -> None:
         batch.append(batch.rows, table)
 
-    return Consumer(stream, handle, checkpoint, [Output(table, stream.schema)])
+    schema = stream.withColumn(BATCH_COLUMN, F.lit("")).schema
+    return Consumer(stream, handle, checkpoint, [Output(table, schema, [BATCH_COLUMN])])
 
 
 def unseen(rows: DataFrame, table: str, key: str, day: str) -> DataFrame:

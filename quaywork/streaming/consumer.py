@@ -5,6 +5,7 @@ batch over again after a crash. Writes made through `Batch` take effect once how
 happens, so a handler can fill several tables without losing or repeating rows.
 """
 
+import hashlib
 import logging
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -25,6 +26,9 @@ log = logging.getLogger(__name__)
 DEFAULT_TIMEOUT_SECONDS = 30.0
 POLL_SECONDS = 1.0
 
+# A table that is stored by this string column alone gets a partition for each micro-batch.
+BATCH_COLUMN = "stream_batch"
+
 # A stateful stream turns adaptive execution off. A handler's batch queries need it, or each
 # would write a small file per shuffle partition.
 _HANDLER_SETTINGS = {
@@ -53,7 +57,12 @@ class Batch:
 
     def append(self, rows: DataFrame, table: str) -> int:
         """Append rows to a table; return their number."""
-        return tables.append(rows, table, receipt=self._claim(table))
+        tables.create(rows.sparkSession, table, rows.schema)
+        if catalog.layout(rows.sparkSession, table).partition_columns != (BATCH_COLUMN,):
+            return tables.append(rows, table, receipt=self._claim(table))
+        # Several consumers may fill one table.
+        consumer = hashlib.sha256(self.checkpoint.encode()).hexdigest()[:12]
+        return tables.append_partition(rows, table, f"{consumer}-{self.number}", self._claim(table))
 
     def replace(
         self, rows: DataFrame, table: str, partitions: Iterable[Partition] | None = None

@@ -10,14 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quaywork import catalog, filesystem
 from quaywork.feed import crosschecks, quote_events, relays, results, traffic
 from quaywork.feed.messages import DELIVERY_SCHEMA, FEED
 from quaywork.risk import loads
 from quaywork.sinks import tables
+from quaywork.sources import streams
 from quaywork.sources.parquet import read_table
 from quaywork.sources.streams import read_messages
 from quaywork.streaming.archive import record_deliveries
-from quaywork.streaming.consumer import Batch
+from quaywork.streaming.consumer import BATCH_COLUMN, Batch
 from quaywork.transactions.loads import watch_transactions
 from tests.awkward import HEADER, write_table
 from tests.support import assert_matches_sql, tuples, write_files
@@ -80,7 +82,8 @@ def test_every_delivery_is_recorded_once(spark, work, stream, consume, awkward_d
     consumer = record_deliveries(stream, work.table("t"), work.path("position"))
     consume(consumer)
     assert not consumer.drain()
-    assert_matches_sql(spark.table(work.table("t")), crosschecks.ALL_DELIVERIES, awkward_dir)
+    recorded = spark.table(work.table("t")).drop(BATCH_COLUMN)
+    assert_matches_sql(recorded, crosschecks.ALL_DELIVERIES, awkward_dir)
 
 
 def test_a_stateful_stream_keeps_its_state_over_a_replay(spark, work, stream, consume):
@@ -194,7 +197,8 @@ def test_a_started_consumer_keeps_running(spark, work, stream, deliver, awkward_
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_matches_sql(spark.table(work.table("t")), crosschecks.ALL_DELIVERIES, awkward_dir)
+    recorded = spark.table(work.table("t")).drop(BATCH_COLUMN)
+    assert_matches_sql(recorded, crosschecks.ALL_DELIVERIES, awkward_dir)
 
 
 def test_a_connector_brings_its_own_schema(spark, work):
@@ -246,3 +250,34 @@ def test_late_transactions_count_once_on_their_own_day(spark, work, tmp_path):
     assert tuples(tables.read(spark, table).select("file_path")) == [("a/1.csv",), ("b/1.csv",)]
     expected = (date(2021, 1, 1), None, 2, 4, datetime(2021, 1, 1, 2))
     assert tuples(tables.read(spark, totals)) == [expected]
+
+
+def test_a_backlog_drains_in_bounded_batches_that_move_no_file(
+    spark, work, deliver, tmp_path, monkeypatch
+):
+    for number in range(3):
+        deliver(number)
+    monkeypatch.setattr(streams, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.delattr(filesystem, "move_data_files")
+    stream = read_messages(spark, str(tmp_path), DELIVERY_SCHEMA)
+    assert record_deliveries(stream, work.table("t"), work.path("position")).drain()
+    assert len(catalog.partition_folders(spark, work.table("t"))) == 3
+    assert tables.read(spark, work.table("t")).count() == spark.read.parquet(str(tmp_path)).count()
+
+
+@pytest.mark.parametrize("fold_every", [1, 2])
+def test_redelivered_results_rewrite_no_file(
+    spark, work, stream, deliver, awkward_dir, tmp_path, fold_every
+):
+    table = work.table("t")
+    consumer = results.keep_latest_results(stream, table, work.path("position"), 3, fold_every)
+    for waves in ([0], [1, 2]):
+        for number in waves:
+            deliver(number)
+        consumer.drain()
+    files = set(tables.read(spark, f"{table}_base").inputFiles())
+    (tmp_path / "again.parquet").write_bytes((tmp_path / "1.parquet").read_bytes())
+    assert consumer.drain()
+    assert files and files == set(tables.read(spark, f"{table}_base").inputFiles())
+    latest = tables.read(spark, table).drop("shard")
+    assert_matches_sql(latest, crosschecks.LATEST_RESULTS, awkward_dir)
