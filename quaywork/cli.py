@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from quaywork import catalog
 from quaywork.feed.messages import DELIVERY_SCHEMA
 from quaywork.functions.draws import store_draw_functions
-from quaywork.operators import amplify, compaction, copying, csv_files, ingest, profiling
+from quaywork.operators import (
+    amplify,
+    compaction,
+    copying,
+    csv_files,
+    ingest,
+    profiling,
+    retention,
+)
 from quaywork.operators.transforms import PassThrough
 from quaywork.plans import steps
 from quaywork.plans.scripts import SqlRunner
@@ -26,31 +34,42 @@ from quaywork.streaming.landing import ingest_new_files
 
 Arguments = argparse.Namespace
 
-# The job ran, but a file was rejected or a step failed.
+# The job ran, but a file was rejected, skipped or missing, or a step failed.
 EXIT_INCOMPLETE = 3
 
+# The arguments that name a table.
+_TABLES = ("table", "source", "destination", "ledger", "report")
+
 
 def create_dataset(spark: SparkSession, args: Arguments) -> None:
     """Create a dataset, with the SQL functions rand_date and rand_range in it."""
-    catalog.create_dataset(spark, args.dataset, args.location)
-    store_draw_functions(spark, args.dataset)
+    in_project = args.project and ":" not in args.dataset
+    dataset = catalog.resolved(f"{args.project}:{args.dataset}" if in_project else args.dataset)
+    catalog.create_dataset(spark, dataset, args.location)
+    store_draw_functions(spark, dataset)
 
 
 def load(spark: SparkSession, args: Arguments) -> int:
     """Append headerless text files to a typed table, each file whole or not at all."""
-    report = ingest.load_files(spark, args.path, args.table, _line_format(args))
-    rejected = report.rejected.count()
+    line_format = _line_format(args)
+    report = ingest.load_files(spark, args.path, args.table, line_format, sharded=args.sharded)
+    rejected, skipped = report.rejected.count(), report.skipped.count()
+    if args.report:
+        files = report.files.unionByName(report.skipped, allowMissingColumns=True)
+        tables.append(files, args.report)
+    elif rejected or skipped:
+        _print_rows(report.rejected.select("file_path", "status").union(report.skipped))
     if rejected:
         report.faulty_lines.show(args.show, truncate=False)
-    _print(rows_loaded=report.rows_loaded, rows_total=report.rows_total, rejected=rejected)
-    return EXIT_INCOMPLETE if rejected else 0
+    figures = {"rows_loaded": report.rows_loaded, "rows_total": report.rows_total}
+    _print(**figures, rejected=rejected, skipped=skipped)
+    return EXIT_INCOMPLETE if rejected or skipped else 0
 
 
 def load_new(spark: SparkSession, args: Arguments) -> None:
     """Load the files in a landing folder that no earlier run has handled."""
-    consumer = ingest_new_files(
-        spark, args.folder, _line_format(args), args.table, args.ledger, args.checkpoint
-    )
+    line_format, places = _line_format(args), (args.table, args.ledger, args.checkpoint)
+    consumer = ingest_new_files(spark, args.folder, line_format, *places, sharded=args.sharded)
     _print(found_new_files=consumer.drain())
 
 
@@ -59,6 +78,15 @@ def export_csv(spark: SparkSession, args: Arguments) -> None:
     csv_files.export_header_csv(spark, args.input_path, args.output_path, args.columns)
 
 
+def audit(spark: SparkSession, args: Arguments) -> int:
+    """Check a folder of CSV files against a list of full paths, and report on both in a table."""
+    requests = spark.read.text(args.list_file).toDF("location")
+    tables.replace(csv_files.audit_folder(requests, args.folder), args.table)
+    counts = dict(tables.read(spark, args.table).groupBy("status").count().collect())
+    _print(**counts)
+    return EXIT_INCOMPLETE if "missing" in counts else 0
+
+
 def copy(spark: SparkSession, args: Arguments) -> None:
     """Replace a table's rows with those of another table or view."""
     _print(rows_copied=copying.copy_table(spark, args.source, args.destination))
@@ -81,6 +109,11 @@ def superseded(spark: SparkSession, args: Arguments) -> None:
         print(folder)
 
 
+def versions(spark: SparkSession, args: Arguments) -> None:
+    """List the versions of a dataset's tables, and mark those that a retention job may delete."""
+    _print_rows(retention.list_versions(spark, args.dataset, args.keep))
+
+
 def profile(spark: SparkSession, args: Arguments) -> None:
     """Show the nulls and distinct values of a table's columns."""
     rows = tables.read(spark, args.table)
@@ -90,16 +123,19 @@ def profile(spark: SparkSession, args: Arguments) -> None:
 def append_query(spark: SparkSession, args: Arguments) -> None:
     """Run a SQL file, once or several times, and append its rows to a table."""
     for _ in range(args.times):
-        _print(rows_added=_runner(spark, args).append(args.sql_file, args.table))
+        _print(rows_added=_runner(spark, args).append(args.sql_file, args.target_table))
 
 
 def run_queries(spark: SparkSession, args: Arguments) -> int:
-    """Run the SQL files of a step list over the catalog, and show the first rows of each."""
+    """Run the SQL files of a step list over the catalog, and save or print every row of each."""
+    if args.output:
+        listed = _runner(spark, args), args.config, args.target
+        return _report(steps.save_results(*listed, args.output, variables=dict(args.set)))
     status = 0
     for step in steps.read_steps(spark, args.config, args.target, steps.QUERY_KEYS, dict(args.set)):
         _print(step_no=step.number, execstep=step.name)
         try:
-            _runner(spark, args).query(step.settings["sqlloc"]).show(args.show, truncate=False)
+            _print_rows(_runner(spark, args).query(step.settings["sqlloc"]))
         except steps.STEP_ERRORS as failure:
             if not args.continue_on_error:
                 raise
@@ -117,10 +153,9 @@ def run_steps(spark: SparkSession, args: Arguments) -> int:
         variables=dict(args.set),
         state_folder=args.state_folder,
         continue_on_error=args.continue_on_error,
+        count_targets=args.count_targets,
     )
-    for outcome in outcomes:
-        _print(**asdict(outcome))
-    return EXIT_INCOMPLETE if any(outcome.status == "failed" for outcome in outcomes) else 0
+    return _report(outcomes)
 
 
 def listen(spark: SparkSession, args: Arguments) -> None:
@@ -142,6 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="quaywork", description="Ingestion and ELT on Spark.")
     _add_pairs(parser, "--conf", "a Spark setting, such as spark.master=yarn")
+    parser.add_argument("--project", help="the project of tables that are named dataset.table")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *positionals: str) -> argparse.ArgumentParser:
@@ -159,30 +195,35 @@ def build_parser() -> argparse.ArgumentParser:
         loader.add_argument("--schema", default=RESULT_SCHEMA, help="default: %(default)s")
         loader.add_argument("--delimiter", default=",")
         loader.add_argument("--csv", action="store_true", help="apply CSV quoting rules")
+        loader.add_argument("--sharded", action="store_true", help="judge a file's shards as one")
+    loading.add_argument("--report", help="a table to append every file's status to")
+    loading.add_argument("--show", type=int, default=100, help="faulty lines to print")
 
     command(export_csv, "input_path", "output_path").add_argument("--columns", nargs="+")
+    command(audit, "folder", "list_file", "table")
     command(copy, "source", "destination")
     growing = command(grow, "source", "destination")
     growing.add_argument("--copies", type=int, default=amplify.DEFAULT_COPIES)
     growing.add_argument("--seed", type=int, help="to repeat the draws of an earlier run")
     command(compact, "table")
     command(superseded, "table")
+    command(versions, "dataset").add_argument("--keep", type=int, default=1)
     command(profile, "table")
 
     querying = command(run_queries, "config", "target")
+    querying.add_argument("--output", help="a folder to save the results in; failures are reported")
     filling = command(run_steps, "config", "target")
+    filling.add_argument("--count-targets", action="store_true", help="count each filled table")
     filling.add_argument("--state-folder", help="where to record finished steps, for a restart")
     for listed in (querying, filling):
         listed.add_argument("--continue-on-error", action="store_true")
         _add_pairs(listed, "--set", "the value of a ${variable} in the step list")
-    appending = command(append_query, "sql_file", "table")
+    appending = command(append_query, "sql_file", "target_table")
     appending.add_argument("--times", type=int, default=1)
     for sql in (appending, querying, filling):
         sql.add_argument("--dataset", help="where unqualified names resolve")
         sql.add_argument("--warehouse-dialect", action="store_true")
         _add_pairs(sql, "--map-dataset", "the dataset that a qualifier in the SQL stands for")
-    for showing in (loading, querying):
-        showing.add_argument("--show", type=int, default=100, help="rows to print")
 
     listening = command(listen, "table", "checkpoint")
     listening.add_argument("--timeout", type=float, default=DEFAULT_TIMEOUT_SECONDS)
@@ -200,6 +241,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
+    for name in _TABLES:
+        if getattr(args, name, None):
+            setattr(args, name, catalog.resolved(getattr(args, name), args.project))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
     logging.getLogger("quaywork").setLevel(logging.INFO)
     spark = build_session(f"quaywork {args.run.__name__}", dict(args.conf))
@@ -219,7 +263,8 @@ def _line_format(args: Arguments) -> LineFormat:
 
 
 def _runner(spark: SparkSession, args: Arguments) -> SqlRunner:
-    return SqlRunner(spark, args.dataset, dict(args.map_dataset), args.warehouse_dialect)
+    datasets = dict(args.map_dataset)
+    return SqlRunner(spark, args.dataset, datasets, args.warehouse_dialect, args.project)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -227,5 +272,17 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_messages(spark, args.folder, schema, args.format, **dict(args.option))
 
 
+def _report(outcomes: Sequence[steps.Outcome]) -> int:
+    for outcome in outcomes:
+        _print(**asdict(outcome))
+    return EXIT_INCOMPLETE if any(outcome.status == "failed" for outcome in outcomes) else 0
+
+
+def _print_rows(rows: DataFrame) -> None:
+    """Print every row as JSON, holding one partition at a time."""
+    for (line,) in rows.selectExpr("to_json(struct(*))").toLocalIterator():
+        print(line)
+
+
 def _print(**figures: object) -> None:
     print(json.dumps(figures))

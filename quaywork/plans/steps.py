@@ -16,17 +16,19 @@ import json
 import logging
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
+from functools import reduce
 from string import Template
 from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quaywork import filesystem
 from quaywork.plans.scripts import SqlRunner
-from quaywork.sinks import tables
+from quaywork.sinks import exports, tables
 
 log = logging.getLogger(__name__)
 
@@ -123,6 +125,52 @@ def run_queries(
     return ((step, runner.query(step.settings["sqlloc"])) for step in steps)
 
 
+def save_results(
+    runner: SqlRunner,
+    config_path: str,
+    target: str,
+    folder: str,
+    *,
+    variables: Mapping[str, str] | None = None,
+) -> list[Outcome]:
+    """Save every row of each step's query, in its order, to its `result_folder`.
+
+    A query that fails on any row saves nothing and is reported, and the next still runs.
+    """
+    outcomes = []
+    for step in read_steps(runner.spark, config_path, target, QUERY_KEYS, variables):
+        outcome = Outcome(step.number, step.name, step.parent, "ok", 0, None)
+        try:
+            rows = runner.query(step.settings["sqlloc"])
+            written = exports.write_ordered(rows, result_folder(folder, outcome))
+            outcomes.append(replace(outcome, rows_written=written))
+        except STEP_ERRORS as failure:
+            outcomes.append(replace(outcome, status="failed", error=str(failure).strip()))
+            log.error("step %d (%s) failed: %s", step.number, step.name, outcomes[-1].error)
+    return outcomes
+
+
+def saved_results(spark: SparkSession, folder: str, outcomes: Sequence[Outcome]) -> DataFrame:
+    """All rows that `save_results` saved, under `execstep`, `status` and `row_no`, by column name.
+
+    A failed step has one row, numbered 0.
+    """
+
+    def rows_of(outcome: Outcome) -> DataFrame:
+        rows = spark.range(1).toDF("row_no")
+        if outcome.status == "ok":
+            rows = exports.read_ordered(spark, result_folder(folder, outcome))
+        labels = F.lit(outcome.execstep).alias("execstep"), F.lit(outcome.status).alias("status")
+        return rows.select(*labels, "*")
+
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(rows_of, outcomes))
+
+
+def result_folder(folder: str, outcome: Outcome) -> str:
+    """Where `save_results` puts a step's rows; `exports.read_ordered` reads them."""
+    return f"{folder}/{outcome.step_no}-{re.sub(r'[^\w-]', '_', outcome.execstep)}"
+
+
 def run_steps(
     runner: SqlRunner,
     config_path: str,
@@ -131,32 +179,40 @@ def run_steps(
     variables: Mapping[str, str] | None = None,
     state_folder: str | None = None,
     continue_on_error: bool = False,
+    count_targets: bool = False,
 ) -> list[Outcome]:
     """For each step, bind its source files, declare its target and append its query's rows.
 
     Later steps can read earlier targets. A failed step adds nothing; it raises `StepFailed`, or
     is reported in its outcome with `continue_on_error`. Finished steps are recorded in
-    `state_folder`, and a restart with the same folder runs only the others.
+    `state_folder`, and a restart with the same folder runs only the others. `count_targets` has
+    each target counted after its step. Steps that follow each other on one source bind it once.
     """
     steps = read_steps(runner.spark, config_path, target, FILL_KEYS, variables)
     if state_folder and len({step.name for step in steps}) < len(steps):
         raise ValueError("steps that can be resumed need names of their own")
-    outcomes = []
+    outcomes, bound = [], None
     for step in steps:
-        table = runner.resolve(step.settings["targettable"])
+        table_as_named = step.settings["targettable"]
+        table = runner.resolve(table_as_named)
         receipt = state_folder and f"{state_folder}/step-{quote(step.name, safe='')}.json"
         status, written, error = "ok", 0, None
         if receipt and tables.finish_append(runner.spark, table, receipt) is not None:
             status = "skipped"
         else:
             try:
-                written = _fill(runner, step.settings, receipt)
+                source = step.settings["schemaloc"], step.settings["dataloc"]
+                if source != bound:
+                    runner.bind(*source)
+                bound = source
+                runner.declare(step.settings["targetschema"])
+                written = runner.append(step.settings["sqlloc"], table_as_named, receipt=receipt)
             except STEP_ERRORS as failure:
                 if not continue_on_error:
                     raise StepFailed(f"step {step.number} ({step.name}) failed") from failure
-                status, error = "failed", str(failure).strip()
+                status, error, bound = "failed", str(failure).strip(), None
                 log.error("step %d (%s) failed: %s", step.number, step.name, error)
-        held = _row_count(runner.spark, table)
+        held = _row_count(runner.spark, table) if count_targets else None
         log.info("step %d (%s) %s: %d rows into %s", step.number, step.name, status, written, table)
         outcomes.append(Outcome(step.number, step.name, step.parent, status, written, held, error))
     return outcomes
@@ -171,11 +227,5 @@ def run_log(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
     return spark.createDataFrame([astuple(outcome) for outcome in outcomes], schema)
 
 
-def _fill(runner: SqlRunner, settings: Mapping[str, str], receipt: str | None) -> int:
-    runner.bind(settings["schemaloc"], settings["dataloc"])
-    runner.declare(settings["targetschema"])
-    return runner.append(settings["sqlloc"], settings["targettable"], receipt=receipt)
-
-
 def _row_count(spark: SparkSession, table: str) -> int | None:
     return tables.read(spark, table).count() if tables.exists(spark, table) else None

@@ -36,7 +36,9 @@ def run_first_load(spark: SparkSession, landing: str, dataset: str) -> list[Outc
     A failed step is reported in its outcome, and the later ones still run.
     """
     config = sql_file("daily_load/first_load.json")
-    return run_step_list(spark, config, landing, dataset, continue_on_error=True)
+    return run_step_list(
+        spark, config, landing, dataset, continue_on_error=True, count_targets=True
+    )
 
 
 def run_daily_load(
@@ -47,27 +49,18 @@ def run_daily_load(
     After a failure, run it again with the same `state_folder`: finished appends are not repeated.
     """
     config = sql_file("daily_load/steps.json")
-    return run_step_list(spark, config, landing, dataset, state_folder=state_folder)
+    return run_step_list(
+        spark, config, landing, dataset, state_folder=state_folder, count_targets=True
+    )
 
 
 def run_step_list(
-    spark: SparkSession,
-    config_path: str,
-    landing: str,
-    dataset: str,
-    *,
-    state_folder: str | None = None,
-    continue_on_error: bool = False,
+    spark: SparkSession, config_path: str, landing: str, dataset: str, **options: object
 ) -> list[Outcome]:
     """Run the `landing` target of a step list, with `risk` in its SQL meaning `dataset`.
 
     The list may use `${landing}`, and `${sql}` for the folder of this package's SQL files.
+    `options` are those of `run_steps`.
     """
-    return run_steps(
-        risk_runner(spark, dataset),
-        config_path,
-        "landing",
-        variables={"landing": landing, "sql": sql_file("")},
-        state_folder=state_folder,
-        continue_on_error=continue_on_error,
-    )
+    runner, variables = risk_runner(spark, dataset), {"landing": landing, "sql": sql_file("")}
+    return run_steps(runner, config_path, "landing", variables=variables, **options)

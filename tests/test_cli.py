@@ -5,8 +5,8 @@ import json
 import pytest
 
 from quaywork.cli import EXIT_INCOMPLETE, main
-from quaywork.sinks import tables
-from tests.support import write_files
+from quaywork.sinks import exports, tables
+from tests.support import tuples, write_files
 
 
 @pytest.fixture
@@ -61,7 +61,8 @@ def test_stored_sql(run, work, tmp_path):
     folder, dataset = write_files(tmp_path, files), f"{work.dataset}_cli"
     options = ["--dataset", dataset, "--map-dataset", f"site={dataset}", "--warehouse-dialect"]
     run("create-dataset", dataset, "--location", work.path("cli"))
-    outcome = run("run-steps", f"{folder}/steps.json", "job", "--set", "data=data", *options)
+    filling = ["--set", "data=data", "--count-targets"]
+    outcome = run("run-steps", f"{folder}/steps.json", "job", *filling, *options)
     assert json.loads(outcome)["target_rows"] == 1
     assert "42" in run("run-queries", f"{folder}/steps.json", "job", *options)
     appended = run("append-query", f"{folder}/q.sql", "doubled", *options)
@@ -82,3 +83,43 @@ def test_streams(spark, run, work, awkward_dir):
     run("relay", *arguments, *source, "--once")
     assert json.loads(run("listen", *arguments, *source, "--timeout", 0)) == {"timed_out": True}
     assert tables.read(spark, work.table("t")).count() == spark.read.parquet(source[1]).count()
+
+
+def test_every_result_row_is_printed_or_saved_in_order(spark, run, work, tmp_path):
+    files = {
+        "late.sql": "SELECT 1 / (id - 90000) AS x FROM range(100000)",
+        "all.sql": "SELECT id, id, NULL AS nothing FROM range(0, 5000, 1, 12) ORDER BY id DESC",
+    }
+    steps = [{"execstep": name[:-4], "sqlloc": name} for name in files]
+    config = f"{write_files(tmp_path, files | {'s.json': json.dumps({'job': steps})})}/s.json"
+    printed = run("run-queries", config, "job", "--continue-on-error", status=EXIT_INCOMPLETE)
+    assert "DIVIDE_BY_ZERO" in printed and printed.count('{"id":') == 5000
+
+    printed = run("run-queries", config, "job", "--output", work.folder, status=EXIT_INCOMPLETE)
+    assert [json.loads(line)["rows_written"] for line in printed.splitlines()] == [0, 5000]
+    assert spark.read.schema("x DOUBLE").parquet(work.path("1-late")).isEmpty()
+    saved = exports.read_ordered(spark, work.path("2-all"))
+    assert saved.columns == ["row_no", "id", "id_1", "nothing"]
+    assert tuples(saved.selectExpr("row_no + id").distinct()) == [(5000,)]
+
+
+def test_a_load_reports_every_file_and_takes_a_project(spark, run, work, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "a,1,2,3\n", "b.csv": "a,x\n", "_c.csv": "a,1,2,3\n"})
+    project = work.dataset.replace("_", "-")
+    run("--project", project, "create-dataset", "risk", "--location", work.path("risk"))
+    loading = ["load", folder, f"{project}:risk.t", "--report", "risk.files"]
+    run("--project", project, *loading, status=EXIT_INCOMPLETE)
+    statuses = tables.read(spark, f"{project}.risk.files").select("status")
+    assert tuples(statuses) == [("loaded",), ("rejected",), ("skipped",)]
+
+    run("--project", project, "copy", "risk.t", "risk.t")
+    versions = map(json.loads, run("versions", f"{project}:risk", "--keep", 0).splitlines())
+    found = [(row["status"], row["row_count"]) for row in versions if row["table_name"] == "t"]
+    assert found == [("deletable", 1), ("current", 1)]
+
+
+def test_audit(run, work, tmp_path):
+    write_files(tmp_path, {"in/a.csv": "id\n1\n", "list": f"{tmp_path}/in/a.csv\n/absent.csv\n"})
+    places = tmp_path / "in", tmp_path / "list", work.table("t")
+    printed = run("audit", *places, status=EXIT_INCOMPLETE)
+    assert json.loads(printed) == {"read": 1, "missing": 1}

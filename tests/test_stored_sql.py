@@ -6,7 +6,14 @@ from datetime import date
 import pytest
 
 from quaywork.plans.scripts import SqlRunner
-from quaywork.plans.steps import StepFailed, run_log, run_queries, run_steps
+from quaywork.plans.steps import (
+    StepFailed,
+    run_log,
+    run_queries,
+    run_steps,
+    save_results,
+    saved_results,
+)
 from quaywork.risk import landed, reports
 from quaywork.risk.results import RESULT_SCHEMA
 from quaywork.sinks import tables
@@ -109,7 +116,7 @@ def test_a_faulty_list_is_refused_before_anything_runs(spark, work, runner, conf
 
 def test_later_steps_may_run_after_a_failure(spark, runner, config):
     path = config(step("copy", step("broken")), step("total"))
-    outcomes = run_steps(runner, path, "job", continue_on_error=True)
+    outcomes = run_steps(runner, path, "job", continue_on_error=True, count_targets=True)
     assert "DIVIDE_BY_ZERO" in outcomes[1].error
     assert tuples(run_log(spark, outcomes).drop("error")) == [
         (1, "copy", "copy", "ok", 2, 2),
@@ -170,3 +177,34 @@ def test_the_risk_report_survives_reruns_and_failures(spark, work, awkward_dir,
         reports.refresh_risk_report(spark, folder, work.dataset)
     report = tables.read(spark, work.table("risk_report"))
     assert tuples(report.select("jobid", "result_count", "var_pl")) == [("a", 1, -5), ("b", 1, -5)]
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT risk.x FROM risk.a AS risk",
+        "SELECT risk.x FROM (SELECT struct(x) AS risk FROM risk.a) WHERE 0 IS DISTINCT FROM risk.x",
+        "SELECT risk.a.x FROM (SELECT 1) one, (risk.a JOIN `risk`.a b USING (x))",
+    ],
+)
+def test_only_tables_are_mapped_to_datasets(spark, work, tmp_path, sql):
+    work.store("a", spark.sql("SELECT 7 AS x"))
+    runner = SqlRunner(spark, datasets={"risk": work.dataset})
+    assert tuples(runner.query(f"{write_files(tmp_path, {'q.sql': sql})}/q.sql")) == [(7,)]
+
+
+def test_a_source_that_steps_share_is_bound_once(spark, work, tmp_path, monkeypatch):
+    calls, bind = [], SqlRunner.bind
+    monkeypatch.setattr(SqlRunner, "bind", lambda *arguments: calls.append(bind(*arguments)))
+    landed.rank_scenarios(spark, write_files(tmp_path, LANDING), work.dataset)
+    assert len(calls) == 1
+
+
+def test_the_result_export_saves_both_rankings(spark, work):
+    rows = [("b", 1, 1.0, 0.0), ("a", 2, 3.0, 0.0), ("a", 1, 2.0, 0.0), ("a", 3, None, 0.0)]
+    work.store("scenario_pnl", spark.createDataFrame(rows, RESULT_SCHEMA))
+    runner, config = reports.risk_runner(spark, work.dataset), "result_export/steps.json"
+    outcomes = save_results(runner, reports.sql_file(config), "export", work.path("out"))
+    saved = saved_results(spark, work.path("out"), outcomes)
+    expected = [*(("ranked", n, n) for n in (1, 2, 3)), ("worst", 1, 2), ("worst", 2, 1)]
+    assert tuples(saved.select("execstep", "row_no", "total_pl")) == expected
