@@ -45,3 +45,37 @@ HOT_KEYS = " UNION ALL ".join(
     """
     for table, key in (("scenario_pnl", "jobid"), ("feed_messages", "publisher"))
 )
+
+ARCHIVE_CONTROL = """
+SELECT jobid,
+       count(*) FILTER (run_date IS NULL OR run_date >= '2021-01-08') AS live_rows,
+       count(*) FILTER (run_date < '2021-01-08') AS archived_rows,
+       count(*) FILTER (run_date >= '2021-01-05' AND run_date < '2021-01-08') AS moved_rows,
+       sum(migration_pl) FILTER (run_date < '2021-01-08' AND isfinite(migration_pl)) AS archived_sum
+FROM scenario_pnl LEFT JOIN risk_runs USING (jobid) GROUP BY jobid
+"""
+
+_SUMMARY = """(
+SELECT {{'broker_id': broker_id, 'product': product, 'cover_start': cover_start}} AS key,
+       count(*) AS n, coalesce(sum(premium), 0)::DECIMAL(22, 2) AS total
+FROM (SELECT DISTINCT ON (quote_id) * FROM {}) GROUP BY key)"""
+
+MERGED_SUMMARY = f"""
+SELECT unnest(key),
+       CASE WHEN old.n IS NULL THEN 'inserted' WHEN new.n IS NULL THEN 'deleted'
+            WHEN (old.n, old.total) <> (new.n, new.total) THEN 'updated' ELSE 'kept' END AS action,
+       new.n AS quote_count, new.total AS premium_sum
+FROM {_SUMMARY.format("policy_quotes_mirror")} AS old
+FULL JOIN {_SUMMARY.format("policy_quotes")} AS new USING (key)
+"""
+
+QUOTE_EXTRACT = """
+SELECT quote_id, trim(product, ' ') AS product,
+       timezone('America/New_York', timezone('UTC', quoted_at))::DATE AS local_date,
+       last_day(local_date) AS month_end, format('{:,.2f}', premium) AS premium_text,
+       median(premium::DOUBLE) OVER (PARTITION BY trim(product, ' ')) AS median_premium,
+       to_json([entry[3] FOR entry IN list_sort([
+           (d.age, d.claims IS NOT NULL, d) FOR d IN coalesce(drivers, []) IF d.age IS NOT NULL
+       ])])::VARCHAR AS drivers_json
+FROM (SELECT DISTINCT ON (quote_id) * FROM policy_quotes)
+"""

@@ -11,7 +11,7 @@ from quaywork.risk import loads, maintenance, register, reports
 from quaywork.transactions import crosschecks as txn_sql
 from quaywork.transactions import reports as txn_reports
 from quaywork.warehouse import crosschecks as warehouse_sql
-from quaywork.warehouse import inventory
+from quaywork.warehouse import inventory, routines
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -68,6 +68,9 @@ STATEMENTS = {
     register.rerun_chain_roots: risk_sql.RERUN_FAMILIES,
     inventory.table_profile: warehouse_sql.COLUMN_PROFILES,
     inventory.hot_layout_keys: warehouse_sql.HOT_KEYS,
+    routines.archive_results: warehouse_sql.ARCHIVE_CONTROL,
+    routines.merge_summary: warehouse_sql.MERGED_SUMMARY,
+    routines.quote_extract: warehouse_sql.QUOTE_EXTRACT,
 }
 
 
