@@ -12,7 +12,7 @@ planning to Spark. It covers:
 - the functions in `functions` and `aggregates`, which differ by name or by result;
 - DDL for text tables (`TYPE text`, `OPTIONS (format = ...)`), plain, partitioned and temporary
   tables, and SQL functions;
-- `DECLARE`, `SET`, `ASSERT`, `INSERT`, `MERGE`, and `DELETE` and `UPDATE` of one table.
+- `DECLARE`, `SET`, `ASSERT`, `INSERT`, `MERGE`, `TRUNCATE`, and `DELETE` and `UPDATE` of one table.
 
 A form that is known to differ and has no respelling raises `ValueError`; anything else reaches
 Spark as written. Two differences remain: NaN still equals NaN in `IN`, `USING` and `CASE x WHEN`,
@@ -23,9 +23,9 @@ and it sorts last where `ORDER BY` names a column by its number or leads a `RANG
 from quaywork.plans.dialect.ddl import respell_definition
 from quaywork.plans.dialect.dml import respell_change
 from quaywork.plans.dialect.masks import Masks
-from quaywork.plans.dialect.queries import respell_query, with_struct_fields
+from quaywork.plans.dialect.queries import other_readings, respell_query
 
-__all__ = ["to_spark", "with_struct_fields"]
+__all__ = ["other_readings", "to_spark"]
 
 
 def to_spark(script: str) -> str:

@@ -13,6 +13,7 @@ from quaywork.schemas import spark_types
 _TARGET = rf"(?P<table>{OPERAND})(?:\s+(?:AS\s+)?(?P<alias>\w+))??"
 _CONDITION = r"\s+WHERE\b(?P<where>.*)"
 _DELETE = re.compile(rf"\s*DELETE\s+(?:FROM\s+)?{_TARGET}{_CONDITION}", FLAGS)
+_TRUNCATE = re.compile(rf"\s*TRUNCATE\s+TABLE\s+({OPERAND})\s*", FLAGS)
 _SET = r"\s+SET\b(?P<set>(?:(?!\bFROM\b).)*?)"
 _UPDATE = re.compile(rf"\s*UPDATE\s+{_TARGET}{_SET}{_CONDITION}", FLAGS)
 
@@ -37,6 +38,8 @@ def respell_change(statement: str, masks: Masks) -> str:
     if change := _DELETE.fullmatch(statement):
         kept = f"SELECT * FROM {_aliased(change, masks)} WHERE ({change['where']}) IS NOT TRUE"
         return _overwrite(change["table"], kept)
+    if change := _TRUNCATE.fullmatch(statement):
+        return _overwrite(change[1], f"SELECT * FROM {change[1]} LIMIT 0")
     if change := _UPDATE.fullmatch(statement):
         values = _assignments(change["set"]).items()
         updated = {name: f"IF({change['where']}, {value}, {name})" for name, value in values}

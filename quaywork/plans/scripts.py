@@ -215,7 +215,7 @@ class _Script(ExitStack):
                 return self._spark.sql(mapped, self._parameters)
             except AnalysisException as error:
                 if self._runner.warehouse_dialect and "UNRESOLVED_COLUMN" in str(error):
-                    for reading in dialect.with_struct_fields(mapped):
+                    for reading in dialect.other_readings(mapped):
                         with suppress(AnalysisException):
                             return self._spark.sql(reading, self._parameters)
                 raise

@@ -137,6 +137,7 @@ EXPRESSIONS = {
         "2147483647 + 1": 2**31,
         "1 << 40": 2**40,
         "-1 >> 60": 15,
+        "1 << 64 | 1 + 1 << 2 << 1": 16,
         "LENGTH('abc') * 1000000000": 3 * 10**9,
         "DATE '2021-01-01' + 2 - 1": date(2021, 1, 2),
         "CEILING(1.5)": 2.0,
@@ -148,6 +149,7 @@ EXPRESSIONS = {
         "NOT 1 + 1 <= 2 * IEEE_DIVIDE(0, 0) - 1 named": True,
         "IEEE_DIVIDE(0, 0) >= NULL": None,
         "CASE WHEN 2.0 > 1 AND 'a' <> 'b' THEN 1 << 2 >= 4 END": True,
+        "IEEE_DIVIDE(0, 0) > 1 + CASE WHEN 1 = 1 THEN 1 END * 2": False,
         "LEAST(1.0, IEEE_DIVIDE(0, 0))": float("nan"),
     },
     "array subqueries": {
@@ -342,6 +344,15 @@ def test_fields_of_unnested_structs_need_no_alias(run):
     assert tuples(run(script)) == [(30, 1, 7)]
 
 
+def test_a_table_alias_stands_for_its_whole_row(run):
+    script = """CREATE TABLE t AS SELECT 'a' AS k, x FROM UNNEST([1, 3, 2]) x;
+    CREATE TEMP TABLE latest AS
+    SELECT ARRAY_AGG(t ORDER BY x DESC LIMIT 1)[OFFSET(0)] AS newest FROM t GROUP BY k;
+    TRUNCATE TABLE t;
+    SELECT newest.* FROM latest UNION ALL SELECT * FROM t"""
+    assert tuples(run(script)) == [("a", 3)]
+
+
 def test_the_first_of_a_group_is_found_without_collecting_it(spark, tagged):
     sql = f"""SELECT ARRAY_AGG(a.tags ORDER BY a.id DESC LIMIT 1) AS latest
         FROM `{tagged}` a JOIN `{tagged}` b ON a.id = b.id WHERE a.id > 1"""
