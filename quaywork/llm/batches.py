@@ -7,22 +7,31 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from quaywork.llm.columns import text_or_empty
 
-# Tasks work on this much text at a time. A longer text is a chunk of its own and is never cut.
+# Tasks work on this much text at a time. No text is ever cut.
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Unless told otherwise, Spark hands Python 64 MB at a time and holds several copies of it."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def chunk_bounds(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of texts, each of about `limit` bytes."""
+    """Consecutive ranges of texts, each ending with the one that brings it to `limit` bytes."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        stop = min(len(texts), int(np.searchsorted(ends, before + limit)) + 1)
         yield slice(start, stop)
         start = stop
 
@@ -35,6 +44,7 @@ def map_texts(
     def by_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in chunk_bounds(texts, limit)])
 
+    limit_batches(SparkSession.active())
     # Without the mark, a filter on the result would make the optimizer run the function twice.
     return F.arrow_udf(by_chunks, result_type).asNondeterministic()(text_or_empty())
 

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from quaywork.llm.batches import as_numpy, chunk_bounds, raw_bytes
+from quaywork.llm.batches import BATCH_BYTES, as_numpy, chunk_bounds, limit_batches, raw_bytes
 from quaywork.llm.columns import text_or_empty
 
-TOKENIZE_BYTES = 8 << 20
+# A task remembers the ids of this many bytes of distinct words.
+MEMORY_BYTES = 24 << 20
 WORDS_PER_CALL = 200
 # A space and visible characters. Such words can be strung together without changing their ids.
 _PLAIN_WORD = r"\A [^\pZ\pC]+\z"
@@ -66,7 +67,7 @@ def pack(
         encoder = Encoder(definition, id_type)
         ending = np.array([end_id], id_type).tobytes()
         for batch in batches:
-            for part in chunk_bounds(batch["text"], TOKENIZE_BYTES):
+            for part in chunk_bounds(batch["text"], BATCH_BYTES):
                 documents = [ids + ending for ids in encoder.encode(batch["text"][part])]
                 yield _pieces(batch["doc_id"][part], documents, capacity, id_type.itemsize)
 
@@ -88,6 +89,7 @@ def pack(
             }
         )
 
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     (total_bytes,) = texts.agg(F.sum(F.octet_length("text") + 1)).first()
     groups = math.ceil((total_bytes or 1) / group_bytes)
@@ -188,6 +190,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._id_type = id_type
         self._by_words = _splits_before_spaces(json.loads(definition))
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_binary())
         # A byte-level token has one character for each byte of text, unless it was added.
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -201,10 +205,21 @@ class Encoder:
             return self._packed(texts).to_pylist()
         words, first_words = _cut_before_spaces(texts)
         distinct = words.dictionary_encode()
-        ends, ids = raw_bytes(self._packed_words(distinct.dictionary).take(distinct.indices))
+        ends, ids = raw_bytes(self._recalled(distinct.dictionary).take(distinct.indices))
         bounds = ends[first_words]
         return [ids[start:stop].tobytes() for start, stop in zip(bounds, bounds[1:])]
 
+    def _recalled(self, words: pa.Array) -> pa.Array:
+        """As `_packed` for distinct words, of which only those not seen before are tokenized."""
+        places = pc.index_in(self._known_words, words)
+        seen = as_numpy(places.drop_null())
+        unseen = np.delete(np.arange(len(words)), seen)
+        ids = [self._known_ids.filter(places.is_valid()), self._packed_words(words.take(unseen))]
+        if self._known_words.nbytes < MEMORY_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, words.take(unseen)])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids[1]])
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([seen, unseen])))
+
     def _packed_words(self, words: pa.Array) -> pa.Array:
         """As `_packed`. Plain words go in many at a time, and their ids are told apart by length."""
         is_plain = as_numpy(pc.match_substring_regex(words, _PLAIN_WORD))

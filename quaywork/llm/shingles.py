@@ -15,12 +15,20 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaywork.llm.batches import Words, chained, chunk_bounds, mixed, run_starts, string_hashes
+from quaywork.llm.batches import (
+    BATCH_BYTES,
+    Words,
+    chained,
+    chunk_bounds,
+    limit_batches,
+    mixed,
+    run_starts,
+    string_hashes,
+)
 from quaywork.llm.shuffles import settle
 from quaywork.sizing import shuffle_partitions
 
-BATCH_BYTES = 8 << 20
-SHINGLES_PER_BUCKET = 1_500_000
+SHINGLES_PER_BUCKET = 750_000
 
 # A shingle that this many sets of one batch have may be too frequent to count in one task.
 COMMON_IN_BATCH = 3
@@ -75,6 +83,7 @@ def survey(texts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
             nothing = pa.nulls(common.sum())
             yield pa.record_batch([nothing, nothing, shingles[common], counts[common]], schema=SURVEY)
 
+    limit_batches(texts.sparkSession)
     found = settle(texts.mapInArrow(read, "id long, digest binary, shingle long, count long"))
     totals = found.where(F.isnull("id")).groupBy("shingle").agg(F.sum("count").alias("count"))
     common = settle(totals.orderBy(F.desc("count"), "shingle").limit(MAX_COMMON)).toArrow()
