@@ -70,7 +70,7 @@ class _Grower:
         moments = np.array([chances - labels, chances * (1 - chances), np.ones(len(labels))])
 
         def grow(members: np.ndarray, levels: int, low: float, high: float) -> int:
-            """All leaves below keep within `low` and `high`, which is what keeps a tree monotone."""
+            """All leaves below keep within `low` and `high`, which makes a tree monotone."""
             node = len(self.nodes)
             value = self._rate * float(_leaf(moments[:, members].sum(axis=1), low, high)[0])
             self.nodes.append((0, 0.0, node, node, value))

@@ -98,9 +98,9 @@ def similarity_groups(
         columns.append((copies + F.coalesce("links", F.lit(0))).alias("n_links"))
     else:
         linked = linked.where((F.col("copies") > 1) | F.isnotnull("root"))
-    return spread_join(
-        profiles, settle(linked.drop("size")), "digest", "left", spread_by=F.col("id"), uses="copies"
-    ).select(columns)
+    linked = settle(linked.drop("size"))
+    rows = spread_join(profiles, linked, "digest", "left", spread_by=F.col("id"), uses="copies")
+    return rows.select(columns)
 
 
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
@@ -186,7 +186,8 @@ def _facing_slices(
 
     def side(rows: DataFrame, size: Column, *, left: bool) -> DataFrame:
         own_level = F.struct("block", size.alias("size")).alias("level")
-        return rows.select("block", own_level, "name", _load().alias("load"), F.lit(left).alias("left"))
+        load, is_left = _load().alias("load"), F.lit(left).alias("left")
+        return rows.select("block", own_level, "name", load, is_left)
 
     def through(load: str, order: Column) -> Column:
         return F.sum(load).over(Window.partitionBy("level.block").orderBy(order))

@@ -123,7 +123,9 @@ class Scanner:
         spans = [term.span() for term in _TERM.finditer(text)] if chosen else []
         return [(p.license, p.dice, spans[p.first][0], spans[p.last + 1][1]) for p in chosen]
 
-    def _passages(self, template: int, hits: np.ndarray, previous: np.ndarray) -> Iterator[_Passage]:
+    def _passages(
+        self, template: int, hits: np.ndarray, previous: np.ndarray
+    ) -> Iterator[_Passage]:
         """From each start of a run of the template's bigrams, the passage that fits it best.
 
         `previous` says where each bigram last occurred. A passage may have twice as many bigrams,

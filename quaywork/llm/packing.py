@@ -221,7 +221,7 @@ class Encoder:
         return pa.concat_arrays(ids).take(np.argsort(np.concatenate([seen, unseen])))
 
     def _packed_words(self, words: pa.Array) -> pa.Array:
-        """As `_packed`. Plain words go in many at a time, and their ids are told apart by length."""
+        """As `_packed`. Plain words go in many at a time; their ids are told apart by length."""
         is_plain = as_numpy(pc.match_substring_regex(words, _PLAIN_WORD))
         bounds, data = raw_bytes(words.filter(is_plain))
         calls = np.append(bounds[::WORDS_PER_CALL], len(data))
@@ -257,7 +257,7 @@ def _splits_before_spaces(settings: dict) -> bool:
 
 
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before spaces that follow a visible character. Also gives each text's first part."""
+    """Cut texts before spaces that follow a visible character, and say where each text begins."""
     bounds, data = raw_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20)

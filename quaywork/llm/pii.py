@@ -81,7 +81,7 @@ class Tagger:
     weights: crf.Weights
 
     def spans(self, texts: pa.Array, min_probability: float) -> list[list[tuple]]:
-        """Each text's (kind, start, end, by_pattern), by start and then in the order of `LABELS`."""
+        """Each text's (kind, start, end, by_pattern), by start, then in the order of `LABELS`."""
         page = _Page(texts)
         found = [[] for _ in range(len(texts))]
         for row, spans in page.matches.items():
@@ -118,7 +118,9 @@ def fit_tagger(
     return Tagger(lexicon, features, weights)
 
 
-def with_personal_data(docs: DataFrame, tagger: Tagger, *, min_probability: float = 0.8) -> DataFrame:
+def with_personal_data(
+    docs: DataFrame, tagger: Tagger, *, min_probability: float = 0.8
+) -> DataFrame:
     """Add `personal_data`: spans of `kind`, `start`, `end` and `by_pattern`, in code points.
 
     All `pii_patterns.pattern_spans` are there, also where two kinds overlap. The field adds the

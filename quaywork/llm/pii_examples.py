@@ -139,14 +139,14 @@ class _Writer:
     def _filler(self, kind: str) -> list[_Phrase]:
         """Harmless numbers, titles, stuttering, and cues that announce nothing."""
         pick, count = self._random.choice, self._random.randint(2, 8)
-        stammer = pick([self._word(), pick(CUE_FRAGMENTS)])
+        stammer = pick([str.lower, str.title])(pick([self._word(), pick(CUE_FRAGMENTS)]))
         choices = [
             self._filled(pick(HARMLESS_FORMATS)),
             self._filled(pick(HARMLESS_FORMATS)),
             self._card(valid=False),
             " ".join(self._word().title() + pick(["", "", ",", "."]) for _ in range(count)),
             " ".join(pick([str.title, str.upper])(self._word()) for _ in range(count)),
-            " ".join([pick([str.lower, str.title])(stammer) + pick(["", "", ".", ","])] * 2 * count),
+            " ".join([stammer + pick(["", "", ".", ","])] * 2 * count),
             f"{pick(CUES[kind])} {self._word()}",
             f"{pick([str.lower, str.title])(pick(CUE_FRAGMENTS))} {self._mentions(kind)[0]}",
             f" {pick(['at', 'at', 'dot'])} ".join(self._word() for _ in range(1 + count // 2)),
@@ -163,7 +163,8 @@ class _Writer:
         if kind == "handle":
             return [self._handle()] * (1 + len(repeats))
         number = self._filled(self._random.choice(NUMBER_FORMATS[kind]))
-        return [number, *(self._random.choice([number, re.sub(r"\W", "", number)]) for _ in repeats)]
+        layouts = number, re.sub(r"\W", "", number)
+        return [number, *(self._random.choice(layouts) for _ in repeats)]
 
     def _word(self) -> str:
         pick, syllables = self._random.choice, range(self._random.randint(2, 4))

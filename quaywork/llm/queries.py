@@ -104,7 +104,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page in a new scratch folder, and list the records as read back from there."""
     folder = f"{shared_root(spark)}/archive-{filesystem.unique_token()}"
-    warc.write_archive(warc.page_records(read_table(spark, data_dir, "pages"), UNKNOWN_TIME), folder)
+    records = warc.page_records(read_table(spark, data_dir, "pages"), UNKNOWN_TIME)
+    warc.write_archive(records, folder)
     return warc.capture_index(warc.read_archive(spark, folder))
 
 

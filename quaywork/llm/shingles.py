@@ -80,8 +80,8 @@ def survey(texts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
             distinct = np.concatenate(list(dict(zip(digests, sets)).values()))
             shingles, counts = np.unique(distinct, return_counts=True)
             common = counts >= COMMON_IN_BATCH
-            nothing = pa.nulls(common.sum())
-            yield pa.record_batch([nothing, nothing, shingles[common], counts[common]], schema=SURVEY)
+            shingles, counts, nothing = shingles[common], counts[common], pa.nulls(common.sum())
+            yield pa.record_batch([nothing, nothing, shingles, counts], schema=SURVEY)
 
     limit_batches(texts.sparkSession)
     found = settle(texts.mapInArrow(read, "id long, digest binary, shingle long, count long"))

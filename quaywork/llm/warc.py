@@ -147,7 +147,8 @@ def capture_index(records: DataFrame) -> DataFrame:
     revisits = spread_join(
         index.where(is_revisit), originals, "original_id", "left", spread_by=F.col("record_id")
     )
-    return revisits.unionByName(index.where(~is_revisit).withColumn("content", F.col("own"))).select(
+    others = index.where(~is_revisit).withColumn("content", F.col("own"))
+    return revisits.unionByName(others).select(
         "own.page_id",
         F.col("content.bytes").alias("payload_bytes"),
         F.col("content.digest").alias("payload_digest"),
