@@ -16,6 +16,7 @@
 Documents are rows with an integer `doc_id` and a string `text`. Unless an operator says otherwise:
 
 - A null text is the empty text, and texts are processed whole at any length.
+- Wherever characters matter, bytes that are not UTF-8 read as U+FFFD.
 - An id may be null or repeated. Every row is still processed, and a null id sorts last.
 - An empty table gives an empty result with the usual columns.
 - A function named `with_...` keeps all columns and replaces those that it names. A function that

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from quaywork.llm.columns import text_or_empty
+from quaywork.llm.columns import decodable_text
 
 # Tasks work on this much text at a time. No text is ever cut.
 CHUNK_BYTES = 1 << 20
@@ -46,7 +46,7 @@ def map_texts(
 
     limit_batches(SparkSession.active())
     # Without the mark, a filter on the result would make the optimizer run the function twice.
-    return F.arrow_udf(by_chunks, result_type).asNondeterministic()(text_or_empty())
+    return F.arrow_udf(by_chunks, result_type).asNondeterministic()(decodable_text())
 
 
 def as_numpy(values: pa.Array | pa.ChunkedArray) -> np.ndarray:

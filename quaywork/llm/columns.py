@@ -16,6 +16,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def decodable_text() -> Column:
+    """`text_or_empty` for Python, which needs bytes that are not UTF-8 to be replaced."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def word_count(text: Column) -> Column:
     """The number of words, which are runs of anything but ASCII white space."""
     return F.regexp_count(text, F.lit(f"{NON_SPACE}+")).cast("long")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywork.llm.batches import Words, as_numpy, chunk_bounds, map_texts, raw_bytes
-from quaywork.llm.columns import text_or_empty
+from quaywork.llm.columns import decodable_text
 
 UNDETERMINED = "und"
 
@@ -54,7 +54,7 @@ def fit_languages(docs: DataFrame, *, max_languages: int = 256) -> LanguageModel
     The model takes 1 MB for each language whatever the size of the corpus, and more than
     `max_languages` are refused. A language none of whose texts has a letter is not learned.
     """
-    labelled = docs.where(F.isnotnull("lang")).select("lang", text_or_empty().alias("text"))
+    labelled = docs.where(F.isnotnull("lang")).select("lang", decodable_text().alias("text"))
     names = labelled.select("lang").distinct().limit(max_languages + 1).toArrow()["lang"]
     if len(names) > max_languages:
         raise ValueError(f"the documents name more than {max_languages} languages")

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from quaywork.llm.batches import BATCH_BYTES, as_numpy, chunk_bounds, limit_batches, raw_bytes
-from quaywork.llm.columns import text_or_empty
+from quaywork.llm.columns import decodable_text
 
 # A task remembers the ids of this many bytes of distinct words.
 MEMORY_BYTES = 24 << 20
@@ -90,7 +90,7 @@ def pack(
         )
 
     limit_batches(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), decodable_text().alias("text"))
     (total_bytes,) = texts.agg(F.sum(F.octet_length("text") + 1)).first()
     groups = math.ceil((total_bytes or 1) / group_bytes)
     group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "checksum"), F.lit(groups))
