@@ -54,7 +54,8 @@ def fit_languages(docs: DataFrame, *, max_languages: int = 256) -> LanguageModel
     The model takes 1 MB for each language whatever the size of the corpus, and more than
     `max_languages` are refused. A language none of whose texts has a letter is not learned.
     """
-    labelled = docs.where(F.isnotnull("lang")).select("lang", decodable_text().alias("text"))
+    labelled = docs.select(F.col("lang").cast("string"), decodable_text().alias("text"))
+    labelled = labelled.where(F.isnotnull("lang"))
     names = labelled.select("lang").distinct().limit(max_languages + 1).toArrow()["lang"]
     if len(names) > max_languages:
         raise ValueError(f"the documents name more than {max_languages} languages")
