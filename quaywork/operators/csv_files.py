@@ -71,7 +71,7 @@ def map_files(
             if len(records):
                 yield function(file.file_path, records)
 
-    files = materialize(listing.list_files(spark, input_path))
+    files = listing.list_files(spark, input_path)
     (total_bytes,) = files.agg(F.sum("length")).first()
     rows = spread(files, total_bytes).mapInPandas(apply, schema)
     exports.write_csv(rows, output_path, header=True)

@@ -7,6 +7,7 @@ Neither shuffles the lines.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ class LoadReport:
         """The files that added nothing."""
         return self.files.where(F.col("status") == REJECTED)
 
-    @property
+    @cached_property
     def skipped(self) -> DataFrame:
         """The `file_path` of each file that was not read for its name, from a new listing."""
         hidden = skipped_files(self.files.sparkSession, self.path)

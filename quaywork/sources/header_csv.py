@@ -35,7 +35,7 @@ def read_folder(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES)
     Gives `file_path`, `records_before` and `csv_text`. A file above `piece_bytes` comes in several
     pieces, which `parse` numbers as one.
     """
-    return read_pieces(materialize(list_files(spark, path)), piece_bytes)
+    return read_pieces(list_files(spark, path), piece_bytes)
 
 
 def split_records(texts: DataFrame) -> DataFrame:

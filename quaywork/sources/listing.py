@@ -1,15 +1,19 @@
 """Every file below a folder, also the empty and hidden ones that Spark's file sources pass over."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quaywork import filesystem
 from quaywork.sources.task_files import TaskFiles
+from quaywork.workspace import materialize
+
+# A task that has listed this many folders below those it was given leaves the rest to others.
+FOLDERS_PER_TASK = 100
 
 # What Spark and Hadoop leave beside the data that they write.
 _MARKER = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_(?:started|committed)_\d+|\..*\.crc")
@@ -23,19 +27,22 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The files of a folder tree or a pattern, or one file: `file_path`, `path` and `length`.
 
     `file_path` is relative to the folder. Markers such as `_SUCCESS` are left out. Tasks do the
-    listing, each for some of the folder's subfolders.
+    listing, and the result is stored, so it does not change when it is used again.
     """
     roots = filesystem.matching(spark, path)
     if not roots:
         raise FileNotFoundError(path)
-    entries = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(roots)).alias("path"), F.lit(None).cast("long").alias("length")
-    )
-    tasks, schema = spark.sparkContext.defaultParallelism, entries.schema.toNullable()
-    top = entries.mapInArrow(_descend(all_levels=False), schema).repartition(tasks)
-    return top.mapInArrow(_descend(all_levels=True), schema).select(
-        relative_path(spark, path).alias("file_path"), "path", "length"
-    )
+    unlisted, files = spark.range(1, numPartitions=1).select(F.explode(F.lit(roots))), None
+    is_folder = F.isnull("length")
+    while True:
+        left = Observation()
+        entries = unlisted.mapInArrow(_descend, "path STRING, length BIGINT")
+        entries = materialize(entries.observe(left, F.count_if(is_folder).alias("folders")))
+        files = entries.dropna() if files is None else files.union(entries.dropna())
+        if not left.get["folders"]:
+            return files.select(relative_path(spark, path).alias("file_path"), "path", "length")
+        tasks = min(left.get["folders"], spark.sparkContext.defaultParallelism)
+        unlisted = entries.where(is_folder).repartition(tasks)
 
 
 def is_hidden(file_path: Column) -> Column:
@@ -65,28 +72,25 @@ def full_path(spark: SparkSession, location: Column, folder: str) -> Column:
     )
 
 
-def _descend(*, all_levels: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that replaces folders by their entries."""
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = TaskFiles()
-        for batch in batches:
-            yield batch.drop_null().cast(_ENTRY)
-            unlisted = batch["path"].filter(batch["length"].is_null()).to_pylist()
-            while unlisted:
-                found = _entries(store, unlisted.pop())
-                if all_levels:
-                    unlisted += found["path"].filter(found["length"].is_null()).to_pylist()
-                yield found.drop_null() if all_levels else found
-
-    return descend
+def _descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, allowance = TaskFiles(), FOLDERS_PER_TASK
+    for batch in batches:
+        unlisted = batch[0].to_pylist()
+        while unlisted:
+            found = _entries(store, unlisted.pop())
+            for folder in [path for path, length in found.items() if length is None][:allowance]:
+                unlisted.append(folder)
+                del found[folder]
+                allowance -= 1
+            yield pa.record_batch([list(found), list(found.values())], schema=_ENTRY)
 
 
-def _entries(store: TaskFiles, path: str) -> pa.RecordBatch:
+def _entries(store: TaskFiles, path: str) -> dict[str, int | None]:
     if (length := store.length(path)) is not None:
-        return pa.record_batch([[path], [length]], schema=_ENTRY)
+        return {path: length}
     system, located = store.locate(path)
-    infos = system.get_file_info(fs.FileSelector(located))
-    infos = [info for info in infos if not _MARKER.fullmatch(info.base_name)]
-    paths = [f"{path}/{info.base_name}" for info in infos]
-    return pa.record_batch([paths, [info.size for info in infos]], schema=_ENTRY)
+    return {
+        f"{path}/{info.base_name}": info.size
+        for info in system.get_file_info(fs.FileSelector(located))
+        if not _MARKER.fullmatch(info.base_name)
+    }

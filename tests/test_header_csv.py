@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quaywork.operators.csv_files import audit_folder, export_header_csv, header_drift
 from quaywork.sinks import tables
-from quaywork.sources import header_csv
+from quaywork.sources import header_csv, listing
 from quaywork.sources.csv_pieces import PIECE_BYTES
 from quaywork.transactions.loads import fill_currencies, load_latest_versions
 from quaywork.transactions.records import TRANSACTION_COLUMNS
@@ -116,7 +116,9 @@ def test_the_last_valid_version_wins_across_pieces(spark, work, tmp_path):
     assert tuples(quarantined) == [("a.csv", "oops", "bad_amount")]
 
 
-def test_empty_and_hidden_files_are_read_but_markers_are_not(spark, tmp_path):
+@pytest.mark.parametrize("folders_per_task", [0, 100])
+def test_empty_and_hidden_files_are_read(spark, tmp_path, monkeypatch, folders_per_task):
+    monkeypatch.setattr(listing, "FOLDERS_PER_TASK", folders_per_task)
     files = {"nothing.csv": "", "_a.csv": "id\n1\n", "in/.old/b.csv": "id\n", "_SUCCESS": ""}
     drift = header_drift(header_csv.read_folder(spark, write_files(tmp_path, files)), ["id"])
     assert tuples(drift.select("file_path", "status", "record_count")) == [
