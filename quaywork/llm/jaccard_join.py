@@ -27,6 +27,8 @@ from quaywork.sizing import is_broadcastable
 
 # What a set adds to the load of a slice besides its shingles.
 SET_LOAD = 256
+# A slice that meets only a few sets is cut this much finer, which costs next to nothing.
+FINER = 10
 
 NODE = "struct<first_id: long, name: long>"
 COMPARED = f"block long, node {NODE}, other {NODE}, reaches_leader boolean, links long"
@@ -149,7 +151,7 @@ def _connect(members: DataFrame, sets: DataFrame, min_percent: int, slice_load:
     """Enough edges to span all links that the blocks answer for."""
     name, slices = F.col("name"), F.coalesce("slices", F.lit(1))
     blocks = members.groupBy("block").agg(
-        F.least(F.ceil(F.sum(_load()) / slice_load), F.count("*")).alias("slices"),
+        F.least(F.ceil(F.sum(_load()) * FINER / slice_load), F.count("*")).alias("slices"),
         F.count("*").alias("members"),
     )
     large = settle(blocks.where(F.col("slices") > 1))
@@ -198,18 +200,25 @@ def _facing_slices(
         F.sum(F.when(~is_probe, F.col("load"))).alias("member_load"),
         F.count("*").alias("rows"),
     )
+    # The probes travel to every slice of members, so that may be as small as they are together.
+    all_probes = F.sum("probe_load").over(Window.partitionBy("level.block"))
+    step = F.least(F.greatest(all_probes, F.lit(slice_load // FINER)), F.lit(slice_load))
     levels = levels.withColumns(
-        {"probes": through("probe_load", level.desc()), "members": through("member_load", level)}
+        {
+            "probes": through("probe_load", level.desc()),
+            "members": through("member_load", level),
+            "step": step,
+        }
     )
     facing = settle(levels.dropna(subset=["probes", "members"]))
 
-    def own_slice(end: str, load: str) -> Column:
-        return F.floor((F.col(end) - 1 - F.pmod(F.xxhash64("name"), load)) / slice_load)
+    def slice_at(end: str, back: Column | int = 0) -> Column:
+        return F.floor((F.col(end) - 1 - back) / (slice_load if end == "probes" else F.col("step")))
 
-    opposite_end = F.when(is_probe, F.col("members")).otherwise(F.col("probes"))
-    opposite = F.explode(F.sequence(F.lit(0), F.floor((opposite_end - 1) / slice_load)))
-    as_probe = _meeting(own_slice("probes", "probe_load"), F.col("opposite"))
-    as_member = _meeting(F.col("opposite"), own_slice("members", "member_load"))
+    last_opposite = F.when(is_probe, slice_at("members")).otherwise(slice_at("probes"))
+    opposite, draw = F.explode(F.sequence(F.lit(0), last_opposite)), F.xxhash64("name")
+    as_probe = _meeting(slice_at("probes", F.pmod(draw, "probe_load")), F.col("opposite"))
+    as_member = _meeting(F.col("opposite"), slice_at("members", F.pmod(draw, "member_load")))
     meeting = F.when(is_probe, as_probe).otherwise(as_member).alias("meeting")
     return (
         spread_join(rows, facing, "level", "inner", spread_by=F.col("name"), uses="rows")
