@@ -55,7 +55,7 @@ def similarity_groups(
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingles need a word, and the similarity must be 1 to 100 percent")
     texts = docs.select(sortable_id().alias("id"), text_or_empty().alias("text"))
-    profiles, common = shingles.survey(texts, width)
+    profiles, common = shingles.profile(texts, width)
     classes = settle(
         profiles.where(F.col("size") > 0)
         .groupBy("digest", "size")

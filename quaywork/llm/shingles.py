@@ -39,7 +39,8 @@ COMMON_RANK = 1 << 48
 # A Lehmer generator, which Spark and numpy compute alike, deals sets to buckets.
 LEHMER_MODULUS, LEHMER_FACTOR = 2**31 - 1, 48_271
 
-SURVEY = pa.schema(
+# A row describes either a document, with the size of its set, or a shingle common in a batch.
+PROFILE_ROWS = pa.schema(
     {"id": pa.int64(), "digest": pa.binary(), "shingle": pa.int64(), "count": pa.int64()}
 )
 
@@ -66,7 +67,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def survey(texts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
+def profile(texts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     """Read rows of `id` and `text` once.
 
     Returns each row's `id` with the `digest` and `size` of its set, and the corpus's most common
@@ -76,12 +77,12 @@ def survey(texts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets, digests in _batches_of_sets(batches, width):
             sizes, nothing = [len(own) for own in sets], pa.nulls(len(sets))
-            yield pa.record_batch([ids, digests, nothing, sizes], schema=SURVEY)
+            yield pa.record_batch([ids, digests, nothing, sizes], schema=PROFILE_ROWS)
             distinct = np.concatenate(list(dict(zip(digests, sets)).values()))
             shingles, counts = np.unique(distinct, return_counts=True)
             common = counts >= COMMON_IN_BATCH
             shingles, counts, nothing = shingles[common], counts[common], pa.nulls(common.sum())
-            yield pa.record_batch([nothing, nothing, shingles, counts], schema=SURVEY)
+            yield pa.record_batch([nothing, nothing, shingles, counts], schema=PROFILE_ROWS)
 
     limit_batches(texts.sparkSession)
     found = settle(texts.mapInArrow(read, "id long, digest binary, shingle long, count long"))
