@@ -165,7 +165,8 @@ def _identified(source: DataFrame, growth: int) -> DataFrame:
 def _sampled(source: DataFrame, quick_hash: Column) -> tuple[int, list[int]]:
     """The source's estimated size as text, and the hashes of its heavily repeated rows."""
     size = F.octet_length(F.to_json(F.struct(*map(column, source.columns))))
-    sample = source.sample(SAMPLE_SHARE, seed=0).select(quick_hash, size).toDF("hash", "size")
+    sample = source.sample(fraction=SAMPLE_SHARE, seed=0)
+    sample = sample.select(quick_hash.alias("hash"), size.alias("size"))
     groups = sample.rollup("hash").agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("size"))
     notable = groups.where(F.isnull("hash") | (F.col("rows") >= HEAVY_IN_SAMPLE))
     found = notable.orderBy(F.desc("rows"), "hash").take(1 + MAX_HEAVY_ROWS)

@@ -49,7 +49,7 @@ def look_up(
 
     hashed = F.xxhash64(*(column(key).cast(rows.schema[key].dataType) for key in keys))
     source = rows if sample_from is None else sample_from
-    sample = source.select(hashed.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    sample = source.select(hashed.alias("key")).sample(fraction=HOT_KEY_SAMPLE, seed=0)
     (hot,) = sample.freqItems(["key"], HOT_SHARE).first()
     slices = F.when(hashed.isin(hot), _slice_count(rows)).otherwise(1)
     # Identical rows differ only in the task that reads them, and a retried task has the same id.
