@@ -1,10 +1,10 @@
 """Finding personal data with patterns and a skip-chain conditional random field.
 
 The patterns find what has a checkable form. The field labels every word of a document, with their
-matches as evidence, and adds what depends on context: names, user names, identity numbers, national
-phone numbers and spelled-out addresses. Skip edges tie together the words that repeat or resemble
-each other, such as a surname, the same name in an e-mail address, or one number in two layouts. A
-cue at one mention thus labels the others, however far away they are.
+matches as evidence, and adds what depends on context: names, user names, credentials, identity
+numbers, national phone numbers and spelled-out addresses. Skip edges tie together the words that
+repeat or resemble each other, such as a surname, the same name in an e-mail address, or one number
+in two layouts. A cue at one mention thus labels the others, however far away they are.
 """
 
 import re
@@ -32,7 +32,7 @@ from quaywork.llm.columns import NON_SPACE
 from quaywork.llm.pii_examples import CUE_PHRASES, Example
 from quaywork.llm.pii_patterns import PATTERNS, TRIGGERS, Span, digits_of, pattern_spans
 
-LABELS = ("none", *PATTERNS, "name", "handle", "id_number")
+LABELS = ("none", *PATTERNS, "name", "handle", "id_number", "credential")
 PUNCTUATION = string.punctuation + "«»„“”‘’¿¡…"
 
 # Each feature is a combination of (property, distance from the word). `word` is only known for

@@ -26,11 +26,15 @@ CUES = {
     "phone": ("call", "phone:", "tel.", "mobile", "fax", "Telefon:", "téléphone", "teléfono"),
     "handle": ("username:", "user", "login:", "Benutzername:", "identifiant", "usuario:"),
     "id_number": ("SSN:", "passport", "passport number", "tax ID", "Ausweis", "passeport", "DNI"),
+    "credential": (
+        *("password:", "password =", "token:", "token =", "api_key =", "secret =", "Bearer"),
+        *("Passwort:", "contraseña:"),
+    ),
 }
 DOMAINS = ("com", "org", "net")
 CUE_PHRASES = (*(cue for own in CUES.values() for cue in own), "at", "dot", *DOMAINS)
 # Alone, these announce nothing.
-CUE_FRAGMENTS = ("at", "is", "ich", "je", "me", "number")
+CUE_FRAGMENTS = ("at", "is", "ich", "je", "me", "number", "=")
 
 # `9` is any digit and `A` any capital.
 NUMBER_FORMATS = {
@@ -162,6 +166,8 @@ class _Writer:
             return [whole, *(self._random.choice([whole, *parts]) for _ in repeats)]
         if kind == "handle":
             return [self._handle()] * (1 + len(repeats))
+        if kind == "credential":
+            return [self._credential()] * (1 + len(repeats))
         number = self._filled(self._random.choice(NUMBER_FORMATS[kind]))
         layouts = number, re.sub(r"\W", "", number)
         return [number, *(self._random.choice(layouts) for _ in repeats)]
@@ -174,6 +180,12 @@ class _Writer:
         pick, number = self._random.choice, self._filled("9" * self._random.randint(1, 4))
         return self._word() + pick([number, pick("._") + number, pick("._") + self._word()])
 
+    def _credential(self) -> str:
+        pick = self._random.choice
+        letters = pick(["abcdef", string.ascii_letters, string.ascii_uppercase])
+        rest = self._random.choices(letters + string.digits, k=self._random.randint(6, 70))
+        return pick(letters) + pick(string.digits) + "".join(rest)
+
     def _card(self, *, valid: bool) -> str:
         while passes_luhn(digits := self._filled("9" * 16)) != valid:
             continue

@@ -1,6 +1,6 @@
 """Personal data: the patterns against their plain form, the field on held-out examples.
 
-Every name, address and number here is made up for the test.
+Every name, address, number and credential here is made up for the test.
 """
 
 import hashlib
@@ -66,7 +66,10 @@ def test_the_job_reports_the_patterns_and_leaves_clean_documents_alone(spark, sa
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span in listed] == listed
-        assert bool(row.spans) == bool(listed)
+        tokens = re.finditer(r'(?<=token = ")\w+', texts[row.doc_id])
+        secrets = [f"credential:{token.start()}:{token.end()}" for token in tokens]
+        assert re.findall("credential:[0-9:]+", row.spans) == secrets
+        assert bool(row.spans) == bool(listed + secrets)
         kinds = [span[0] for span in spans]
         assert row[1:5] == tuple(map(kinds.count, ("email", "ip", "card", "phone")))
 
@@ -100,6 +103,13 @@ def test_forms_that_the_patterns_miss(tagger):
     ]
 
 
+def test_a_credential_is_told_from_a_checksum_by_any_of_its_mentions(tagger):
+    key = "9f2c41d07be3a6c85d10"
+    assert tagged(tagger, f"commit {key}", f"checksum = {key}", "token of thanks") == []
+    assert tagged(tagger, key, f'api_key = "{key}"') == [("credential", key)] * 2
+    assert tagged(tagger, "Password: tR0ub4dor3") == [("credential", "tR0ub4dor3")]
+
+
 def test_held_out_examples(spark, sample_dir, tagger):
     examples = bootstrap_examples(read_table(spark, sample_dir, "documents"), max_rows=400, seed=1)
     found = tagger.spans(pa.array([text for text, _ in examples]), 0.8)
