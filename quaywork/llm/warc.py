@@ -8,16 +8,17 @@ An archive is a folder of two Parquet tables. `payloads` holds each distinct pay
 SHA-256, its address. `headers` holds every record's head, byte for byte, with that address.
 """
 
+import gzip
 import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from io import BufferedReader
+from io import BufferedIOBase, BufferedReader
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywork.llm.batches import CHUNK_BYTES
+from quaywork.llm.batches import CHUNK_BYTES, limit_batches
 from quaywork.llm.columns import once, original_id, sortable_id, text_or_empty
 from quaywork.llm.shuffles import FRUGAL_WRITES, settle, spread_join
 from quaywork.session import changed_settings
@@ -28,6 +29,9 @@ PAYLOADS = "address binary, payload binary"
 RECORDS = "head binary, payload binary"
 
 RECORD_END = b"\r\n\r\n"
+GZIP_START = b"\x1f\x8b"
+# A gzip member ends in the highest byte of its content's size, which is zero below 16 MiB.
+MEMBER_END = b"\x00"
 PAGE_ID_FIELD = "WARC-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -159,9 +163,20 @@ def capture_index(records: DataFrame) -> DataFrame:
 
 
 def write_files(records: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write records to a new folder as WARC files, one for each partition, compressed whole."""
-    unended = F.concat("head", "payload").cast("string")
-    records.select(unended).write.text(folder, compression, lineSep=RECORD_END.decode())
+    """Write records to a new folder as WARC files, one for each partition. Null counts as empty.
+
+    With `gzip`, each record is a member of its own, so an index can point into a file. The other
+    choice is `none`. Spark's text writer commits the files, and names them `part-*.txt`.
+    """
+    if compression not in ("gzip", "none"):
+        raise ValueError("WARC files are compressed with gzip or none")
+    unended = F.concat(*(F.coalesce(name, F.lit(b"")) for name in ("head", "payload")))
+    if compression == "none":
+        content, ending = unended, RECORD_END
+    else:
+        limit_batches(records.sparkSession)
+        content, ending = F.arrow_udf(_unended_members, "binary")(unended), MEMBER_END
+    records.select(content.cast("string")).write.text(folder, "none", lineSep=ending.decode())
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -171,7 +186,8 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
         files = TaskFiles()
         for name in (name for batch in batches for name in batch["path"].to_pylist()):
             with BufferedReader(files.unpack(name)) as stream:
-                yield from _record_batches(stream, name)
+                is_gzipped = stream.peek(len(GZIP_START)).startswith(GZIP_START)
+                yield from _record_batches(gzip.open(stream) if is_gzipped else stream, name)
 
     return spark.read.format("binaryFile").load(path).select("path").mapInArrow(read, RECORDS)
 
@@ -226,7 +242,21 @@ def _target_uri(url: Column) -> Column:
     return F.when(url != "", escaped).otherwise("about:blank")
 
 
-def _record_batches(stream: BufferedReader, name: str) -> Iterator[pa.RecordBatch]:
+def _unended_members(unended_records: pa.Array) -> pa.Array:
+    """Each record as a gzip member, without the `MEMBER_END` that the writer puts after every row.
+
+    A member that ends in another byte is followed by an empty one.
+    """
+
+    def member(unended: bytes) -> bytes:
+        packed = gzip.compress(unended + RECORD_END, compresslevel=6, mtime=0)
+        padding = b"" if packed.endswith(MEMBER_END) else gzip.compress(b"", mtime=0)
+        return (packed + padding).removesuffix(MEMBER_END)
+
+    return pa.array(map(member, unended_records.to_pylist()), pa.binary())
+
+
+def _record_batches(stream: BufferedIOBase, name: str) -> Iterator[pa.RecordBatch]:
     heads, payloads, held = [], [], 0
     while record := _next_record(stream, name):
         heads.append(record[0])
@@ -239,7 +269,7 @@ def _record_batches(stream: BufferedReader, name: str) -> Iterator[pa.RecordBatc
         yield pa.record_batch([heads, payloads], ["head", "payload"])
 
 
-def _next_record(stream: BufferedReader, name: str) -> tuple[bytes, bytes] | None:
+def _next_record(stream: BufferedIOBase, name: str) -> tuple[bytes, bytes] | None:
     """The head and the payload of a file's next record, or None at its end."""
     header = line = stream.readline()
     if not header:

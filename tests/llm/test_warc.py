@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,22 @@ def test_records_survive_files(spark, tmp_path):
         assert header.count(b"\r\nWARC-Type:") == 1
 
 
+def test_each_record_can_be_unpacked_by_itself(spark, tmp_path):
+    records = records_of(spark, [*PAGES[:12], (10, "http://f.example/", "x" * (17 << 20))])
+    warc.write_files(records, str(tmp_path / "files"))
+    members = []
+    for file in (tmp_path / "files").glob("part-*"):
+        rest = file.read_bytes()
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            members.append(member.decompress(rest))
+            assert member.eof
+            rest = member.unused_data
+    written = all_bytes(records)
+    assert sorted(members) == [b"", *written]
+    assert all_bytes(warc.read_files(spark, str(tmp_path / "files"))) == written
+
+
 def test_foreign_records_are_rebuilt_exactly_from_one_copy_of_each_payload(spark, tmp_path):
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, FOREIGN)))
     archive = str(tmp_path / "archive")
