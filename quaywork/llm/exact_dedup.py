@@ -4,7 +4,7 @@ Each partition sorts the digests of its documents into runs, and runs are then e
 In a round, `fan_in` neighbouring ranks cut their runs at the same digests and each rank merges one
 part from all of them. Every range of digests thus climbs a binomial tree of its own, and no task
 holds more than its share at any level. Equal texts shrink to one entry in every merge, so a text
-with a billion copies costs one entry for each run. Texts themselves are never shuffled.
+with a billion copies costs one entry for each run. Finding the groups shuffles no text.
 """
 
 import math
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quaywork.llm.batches import run_starts
 from quaywork.llm.columns import SPACE, original_id, sortable_id, text_or_empty
 from quaywork.llm.shuffles import settle, spread_join
-from quaywork.sizing import shuffle_partitions
+from quaywork.sizing import is_broadcastable, shuffle_partitions
 
 # A key is the digest, then a witness: the text's length and a hash of another family. Entries
 # merge only if both agree, so every level verifies the digest instead of trusting it.
@@ -78,6 +78,26 @@ def duplicate_groups(
     )
 
 
+def drop_duplicates(docs: DataFrame, **options: int) -> DataFrame:
+    """The rows that `duplicate_groups` keeps, unchanged and with all their columns.
+
+    Rows go by id and text, so a null or repeated id takes no other text with it. Rows that are
+    equal in both stay or go together. Texts are shuffled only if the dropped rows' keys are too
+    many to broadcast.
+    """
+    keys = ["id", "text_sha256"]
+    copies = duplicate_groups(docs, **options).where(~F.col("kept"))
+    dropped = settle(copies.withColumn("id", sortable_id()).select(keys).distinct())
+    # Hashing the small side spares the texts a sort.
+    small = F.broadcast(dropped) if is_broadcastable(dropped) else dropped.hint("shuffle_hash")
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        sortable_id().alias("id"),
+        sha256_hex(normalized(text_or_empty())).alias("text_sha256"),
+    )
+    return rows.join(small, keys, "left_anti").select("row.*")
+
+
 def merge_runs(runs: Sequence[np.ndarray]) -> np.ndarray:
     """Merge sorted runs into one, in which each key has its smallest id and its total count."""
     entries = np.concatenate(runs)

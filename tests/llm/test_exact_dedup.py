@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaywork.llm import crosschecks, queries
-from quaywork.llm.exact_dedup import duplicate_groups
+from quaywork.llm.exact_dedup import drop_duplicates, duplicate_groups
 from quaywork.session import changed_settings
 from tests.llm.corpora import ODD_ROWS, documents, id_order, in_order
 from tests.support import assert_matches_sql
@@ -48,3 +48,14 @@ def test_texts_whose_digests_collide_stay_apart(spark):
     docs = documents(spark, [(1, "ab"), (2, "cd"), (3, "ab"), (4, "abc"), (5, "cd")])
     found = duplicate_groups(docs, digest=lambda _: F.lit("0" * 64))
     assert {row.doc_id: row.keep_id for row in found.collect()} == {1: 1, 2: 2, 3: 1, 4: 4, 5: 2}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_dropping_keeps_other_texts_of_the_same_id(spark, odd_docs, no_docs, broadcast_bytes):
+    copies = [ODD_ROWS[place] for place in (1, 8, 9, 11, 13)]
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        kept = drop_duplicates(odd_docs)
+        assert kept.columns == odd_docs.columns
+        found = kept.select("doc_id", "text", "source").collect()
+        assert in_order(found) == in_order(row for row in ODD_ROWS if row not in copies)
+        assert drop_duplicates(no_docs).collect() == []
