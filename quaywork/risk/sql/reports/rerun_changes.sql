@@ -1,7 +1,7 @@
 -- Compares each rerun with the job it repeats, scenario by scenario.
 -- Dropped scenarios follow from counts, so a job that many others repeat is never copied for each.
 WITH reruns AS (
-    SELECT jobid, rerun_of FROM risk.risk_runs WHERE rerun_of <> jobid
+    SELECT jobid, rerun_of, hash(jobid) & 1023 AS lot FROM risk.risk_runs WHERE rerun_of <> jobid
 ),
 
 job_values AS (
@@ -36,8 +36,12 @@ compared AS (
     GROUP BY again.jobid, rerun_of
 ),
 
+-- The size of a much-repeated job is looked up once for each lot of its reruns.
 sizes AS (
-    SELECT jobid AS sized_job, count(value_pl) AS earlier_count FROM job_values GROUP BY jobid
+    SELECT rerun_of, lot, earlier_count
+    FROM (SELECT DISTINCT rerun_of, lot FROM reruns)
+    JOIN (SELECT jobid AS rerun_of, count(value_pl) AS earlier_count FROM job_values GROUP BY jobid)
+        USING (rerun_of)
 )
 
 SELECT
@@ -50,5 +54,4 @@ SELECT
     max_change
 FROM reruns
 LEFT JOIN compared USING (jobid, rerun_of)
--- `<=>` gives an aggregated side an exchange of its own, so a hot key can be split adaptively.
-LEFT JOIN sizes ON sized_job <=> rerun_of
+LEFT JOIN sizes USING (rerun_of, lot)

@@ -19,7 +19,8 @@ GROUP BY run_date, scenarioid;
 -- leaves the 1% in the lowest bands. Those are counted per value and block of scenario numbers, so
 -- that even a day of ties is spread out, and only then numbered inside their block.
 WITH scenarios AS (
-    SELECT *, value_band(day_pl) AS band, scenarioid >> 12 AS block FROM day_scenarios
+    SELECT *, value_band(day_pl) AS band, scenarioid >> 12 AS block, hash(scenarioid) & 127 AS slice
+    FROM day_scenarios
 ),
 
 bands AS (
@@ -32,10 +33,13 @@ bands AS (
     GROUP BY run_date, band
 ),
 
+-- All sums of a day may share one band, so they meet it in slices.
+tail_bands AS (
+    SELECT *, explode(sequence(0, 127)) AS slice FROM bands WHERE below_band < tail_count
+),
+
 candidates AS (
-    SELECT *
-    FROM scenarios JOIN bands USING (run_date, band)
-    WHERE below_band < tail_count
+    SELECT * FROM scenarios JOIN tail_bands USING (run_date, band, slice)
 ),
 
 blocks AS (

@@ -107,6 +107,27 @@ def test_worst_scenarios_are_cut_to_ten_before_the_shuffle(spark, awkward_dir):
     assert re.search("WindowGroupLimit .*Partial", shown)
 
 
+@pytest.mark.usefixtures("unassisted")
+def test_reports_spread_a_scenario_and_a_job_that_all_jobs_name(spark, sample_dir, tmp_path):
+    jobs = spark.range(6_000).selectExpr("string(id) AS jobid")
+    results = jobs.selectExpr("*", "1L AS scenarioid", "-1D AS migration_pl", "0D AS default_pl")
+    made = {
+        "scenario_pnl": results,
+        "risk_runs": jobs.selectExpr("*", "'0' AS rerun_of"),
+        "scenario_factors": spark.read.parquet(f"{sample_dir}/scenario_factors.parquet"),
+    }
+    for name, rows in made.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    for job, statement, looked_up in [
+        (reports.worst_scenarios, crosschecks.WORST_SCENARIOS, "credit_shock"),
+        (reports.rerun_changes, crosschecks.RERUN_CHANGES, "dropped_count"),
+    ]:
+        found = job(spark, str(tmp_path))
+        assert_matches_sql(found, statement, str(tmp_path))
+        assert largest_share(found.where(f"hash({looked_up}) <> hash(jobid)")) < 0.12
+        assert len(re.findall(r"FileScan parquet \S*scenario_pnl", plan(found))) == 1
+
+
 def test_amplifying_shuffles_once_and_sizes_its_tasks_by_the_output(spark, monkeypatch):
     monkeypatch.setattr(sizing, "MAX_TASK_BYTES", 1_000_000)
     rows = spark.range(100_000).selectExpr("id % 90000 AS key")
