@@ -1,7 +1,7 @@
 """Watch the feed's traffic: by subscription, by hour of event time and by publisher session.
 
-Nothing is dropped for being late, so there is no watermark. The only streaming state is one small
-row per hour and subscription.
+Nothing is dropped for being late, so there is no watermark. The streams hold no state: what
+they have to remember is in the tables that they keep.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quaywork.feed.messages import event_time, feed_stream
 from quaywork.sinks import tables
-from quaywork.streaming.aggregates import keep_current, keep_sessions
+from quaywork.streaming.aggregates import keep_sessions, keep_window_totals
 from quaywork.streaming.archive import record_deliveries
 from quaywork.streaming.consumer import Batch, Consumer, Output
 from quaywork.workspace import Workspace
@@ -43,13 +43,17 @@ def count_subscriptions(stream: DataFrame, table: str, checkpoint: str) -> Consu
 def count_windows(stream: DataFrame, table: str, checkpoint: str) -> Consumer:
     """Keep the on-time and late deliveries of each hour and subscription current."""
     late = is_late()
-    counts = stream.groupBy(F.window(event_time(), WINDOW), "sub_name").agg(
-        F.count_if(~late).alias("on_time_count"),
-        F.count_if(late).alias("late_count"),
-        F.sum(F.when(late, 0).otherwise(F.octet_length("payload"))).alias("on_time_bytes"),
+    return keep_window_totals(
+        stream,
+        table,
+        checkpoint,
+        keys=["sub_name"],
+        time=event_time(),
+        length=WINDOW,
+        on_time_count=F.when(~late, 1).otherwise(0),
+        late_count=F.when(late, 1).otherwise(0),
+        on_time_bytes=F.when(late, 0).otherwise(F.octet_length("payload")),
     )
-    counts = counts.select(F.col("window.start").alias("window_start"), *counts.columns[1:])
-    return keep_current(counts, table, checkpoint, ["window_start", "sub_name"])
 
 
 def divert_late(stream: DataFrame, table: str, checkpoint: str) -> Consumer:
@@ -85,7 +89,7 @@ def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     stream, counts = feed_stream(spark, data_dir), work.table("window_counts")
     count_windows(stream, counts, work.path("counts_position")).drain()
     divert_late(stream, work.table("late_deliveries"), work.path("late_position")).drain()
-    return tables.read(spark, counts)
+    return tables.read(spark, counts).drop("window_month")
 
 
 def stream_publisher_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keep tables of streaming aggregates and of sessions current."""
+"""Keep tables of window totals and of sessions current."""
 
 from collections.abc import Sequence
 
@@ -6,25 +6,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaywork import catalog
-from quaywork.operators.merge import replace_keys
 from quaywork.sinks import tables
 from quaywork.streaming.consumer import Batch, Consumer, Output, cached
 
 
-def keep_current(
-    aggregate: DataFrame, table: str, checkpoint: str, keys: Sequence[str]
+def keep_window_totals(
+    events: DataFrame,
+    table: str,
+    checkpoint: str,
+    keys: Sequence[str],
+    time: Column,
+    length: str,
+    **amounts: Column,
 ) -> Consumer:
-    """Merge the groups that each batch changes in a streaming aggregate into a table.
+    """Keep a table of the sums of `amounts` for each `window_start` and `keys`.
 
-    Their new values replace the old ones, so a replayed batch does no harm.
+    No event is too late. Spark's streaming aggregate could promise that only by holding every
+    window for ever. Here the table is the state. It is stored by `window_month`, and a batch reads
+    and rewrites only the months of its own events.
     """
+    sums = [F.sum(name).alias(name) for name in amounts]
+    rows = events.select(
+        F.window(time, length)["start"].alias("window_start"),
+        *keys,
+        *(amount.alias(name) for name, amount in amounts.items()),
+    )
 
-    def handle(batch: Batch) -> None:
-        with cached(batch.rows.hint("rebalance")) as changed:
-            replace_keys(changed, table, keys)
+    def totals(parts: DataFrame) -> DataFrame:
+        summed = parts.groupBy("window_start", *keys).agg(*sums)
+        return summed.withColumn("window_month", F.trunc("window_start", "month"))
 
-    outputs = [Output(table, aggregate.schema)]
-    return Consumer(aggregate, handle, checkpoint, outputs, output_mode="update")
+    def handle(batch: Batch) -> None:
+        with cached(totals(batch.rows)) as added:
+            months = tables.partitions_in(added, ["window_month"])
+            stored = tables.read(added.sparkSession, table)
+            touched = tables.only_partitions(stored, ["window_month"], months)
+            batch.replace(totals(touched.unionByName(added)), table, partitions=months)
+
+    outputs = [Output(table, totals(rows).schema, ["window_month"])]
+    return Consumer(rows, handle, checkpoint, outputs)
 
 
 def keep_sessions(

@@ -127,12 +127,27 @@ def test_desk_totals(spark, work, stream, consume, awkward_dir):
 def test_window_counts_and_late_deliveries(spark, work, stream, consume, awkward_dir):
     consume(traffic.count_windows(stream, work.table("t"), work.path("position")))
     traffic.divert_late(stream, work.table("late"), work.path("late_position")).drain()
-    counts = tables.read(spark, work.table("t"))
+    counts = tables.read(spark, work.table("t")).drop("window_month")
     assert_matches_sql(counts, crosschecks.WINDOW_COUNTS, awkward_dir)
     late = tables.read(spark, work.table("late")).count()
     assert tuples(counts.groupBy().sum("late_count")) == [(late,)]
 
 
+def test_windows_hold_no_state_and_rewrite_only_their_months(spark, work, stream, tmp_path):
+    table, position = work.table("t"), work.path("position")
+    january, march = datetime(2021, 1, 31, 23), datetime(2021, 3, 1)
+    files = []
+    for number, happened in enumerate([january, march, january]):
+        (tmp_path / str(number)).mkdir()
+        write_table(tmp_path / str(number), FEED, [(number, "s", march, happened, "p", b"abc")])
+        traffic.count_windows(stream, table, position).drain()
+        files.append(set(tables.read(spark, table).inputFiles()))
+    assert files[0] < files[1] and files[1] & files[2] == files[1] - files[0]
+    assert not filesystem.exists(spark, f"{position}/state")
+    counts = tables.read(spark, table).drop("window_month")
+    assert tuples(counts) == [(january, "s", 0, 2, 0), (march, "s", 1, 0, 3)]
+
+
 def test_sessions(spark, work, stream, consume, awkward_dir):
     consume(traffic.track_sessions(stream, work.table("t"), work.path("position")))
     sessions = tables.read(spark, work.table("t")).drop("last_date")
