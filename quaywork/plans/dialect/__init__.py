@@ -15,9 +15,12 @@ planning to Spark. It covers:
 - `DECLARE`, `SET`, `ASSERT`, `INSERT`, `MERGE`, `TRUNCATE`, and `DELETE` and `UPDATE` of one table.
 
 A form that is known to differ and has no respelling raises `ValueError`; anything else reaches
-Spark as written. Two differences remain: NaN still equals NaN in `IN`, `USING` and `CASE x WHEN`,
-and it sorts last where `ORDER BY` names a column by its number or leads a `RANGE` frame.
-`plans.scripts.SqlRunner` runs the result, in UTC.
+Spark as written. `plans.scripts.SqlRunner` runs the result, in UTC. These differences remain:
+
+- NaN equals NaN in `IN`, `USING` and `CASE x WHEN`, and it sorts last where `ORDER BY` names a
+  column by its number or leads a `RANGE` frame;
+- `ROUND` takes a double as it is printed, so 1.005 rounds up to 1.01;
+- `CONCAT` writes a double that was not cast to text as `1.0`, and `REVERSE` turns bytes into text.
 """
 
 from quaywork.plans.dialect.ddl import respell_definition

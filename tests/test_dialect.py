@@ -112,6 +112,44 @@ EXPRESSIONS = {
         "EXTRACT(MILLISECOND FROM DATETIME '2021-01-01 00:00:07.123456')": 123,
         "EXTRACT(MICROSECOND FROM DATETIME '2021-01-01 00:00:07.123456')": 123456,
     },
+    "texts that are no value of a type": {
+        "[SAFE_CAST('yes' AS BOOL), SAFE_CAST('1' AS BOOL)]": [None, None],
+        "CAST('TRUE' AS BOOL)": True,
+        "[SAFE_CAST('2021' AS DATE), SAFE_CAST('today' AS DATE)]": [None, None],
+        "SAFE_CAST('2021-01-02 junk' AS DATE)": None,
+        "CAST('2021-1-2' AS DATE)": date(2021, 1, 2),
+        "CAST(CAST('2021-01-02T03:04:05' AS DATETIME) AS DATE)": date(2021, 1, 2),
+        "SAFE_CAST('2021-01-02 03:04:05+01' AS DATETIME)": None,
+        "SAFE_CAST('2021' AS TIMESTAMP)": None,
+        "UNIX_SECONDS(CAST('1970-01-01 01:00:07+01:00' AS TIMESTAMP))": 7,
+        "[SAFE_CAST('1d' AS FLOAT64), CAST('-1.5e1' AS FLOAT64)]": [None, -15.0],
+        "CAST(CAST(NULL AS STRING) AS DATE)": None,
+    },
+    "local days and other weeks": {
+        "EXTRACT(HOUR FROM TIMESTAMP '2021-01-01 03:00:00' AT TIME ZONE 'Asia/Tokyo')": 12,
+        "FORMAT_TIMESTAMP('%F %H', TIMESTAMP '2021-01-01', 'America/New_York')": "2020-12-31 19",
+        "EXTRACT(HOUR FROM PARSE_TIMESTAMP('%F %T', '2021-01-01 10:00:00', 'Asia/Tokyo'))": 1,
+        "DATETIME(TIMESTAMP_TRUNC(TIMESTAMP '2021-01-01 20:00:00', DAY, 'Asia/Tokyo'))": datetime(
+            2021, 1, 1, 15
+        ),
+        "DATE_TRUNC(DATE '2021-01-03', WEEK(MONDAY))": date(2020, 12, 28),
+        "DATE_DIFF('2021-01-04', '2021-01-03', WEEK(MONDAY))": 1,
+        "EXTRACT(WEEK(MONDAY) FROM DATE '2017-11-05')": 44,
+        "LAST_DAY(DATE '2021-01-06', WEEK(FRIDAY))": date(2021, 1, 7),
+        "CURRENT_DATE('Pacific/Kiritimati') > CURRENT_DATE('Pacific/Pago_Pago')": True,
+        "DATETIME(2021, 1, 2, 3, 4, 5)": datetime(2021, 1, 2, 3, 4, 5),
+        "GENERATE_DATE_ARRAY('2021-01-01', '2021-01-09', INTERVAL 1 WEEK)[1]": date(2021, 1, 8),
+        "GENERATE_DATE_ARRAY('2021-02-01', '2021-01-01', INTERVAL 1 MONTH)": [],
+    },
+    "signs, digits and positions": {
+        "DIV(SIGN(-3), 1)": -1,
+        "[SIGN(0.5), SIGN(0.0)]": [1.0, 0.0],
+        "[TRUNC(-1.239, 2), TRUNC(1e300, 2)]": [-1.23, 1e300],
+        "[SAFE_NEGATE(0x1F), SAFE_NEGATE(-9223372036854775807 - 1)]": [-31, None],
+        "[RANGE_BUCKET(20, [0, 10, 20, 30]), RANGE_BUCKET(NULL, [0])]": [3, None],
+        "[INSTR('banana', 'an', 3), INSTR('banana', 'an', NULL)]": [4, None],
+        "UNICODE('€') + BYTE_LENGTH(SHA512(''))": 8364 + 64,
+    },
     "trimming and cutting": {
         "LTRIM('00120', '0')": "120",
         "RTRIM('00120', '0')": "0012",
@@ -171,6 +209,8 @@ QUERIES = {
     ],
     "SELECT id FROM t WHERE EXISTS(SELECT 1 FROM UNNEST(tags) x WHERE x IN UNNEST(['a']))": [(1,)],
     "SELECT a FROM UNNEST([STRUCT(1 AS a)])": [(1,)],
+    "SELECT STRING_AGG(x, '+' ORDER BY x LIMIT 2) FROM UNNEST(['c', NULL, 'b', 'a']) x": [("a+b",)],
+    "SELECT ARRAY_LENGTH(ARRAY_CONCAT_AGG([x, x])) FROM UNNEST([1, 2]) x": [(4,)],
     "SELECT (SELECT COUNTIF(x > 'a') FROM UNNEST(tags) x) FROM t": [(0,), (1,)],
     "SELECT STRING_AGG(x ORDER BY x), ARRAY_AGG(x ORDER BY x DESC LIMIT 1) "
     "FROM t, UNNEST(tags) x": [("a,b", ["b"])],
@@ -228,7 +268,8 @@ def test_queries(spark, tagged, sql):
     "sql",
     [
         "SELECT FORMAT_DATE('%U', day)",
-        "SELECT DATE_TRUNC(day, WEEK(MONDAY))",
+        "SELECT DATE_TRUNC(day, WEEK(PAYDAY))",
+        "SELECT TIMESTAMP_TRUNC(seen_at, HOUR, 'Europe/Paris')",
         "SELECT REGEXP_EXTRACT(a, b)",
         "SELECT ARRAY(SELECT 1)",
         "SELECT INITCAP('a-b')",
