@@ -125,6 +125,11 @@ def linkable_sets(
 
     def rank(parcels: pa.Table) -> pa.Table:
         holders, shingles = _opened(parcels, 2)
+        if not named_by_id:
+            # Every batch with a copy of a set has posted it, and all under the same name.
+            order = np.lexsort((holders, shingles))
+            distinct = order[run_starts(shingles[order], holders[order])]
+            holders, shingles = holders[distinct], shingles[distinct]
         _, inverse, counts = np.unique(shingles, return_inverse=True, return_counts=True)
         ranks, places = counts[inverse], _places(shingles, common_shingles)
         ranks[places >= 0] = COMMON_RANK + common_counts[places[places >= 0]]

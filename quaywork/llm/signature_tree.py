@@ -44,7 +44,7 @@ class SetJoin:
         min_percent: int,
         signature_bits: int = SIGNATURE_BITS,
     ) -> None:
-        self._sets, self._sizes, self._percent = sets, sizes, min_percent
+        self._sizes, self._percent = sizes, min_percent
         owners = np.repeat(np.arange(len(sets)), [len(tokens) for tokens in sets])
         _, tokens, holders = np.unique(
             np.concatenate(sets), return_inverse=True, return_counts=True
@@ -53,13 +53,15 @@ class SetJoin:
         owners, tokens = owners[is_shared[tokens]], tokens[is_shared[tokens]]
 
         width = 1 + min(int(is_shared.sum()), signature_bits // len(sets)) // 64
-        self._is_exact = is_shared.sum() <= 64 * width
         word, bit = np.divmod((np.cumsum(is_shared) - 1)[tokens] % (64 * width), 64)
         bitmaps = np.zeros(len(sets) * width, np.uint64)
         np.bitwise_or.at(bitmaps, owners * width + word, np.uint64(1) << bit.astype(np.uint64))
         bitmaps = bitmaps.reshape(len(sets), width)
         hidden = np.bincount(owners, minlength=len(sets)) - _bit_counts(bitmaps)
         self._leaves = Nodes(bitmaps, hidden, sizes, sizes)
+        # The bound is the overlap itself only if each token has a bit and no leaf hides any.
+        self._is_exact = is_shared.sum() <= 64 * width and not hidden.any()
+        self._sets = sets if self._is_exact else [np.unique(own) for own in sets]
 
     def links(
         self, left: np.ndarray, right: np.ndarray, labels: np.ndarray | None = None

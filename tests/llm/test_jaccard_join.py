@@ -74,6 +74,16 @@ def test_each_link_is_counted_once(spark):
     assert in_order(found.collect()) == in_order(expected_groups(rows))
 
 
+@pytest.mark.parametrize("repeated_id", [99, None])
+def test_copies_in_several_partitions_do_not_link_by_a_shared_passage(spark, repeated_id):
+    one, other = (f"{prose(1, 60)} {prose(seed, 40)}" for seed in (2, 3))
+    inner = f"{prose(1, 60)} {prose(2, 5)}"
+    rows = list(enumerate([one, other, inner, prose(1, 60), f"{prose(1, 60)} {prose(4, 18)}"] * 8))
+    rows += [(repeated_id, prose(5, 20)), (repeated_id, f"{one} end")]
+    found = similarity_groups(documents(spark, rows, 4)).collect()
+    assert in_order(found) == in_order(row[:3] for row in expected_groups(rows))
+
+
 def test_odd_rows(odd_docs, no_docs):
     expected = expected_groups(ODD_ROWS)
     assert in_order(similarity_groups(odd_docs).collect()) == in_order(r[:3] for r in expected)
@@ -96,6 +106,13 @@ def test_signature_trees_find_exactly_the_similar_pairs(signature_bits, percent)
     assert found == [(i, j) for i, links in enumerate(all_links(sets, percent)) for j in links]
 
 
+def test_a_token_listed_twice_counts_once():
+    sets = [np.tile(np.arange(start, start + 10), 2) for start in (0, 5, 1)]
+    everyone = np.arange(len(sets))
+    labels = SetJoin(sets, np.full(len(sets), 10), 80).components(everyone, everyone)
+    assert labels.tolist() == [0, 1, 0]
+
+
 def test_components_of_long_chains(spark):
     shuffled = random.Random(0).sample(range(200), 200)
     edges = [*zip(shuffled, shuffled[1:]), *((n, n + 1) for n in range(1_000, 1_200)), (-1, -1)]
