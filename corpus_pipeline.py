@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywork.llm import jaccard_join, line_dedup, mixing, packing, quality
-from quaywork.llm.queries import RECIPE
+from quaywork.llm.queries import BOILERPLATE_DOCUMENTS, RECIPE
 from quaywork.llm.shuffles import settle
 from quaywork.sources.parquet import read_table
 
@@ -21,8 +21,8 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines, and the documents of which nothing else is left."""
-    return _recounted(line_dedup.remove_repeated_runs(docs))
+    """Delete later repeats of runs and of boilerplate, and the documents left without a word."""
+    return _recounted(line_dedup.remove_repeated_runs(docs, min_documents=BOILERPLATE_DOCUMENTS))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ deleted exactly if it lies in a long run that also starts at an earlier place: i
 smaller id, or higher up in its own. The first occurrence of every line therefore stays, and so does
 a short line, such as a heading, that merely recurs.
 
+`min_documents` adds a second rule, for boilerplate: a line that so many documents have, by an exact
+count over the corpus, loses all its later copies too, however short it is. Runs are found thus:
+
 1. At every line, the shortest long run that starts there is a window, and the window's smallest
    line hash is a fingerprint. Two copies of a long run hold the same window, so they are certain to
    share a fingerprint (Schleimer, Wilkerson and Aiken, 2003).
@@ -25,16 +28,20 @@ from quaywork.sizing import is_broadcastable
 PADDING = " \t\x0b\x0c\r"
 
 
-def remove_repeated_runs(docs: DataFrame, *, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame, *, min_lines: int = 3, min_words: int = 50, min_documents: int | None = None
+) -> DataFrame:
     """The documents with their repeated runs deleted. One that loses all its words is dropped."""
-    cleaned = _cleaned(docs, min_lines, min_words)
+    cleaned = _cleaned(docs, min_lines, min_words, min_documents)
     survivors = cleaned.where((F.size("removed") == 0) | has_word(F.col("text")))
     return survivors.select(F.col("row").withField("text", F.col("text")).alias("row")).select(
         "row.*"
     )
 
 
-def repeated_run_report(docs: DataFrame, *, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+def repeated_run_report(
+    docs: DataFrame, *, min_lines: int = 3, min_words: int = 50, min_documents: int | None = None
+) -> DataFrame:
     """For every row: doc_id, n_lines, n_removed_lines, removed and the remaining text.
 
     `removed` lists the deleted ranges of lines as (start, end), from 0 and without the end. Lines
@@ -43,7 +50,7 @@ def repeated_run_report(docs: DataFrame, *, min_lines: int = 3, min_words: int =
     that are equal in id and text are one document and get the same result.
     """
     sizes = F.transform("removed", lambda run: run["end"] - run["start"])
-    return _cleaned(docs.select("doc_id", "text"), min_lines, min_words).select(
+    return _cleaned(docs.select("doc_id", "text"), min_lines, min_words, min_documents).select(
         "row.doc_id",
         F.coalesce(F.array_size(F.split("row.text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
         _total(sizes).cast("long").alias("n_removed_lines"),
@@ -153,6 +160,29 @@ def repeated_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     )
 
 
+def boilerplate_lines(docs: DataFrame, min_documents: int) -> DataFrame:
+    """The later copies of lines that `min_documents` or more have, as `doc`, `start` and `end`."""
+    if min_documents < 1:
+        raise ValueError("boilerplate needs at least one document")
+    place, bare = F.col("place"), F.btrim("text", F.lit(PADDING))
+    lines = settle(
+        docs.select(_document().alias("doc"), F.split(text_or_empty(), "\n").alias("lines"))
+        .select("doc", F.posexplode_outer("lines").alias("line", "text"))
+        .where(bare != "")
+        .select(F.xxhash64(bare).alias("hash"), F.struct("doc", "line").alias("place"))
+    )
+    counts = lines.groupBy("hash").agg(
+        F.min(place).alias("first"),
+        F.count("*").alias("positions"),
+        F.count_distinct("place.doc").alias("documents"),
+    )
+    common = settle(counts.where(F.col("documents") >= min_documents))
+    copies = spread_join(lines, common, "hash", "inner", spread_by=place, uses="positions")
+    return copies.where(place > F.col("first")).select(
+        "place.doc", place["line"].alias("start"), (place["line"] + 1).alias("end")
+    )
+
+
 def _after_first(positions: DataFrame, key: str, *carried: Column) -> DataFrame:
     """The positions that are not their key's first, with `first`: that one's place and values."""
     firsts = positions.groupBy(key).agg(
@@ -165,9 +195,13 @@ def _after_first(positions: DataFrame, key: str, *carried: Column) -> DataFrame:
     return joined.where(F.col("place") > F.col("first.place"))
 
 
-def _cleaned(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def _cleaned(
+    docs: DataFrame, min_lines: int, min_words: int, min_documents: int | None
+) -> DataFrame:
     """Each `row` as a struct, with the ranges of lines `removed` and the remaining `text`."""
     runs = repeated_runs(docs, min_lines, min_words)
+    if min_documents is not None:
+        runs = runs.unionByName(boilerplate_lines(docs, min_documents))
     cuts = settle(
         runs.groupBy("doc").agg(_merged(F.collect_set(F.struct("start", "end"))).alias("removed"))
     )

@@ -24,6 +24,8 @@ from quaywork.sources.parquet import read_table
 from quaywork.workspace import shared_root
 
 RECIPE = mixing.Recipe(weights=(3, 1, 2), total_share=1.5, max_epochs=2)
+# Two documents may share a short line by chance. From this many on, it is boilerplate.
+BOILERPLATE_DOCUMENTS = 3
 # The pages do not say when they were fetched.
 UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -55,8 +57,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without its repeated runs of lines, and where those were."""
-    return line_dedup.repeated_run_report(_documents(spark, data_dir))
+    """Every document without its repeated runs of lines and boilerplate, and where those were."""
+    docs = _documents(spark, data_dir)
+    return line_dedup.repeated_run_report(docs, min_documents=BOILERPLATE_DOCUMENTS)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

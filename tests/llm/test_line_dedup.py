@@ -1,19 +1,33 @@
 """Winnowed line deduplication against a search of every run."""
 
 import random
+from collections import defaultdict
 
 import pytest
 
+import corpus_pipeline
 from quaywork.llm import queries
 from quaywork.llm.line_dedup import fingerprints, remove_repeated_runs, repeated_run_report
 from quaywork.session import changed_settings
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, in_order, prose, sample_rows, words_of
 
 
-def expected_texts(rows, min_lines=3, min_words=50):
-    seen, cleaned = set(), {}
+def later_boilerplate(rows, min_documents):
+    places, later = defaultdict(list), defaultdict(set)
     for doc_id, text in sorted(rows):
-        lines, removed = text.split("\n"), set()
+        for number, line in enumerate(text.split("\n")):
+            places[line.strip(" \t\r\x0b\x0c")].append((doc_id, number))
+    for line, own in places.items():
+        if line and len({doc_id for doc_id, _ in own}) >= min_documents:
+            for doc_id, number in own[1:]:
+                later[doc_id].add(number)
+    return later
+
+
+def expected_texts(rows, min_lines=3, min_words=50, min_documents=float("inf")):
+    seen, cleaned, boilerplate = set(), {}, later_boilerplate(rows, min_documents)
+    for doc_id, text in sorted(rows):
+        lines, removed = text.split("\n"), boilerplate[doc_id]
         worded = [number for number, line in enumerate(lines) if words_of(line)]
         for start in range(len(worded)):
             for stop in range(start + 1, min(start + min_lines, len(worded)) + 1):
@@ -32,7 +46,17 @@ def texts_by_id(rows):
 
 def test_the_job_matches_the_search(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(sample_dir)]
-    assert texts_by_id(queries.repeated_lines(spark, sample_dir)) == expected_texts(rows)
+    expected = expected_texts(rows, min_documents=3)
+    assert texts_by_id(queries.repeated_lines(spark, sample_dir)) == expected
+
+
+def test_a_short_line_of_many_documents_stays_only_once(spark, tmp_path):
+    rows = [(1, "Menu\na\nMenu"), (2, "b\n Menu\r\nNote\nc\nNote"), (3, "Note\n\nd"), (None, "Menu")]
+    docs = documents(spark, [*rows, rows[2]])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    kept = {1: "Menu\na", 2: "b\nNote\nc\nNote", 3: "Note\n\nd"}
+    assert texts_by_id(queries.repeated_lines(spark, str(tmp_path))) == kept | {None: ""}
+    assert texts_by_id(corpus_pipeline.delete_repeated_lines(spark, docs, str(tmp_path))) == kept
 
 
 @pytest.mark.parametrize(("min_lines", "min_words"), [(1, 50), (3, 9), (4, 50)])
