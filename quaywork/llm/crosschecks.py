@@ -38,9 +38,11 @@ WITH RECURSIVE split AS (
     SELECT doc_id, doc_id AS other FROM documents
     UNION
     SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
+), degrees AS (
+    SELECT one AS doc_id, count(*) AS degree FROM links WHERE one <> other GROUP BY one
 )
-SELECT doc_id, n AS n_shingles, min(other) AS component_id
-FROM sizes JOIN reached USING (doc_id)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, coalesce(degree, 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id)
 GROUP BY ALL
 """
 

@@ -100,8 +100,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its group of near copies."""
-    return jaccard_join.similarity_groups(_documents(spark, data_dir))
+    """Every document with its group of near copies and its number of links."""
+    return jaccard_join.similarity_groups(_documents(spark, data_dir), count_links=True)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

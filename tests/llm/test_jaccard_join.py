@@ -61,6 +61,19 @@ def test_the_job_matches_its_statement(spark, sample_dir):
     assert_matches_sql(found, crosschecks.NEAR_DUPLICATES, sample_dir)
 
 
+def test_the_job_counts_links_also_among_repeated_ids(spark, tmp_path):
+    rows = edited_copies()[::4] * 2 + [(None, prose(1, 70)), (None, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.near_duplicates(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert in_order(found.collect()) == in_order(expected_groups(rows))
+
+
+def test_the_job_takes_an_empty_table(spark, no_docs, tmp_path):
+    no_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert queries.near_duplicates(spark, str(tmp_path)).collect() == []
+
+
 def test_sliced_blocks_lose_no_link(spark):
     rows = edited_copies()
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
