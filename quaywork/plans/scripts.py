@@ -17,6 +17,7 @@ from quaywork.plans.names import NAME, PATH, STRING
 from quaywork.schemas import parse_schema
 from quaywork.session import changed_settings
 from quaywork.sinks import tables
+from quaywork.sizing import sized_shuffles
 from quaywork.workspace import Workspace
 
 # The few statements and clauses that the runner has to recognise, because Spark lacks them for
@@ -85,7 +86,9 @@ class SqlRunner:
 
     def append(self, path: str, table: str, *, receipt: str | None = None) -> int:
         """Append the rows of a query file to a table by column name; return their number."""
-        return tables.append(self.query(path), self.resolve(table), receipt=receipt)
+        rows = self.query(path)
+        with sized_shuffles(rows):
+            return tables.append(rows, self.resolve(table), receipt=receipt)
 
     def declare(self, ddl_path: str) -> None:
         """Run a DDL file. Tables that exist already are kept as they are."""

@@ -1,11 +1,22 @@
 """Choices that follow from the size of rows: whether to broadcast, and how many tasks to use."""
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame
 
+from quaywork.session import changed_settings
+
 MIN_TASK_BYTES = 2 * 1024 * 1024
 PACKED_TASK_BYTES = 32 * 1024 * 1024
 MAX_TASK_BYTES = 1024 * 1024 * 1024
 
+# In a hash table or a sort, narrow rows take some forty times the bytes that their files do.
+STORED_TASK_BYTES = 4 * 1024 * 1024
+# Beyond this, tracking shuffle blocks costs more than letting tasks spill.
+MAX_SHUFFLE_TASKS = 20_000
+
+_MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate of the size of rows; for stored ones, it comes from their files."""
@@ -32,6 +43,25 @@ def tasks_for(rows: DataFrame, output_bytes: int) -> int:
     return max(busy, output_bytes // MAX_TASK_BYTES)
 
 
+def sized_shuffles(rows: DataFrame) -> AbstractContextManager[None]:
+    """A block in which to write `rows` so that a larger input makes more tasks, not larger ones.
+
+    A session's number of shuffle partitions is fixed, and adaptive execution only merges them, by
+    compressed size. Here both follow the largest table read. Finer session settings are kept.
+    """
+    spark = rows.sparkSession
+    tasks = min(_largest_input_bytes(rows) // STORED_TASK_BYTES, MAX_SHUFFLE_TASKS)
+    if tasks <= 1:
+        return nullcontext()
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {
+        "spark.sql.shuffle.partitions": max(tasks, shuffle_partitions(rows)),
+        # Shuffled rows compress about half as well as stored ones.
+        _MERGED_BYTES: min(2 * STORED_TASK_BYTES, as_bytes(spark.conf.get(_MERGED_BYTES))),
+    }
+    return changed_settings(spark, settings)
+
+
 def packed(scan: DataFrame) -> DataFrame:
     """Give each task of a file scan a worthwhile number of bytes, without a shuffle.
 
@@ -39,3 +69,11 @@ def packed(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.coalesce(max(2 * cores, estimated_bytes(scan) // PACKED_TASK_BYTES))
+
+
+def _largest_input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table behind `rows`, among those whose size the planner knows."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
+    return max((size for size in sizes if size < unknown), default=0)

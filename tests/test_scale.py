@@ -152,3 +152,48 @@ def test_order_statistics_of_large_and_repetitive_jobs(spark, tmp_path):
         found = job(spark, str(tmp_path))
         assert_matches_sql(found, statement, str(tmp_path))
         assert "scenario_pnl" not in plan(found)
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """Tasks are a hundredth of their usual size, so that a small table needs many."""
+    monkeypatch.setattr(sizing, "STORED_TASK_BYTES", 40_000)
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"}):
+        yield
+
+
+def store_many_jobs(spark, folder, count):
+    """Write `count` results, a hundred for each job, and return the data folder."""
+    rows = spark.range(count, numPartitions=2).selectExpr(
+        "string(id div 100) AS jobid",
+        "xxhash64(id) AS scenarioid",
+        "sin(id) AS migration_pl",
+        "least(0, cos(id)) AS default_pl",
+    )
+    rows.write.parquet(f"{folder}/scenario_pnl.parquet")
+    return str(folder)
+
+
+def test_the_job_summary_holds_no_scenarios_before_its_shuffle(spark, work):
+    rows = spark.range(3_000, numPartitions=5).selectExpr(
+        "nullif(string(id % 4), '0') AS jobid",
+        "IF(id % 4 = 1 OR id % 7 = 0, NULL, xxhash64(id % 900)) AS scenarioid",
+    )
+    work.store("results", rows)
+    runner = reports.risk_runner(spark, work.dataset)
+    summary = runner.query(reports.sql_file("daily_load/job_summary.sql"))
+    assert "Aggregate" not in plan(summary).rpartition("Exchange")[2]
+    figures = (figure("scenarioid") for figure in (F.count_distinct, F.min, F.max))
+    assert tuples(summary) == tuples(rows.groupBy("jobid").agg(F.count("*"), *figures))
+
+
+def test_a_step_gets_more_tasks_for_a_larger_table(spark, work, tmp_path, small_tasks):
+    work.attach(store_many_jobs(spark, tmp_path, 80_000), "scenario_pnl")
+    dealt = "SELECT * FROM scenario_pnl DISTRIBUTE BY scenarioid"
+    write_files(tmp_path, {"step.sql": f"SELECT *, spark_partition_id() AS task FROM ({dealt})"})
+    before = sizing.shuffle_partitions(spark.range(0))
+    reports.risk_runner(spark, work.dataset).append(f"{tmp_path}/step.sql", "target")
+    target = tables.read(spark, work.table("target"))
+    sizes = [count for _, count in target.groupBy("task").count().collect()]
+    assert sum(sizes) == 80_000 and max(sizes) < 5_000
+    assert sizing.shuffle_partitions(target) == before
