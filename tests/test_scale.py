@@ -197,3 +197,30 @@ def test_a_step_gets_more_tasks_for_a_larger_table(spark, work, tmp_path, small_
     sizes = [count for _, count in target.groupBy("task").count().collect()]
     assert sum(sizes) == 80_000 and max(sizes) < 5_000
     assert sizing.shuffle_partitions(target) == before
+
+
+@pytest.fixture
+def sorted_by_task(small_tasks, monkeypatch):
+    """The number of results that each task behind `job_pieces` has sorted."""
+    define, sizes = reports.define, []
+
+    def define_and_count(runner, definitions):
+        define(runner, definitions)
+        pieces = tables.read(runner.spark, runner.resolve("job_pieces")).where("place = 1")
+        by_file = pieces.groupBy("_metadata.file_name").sum("result_count")
+        sizes.extend(count for _, count in by_file.collect())
+
+    monkeypatch.setattr(reports, "define", define_and_count)
+    return sizes
+
+
+def test_the_published_report_sorts_in_small_tasks(spark, work, tmp_path, sorted_by_task):
+    results = f"{store_many_jobs(spark, tmp_path, 80_000)}/scenario_pnl.parquet"
+    work.store("scenario_pnl", spark.read.parquet(results))
+    run = "'0' AS jobid, DATE '2021-01-04' AS run_date, '1' AS rerun_of, 1L AS book_id"
+    work.store("risk_runs", spark.sql(f"SELECT {run}"))
+    work.store("risk_books", spark.sql("SELECT 1L AS book_id, 'rates' AS desk, 1D AS loss_limit"))
+    files = {"drop_date=2021-01-04/a.csv": "0,1,-9,0\n0,2,-8,0\n"}
+    report = reports.refresh_risk_report(spark, write_files(tmp_path / "in", files), work.dataset)
+    assert tuples(report.where("desk = 'rates'").select("result_count", "var_pl")) == [(102, -8)]
+    assert sum(sorted_by_task) == 80_002 and max(sorted_by_task) < 5_000
