@@ -224,3 +224,9 @@ def test_the_published_report_sorts_in_small_tasks(spark, work, tmp_path, sorted
     report = reports.refresh_risk_report(spark, write_files(tmp_path / "in", files), work.dataset)
     assert tuples(report.where("desk = 'rates'").select("result_count", "var_pl")) == [(102, -8)]
     assert sum(sorted_by_task) == 80_002 and max(sorted_by_task) < 5_000
+
+
+def test_job_statistics_sort_in_small_tasks(spark, tmp_path, sorted_by_task):
+    folder = store_many_jobs(spark, tmp_path, 80_000)
+    assert_matches_sql(reports.job_statistics(spark, folder), crosschecks.JOB_STATISTICS, folder)
+    assert sum(sorted_by_task) == 80_000 and max(sorted_by_task) < 5_000
