@@ -230,3 +230,9 @@ def test_job_statistics_sort_in_small_tasks(spark, tmp_path, sorted_by_task):
     folder = store_many_jobs(spark, tmp_path, 80_000)
     assert_matches_sql(reports.job_statistics(spark, folder), crosschecks.JOB_STATISTICS, folder)
     assert sum(sorted_by_task) == 80_000 and max(sorted_by_task) < 5_000
+
+
+def test_tail_risk_sorts_in_small_tasks(spark, tmp_path, sorted_by_task):
+    folder = store_many_jobs(spark, tmp_path, 160_000)
+    assert_matches_sql(reports.job_tail_risk(spark, folder), crosschecks.JOB_TAIL_RISK, folder)
+    assert sum(sorted_by_task) == 160_000 and max(sorted_by_task) < 5_000
