@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from quaywork.llm.columns import SPACE, has_word, once, sortable_id, text_or_empty
 from quaywork.llm.shuffles import settle, spread_join
-from quaywork.sizing import is_broadcastable
 
 PADDING = " \t\x0b\x0c\r"
+# Bounds the broadcast bitmap of documents with cuts, in 64-bit cells. Results never depend on it.
+BITMAP_CELLS = 1 << 19
 
 
 def remove_repeated_runs(
@@ -205,17 +206,32 @@ def _cleaned(
     cuts = settle(
         runs.groupBy("doc").agg(_merged(F.collect_set(F.struct("start", "end"))).alias("removed"))
     )
-    # Hashing the small side spares the texts a sort.
-    small = F.broadcast(cuts) if is_broadcastable(cuts) else cuts.hint("shuffle_hash")
-    rows = docs.select(F.struct("*").alias("row"), _document().alias("doc"), "text")
-    text, removed = F.col("text"), F.col("removed")
-    return rows.join(small, "doc", "left").select(
+    rows = docs.select(F.struct("*").alias("row"), _document().alias("doc"))
+    text, removed = F.col("row.text"), F.col("removed")
+    return _with_cuts(rows, cuts).select(
         "row",
         F.coalesce(removed, F.array()).alias("removed"),
         F.when(removed.isNull(), text).otherwise(_without(text, removed)).alias("text"),
     )
 
 
+def _with_cuts(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """A left join on `doc` that shuffles only the texts that may have cuts.
+
+    The cuts grow with the corpus, so only a bitmap of their documents' hashes is broadcast.
+    """
+    hashed = F.xxhash64("doc")
+    cell = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_CELLS)).alias("cell")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = cuts.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.select("*", cell).join(F.broadcast(bitmap), "cell", "left")
+    is_marked = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    moved, unmoved = (marked.where(side).select(rows.columns) for side in (is_marked, ~is_marked))
+    # Hashing the small side spares the texts a sort.
+    joined = moved.join(cuts.hint("shuffle_hash"), "doc", "left")
+    return joined.unionByName(unmoved, allowMissingColumns=True)
+
+
 def _merged(runs: Column) -> Column:
     """Ranges, with those that touch or overlap made one, in order."""
 

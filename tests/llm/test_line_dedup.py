@@ -4,9 +4,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quaywork.llm import queries
+from quaywork.llm import line_dedup, queries
 from quaywork.llm.line_dedup import fingerprints, remove_repeated_runs, repeated_run_report
 from quaywork.session import changed_settings
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, in_order, prose, sample_rows, words_of
@@ -79,6 +80,27 @@ def test_long_passages_go_and_short_lines_stay(spark):
     assert tuple(found[3])[1:] == (901, 899, [(1, 900)], "x\nend")
 
 
+@pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
+def test_only_texts_with_cuts_leave_their_task(spark, broadcast_limit):
+    texts = "concat(id, IF(id % 10 = 0, '\\na\\nb\\nc', '')) AS text"
+    docs = spark.range(200, numPartitions=2).selectExpr("id AS doc_id", texts)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = repeated_run_report(docs).withColumn("task", F.spark_partition_id()).collect()
+    by_task = defaultdict(set)
+    for row in found:
+        by_task[row.task].add(row.doc_id)
+    cut = set(range(10, 200, 10))
+    assert {row.doc_id for row in found if row.removed} == cut and len(found) == 200
+    assert all(set(range(start, start + 100)) - cut in by_task.values() for start in (0, 100))
+
+
+def test_a_full_bitmap_changes_no_text(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BITMAP_CELLS", 1)
+    rows = [(n, f"{n}" + "\na\nb\nc" * (n % 2)) for n in range(600)]
+    found = repeated_run_report(documents(spark, rows)).select("doc_id", "text").collect()
+    assert in_order(found) == in_order(expected_texts(rows).items())
+
+
 def test_winnowing_selects_few_lines_and_leaves_no_window_out(spark):
     selected = fingerprints(documents(spark, [(1, LONG_TEXT)]), 7, 1_000)
     lines = sorted(row.line for row in selected.select("place.line").collect())
