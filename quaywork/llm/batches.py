@@ -18,6 +18,8 @@ BATCH_BYTES = 4 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+BatchMap = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def limit_batches(spark: SparkSession) -> None:
     """Unless told otherwise, Spark hands Python 64 MB at a time and holds several copies of it."""
@@ -25,6 +27,19 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def releasing_memory(function: BatchMap) -> BatchMap:
+    """`function` for `mapInArrow`, giving the memory that it has used back to the system after it.
+
+    Spark keeps its Python workers for later stages, and Arrow keeps what they have freed.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def chunk_bounds(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive ranges of texts, each ending with the one that brings it to `limit` bytes."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)

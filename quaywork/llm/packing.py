@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from quaywork.llm.batches import BATCH_BYTES, as_numpy, chunk_bounds, limit_batches, raw_bytes
+from quaywork.llm.batches import (
+    BATCH_BYTES,
+    as_numpy,
+    chunk_bounds,
+    limit_batches,
+    raw_bytes,
+    releasing_memory,
+)
 from quaywork.llm.columns import decodable_text
 
 # A task remembers the ids of this many bytes of distinct words.
@@ -94,7 +101,7 @@ def pack(
     (total_bytes,) = texts.agg(F.sum(F.octet_length("text") + 1)).first()
     groups = math.ceil((total_bytes or 1) / group_bytes)
     group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "checksum"), F.lit(groups))
-    pieces = texts.mapInArrow(cut, PIECES).withColumn("group", group)
+    pieces = texts.mapInArrow(releasing_memory(cut), PIECES).withColumn("group", group)
     return pieces.groupBy("group").applyInArrow(place, PLACED)
 
 

@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,23 @@ def test_the_result_does_not_depend_on_the_partitions(spark, tokenizer_file):
     assert in_order(first) == in_order(second)
 
 
+def test_a_task_gives_its_memory_back_after_tokenizing(no_docs, tokenizer_file, monkeypatch):
+    tasks, held, map_in_arrow = [], [], type(no_docs).mapInArrow
+
+    def recording(rows, function, schema):
+        tasks.append(function)
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(type(no_docs), "mapInArrow", recording)
+    packing.pack(no_docs, tokenizer_file)
+    batch = pa.record_batch({"doc_id": [1], "text": [prose(1, 50_000)]})
+    before = pa.total_allocated_bytes()
+    pool = SimpleNamespace(release_unused=lambda: held.append(pa.total_allocated_bytes() - before))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    assert sum(map(len, tasks[0](iter([batch])))) > 50
+    assert len(held) == 1 and held[0] <= 0
+
+
 @pytest.mark.parametrize(("words", "padded"), [(7, 8), (8, 32)])
 def test_padding_spares_a_power_of_two(spark, tokenizer_file, ids_of, words, padded):
     pieces = packing.pack(documents(spark, [(1, " a" * words)]), tokenizer_file, capacity=32)
