@@ -3,7 +3,9 @@
 --
 -- A small job has them in `job_pieces`. Sorting a large one would be one huge task, so it is
 -- counted per band of values, and only the bands that hold a wanted place are sorted.
-CREATE OR REPLACE VIEW job_order_statistics AS
+-- Stored, so that the tasks for this follow the size of `job_pieces`: many large jobs can have
+-- nearly as many bands as results.
+CREATE OR REPLACE TABLE job_places AS
 WITH large_values AS (
     SELECT jobid, value_band(total_pl) AS band, total_pl FROM job_pieces WHERE slice IS NOT NULL
 ),
@@ -76,4 +78,7 @@ WHERE place BETWEEN count_before + 1 AND count_before + copies
 UNION ALL
 SELECT jobid, statistic, result_count, worst_pl, place, lowest_pl, known_sum
 FROM wanted
-WHERE band IS NULL
+WHERE band IS NULL;
+
+-- Existing datasets hold this name as a view, which a table cannot replace.
+CREATE OR REPLACE VIEW job_order_statistics AS SELECT * FROM job_places

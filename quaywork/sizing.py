@@ -14,8 +14,10 @@ MAX_TASK_BYTES = 1024 * 1024 * 1024
 STORED_TASK_BYTES = 4 * 1024 * 1024
 # Beyond this, tracking shuffle blocks costs more than letting tasks spill.
 MAX_SHUFFLE_TASKS = 20_000
+MAX_SCAN_TASKS = 2_000
 
 _MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SCANNED_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -47,17 +49,20 @@ def sized_shuffles(rows: DataFrame) -> AbstractContextManager[None]:
     """A block in which to write `rows` so that a larger input makes more tasks, not larger ones.
 
     A session's number of shuffle partitions is fixed, and adaptive execution only merges them, by
-    compressed size. Here both follow the largest table read. Finer session settings are kept.
+    compressed size. Here both follow the largest table read. Scans are split finely too, as a task
+    holds what it reads to aggregate it or sort it for a shuffle. Finer session settings are kept.
     """
-    spark = rows.sparkSession
-    tasks = min(_largest_input_bytes(rows) // STORED_TASK_BYTES, MAX_SHUFFLE_TASKS)
+    spark, stored = rows.sparkSession, _largest_input_bytes(rows)
+    tasks = min(stored // STORED_TASK_BYTES, MAX_SHUFFLE_TASKS)
     if tasks <= 1:
         return nullcontext()
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    scanned = max(4 * STORED_TASK_BYTES, stored // MAX_SCAN_TASKS)
     settings = {
         "spark.sql.shuffle.partitions": max(tasks, shuffle_partitions(rows)),
         # Shuffled rows compress about half as well as stored ones.
         _MERGED_BYTES: min(2 * STORED_TASK_BYTES, as_bytes(spark.conf.get(_MERGED_BYTES))),
+        _SCANNED_BYTES: min(scanned, as_bytes(spark.conf.get(_SCANNED_BYTES))),
     }
     return changed_settings(spark, settings)
 

@@ -162,10 +162,10 @@ def small_tasks(spark, monkeypatch):
         yield
 
 
-def store_many_jobs(spark, folder, count):
-    """Write `count` results, a hundred for each job, and return the data folder."""
+def store_many_jobs(spark, folder, count, job_size=100):
+    """Write `count` results, `job_size` for each job, and return the data folder."""
     rows = spark.range(count, numPartitions=2).selectExpr(
-        "string(id div 100) AS jobid",
+        f"string(id div {job_size}) AS jobid",
         "xxhash64(id) AS scenarioid",
         "sin(id) AS migration_pl",
         "least(0, cos(id)) AS default_pl",
@@ -236,3 +236,39 @@ def test_tail_risk_sorts_in_small_tasks(spark, tmp_path, sorted_by_task):
     folder = store_many_jobs(spark, tmp_path, 160_000)
     assert_matches_sql(reports.job_tail_risk(spark, folder), crosschecks.JOB_TAIL_RISK, folder)
     assert sum(sorted_by_task) == 160_000 and max(sorted_by_task) < 5_000
+
+
+def test_a_stored_table_is_scanned_in_small_tasks(spark, work, tmp_path, small_tasks):
+    rows = spark.range(200_000, numPartitions=1).selectExpr("xxhash64(id) AS key", "sin(id) AS pl")
+    rows.write.option("parquet.block.size", 40_000).parquet(f"{tmp_path}/source.parquet")
+    work.attach(str(tmp_path), "source")
+    step = "CREATE OR REPLACE TABLE target AS SELECT *, spark_partition_id() AS task FROM source"
+    write_files(tmp_path, {"step.sql": step})
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    target = reports.risk_runner(spark, work.dataset).query(f"{tmp_path}/step.sql")
+    sizes = [count for _, count in target.groupBy("task").count().collect()]
+    assert sum(sizes) == 200_000 and max(sizes) < 20_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+@pytest.fixture
+def tasks_by_table(small_tasks, monkeypatch):
+    """The number of shuffle tasks that stored SQL was given each time that it made a table."""
+    recreate, tasks = tables.recreate, {}
+
+    def count_and_recreate(rows, table, partition_by):
+        tasks.setdefault(table.rpartition(".")[2], []).append(sizing.shuffle_partitions(rows))
+        recreate(rows, table, partition_by)
+
+    monkeypatch.setattr(tables, "recreate", count_and_recreate)
+    return tasks
+
+
+def test_more_large_jobs_are_ranked_by_more_tasks(spark, tmp_path, tasks_by_table):
+    for count in (45_000, 90_000):
+        folder = store_many_jobs(spark, tmp_path / str(count), count, job_size=3_000)
+        found = reports.job_tail_risk(spark, folder)
+        assert_matches_sql(found, crosschecks.JOB_TAIL_RISK, folder)
+        assert "Exchange" not in plan(found)
+    few, many = tasks_by_table["job_places"]
+    assert many > 1.7 * few
