@@ -1,4 +1,7 @@
 -- Mean, spread, exact median, default frequency and correlation of each job's results.
+
+-- Stored, so that the tasks that sort and join the jobs follow the size of `job_pieces`.
+CREATE OR REPLACE TABLE job_statistics AS
 WITH slices AS (
     SELECT *, result_count / sum(result_count) OVER (PARTITION BY jobid) AS share
     FROM job_pieces
@@ -46,4 +49,6 @@ medians AS (
 )
 
 SELECT jobid, result_count, mean_pl, stddev_pl, median_pl, default_share, correlation
-FROM moments JOIN medians USING (jobid)
+FROM moments JOIN medians USING (jobid);
+
+SELECT * FROM job_statistics

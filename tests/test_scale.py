@@ -272,3 +272,13 @@ def test_more_large_jobs_are_ranked_by_more_tasks(spark, tmp_path, tasks_by_tabl
         assert "Exchange" not in plan(found)
     few, many = tasks_by_table["job_places"]
     assert many > 1.7 * few
+
+
+def test_more_jobs_get_their_statistics_from_more_tasks(spark, tmp_path, tasks_by_table):
+    for count in (9_000, 18_000):
+        folder = store_many_jobs(spark, tmp_path / str(count), count, job_size=3)
+        found = reports.job_statistics(spark, folder)
+        assert_matches_sql(found, crosschecks.JOB_STATISTICS, folder)
+        assert "Exchange" not in plan(found)
+    few, many = tasks_by_table["job_statistics"]
+    assert many > 1.7 * few
