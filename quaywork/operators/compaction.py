@@ -3,7 +3,7 @@
 import logging
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaywork import catalog
@@ -54,6 +54,8 @@ def compact(spark: SparkSession, table: str, target_file_bytes: int = TARGET_FIL
             "_split": F.xxhash64("_metadata.file_path", "_metadata.file_block_start"),
         }
     )
+    if tasks > len(plan):
+        rows = _with_numbered_splits(rows)
     # One row per partition, which the catalog holds in memory too.
     shares = spark.createDataFrame(plan, "_partition ARRAY<STRING>, _first INT, _files INT")
     task = (F.col("_first") + F.pmod("_split", "_files")).cast("int")
@@ -65,3 +67,16 @@ def compact(spark: SparkSession, table: str, target_file_bytes: int = TARGET_FIL
     tables.replace(arranged, table, partitions=partitions, rebalance=False)
     log.info("compacted %d partitions of %s into at most %d files", len(plan), table, tasks)
     return len(plan)
+
+
+def _with_numbered_splits(rows: DataFrame) -> DataFrame:
+    """Number each partition's splits, since dealing them out by hash may leave a file empty."""
+    keys = ["_partition", "_split"]
+    number = F.row_number().over(Window.partitionBy("_partition").orderBy("_split"))
+    # One row per split, which Spark lists in memory too.
+    numbers = rows.select(keys).distinct().withColumn("_number", number)
+    return (
+        join_on_equal(rows, F.broadcast(numbers), keys, "left")
+        .withColumn("_split", F.coalesce("_number", "_split"))
+        .drop("_number")
+    )

@@ -120,6 +120,15 @@ def test_compaction_keeps_every_row(spark, work, partition_by):
     assert {day for day, _ in before & files_of(spark, table)} == {"single" for _ in partition_by}
 
 
+def test_compaction_fills_every_planned_file(spark, work):
+    rows = spark.range(13_000, numPartitions=13).withColumn("id", F.md5(F.bin("id")))
+    table = work.store("t", rows)
+    size = compaction.data_files(spark, table).first().bytes
+    assert compaction.compact(spark, table, target_file_bytes=size // 12 + 1) == 1
+    assert compaction.data_files(spark, table).first().files == 12
+    assert tuples(tables.read(spark, table)) == tuples(rows)
+
+
 def test_compacted_days_are_left_alone_afterwards(spark, work, awkward_dir):
     lines, table = good_lines(spark, awkward_dir), work.table("t")
     tables.append(lines.repartition(3), table, partition_by=["drop_date"], rebalance=False)
