@@ -5,7 +5,7 @@ Neither shuffles the lines.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -117,18 +117,23 @@ def load_files(
     *,
     sharded: bool = False,
     default_project: str | None = None,
+    count_total: Callable[[], int] | None = None,
 ) -> LoadReport:
     """Append the files at `path` to a table, which is created if missing.
 
     A file with any faulty line adds nothing and is reported. Nothing is deduplicated: loading a
     file twice appends it twice. The files are read twice, to judge them and to load them, and
     must not change meanwhile. `sharded` is as in `judge_files`.
+
+    The table is counted after the append. A caller that summarizes all its rows next can save that
+    pass with `count_total`, which is called in its place and returns their number.
     """
     table, lines = catalog.resolved(table, default_project), read_lines(spark, path)
     files = materialize(judge_files(lines, line_format, sharded=sharded))
     accepted, rejected = separate(lines, files)
     rows_loaded = tables.append(line_format.records(accepted.drop("source_file")), table)
-    rows_total = tables.read(spark, table).count()
+    stored = tables.read(spark, table)
+    rows_total = count_total() if count_total else stored.count()
     log.info("loaded %d rows; %s now holds %d", rows_loaded, table, rows_total)
     faulty = line_format.parse(rejected).where(F.col("problem").isNotNull())
     faulty = faulty.select(*lines.columns, "problem", "bad_column")

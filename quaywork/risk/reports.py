@@ -16,7 +16,8 @@ from quaywork.workspace import Workspace
 RESULTS = ("scenario_pnl",)
 WITH_BOOKS = ("scenario_pnl", "risk_runs", "risk_books")
 WITH_FACTORS = ("scenario_pnl", "scenario_factors")
-ORDER_STATISTICS = ("usable_results", "large_jobs", "value_band", "job_pieces", "order_statistics")
+RANKING = ("usable_results", "value_band", "job_pieces", "order_statistics")
+ORDER_STATISTICS = ("large_jobs", *RANKING)
 JOB_RESULTS = ("usable_results", "large_jobs", "job_books", "job_results")
 
 
@@ -107,15 +108,22 @@ def refresh_risk_report(
     changes only in the last stage and all at once, so any failure leaves the earlier one in place.
     Identical results count once, so running again on the same files publishes the same rows.
     """
-    ingest_results(spark, landing, f"{dataset}.scenario_pnl", sharded=sharded)
-    runner = risk_runner(spark, dataset)
-    define(runner, [*ORDER_STATISTICS, "job_books"])
+    runner, results = risk_runner(spark, dataset), f"{dataset}.scenario_pnl"
+    ingest_results(spark, landing, results, sharded=sharded, count_total=lambda: _size_jobs(runner))
+    define(runner, [*RANKING, "job_books"])
     draft, report = f"{dataset}.risk_report_draft", f"{dataset}.risk_report"
     tables.replace(runner.query(sql_file("reports/value_at_risk.sql")), draft)
     copy_table(spark, draft, report)
     return tables.read(spark, report)
 
 
+def _size_jobs(runner: SqlRunner) -> int:
+    """Define `large_jobs`, which counts the rows of every job, and return their number in all."""
+    runner.declare(sql_file("definitions/large_jobs.sql"))
+    sizes = tables.read(runner.spark, runner.resolve("job_sizes"))
+    return sizes.agg(F.sum("row_count")).first()[0] or 0
+
+
 def _report(
     spark: SparkSession,
     data_dir: str,
