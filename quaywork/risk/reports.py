@@ -16,7 +16,7 @@ from quaywork.workspace import Workspace
 RESULTS = ("scenario_pnl",)
 WITH_BOOKS = ("scenario_pnl", "risk_runs", "risk_books")
 WITH_FACTORS = ("scenario_pnl", "scenario_factors")
-RANKING = ("usable_results", "value_band", "job_pieces", "order_statistics")
+RANKING = ("usable_results", "sliced_results", "value_band", "job_pieces", "order_statistics")
 ORDER_STATISTICS = ("large_jobs", *RANKING)
 JOB_RESULTS = ("usable_results", "large_jobs", "job_books", "job_results")
 

@@ -1,33 +1,12 @@
 -- All that the statistics need of the results, from one scan and one shuffle.
 --
--- Rows are dealt out by job, and by slice within a large job. Removing repeats, sorting and taking
--- moments all use that layout. Of a small job, only the rows at the wanted places are kept. A large
--- job keeps all its totals for `job_order_statistics`. Each slice's first row has its moments.
+-- Placing the totals and taking moments use the layout and order of `sliced_results`. Of a small
+-- job, whose slice is null here, only the rows at the wanted places are kept. A large job keeps all
+-- its totals for `job_order_statistics`. Each slice's first row has its moments.
 CREATE OR REPLACE TABLE job_pieces AS
-WITH repetitive_jobs AS (SELECT jobid FROM large_jobs WHERE is_repetitive),
-
--- Identical rows meet in one task, so those of a repetitive job are thinned out beforehand. Without
--- such a job, adaptive execution drops that scan.
-results AS (
-    SELECT /*+ BROADCAST(repetitive_jobs) */ *
-    FROM finite_results LEFT ANTI JOIN repetitive_jobs USING (jobid)
-    UNION ALL
-    SELECT /*+ BROADCAST(repetitive_jobs) */ DISTINCT *
-    FROM finite_results LEFT SEMI JOIN repetitive_jobs USING (jobid)
-),
-
-dealt AS (
-    SELECT /*+ BROADCAST(large_jobs) */
-        results.*, pmod(hash(scenarioid, abs(migration_pl)), slices) AS slice
-    FROM results LEFT JOIN large_jobs ON results.jobid = large_jobs.jobid
-    DISTRIBUTE BY jobid, slice
-),
-
-usable AS (SELECT *, migration_pl + default_pl AS total_pl FROM (SELECT DISTINCT * FROM dealt)),
-
-placed AS (
+WITH placed AS (
     SELECT
-        jobid, slice, total_pl,
+        jobid, nullif(slice, 0) AS slice, total_pl,
         count(*) OVER so_far AS place,
         sum(total_pl) OVER so_far AS sum_to_place,
         count(*) OVER whole AS result_count,
@@ -45,7 +24,7 @@ placed AS (
         avg(default_pl) OVER whole AS default_mean,
         var_pop(default_pl) OVER whole AS default_variance,
         covar_pop(migration_pl, default_pl) OVER whole AS covariance
-    FROM usable
+    FROM sliced_results
     WINDOW
         so_far AS (PARTITION BY jobid, slice ORDER BY total_pl ROWS UNBOUNDED PRECEDING),
         whole AS (

@@ -1,18 +1,62 @@
 """What the risk reports read and shuffle, and what they make of odd rows. All rows are made up."""
 
 import logging
+import math
 from datetime import date
 
 import pytest
 
-from quaywork.risk import reports
+from quaywork.risk import crosschecks, reports
 from quaywork.risk.results import RESULT_SCHEMA
-from tests.support import tuples, write_files
+from quaywork.session import changed_settings
+from quaywork.sinks import tables
+from tests.support import assert_matches_sql, tuples, write_files
 
 RUN_SCHEMA = "jobid STRING, run_date DATE, rerun_of STRING, book_id BIGINT"
 BOOK_SCHEMA = "book_id BIGINT, desk STRING, loss_limit DOUBLE"
 BOOKS = [(1, "rates", 1.0), (2, "credit", 50.0), (3, None, None)]
 MONDAY = date(2021, 1, 4)
+UNUSABLE = [
+    (None, 1, -9.0, 0.0),
+    ("a", None, -9.0, 0.0),
+    ("a", 8, None, 0.0),
+    ("a", 8, math.nan, 0.0),
+    ("a", 8, 1.0, -math.inf),
+]
+
+
+@pytest.fixture(autouse=True)
+def no_table_is_small(spark):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+@pytest.fixture
+def plans_by_table(monkeypatch):
+    """The plan, as it ran, of each table that stored SQL has made."""
+    recreate, plans = tables.recreate, {}
+
+    def run_and_recreate(rows, table, partition_by):
+        plans[table.rpartition(".")[2]] = final_plan(rows)
+        recreate(rows, table, partition_by)
+
+    monkeypatch.setattr(tables, "recreate", run_and_recreate)
+    return plans
+
+
+def final_plan(rows):
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().executedPlan()
+
+
+def data_folder(spark, folder, results, runs=()):
+    for name, rows, schema in [
+        ("scenario_pnl", results, RESULT_SCHEMA),
+        ("risk_runs", runs, RUN_SCHEMA),
+        ("risk_books", BOOKS, BOOK_SCHEMA),
+    ]:
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
 
 
 @pytest.mark.parametrize(
@@ -46,3 +90,19 @@ def test_a_refresh_counts_the_results_only_by_job(
     assert tuples(report) == published
     assert f"scenario_pnl now holds {total}\n" in caplog.text
     assert not [file for file in counted_files if "scenario_pnl" in file]
+
+
+def test_one_sort_both_removes_repeats_and_places_the_totals(spark, tmp_path, plans_by_table):
+    equal_totals = [(1, -1.0, 0.0), (1, 0.0, -1.0), (2, -1.0, 0.0), (1, -1.0, -0.0), (1, -1.0, 0.0)]
+    results = [(job, *row) for job in ("a", "large") for row in equal_totals]
+    results += [("large", 10 + number % 5_000, 1.0, 0.0) for number in range(5_200)]
+    folder = data_folder(spark, tmp_path, [*results, ("", 1, -0.0, -0.0), *UNUSABLE])
+    found = reports.job_tail_risk(spark, folder)
+    assert_matches_sql(found, crosschecks.JOB_TAIL_RISK, folder)
+    assert tuples(found.selectExpr("jobid", "result_count", "string(var_pl)")) == [
+        ("", 1, "0.0"),
+        ("a", 3, "-1.0"),
+        ("large", 5_003, "1.0"),
+    ]
+    after_shuffle = plans_by_table["job_pieces"].toString().partition("Exchange")[0]
+    assert "Aggregate" not in after_shuffle and after_shuffle.count("Sort [") == 1
