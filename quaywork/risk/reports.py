Stop reshuffling rows for the joins of sql_tail_contributions

Symptom: sql_tail_contributions shuffled 187 MB for 0.04 GB of input.
Evidence: Both joins moved their large side again: 60 MB of results, just shuffled to remove repeats, went to meet the register, and 29 MB moved to find the 1% of scenarios in the tail.
Fix: The large sides stay where they are. job_results, which sql_limit_breaches also reads, joins the register in the layout of sliced_results, and scenarios are filtered by a broadcast of one row per day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 574 -> 475 s, shuffle 2.63 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 168 -> 126 MB; at 6 GB of input CPU 2295 -> 1494 s, shuffle 17.37 -> 8.43 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.40 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 277 -> 210 MB; with hot keys, at 1 GB of input CPU 537 -> 557 s, shuffle 2.48 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.98 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 168 -> 126 MB.

@@ -18,7 +18,7 @@ WITH_BOOKS = ("scenario_pnl", "risk_runs", "risk_books")
 WITH_FACTORS = ("scenario_pnl", "scenario_factors")
 RANKING = ("usable_results", "sliced_results", "value_band", "job_pieces", "order_statistics")
 ORDER_STATISTICS = ("large_jobs", *RANKING)
-JOB_RESULTS = ("usable_results", "large_jobs", "job_books", "job_results")
+JOB_RESULTS = ("usable_results", "large_jobs", "sliced_results", "job_books", "job_results")
 
 
 def sql_file(name: str) -> str:

@@ -1,13 +1,10 @@
--- `job_books` with a large job repeated for each of its slices.
+-- `job_books` with a large job repeated for each of its slices, numbered as in `sliced_results`.
 CREATE OR REPLACE VIEW job_slices AS
-SELECT /*+ BROADCAST(large_jobs) */ job_books.*, explode(sequence(0, nvl(slices, 1) - 1)) AS slice
+SELECT /*+ BROADCAST(large_jobs) */
+    job_books.*, explode(IF(slices IS NULL, array(0), sequence(1, slices))) AS slice
 FROM job_books LEFT JOIN large_jobs USING (jobid);
 
--- The usable results of registered jobs, with their day and book. The join is salted by slice.
+-- The usable results of registered jobs, with their day and book. They are dealt out by job and
+-- slice already, so the join shuffles only the register.
 CREATE OR REPLACE VIEW job_results AS
-SELECT * EXCEPT (slices, slice, is_repetitive)
-FROM (
-    SELECT /*+ BROADCAST(large_jobs) */ *, pmod(hash(scenarioid, total_pl), nvl(slices, 1)) AS slice
-    FROM usable_results LEFT JOIN large_jobs USING (jobid)
-)
-JOIN job_slices USING (jobid, slice)
+SELECT * EXCEPT (slice) FROM sliced_results JOIN job_slices USING (jobid, slice)

@@ -15,7 +15,7 @@ from tests.support import assert_matches_sql, tuples, write_files
 RUN_SCHEMA = "jobid STRING, run_date DATE, rerun_of STRING, book_id BIGINT"
 BOOK_SCHEMA = "book_id BIGINT, desk STRING, loss_limit DOUBLE"
 BOOKS = [(1, "rates", 1.0), (2, "credit", 50.0), (3, None, None)]
-MONDAY = date(2021, 1, 4)
+MONDAY, TUESDAY = date(2021, 1, 4), date(2021, 1, 5)
 UNUSABLE = [
     (None, 1, -9.0, 0.0),
     ("a", None, -9.0, 0.0),
@@ -49,6 +49,19 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().executedPlan()
 
 
+def shuffles(node):
+    """The metrics of every shuffle in a plan that has run."""
+    if node.nodeName().endswith("QueryStage"):
+        return shuffles(node.plan())
+    children = [node.children().apply(at) for at in range(node.children().size())]
+    own = [node.metrics()] if node.nodeName() == "Exchange" else []
+    return own + [metrics for child in children for metrics in shuffles(child)]
+
+
+def rows_shuffled(plan):
+    return sum(metrics.apply("shuffleRecordsWritten").value() for metrics in shuffles(plan))
+
+
 def data_folder(spark, folder, results, runs=()):
     for name, rows, schema in [
         ("scenario_pnl", results, RESULT_SCHEMA),
@@ -106,3 +119,42 @@ def test_one_sort_both_removes_repeats_and_places_the_totals(spark, tmp_path, pl
     ]
     after_shuffle = plans_by_table["job_pieces"].toString().partition("Exchange")[0]
     assert "Aggregate" not in after_shuffle and after_shuffle.count("Sort [") == 1
+
+
+def test_contributions_shuffle_the_results_once_and_rank_only_the_tail(
+    spark, tmp_path, plans_by_table
+):
+    results = [(str(at // 1_000), at % 5_000, float(at % 200), 0.0) for at in range(50_000)]
+    runs = [(str(job), MONDAY, None if job < 5 else "0", job % 2) for job in range(50)]
+    folder = data_folder(spark, tmp_path, results, runs)
+    found = reports.tail_contributions(spark, folder)
+    assert_matches_sql(found, crosschecks.TAIL_CONTRIBUTIONS, folder)
+    assert rows_shuffled(plans_by_table["day_scenarios"]) < 1.3 * len(results)
+    assert rows_shuffled(final_plan(found)) < 2_500
+
+
+def test_contributions_of_odd_rows_ties_and_a_much_repeated_row(spark, tmp_path, plans_by_table):
+    results = [("large", 50 * at, -1000.0 - at % 2 / 100, 0.0) for at in range(5_000)]
+    results += [("a", 1, -5000.0, 0.0)] * 100_000 + [("a", 1, 0.0, -5000.0), *UNUSABLE]
+    others = ["twice", "", "no book", "no day", "rerun", "unregistered"]
+    results += [(job, 1, -2.0, zero) for job in others for zero in (0.0, -0.0)]
+    runs = [
+        ("large", MONDAY, None, 1),
+        ("a", MONDAY, None, 2),
+        *[("twice", TUESDAY, None, 1)] * 2,
+        ("", TUESDAY, None, 3),
+        ("no book", TUESDAY, None, None),
+        ("no day", None, None, 1),
+        ("rerun", TUESDAY, "a", 1),
+        (None, TUESDAY, None, 1),
+    ]
+    folder = data_folder(spark, tmp_path, results, runs)
+    found = reports.tail_contributions(spark, folder)
+    assert_matches_sql(found, crosschecks.TAIL_CONTRIBUTIONS, folder)
+    assert rows_shuffled(plans_by_table["day_scenarios"]) < 20_000
+    assert_matches_sql(reports.limit_breaches(spark, folder), crosschecks.LIMIT_BREACHES, folder)
+
+
+def test_no_results_make_no_contributions(spark, tmp_path):
+    folder = data_folder(spark, tmp_path, [], [("a", MONDAY, None, 1)])
+    assert tuples(reports.tail_contributions(spark, folder)) == []
