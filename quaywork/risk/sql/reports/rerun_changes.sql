Shuffle only compared jobs by scenario in sql_rerun_changes

Symptom: sql_rerun_changes wrote 135 MB of shuffle and read 253 MB for 0.04 GB of input.
Evidence: All results were shuffled by job and scenario (59 MB, read three times) and again to meet the register (60 MB), although most jobs are in no comparison.
Fix: Results meet the register first. Only those of reruns and repeated jobs move on, to one window by scenario that replaces the self-join. Large jobs in no comparison are dropped at the scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 399 -> 366 s, shuffle 1.78 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 579 -> 273 MB; at 6 GB of input CPU 2121 -> 1004 s, shuffle 12.02 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.46 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 671 -> 437 MB; with hot keys, at 1 GB of input CPU 445 -> 314 s, shuffle 0.79 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.47 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 579 -> 273 MB.

@@ -1,57 +1,91 @@
 -- Compares each rerun with the job it repeats, scenario by scenario.
+-- The results are shuffled once to meet the register, and only those of compared jobs move on.
 -- Dropped scenarios follow from counts, so a job that many others repeat is never copied for each.
 WITH reruns AS (
     SELECT jobid, rerun_of, hash(jobid) & 1023 AS lot FROM risk.risk_runs WHERE rerun_of <> jobid
 ),
 
-job_values AS (
-    SELECT jobid, scenarioid, min(migration_pl + default_pl) AS value_pl
+-- The jobs on either side of a comparison. A repeated job takes part as a rerun of itself.
+sides AS (SELECT DISTINCT explode(array(jobid, rerun_of)) AS jobid, rerun_of FROM reruns),
+
+-- The register grows with the data, but this part of `large_jobs` is always safe to broadcast.
+left_out AS (SELECT jobid FROM large_jobs LEFT ANTI JOIN sides USING (jobid)),
+
+-- A large job is salted into slices, and meets its register rows once in each. The salt is a row's
+-- place in the scan, which spreads even the repeats of one scenario and is the same in a retry.
+sliced_totals AS (
+    SELECT /*+ BROADCAST(left_out, large_jobs) */
+        jobid,
+        scenarioid,
+        migration_pl + default_pl AS total_pl,
+        pmod(hash(monotonically_increasing_id()), nvl(slices, 1)) AS slice
     FROM finite_results
-    GROUP BY jobid, scenarioid
+    LEFT ANTI JOIN left_out USING (jobid)
+    LEFT JOIN large_jobs USING (jobid)
 ),
 
--- A large job is salted into slices, and meets its register row once in each.
-sliced_values AS (
-    SELECT /*+ BROADCAST(large_jobs) */ *, pmod(hash(scenarioid), nvl(slices, 1)) AS slice
-    FROM job_values LEFT JOIN large_jobs USING (jobid)
+sliced_sides AS (
+    SELECT /*+ BROADCAST(large_jobs) */ *, explode(sequence(0, nvl(slices, 1) - 1)) AS slice
+    FROM sides LEFT JOIN large_jobs USING (jobid)
 ),
 
-sliced_reruns AS (
-    SELECT /*+ BROADCAST(large_jobs) */ *, explode(sequence(0, nvl(slices, 1) - 1)) AS slice
-    FROM reruns LEFT JOIN large_jobs USING (jobid)
+-- Each slice passes on its lowest total for a scenario, found in the sort that the join needs
+-- anyway. `rerun` is null on the side of the repeated job.
+slice_values AS (
+    SELECT rerun_of, nullif(jobid, rerun_of) AS rerun, scenarioid, total_pl
+    FROM (
+        SELECT *, lag(scenarioid) OVER by_scenario AS scenario_before
+        FROM sliced_totals
+        WINDOW by_scenario AS (PARTITION BY jobid, slice ORDER BY scenarioid, total_pl)
+    )
+    JOIN sliced_sides USING (jobid, slice)
+    WHERE scenarioid IS DISTINCT FROM scenario_before
+),
+
+-- Within a scenario the repeated job comes first, and each job's first row has its value.
+paired AS (
+    SELECT
+        nvl(rerun, rerun_of) AS jobid,
+        rerun_of,
+        total_pl,
+        first(IF(rerun IS NULL, total_pl, NULL)) OVER by_job AS earlier_pl,
+        lag(nvl(rerun, rerun_of)) OVER by_job AS job_before
+    FROM slice_values
+    WINDOW by_job AS (PARTITION BY scenarioid, rerun_of ORDER BY rerun NULLS FIRST, total_pl)
 ),
 
 compared AS (
     SELECT
-        again.jobid,
+        jobid,
         rerun_of,
-        count(again.value_pl) AS own_count,
-        count(earlier.value_pl) AS shared_count,
-        count_if(again.value_pl = earlier.value_pl) AS same_count,
-        max(abs(again.value_pl - earlier.value_pl)) AS max_change
-    FROM sliced_values AS again
-    JOIN sliced_reruns USING (jobid, slice)
-    LEFT JOIN job_values AS earlier
-        ON earlier.jobid = rerun_of AND earlier.scenarioid = again.scenarioid
-    GROUP BY again.jobid, rerun_of
+        count(*) AS own_count,
+        count(earlier_pl) AS shared_count,
+        count_if(total_pl = earlier_pl) AS same_count,
+        max(abs(total_pl - earlier_pl)) AS max_change
+    FROM paired
+    WHERE jobid IS DISTINCT FROM job_before
+    GROUP BY jobid, rerun_of
 ),
 
 -- The size of a much-repeated job is looked up once for each lot of its reruns.
-sizes AS (
-    SELECT rerun_of, lot, earlier_count
-    FROM (SELECT DISTINCT rerun_of, lot FROM reruns)
-    JOIN (SELECT jobid AS rerun_of, count(value_pl) AS earlier_count FROM job_values GROUP BY jobid)
-        USING (rerun_of)
+sized AS (
+    SELECT
+        *,
+        count(*) OVER (PARTITION BY jobid, rerun_of) AS entries,
+        max(IF(jobid = rerun_of, own_count, NULL)) OVER (PARTITION BY rerun_of, lot)
+            AS earlier_count
+    FROM (SELECT * FROM reruns UNION ALL SELECT DISTINCT rerun_of, rerun_of, lot FROM reruns)
+    LEFT JOIN compared USING (jobid, rerun_of)
 )
 
+-- A rerun's scenarios count once for each of its entries in the register, which should be one.
 SELECT
     jobid,
     rerun_of,
-    coalesce(same_count, 0) AS same_count,
-    coalesce(shared_count - same_count, 0) AS changed_count,
-    coalesce(own_count - shared_count, 0) AS added_count,
-    coalesce(earlier_count, 0) - coalesce(shared_count, 0) AS dropped_count,
+    entries * coalesce(same_count, 0) AS same_count,
+    entries * coalesce(shared_count - same_count, 0) AS changed_count,
+    entries * coalesce(own_count - shared_count, 0) AS added_count,
+    coalesce(earlier_count, 0) - entries * coalesce(shared_count, 0) AS dropped_count,
     max_change
-FROM reruns
-LEFT JOIN compared USING (jobid, rerun_of)
-LEFT JOIN sizes USING (rerun_of, lot)
+FROM sized
+WHERE jobid <> rerun_of

@@ -158,3 +158,48 @@ def test_contributions_of_odd_rows_ties_and_a_much_repeated_row(spark, tmp_path,
 def test_no_results_make_no_contributions(spark, tmp_path):
     folder = data_folder(spark, tmp_path, [], [("a", MONDAY, None, 1)])
     assert tuples(reports.tail_contributions(spark, folder)) == []
+
+
+def test_only_the_results_of_compared_jobs_are_shuffled_again(spark, tmp_path):
+    small = [(str(at // 200), at % 200, float(at % 3), 0.0) for at in range(20_000)]
+    large = [("large", at, 1.0, 0.0) for at in range(10_000)]
+    runs = [(str(job), MONDAY, str(job + 3) if job < 5 else None, 1) for job in range(100)]
+    folder = data_folder(spark, tmp_path, small + large, [*runs, ("large", MONDAY, None, 1)])
+    found = reports.rerun_changes(spark, folder)
+    assert_matches_sql(found, crosschecks.RERUN_CHANGES, folder)
+    assert rows_shuffled(final_plan(found)) < 1.2 * len(small)
+
+
+def test_large_reruns_are_compared_by_their_lowest_totals(spark, tmp_path):
+    results = [
+        (job, max(0, at - 4_000) // step, float(at * step % 7), 0.0)
+        for job, step in [("first", 2), ("second", 3), ("third", 1)]
+        for at in range(9_000)
+    ]
+    runs = [("second", MONDAY, "first", 1), ("third", MONDAY, "second", 1)]
+    folder = data_folder(spark, tmp_path, results, runs)
+    assert_matches_sql(reports.rerun_changes(spark, folder), crosschecks.RERUN_CHANGES, folder)
+
+
+def test_reruns_with_odd_results_and_register_entries(spark, tmp_path):
+    results = [("a", 1, 1.0, 0.0), ("a", 1, 4.0, 0.0), ("a", 2, 0.0, 0.0), ("a", 3, 1.0, 0.0)]
+    results += [("", 1, 3.0, 0.0), ("", 2, -0.0, -0.0), ("", 4, 1.0, 0.0)] * 2
+    results += [(job, 1, 0.5, 0.5) for job in ("twice", "orphan", "itself")]
+    entries = [("", "a"), ("a", ""), ("empty", "a"), ("orphan", "unknown"), ("itself", "itself")]
+    entries += [("twice", "a"), ("twice", "a"), ("twice", ""), (None, "a"), ("first", None)]
+    runs = [(job, None, earlier, None) for job, earlier in entries]
+    folder = data_folder(spark, tmp_path, results + UNUSABLE, runs)
+    assert tuples(reports.rerun_changes(spark, folder)) == [
+        ("", "a", 1, 1, 1, 1, 2),
+        ("a", "", 1, 1, 1, 1, 2),
+        ("empty", "a", 0, 0, 0, 3, None),
+        ("orphan", "unknown", 0, 0, 1, 0, None),
+        ("twice", "", 0, 1, 0, 2, 2),
+        ("twice", "a", 2, 0, 0, 1, 0),
+        ("twice", "a", 2, 0, 0, 1, 0),
+    ]
+
+
+def test_a_rerun_is_listed_without_any_results(spark, tmp_path):
+    folder = data_folder(spark, tmp_path, [], [("b", MONDAY, "a", 1)])
+    assert tuples(reports.rerun_changes(spark, folder)) == [("b", "a", 0, 0, 0, 0, None)]
